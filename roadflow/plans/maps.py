@@ -11,6 +11,12 @@ from roadflow.sources.database import ROADS
 from roadflow.sources.dataset import read_table, read_tables
 
 
+def road_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measured road's position, mean speed and mean congestion: the map's content, without a file."""
+    points = geojson.road_points(*read_tables(spark, data_dir, "roads", "traffic_hourly_stats"))
+    return points.select(*geojson.POINT_COLUMNS)
+
+
 def map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the map document; return the features read back from the file."""
     settings = sandbox(spark, data_dir)
