@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadflow.jobs import aggregate, chains, export, ingest, load
+from roadflow.jobs import aggregate, chains, export, ingest, learn, load, streams
 from roadflow.operators.event_reports import raw_store_reports
 from roadflow.operators.geojson import document_violations
 from roadflow.operators.hourly_reports import standard_reports
@@ -19,11 +19,9 @@ from roadflow.plans.catalog import all_queries
 from roadflow.schemas import ROAD, ROAD_REMOVAL
 from roadflow.session import build_session
 from roadflow.settings import ENVIRONMENT_PREFIX, Settings
-from roadflow.sources import landing, map_files
+from roadflow.sources import map_files
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
 from roadflow.sources.raw_store import raw_store, register_table
-from roadflow.streaming import ingest as streaming_ingest
-from roadflow.streaming.runner import start
 
 logger = logging.getLogger("roadflow")
 
@@ -33,8 +31,10 @@ SHOWN_ROWS = 50
 ARGUMENTS = {
     "first": ("first", {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"}),
     "last": ("last", {"type": date.fromisoformat, "help": "last day, included"}),
-    "until": ("--until", {"type": datetime.fromisoformat, "help": "last hour in UTC; default: the latest stored"}),
-    "every": ("--every", {"help": "batch interval, such as '1 minute'; default: stop when all is ingested"}),
+    "held_out_from": ("held_out_from", {"type": date.fromisoformat, "help": "first day kept for testing"}),
+    "until": ("--until", {"type": datetime.fromisoformat, "help": "last hour in UTC; default: the latest"}),
+    "job": ("job", {"choices": list(streams.STREAMS), "metavar": "job", "help": "one of: %(choices)s"}),
+    "every": ("--every", {"help": "batch interval, such as '1 minute'; default: stop after the backlog"}),
     "path": ("path", {"help": "file or folder to read"}),
     "name": ("name", {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"}),
     "data_dir": ("data_dir", {"help": "folder with one NAME.parquet per table"}),
@@ -56,11 +56,9 @@ def remove_roads(spark: SparkSession, settings: Settings, path: str) -> None:
     load.remove_roads(spark, settings, _read_list(spark, path, ROAD_REMOVAL))
 
 
-def stream_ingest(spark: SparkSession, settings: Settings, every: str | None) -> None:
-    """Ingest the feeds as streams, going on where the last run stopped."""
-    messages = landing.stream_feeds(spark, settings.landing_path, settings.landing_format)
-    writer = streaming_ingest.ingest_feeds(messages, settings)
-    start(writer, settings.path("checkpoints/ingest"), every).awaitTermination()
+def stream(spark: SparkSession, settings: Settings, job: str, every: str | None) -> None:
+    """Run a streaming job, going on where its last run stopped."""
+    streams.start_stream(spark, settings, job, every).awaitTermination()
 
 
 def register_raw(spark: SparkSession, settings: Settings) -> None:
@@ -144,7 +142,7 @@ COMMANDS: dict[str, Callable] = {
     "import-roads": import_roads,
     "remove-roads": remove_roads,
     "ingest": ingest.ingest_feeds,
-    "stream-ingest": stream_ingest,
+    "stream": stream,
     "register-raw": register_raw,
     "compact": compact,
     "load-events": load_events,
@@ -160,6 +158,10 @@ COMMANDS: dict[str, Callable] = {
     "export-tiles": export_tiles,
     "export-histories": export_histories,
     "check-map": check_map,
+    "train": learn.train_forecasts,
+    "forecast": learn.forecast,
+    "fill-counts": learn.fill_counts,
+    "incidents": learn.find_incidents,
     "query": query,
 }
 

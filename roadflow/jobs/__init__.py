@@ -1 +1 @@
-"""Batch jobs: each reads stored data, applies operators and leaves a stored result."""
+"""Jobs: each reads stored data where its ``Settings`` say, applies operators and leaves a stored result."""

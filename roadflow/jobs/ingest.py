@@ -11,7 +11,7 @@ from roadflow.scratch import Scratch
 from roadflow.settings import Settings
 from roadflow.sources import landing
 from roadflow.sources.folder_table import FolderTable
-from roadflow.sources.raw_store import message_quarantine, raw_store
+from roadflow.sources.raw_store import FilingIndex, message_quarantine, raw_store
 
 
 def ingest_feeds(spark: SparkSession, settings: Settings) -> None:
@@ -21,8 +21,11 @@ def ingest_feeds(spark: SparkSession, settings: Settings) -> None:
     """
     store = raw_store(spark, settings.raw_path, settings.raw_compression)
     messages = landing.read_feeds(spark, settings.landing_path, settings.landing_format)
+    index = FilingIndex(store)
     with Scratch(spark) as scratch:
         events = feeds.current_events(screen_messages(messages, settings, scratch))
+        if index.exists():
+            index.add(events)
         if store.is_blank():
             store.append(events)
         else:
@@ -63,9 +66,10 @@ def merge_events(store: FolderTable, events: DataFrame, candidates: DataFrame) -
 def compact_raw_store(spark: SparkSession, settings: Settings, days: tuple[str, str] | None = None) -> DataFrame:
     """Rewrite the store, or its first to last ``days``, as few gzip files without exact copies.
 
-    Returns each folder's rows before and after, and its number of files.
+    Returns each folder's rows before and after, and its number of files. A line that cannot be read stops the
+    job before it changes anything, because rewriting would lose that line.
     """
-    store = raw_store(spark, settings.raw_path, "gzip")
+    store = raw_store(spark, settings.raw_path, "gzip", strict=True)
 
     def stored() -> DataFrame:
         return store.read_range(*days) if days else store.read()

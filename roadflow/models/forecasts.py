@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import clamp
-from roadflow.functions.times import HOUR, instant_literal, seconds_between
+from roadflow.functions.times import HOUR, duration, instant_literal, seconds_between
 from roadflow.functions.traffic import CONGESTED_BELOW_KMH, is_congested
 from roadflow.models.predictor import Predictor
+from roadflow.operators.frames import union_all
 from roadflow.operators.sequences import with_previous
 from roadflow.schemas import HOURLY_KEY
 from roadflow.scratch import Scratch
@@ -81,12 +82,8 @@ def backtest_speed(hourly: DataFrame, model_path: str, test_hours: int = TEST_HO
     speeds = hourly.select(*HOURLY_KEY, "avg_speed")
     model = SpeedForecaster(hourly.sparkSession, model_path)
     model.train(speeds.where(is_history))
-
-    # Of its history, a forecast needs only each road's last row.
-    last_row = F.max(F.struct("hour_ts", "avg_speed")).alias("last")
-    context = speeds.where(is_history).groupBy("road_id").agg(last_row).select("road_id", "last.*")
     forecasts = Scratch(hourly.sparkSession).keep(
-        model.predict(context.unionByName(speeds.where(~is_history)))
+        model.predict(_last_speeds(speeds.where(is_history)).unionByName(speeds.where(~is_history)))
         .where(~is_history)
         .select(*HOURLY_KEY, "avg_speed", "last_speed", F.col("estimate").alias("predicted_speed"))
     )
@@ -117,6 +114,36 @@ def backtest_congestion(hourly: DataFrame, model_path: str, test_hours: int = TE
     return predictions
 
 
+def outlook(
+    roads: DataFrame, hourly: DataFrame, speed: SpeedForecaster, congestion: CongestionForecaster
+) -> DataFrame:
+    """Apply trained models to every registered road for the 24 hours after the latest statistic.
+
+    Each hour gets a ``probability`` of congestion. Only the first gets a ``predicted_speed``, because that model
+    looks one hour ahead.
+    """
+    latest = hourly.agg(F.max("hour_ts")).scalar()
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(CONGESTION_LEAD // timedelta(hours=1)))).alias("ahead")
+    future = (
+        roads.where(latest.isNotNull())
+        .select("road_id", ahead)
+        .withColumn("hour_ts", latest + duration(HOUR) * F.col("ahead"))
+    )
+    is_next = F.col("ahead") == 1
+    speeds = speed.predict(union_all([_last_speeds(hourly), future.where(is_next)])).where(is_next)
+    return (
+        congestion.predict(future)
+        .select(*HOURLY_KEY, F.col("estimate").alias("probability"))
+        .join(speeds.select(*HOURLY_KEY, F.col("estimate").alias("predicted_speed")), list(HOURLY_KEY), "left")
+    )
+
+
+def _last_speeds(hourly: DataFrame) -> DataFrame:
+    """Each road's last row, which is all of its history that a speed forecast needs."""
+    last_row = F.max(F.struct("hour_ts", "avg_speed")).alias("last")
+    return hourly.groupBy("road_id").agg(last_row).select("road_id", "last.*")
+
+
 def _end_of_history(hourly: DataFrame, test_hours: int) -> datetime:
     """The last instant before the test period, which ends with the latest statistic."""
     latest = hourly.agg(F.max("hour_ts")).first()[0]

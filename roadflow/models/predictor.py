@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import finite
 from roadflow.models.baseline import Baseline
+from roadflow.scratch import Scratch
 from roadflow.sources import files
 
 logger = logging.getLogger(__name__)
@@ -39,15 +40,17 @@ class Predictor(ABC):
         has_examples = not baseline.roads.isEmpty()
         if has_examples:
             # Without its own value, an example's baseline is as uncertain as that of a future row.
-            rows = self._vectorized(baseline.with_usual(examples, self.time, own=measure))
-            model = self._estimator().fit(rows.select("features", self._label().alias("label")))
+            rows = self._with_features(baseline.with_usual(examples, self.time, own=measure))
+            with Scratch(self._spark) as scratch:
+                training_set = scratch.keep(rows.select("features", self._label().alias("label")))
+                model = self._estimator().fit(_vectorized(training_set))
             model.write().overwrite().save(f"{self._path}/regression")
         files.write_text(self._spark, f"{self._path}/model.json", json.dumps({"regression": has_examples}))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate``, which is always finite and at least 0."""
         baseline = Baseline.load(self._spark, f"{self._path}/baseline")
-        rows = self._vectorized(baseline.with_usual(rows, self.time))
+        rows = _vectorized(self._with_features(baseline.with_usual(rows, self.time)))
         estimate = self._without_training()
         if json.loads(files.read_text(self._spark, f"{self._path}/model.json"))["regression"]:
             rows = self.model_class.load(f"{self._path}/regression").transform(rows)
@@ -76,5 +79,6 @@ class Predictor(ABC):
     def _without_training(self) -> Column:
         return F.col("usual")
 
-    def _vectorized(self, rows: DataFrame) -> DataFrame:
-        return self._with_features(rows).withColumn("features", array_to_vector(F.col("features")))
+
+def _vectorized(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))

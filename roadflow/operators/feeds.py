@@ -6,13 +6,15 @@ The feeds pass on whatever their servers answer, error pages included, so nothin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.folders import can_name_folder
 from roadflow.functions.geo import is_latitude, is_longitude
 from roadflow.functions.json_values import object_fields, object_keys
 from roadflow.functions.numeric import parse_integer, parse_number
 from roadflow.functions.times import is_rfc_3339
-from roadflow.functions.traffic import is_uuid
+from roadflow.functions.traffic import is_uuid, normalized
 from roadflow.operators.events import feed_version, with_folder_keys
 from roadflow.operators.frames import with_costly_column
+from roadflow.operators.rules import present_values
 from roadflow.schemas import EVENT_COLUMNS, FEED_FIELDS, FEED_MESSAGE, SOURCES
 
 _PARSERS = {
@@ -36,10 +38,8 @@ def validate(messages: DataFrame) -> DataFrame:
     Only invalid messages keep their payload, which halves the size of the result.
     """
     rules = _value_rules()
-    problems = [_problem(field, name, rules[name]) for field, name in FEED_FIELDS.items()]
-    reasons = F.when(F.col("sent").isNull(), F.array(_reason("payload", "invalid"))).otherwise(
-        F.array_compact(F.array(*problems))
-    )
+    problems = present_values(_problem(field, name, rules[name]) for field, name in FEED_FIELDS.items())
+    reasons = F.when(F.col("sent").isNull(), F.array(_reason("payload", "invalid"))).otherwise(problems)
     return (
         with_costly_column(_with_event_columns(messages), "reasons", reasons)
         .withColumn("payload", F.when(F.size("reasons") > 0, F.col("payload")))
@@ -97,7 +97,7 @@ def _value_rules() -> dict[str, Column]:
         "event_id": is_uuid(F.col("event_id")),
         "source": F.col("source").isin(*SOURCES),
         "city": F.col("city") != "",
-        "region": F.trim("region") != "",
+        "region": can_name_folder("region", normalized(F.col("region"))),
         "road_id": F.col("road_id") != "",
         "ts": is_rfc_3339(F.col("ts")),
         "speed_kmh": F.col("speed_kmh").isNotNull(),

@@ -25,9 +25,8 @@ def road_histories(roads: DataFrame, hourly: DataFrame) -> DataFrame:
 
 def history_entries(histories: DataFrame) -> DataFrame:
     """``road_histories`` as flat rows with a ``position`` from 1; an empty list gives one row at 0."""
-    entries = histories.select(
-        "road_id", "name", F.size("stats").alias("stat_count"), "stats"
-    ).select("road_id", "name", "stat_count", F.posexplode_outer("stats").alias("index", "stat"))
+    counted = histories.withColumn("stat_count", F.size("stats"))
+    entries = counted.select("road_id", "name", "stat_count", F.posexplode_outer("stats").alias("index", "stat"))
     position = F.coalesce(F.col("index") + 1, F.lit(0)).alias("position")
     return entries.select("road_id", position, "name", "stat_count", "stat.*")
 
@@ -52,9 +51,10 @@ def discover_roads(events: DataFrame, roads: DataFrame) -> DataFrame:
     registered road whose id differs only in case or padding, and which the sender probably meant.
     """
     axes = ["latitude", "longitude"]
-    named = events.where(F.col("road_id") != "").select("road_id", *axes)
-    unknown = Scratch(events.sparkSession).keep(named.join(roads, "road_id", "left_anti"))
-    coordinates = unknown.where(has_position()).unpivot("road_id", axes, "axis", "degrees")
+    reporting = events.where(F.col("road_id") != "").groupBy("road_id").agg(F.count("*").alias("events"))
+    unknown = Scratch(events.sparkSession).keep(reporting.join(roads, "road_id", "left_anti"))
+    fixes = events.where(has_position()).join(unknown, "road_id", "left_semi")
+    coordinates = fixes.unpivot("road_id", axes, "axis", "degrees")
     positions = (
         interpolated_percentiles(coordinates, ["road_id", "axis"], "degrees", {"median": 50})
         .groupBy("road_id")
@@ -63,9 +63,7 @@ def discover_roads(events: DataFrame, roads: DataFrame) -> DataFrame:
     spelling = normalized(F.col("road_id"))
     look_alikes = roads.groupBy(spelling.alias("spelling")).agg(F.min("road_id").alias("same_as"))
     return (
-        unknown.groupBy("road_id")
-        .agg(F.count("*").alias("events"))
-        .join(positions, "road_id", "left")
+        unknown.join(positions, "road_id", "left")
         .withColumn("spelling", spelling)
         .join(look_alikes, "spelling", "left")
         .select("road_id", "events", *axes, "same_as")

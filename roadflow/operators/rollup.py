@@ -27,10 +27,10 @@ def hourly_rollup(events: DataFrame) -> DataFrame:
     return hourly_sums(timed(events)).select(*HOURLY.names)
 
 
-def hourly_sums(timed_events: DataFrame) -> DataFrame:
-    """The rollup of events that have an ``event_ts``, with the sums from which it was made."""
+def hourly_sums(timed_events: DataFrame, *extra: Column) -> DataFrame:
+    """The rollup of events that have an ``event_ts``, with its sums and any ``extra`` aggregates."""
     hours = timed_events.groupBy("road_id", hour_start(F.col("event_ts")).alias("hour_ts"))
-    return with_measures(hours.agg(*reading_sums()))
+    return with_measures(hours.agg(*reading_sums(), *extra))
 
 
 def add_up(partial_sums: DataFrame, *extra: Column) -> DataFrame:

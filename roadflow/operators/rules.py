@@ -30,9 +30,14 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def present_values(values: Iterable[Column]) -> Column:
+    """An array of the distinct non-null ``values``. ``array_compact`` would take them out of generated code."""
+    return F.array_except(F.array(*values), F.array(F.lit(None)))
+
+
 def broken_rules(rules: Rules) -> Column:
     """An array of the names of the rules that a row breaks."""
-    return F.array_compact(F.array(*(F.when(~rule, name) for name, rule in rules.items())))
+    return present_values(F.when(~rule, name) for name, rule in rules.items())
 
 
 def screen(rows: DataFrame, rules: Rules) -> Screened:

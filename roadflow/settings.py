@@ -24,6 +24,9 @@ DEFAULT_LOCATIONS = {
     "tiles_path": "map/tiles",
     "histories_path": "road_histories",
     "reports_path": "reports",
+    "inbox_path": "inbox",
+    "live_path": "live",
+    "models_path": "models",
     "database_url": "warehouse",
 }
 
@@ -39,6 +42,9 @@ class Settings:
     tiles_path: str = ""
     histories_path: str = ""
     reports_path: str = ""
+    inbox_path: str = ""
+    live_path: str = ""
+    models_path: str = ""
     # A ``jdbc:`` URL, or the folder of a Parquet warehouse.
     database_url: str = ""
     database_user: str = ""
@@ -51,6 +57,8 @@ class Settings:
     landing_format: str = "parquet"
     raw_compression: str = "none"
     raw_table: str = "raw_events"
+    # How long the watermarked streams wait for late and resent events.
+    watermark: str = "1 hour"
 
     def __post_init__(self) -> None:
         if self.write_mode not in WRITE_MODES:

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
 
+_PATH = "org.apache.hadoop.fs.Path"
+_RENAME = "org.apache.hadoop.fs.Options$Rename"
+
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -16,7 +19,7 @@ def java_class(spark: SparkSession, name: str) -> JavaClass:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = java_class(spark, _PATH)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -50,43 +53,64 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file so that no reader ever sees a part of it."""
-    with _draft_of(spark, path) as output:
+    with _draft_of(spark, path) as (file_system, draft), closing(file_system.create(draft)) as output:
         output.write(text.encode())
 
 
-def join_files(
-    spark: SparkSession, parts: Sequence[str], path: str, head: str, tail: str, skip_bytes: int = 0
-) -> None:
-    """Write ``head``, the bytes of ``parts`` less the first ``skip_bytes``, and ``tail`` as one file.
+@contextmanager
+def assembled_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for the parts of the file ``path``. They are joined in name order when the block ends.
 
-    The bytes are copied through a fixed buffer in the JVM, so memory use does not depend on their number.
+    HDFS and other file systems that can concatenate do so without moving a byte. Elsewhere the JVM copies the
+    parts through a fixed buffer.
     """
+    file_system, target = resolve(spark, path)
+    folder = _hidden_sibling(spark, target)
+    try:
+        yield folder.toString()
+        filled = [status.getPath() for status in file_system.listStatus(folder) if status.getLen()]
+        visible = [part for part in filled if not part.getName().startswith(("_", "."))]
+        with _draft_of(spark, path) as (_, draft):
+            _concatenate(spark, file_system, sorted(visible, key=lambda part: part.getName()), draft)
+    finally:
+        file_system.delete(folder, True)
+
+
+def _concatenate(
+    spark: SparkSession, file_system: JavaObject, parts: Sequence[JavaObject], target: JavaObject
+) -> None:
+    if file_system.hasPathCapability(target, "fs.capability.paths.concat"):
+        file_system.create(target).close()
+        file_system.concat(target, _java_array(spark, _PATH, parts))
+        return
     copy_bytes = java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
-    with _draft_of(spark, path) as output:
-        output.write(head.encode())
+    with closing(file_system.create(target)) as output:
         for part in parts:
-            file_system, hadoop_path = resolve(spark, part)
-            with closing(file_system.open(hadoop_path)) as stream:
-                skip_bytes -= len(stream.readNBytes(skip_bytes))
+            with closing(file_system.open(part)) as stream:
                 copy_bytes(stream, output, COPY_BUFFER_BYTES)
-        output.write(tail.encode())
 
 
 @contextmanager
-def _draft_of(spark: SparkSession, path: str) -> Iterator[JavaObject]:
-    """An output stream to a hidden draft, which takes the name ``path`` once it is complete."""
+def _draft_of(spark: SparkSession, path: str) -> Iterator[tuple[JavaObject, JavaObject]]:
+    """The file system and path of a hidden draft, which takes the name ``path`` once it is complete."""
     file_system, target = resolve(spark, path)
-    draft = java_class(spark, "org.apache.hadoop.fs.Path")(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    draft = _hidden_sibling(spark, target)
     try:
-        with closing(file_system.create(draft)) as output:
-            yield output
+        yield file_system, draft
     except Exception:
         file_system.delete(draft, False)
         raise
-    rename = java_class(spark, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
     context = java_class(spark, "org.apache.hadoop.fs.FileContext").getFileContext(
         file_system.getUri(), file_system.getConf()
     )
-    context.rename(draft, target, options)
+    context.rename(draft, target, _java_array(spark, _RENAME, [java_class(spark, _RENAME).OVERWRITE]))
+
+
+def _hidden_sibling(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return java_class(spark, _PATH)(path.getParent(), f"_draft-{uuid.uuid4().hex}")
+
+
+def _java_array(spark: SparkSession, element_class: str, elements: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(java_class(spark, element_class), len(elements))
+    array[:] = elements
+    return array

@@ -7,19 +7,17 @@ new rows and the next writer completes the move. One application at a time may c
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadflow.functions.folders import folder_name, folder_value
 from roadflow.operators.frames import conform, empty_frame, join_with_nulls
 from roadflow.schemas import STRING, schema_of
 from roadflow.scratch import Scratch
@@ -31,9 +29,11 @@ Layout = Mapping[str, Column]
 TimeLayout = Callable[[str], Layout]
 Progress = Mapping[str, int | None]
 
-# How Spark names partition folders: the stand-in for null or empty text, and the characters it escapes.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+# On a ``file:`` path Hadoop would put a hidden checksum file beside every data file. Other paths ignore this.
+_WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def by_day(time: str) -> Layout:
@@ -58,31 +58,31 @@ def day_folders(first: date, last: date) -> list[Folder]:
     return [((first + timedelta(days)).isoformat(),) for days in range((last - first).days + 1)]
 
 
-def folder_name(column: str, value: str | None) -> str:
-    escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value or _NULL_FOLDER)
-    return f"{column}={escaped}"
+def write_folders(rows: DataFrame, root: str, columns: Sequence[str], **options: str) -> None:
+    """Write ``rows`` partitioned by ``columns``, with the ``options`` of ``DataFrameWriter.save``.
 
-
-def folder_value(name: str) -> str | None:
-    value = name.partition("=")[2]
-    return None if value == _NULL_FOLDER else unquote(value)
-
-
-def many_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep Spark from merging the tasks of a write whose cost lies in its many folders, not in its bytes."""
-    return session_option(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    The cost of such a write can lie in its folders rather than its bytes, so small tasks are not merged.
+    """
+    with session_option(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+        rows.write.partitionBy(*columns).options(**_WITHOUT_SIDE_FILES).save(root, **options)
 
 
 @dataclass(frozen=True)
 class FolderTable:
-    """Rows of ``schema`` under ``root``, in the folders that ``layout`` derives from each row."""
+    """Rows of ``schema`` under ``root``, in the folders that ``layout`` derives from each row.
+
+    A write first shuffles each folder's rows together, so that it makes few files. Turn ``rebalance`` off where
+    rows arrive in the order of their folders anyway.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     layout: Layout
     file_format: str = "parquet"
+    read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
 
     def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
         """All rows, or those of the given ``folders``."""
@@ -111,6 +111,11 @@ class FolderTable:
         """What the last change recorded about how far its input had been processed."""
         return self._state().get("progress", {})
 
+    def record(self, progress: Progress) -> None:
+        """Store new ``progress`` without changing a row."""
+        self._complete_change()
+        self._save_state(progress=dict(progress))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not come from it."""
         self._write(rows, mode="overwrite", partitionOverwriteMode="static")
@@ -178,7 +183,8 @@ class FolderTable:
         """The rows under the ``wanted`` top folders, with the layout's columns."""
         schema = schema_of(self.schema, **{name: STRING for name in self.layout if name not in self.schema.names})
         tops = [name for name in self._top_folders() if wanted is None or wanted(folder_value(name))]
-        reader = self.spark.read.schema(schema).format(self.file_format).option("basePath", self.root)
+        reader = self.spark.read.schema(schema).format(self.file_format)
+        reader = reader.options(basePath=self.root, **self.read_options)
         rows = reader.load([f"{self.root}/{name}" for name in tops]) if tops else empty_frame(self.spark, schema)
 
         state = self._state()
@@ -191,11 +197,11 @@ class FolderTable:
         return rows.where(~self._is_in(changed)).unionByName(committed)
 
     def _write(self, rows: DataFrame, **options: str) -> None:
-        """Write few files per folder. Rebalancing splits a folder that is too large for one task."""
         filed = conform(rows, self.schema).withColumns(self._folder_values())
-        writer = filed.hint("rebalance", *self.layout).write.partitionBy(*self.layout)
-        with many_small_writes(self.spark):
-            writer.save(self.root, format=self.file_format, **self.write_options, **options)
+        if self.rebalance:
+            # Unlike ``repartition``, this splits a folder that is too large for one task.
+            filed = filed.hint("rebalance", *self.layout)
+        write_folders(filed, self.root, [*self.layout], format=self.file_format, **self.write_options, **options)
 
     def _write_empty(self, folder: Folder) -> None:
         path = "/".join([self.root, *map(folder_name, self.layout, folder)])

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from roadflow.functions.folders import folder_name, folder_value
 from roadflow.operators.frames import union_all
 from roadflow.schemas import FEED_MESSAGE, SOURCES
 from roadflow.sources import files
-from roadflow.sources.folder_table import folder_name, folder_value
 
 _RESPONSE = StructType([field for field in FEED_MESSAGE if field.name != "feed"])
 

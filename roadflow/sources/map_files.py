@@ -17,7 +17,7 @@ from roadflow.operators.geojson import (
 )
 from roadflow.scratch import Scratch
 from roadflow.sources import files
-from roadflow.sources.folder_table import many_small_writes
+from roadflow.sources.folder_table import write_folders
 
 REPORTED_VIOLATIONS = 20
 
@@ -32,17 +32,20 @@ class InvalidMap(ValueError):
 
 
 def write_document(points: DataFrame, path: str) -> None:
-    """Write road points as one FeatureCollection, which replaces an earlier one only once it is complete.
+    """Write one point per road as one FeatureCollection, which replaces an earlier one only once it is complete.
 
-    Features are built, checked and encoded in parallel. A single file has a single writer, so their bytes
-    are then joined in one stream; ``write_tiles`` has no such step.
+    Features are built, checked and written in parallel, and the tasks' files are then joined into one. That
+    works because every line but the first carries the comma that precedes it.
     """
     spark = points.sparkSession
     with Scratch(spark) as scratch:
-        lines = scratch.path("lines")
-        _checked_features(points, scratch).select(F.concat(F.lit(","), "feature")).write.text(lines)
-        parts = [f"{lines}/{name}" for name in files.list_names(spark, lines, "part-")]
-        files.join_files(spark, parts, path, f"{COLLECTION_HEAD}\n", f"{COLLECTION_TAIL}\n", len(","))
+        features = _checked_features(points, scratch)
+        first = features.agg(F.min("feature")).first()[0]
+        with files.assembled_file(spark, path) as parts:
+            others = features.where(F.col("feature") != first)
+            others.select(F.concat(F.lit(","), "feature")).write.text(parts)
+            files.write_text(spark, f"{parts}/head", f"{COLLECTION_HEAD}\n" + (f"{first}\n" if first else ""))
+            files.write_text(spark, f"{parts}/tail", f"{COLLECTION_TAIL}\n")
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:
@@ -62,9 +65,7 @@ def write_tiles(points: DataFrame, root: str) -> None:
             .sortWithinPartitions(*TILE_COLUMNS, "road_id")
             .select(*TILE_COLUMNS, "line")
         )
-        with many_small_writes(points.sparkSession):
-            writer = lines.write.partitionBy(*TILE_COLUMNS).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").text(root)
+        write_folders(lines, root, TILE_COLUMNS, format="text", mode="overwrite", partitionOverwriteMode="static")
 
 
 def read_tiles(spark: SparkSession, root: str) -> DataFrame:

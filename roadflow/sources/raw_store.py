@@ -3,16 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.schemas import FEED_MESSAGE, FOLDER_COLUMNS, LONG, RAW_EVENT, REASONS, schema_of
-from roadflow.sources.folder_table import FolderTable, by_columns, by_day
+from roadflow.schemas import FEED_MESSAGE, FOLDER_COLUMNS, LONG, RAW_EVENT, REASONS, STRING, schema_of
+from roadflow.sources import files
+from roadflow.sources.folder_table import Folder, FolderTable, by_columns, by_day
 
 # An event that came through a feed keeps its receipt number. Readers with the plain schema ignore it.
 STORED_EVENT = schema_of(RAW_EVENT, message_id=LONG)
 
+_FILING = schema_of(fingerprint=LONG, dt=STRING, hour=STRING, region=STRING)
 
-def raw_store(spark: SparkSession, root: str, compression: str = "none") -> FolderTable:
-    layout = by_columns(*FOLDER_COLUMNS)
-    return FolderTable(spark, root, STORED_EVENT, layout, "json", {"compression": compression})
+
+def raw_store(spark: SparkSession, root: str, compression: str = "none", strict: bool = False) -> FolderTable:
+    """The store under ``root``. A line that is not JSON reads as nulls, or raises if the store is ``strict``."""
+    return FolderTable(
+        spark,
+        root,
+        STORED_EVENT,
+        by_columns(*FOLDER_COLUMNS),
+        file_format="json",
+        read_options={"mode": "FAILFAST" if strict else "PERMISSIVE"},
+        write_options={"compression": compression},
+    )
+
+
+class FilingIndex:
+    """Where each event id has been filed, in about eight bytes of Parquet per event.
+
+    It finds the earlier versions of resent events without parsing the store. An entry without its event only
+    costs a look, whereas the reverse would hide the event. Entries are therefore added first and never removed.
+    """
+
+    def __init__(self, store: FolderTable):
+        self._store = store
+        self._entries = f"{store.root}/_filing/entries"
+        self._marker = f"{store.root}/_filing/complete"
+
+    def exists(self) -> bool:
+        return files.exists(self._store.spark, self._marker)
+
+    def build(self) -> None:
+        """Index the whole store. Do so again after another tool has added files to it."""
+        self.add(self._store.read())
+        files.write_text(self._store.spark, self._marker, "")
+
+    def add(self, events: DataFrame) -> None:
+        self._filing_of(events).write.mode("append").parquet(self._entries)
+
+    def folders_with(self, events: DataFrame) -> set[Folder]:
+        """The folders that may hold a row with the id of one of ``events``."""
+        entries = self._store.spark.read.schema(_FILING).parquet(self._entries)
+        return self._store.folders_of(entries.join(self._filing_of(events), "fingerprint", "left_semi"))
+
+    @staticmethod
+    def _filing_of(events: DataFrame) -> DataFrame:
+        return events.withColumn("fingerprint", F.xxhash64("event_id")).select(*_FILING.names)
 
 
 def without_receipts(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.sources import files
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, Database, HourRange, Table
-from roadflow.sources.folder_table import FolderTable, by_day, by_hash, day_folders
+from roadflow.sources.folder_table import FolderTable, Layout, by_day, by_hash, day_folders
 
 ROAD_BUCKETS = 4
 READINGS_PER_FOLDER = 1 << 30
@@ -15,16 +15,16 @@ class Warehouse(Database):
     """Statistics lie in one folder per day, and a change rewrites only the days that it touches."""
 
     def __init__(self, spark: SparkSession, root: str):
-        layouts = [
-            (ROADS, by_hash("road_id", ROAD_BUCKETS)),
-            (READINGS, {"id_block": F.floor(F.col("id") / READINGS_PER_FOLDER)}),
-            (STATISTICS, by_day("hour_ts")),
-        ]
+        def folders(table: Table, layout: Layout, rebalance: bool = True) -> FolderTable:
+            return FolderTable(spark, f"{root}/{table.name}", table.schema, layout, rebalance=rebalance)
+
+        id_blocks = {"id_block": F.floor(F.col("id") / READINGS_PER_FOLDER)}
+        self._statistics = folders(STATISTICS, by_day("hour_ts"))
         self._tables = {
-            table.name: FolderTable(spark, f"{root}/{table.name}", table.schema, layout)
-            for table, layout in layouts
+            ROADS.name: folders(ROADS, by_hash("road_id", ROAD_BUCKETS)),
+            READINGS.name: folders(READINGS, id_blocks, rebalance=False),
+            STATISTICS.name: self._statistics,
         }
-        self._statistics = self._tables[STATISTICS.name]
 
     def create_tables(self) -> None:
         for table in self._tables.values():

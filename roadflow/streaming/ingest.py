@@ -8,42 +8,39 @@ from roadflow.jobs.ingest import merge_events, screen_messages
 from roadflow.operators.events import with_event_time
 from roadflow.operators.feeds import current_events
 from roadflow.operators.rules import screen
-from roadflow.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
+from roadflow.schemas import DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from roadflow.scratch import Scratch
 from roadflow.settings import Settings
-from roadflow.sources import files
 from roadflow.sources.folder_table import FolderTable, TimeLayout, by_day
-from roadflow.sources.raw_store import raw_store
+from roadflow.sources.raw_store import FilingIndex, raw_store
 from roadflow.streaming.runner import write_batch
 
 DISTINCT_READING = schema_of(
     event_id=STRING, road_id=STRING, event_ts=TIMESTAMP, speed_kmh=DOUBLE, vehicle_count=INT
 )
 
-_FILING = schema_of(fingerprint=LONG, dt=STRING, hour=STRING, region=STRING)
-
 
 def ingest_feeds(messages: DataFrame, settings: Settings) -> DataStreamWriter:
     """Merge feed messages into the raw store as they arrive, with the same outcome as the batch job.
 
-    A resent event may be filed anywhere. Rather than parse the whole store for every batch, the stream notes
-    where it files each id, in eight bytes of Parquet per event, and opens only the folders that the notes name.
-    It must therefore be the store's only source of new events while it is in use.
+    A resent event may be filed anywhere. Rather than parse the whole store for every batch, the stream keeps a
+    ``FilingIndex`` and opens only the folders that it names.
     """
     spark = messages.sparkSession
     store = raw_store(spark, settings.raw_path, settings.raw_compression)
-    notes = f"{settings.raw_path}/_filing/notes"
-    if not store.is_blank() and not files.exists(spark, f"{notes}/batch=0"):
-        write_batch(_filing_of(store.read()), notes, -1)
+    index = FilingIndex(store)
+    if not index.exists():
+        index.build()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with Scratch(spark) as scratch:
             events = scratch.keep(current_events(screen_messages(batch, settings, scratch)))
-            # Noting comes first: a note without its event only costs a look, but the reverse would hide it.
-            write_batch(_filing_of(events), notes, batch_id)
-            noted = spark.read.schema(_FILING).parquet(notes)
-            folders = store.folders_of(noted.join(_filing_of(events), "fingerprint", "left_semi"))
-            merge_events(store, events, store.read(folders))
+            folders = index.folders_with(events)
+            index.add(events)
+            if folders:
+                merge_events(store, events, store.read(folders))
+            else:
+                store.append(events)
 
     return messages.writeStream.foreachBatch(apply)
 
@@ -66,7 +63,3 @@ def distinct_readings(events: DataFrame, output: FolderTable, quarantine_path: s
         output.append_new(accepted.select(*DISTINCT_READING.names).distinct(), DISTINCT_READING.names)
 
     return with_event_time(events).writeStream.foreachBatch(apply)
-
-
-def _filing_of(events: DataFrame) -> DataFrame:
-    return events.withColumn("fingerprint", F.xxhash64("event_id")).select(*_FILING.names)

@@ -49,10 +49,11 @@ def live_table(spark: SparkSession, root: str, buckets: int = 4) -> FolderTable:
 def live_map(readings: DataFrame, roads: DataFrame, current: FolderTable) -> DataStreamWriter:
     """Keep a ``live_table`` with each registered road's newest reading; a late one never displaces it.
 
-    Spark's state holds one reading per registered road, so it needs no watermark to stay small.
+    Spark's state holds one reading per road id, so it needs no watermark to stay small. The register is joined
+    only after that reduction, when a busy road is a single row like any other.
     """
     newest = F.max(F.struct("event_ts", "id", "speed_kmh", "vehicle_count")).alias("newest")
-    changed = timed(readings).join(roads, "road_id", "left_semi").groupBy("road_id").agg(newest)
+    changed = timed(readings).groupBy("road_id").agg(newest)
 
     def apply(batch: DataFrame, _: int) -> None:
         with Scratch(current.spark) as scratch:

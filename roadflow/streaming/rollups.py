@@ -9,6 +9,7 @@ from roadflow.functions.times import HOUR, MINUTE, duration, hour_start, period_
 from roadflow.functions.traffic import is_congested
 from roadflow.operators import rollup
 from roadflow.operators.events import timed, with_arrival_time, with_event_time
+from roadflow.operators.frames import union_all
 from roadflow.operators.rules import all_present, screen
 from roadflow.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from roadflow.scratch import Scratch
@@ -82,8 +83,9 @@ class FinalHours:
 
     def close(self) -> None:
         """Publish the hours that are still open. Call it when the stream has ended for good."""
-        self._open.replace(self._open.read(), progress={**self._open.progress(), "closed": 1})
-        self._publish(self._open.read(), self._open.progress().get("batch", -1) + 1)
+        progress = self._open.progress()
+        self._open.record({**progress, "closed": 1})
+        self._publish(self._open.read(), progress.get("batch", -1) + 1)
 
     def published(self) -> DataFrame:
         schema = rollup.HOURLY_WITH_EVENTS
@@ -108,11 +110,13 @@ class FinalHours:
         )
         write_batch(set_aside, f"{self._root}/set_aside", batch_id)
 
-        # Only punctual events move the clock, so that a delivery time far in the future does not.
-        clock = max(clock, counted.agg(whole_seconds(F.max("arrival_ts"))).first()[0] or 0)
-        is_closed = whole_seconds(F.col("hour_ts")) + self._open_for <= clock
+        last_arrival = F.max("arrival_ts").alias("arrival_ts")
+        sums = union_all([self._open.read(), rollup.hourly_sums(counted, last_arrival)])
         with Scratch(self._spark) as scratch:
-            hours = scratch.keep(rollup.add_up(self._open.read().unionByName(rollup.hourly_sums(counted))))
+            hours = scratch.keep(rollup.add_up(sums, last_arrival))
+            # Only punctual events move the clock, so that a delivery time far in the future does not.
+            clock = max(clock, hours.agg(whole_seconds(F.max("arrival_ts"))).first()[0] or 0)
+            is_closed = whole_seconds(F.col("hour_ts")) + self._open_for <= clock
             self._publish(hours.where(is_closed), batch_id)
             self._open.replace(hours.where(~is_closed), [("open",)], {"batch": batch_id, "clock": clock})
 
