@@ -82,7 +82,10 @@ def import_roads(spark: SparkSession, settings: Settings, roads: DataFrame) -> i
 
 def remove_roads(spark: SparkSession, settings: Settings, requests: DataFrame) -> None:
     """Delete the requested roads with all their statistics. Unknown and repeated requests do no harm."""
-    settings.database(spark).delete_roads(requests.select("road_id").dropna().distinct())
+    database = settings.database(spark)
+    with Scratch(spark) as scratch:
+        requested = database.read(ROADS).join(requests.select("road_id").distinct(), "road_id", "left_semi")
+        database.delete_roads(scratch.keep(requested.select("road_id")))
 
 
 def set_aside(screened: Screened, quarantine_path: str) -> DataFrame:

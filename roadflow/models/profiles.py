@@ -46,11 +46,14 @@ def cluster_profiles(hourly: DataFrame, clusters: int = 4, attempts: int = 3) ->
     """Cluster the ``weekday_profiles`` by k-means, keeping the best of several starts."""
     scratch = Scratch(hourly.sparkSession)
     profiles = scratch.keep(weekday_profiles(hourly))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless its seeding finds k different points. Each seeding step finds at least one.
+    k = profiles.select(*BLOCKS).distinct().limit(clusters).count()
+    if k < 2:
         labelled = profiles.withColumn("cluster", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.array(*BLOCKS)))
-        fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors) for seed in range(attempts))
+        starts = (KMeans(k=k, initSteps=clusters, seed=seed, predictionCol="cluster") for seed in range(attempts))
+        fits = (start.fit(vectors) for start in starts)
         labelled = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     means = scratch.keep(
         labelled.groupBy("cluster").agg(F.count("*").alias("roads"), F.array(*map(F.avg, BLOCKS)).alias("profile"))

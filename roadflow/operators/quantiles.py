@@ -13,7 +13,7 @@ from roadflow.operators.frames import join_with_nulls
 
 # Bands are about 0.4% wide, so speeds fill some 1,400 of them and delays of years some 5,000.
 _BANDS_PER_LOG_UNIT = 256
-_SEARCH_BINS = 1024
+_SEARCH_BITS = 10
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -72,18 +72,17 @@ def interpolated_percentiles(
 def upper_median(rows: DataFrame, value: str) -> int | None:
     """The integer at position ``n // 2`` of a whole column's ``n`` sorted values; ``None`` if there is none.
 
-    Each scan counts the values in a fixed number of bins and narrows the search to one bin. Nothing is sorted.
+    Each scan counts the values in about a thousand bins and narrows the search to one bin. Nothing is sorted.
     """
     number = F.col(value)
-    size, low, high = rows.agg(F.count(number), F.min(number), F.max(number)).first()
+    extent = (F.count(number), F.min(number), F.max(number))
+    size, low, high = rows.agg(*extent).first()
     position = size // 2
     while size and low < high:
-        width = (high - low) // _SEARCH_BINS + 1
-        bin_number = F.call_function("div", number - low, F.lit(width))
-        bins = rows.where(number.between(low, high)).groupBy(bin_number).count().collect()
-        for index, count in sorted(bins):
-            if position < count:
-                low, high = low + index * width, min(high, low + (index + 1) * width - 1)
+        bin_number = F.shiftright(number, max((high - low).bit_length() - _SEARCH_BITS, 0))
+        bins = rows.where(number.between(low, high)).groupBy(bin_number).agg(*extent).collect()
+        for _, size, low, high in sorted(bins):
+            if position < size:
                 break
-            position -= count
+            position -= size
     return low

@@ -66,7 +66,7 @@ class Database(ABC):
 
     @abstractmethod
     def delete_roads(self, road_ids: DataFrame) -> None:
-        """Delete roads and their statistics, such that no statistic is ever without its road."""
+        """Delete registered roads and their statistics, such that no statistic is ever without its road."""
 
     def read_statistics(self, hours: HourRange) -> DataFrame:
         return self.read(STATISTICS).where(hours.holds(F.col("hour_ts")))

@@ -113,7 +113,7 @@ class FolderTable:
 
     def record(self, progress: Progress) -> None:
         """Store new ``progress`` without changing a row."""
-        self._complete_change()
+        self.complete_change()
         self._save_state(progress=dict(progress))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -121,7 +121,7 @@ class FolderTable:
         self._write(rows, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._complete_change()
+        self.complete_change()
         self._write(rows, mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -155,7 +155,7 @@ class FolderTable:
 
         ``rows`` may be computed from this table. ``progress`` is recorded with the same change.
         """
-        self._complete_change()
+        self.complete_change()
         staged = f"_staged-{uuid.uuid4().hex}"
         file_system, staging_folder = files.resolve(self.spark, f"{self.root}/{staged}")
         try:
@@ -164,11 +164,11 @@ class FolderTable:
             file_system.delete(staging_folder, True)
             raise
         self._save_state(staged=staged, clear=list(clear), progress=dict(progress or self.progress()))
-        self._complete_change()
+        self.complete_change()
         file_system.delete(staging_folder, True)
 
-    def _complete_change(self) -> None:
-        """Move committed rows into their folders. Doing so again after a failure is harmless."""
+    def complete_change(self) -> None:
+        """Move committed rows into their folders, if a change is pending. Doing so twice is harmless."""
         state = self._state()
         if "staged" not in state:
             return

@@ -18,7 +18,11 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 
 
 def is_applied(table: FolderTable, batch_id: int) -> bool:
-    """Whether ``table`` already has the batch. After a failure, Spark offers the last batch once more."""
+    """Whether ``table`` already has the batch. After a failure, Spark offers the last batch once more.
+
+    That failure may have come between the commit and the move, so a pending change is completed first.
+    """
+    table.complete_change()
     applied = table.progress().get("batch", -1)
     if batch_id < applied:
         raise RuntimeError(f"{table.root} is at batch {applied}, not {batch_id}: it had another checkpoint.")

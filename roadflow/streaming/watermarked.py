@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from roadflow.functions.times import as_zoned, as_zoneless, parse_instant
 from roadflow.operators import rollup
 from roadflow.operators.events import timed
+from roadflow.operators.rules import all_present
 
 
 def first_deliveries(events: DataFrame, resend_horizon: str) -> DataFrame:
     """Pass on one delivery of each event id and drop those that follow within ``resend_horizon``.
 
     An append-only stream cannot take a row back, so the delivery that is seen first stays, whereas in the raw
-    store the latest one wins.
+    store the latest one wins. Events without an id or a delivery time cannot be matched, and all pass.
     """
+    delivered = events.withColumn("delivered_at", as_zoned(parse_instant(F.col("ingest_ts"))))
+    is_traceable = all_present(["event_id", "delivered_at"]) & (F.col("event_id") != "")
     return (
-        events.withColumn("delivered_at", as_zoned(parse_instant(F.col("ingest_ts"))))
+        delivered.where(is_traceable)
         .withWatermark("delivered_at", resend_horizon)
         .dropDuplicatesWithinWatermark(["event_id"])
+        .unionByName(delivered.where(~is_traceable))
         .drop("delivered_at")
     )
 

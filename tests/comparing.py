@@ -30,6 +30,10 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(sql: str, data_dir: str) -> list[tuple]:
+    return duckdb_over(data_dir).sql(sql).fetchall()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order; floats may differ by the noise of summing in another order."""
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
