@@ -6,7 +6,9 @@ line instead of holding it as a single value.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roadflow.operators.frames import empty_frame
 from roadflow.operators.geojson import (
     COLLECTION_HEAD,
     COLLECTION_TAIL,
@@ -70,8 +72,10 @@ def write_tiles(points: DataFrame, root: str) -> None:
 
 def read_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The road points of all files from ``write_tiles``, with the day and tile of their folder."""
-    lines = spark.read.schema("value string, day date, tile_x int, tile_y int").format("text").load(root)
-    return _points(lines)
+    schema = StructType.fromDDL("value string, day date, tile_x int, tile_y int")
+    if not files.list_names(spark, root, "day="):
+        return _points(empty_frame(spark, schema))
+    return _points(spark.read.schema(schema).format("text").load(root))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

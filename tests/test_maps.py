@@ -90,6 +90,12 @@ def test_each_day_and_tile_is_one_document(tmp_path):
     ]
 
 
+def test_an_export_without_statistics_leaves_no_tile(spark, tmp_path):
+    for statistics, features in ((hourly(("A", at(8), 30.0)), 1), (hourly(), 0)):
+        map_files.write_tiles(geojson.tiled_points(roads("A"), statistics), str(tmp_path / "tiles"))
+        assert map_files.read_tiles(spark, str(tmp_path / "tiles")).count() == features
+
+
 def test_each_structure_rule_is_reported_where_it_fails():
     cases = [
         (collection(), []),
