@@ -1,7 +1,5 @@
 """Positions, distances and grids."""
 
-from itertools import product
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from roadflow.functions.numeric import clamp
 
 EARTH_RADIUS_M = 6_371_000.0
 
-CUBE_COLUMNS = ("cube_x", "cube_y", "cube_z")
+POSITION = ("latitude", "longitude")
 
 
 def is_latitude(degrees: Column) -> Column:
@@ -38,23 +36,13 @@ def distance_m(latitude_a: Column, longitude_a: Column, latitude_b: Column, long
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(clamp(haversine, 0.0, 1.0)))
 
 
-def cube_of(latitude: Column, longitude: Column, radius_m: float) -> dict[str, Column]:
-    """The ``CUBE_COLUMNS`` of the cube that holds a point, for searches within ``radius_m``.
-
-    The cubes divide the space around the earth's center, so poles and the 180th meridian are no special case.
-    """
-    return dict(zip(CUBE_COLUMNS, map(F.floor, _in_cube_widths(latitude, longitude, radius_m))))
-
-
-def cubes_around(latitude: Column, longitude: Column, radius_m: float) -> Column:
-    """An array of the eight cubes that together hold everything within ``radius_m`` of a point."""
-    lowest = [F.floor(axis - 0.5) for axis in _in_cube_widths(latitude, longitude, radius_m)]
-    choices = [(index.alias(name), (index + 1).alias(name)) for name, index in zip(CUBE_COLUMNS, lowest)]
-    return F.array(*(F.struct(*cube) for cube in product(*choices)))
+def in_space(latitude: Column, longitude: Column) -> list[Column]:
+    """A position in meters from the earth's center along three axes, where no pole or meridian is special."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    from_axis = EARTH_RADIUS_M * F.cos(north)
+    return [from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north)]
 
 
-def _in_cube_widths(latitude: Column, longitude: Column, radius_m: float) -> list[Column]:
-    # A cube is a little wider than the search ball, which therefore touches at most two cubes on each axis.
-    scale = EARTH_RADIUS_M / (2.001 * radius_m)
-    north, east = F.radians(latitude), F.radians(longitude)
-    return [scale * F.cos(north) * F.cos(east), scale * F.cos(north) * F.sin(east), scale * F.sin(north)]
+def on_globe(x: Column, y: Column, z: Column) -> list[Column]:
+    """The latitude and longitude straight above or below a point ``in_space``."""
+    return [F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))]

@@ -13,14 +13,14 @@ from roadflow.functions.traffic import MAX_PLAUSIBLE_KMH, normalized
 from roadflow.models.baseline import Baseline
 from roadflow.operators.events import timed
 from roadflow.operators.jams import connect_road_periods
+from roadflow.operators.network import RoadNetwork
 from roadflow.operators.rules import all_present
 from roadflow.operators.sequences import collapse_runs
-from roadflow.operators.spatial import road_network
 from roadflow.scratch import Scratch
 
 PERIOD = 30 * MINUTE
 # Roads report in bursts, so an incident carries on across up to two silent periods.
-LAGS = tuple(range(0, 4 * PERIOD, PERIOD))
+LAGS = (PERIOD, 2 * PERIOD, 3 * PERIOD)
 STUCK_READINGS = 4
 # A source whose mean is above this share of the usual speed contradicts a slowdown.
 CONTRADICTING_SHARE = 0.75
@@ -46,7 +46,7 @@ def detect_incidents(
         .with_usual(periods, "period")
         .where((speed < slow_share * usual) & (F.col("fastest_source") < CONTRADICTING_SHARE * usual))
     )
-    linked = connect_road_periods(slow, "period", road_network(roads, scratch), scratch, LAGS)
+    linked = connect_road_periods(slow, "period", RoadNetwork(roads, scratch), scratch, LAGS)
     return _describe(scratch.keep(linked), roads, min_readings)
 
 

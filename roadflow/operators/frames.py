@@ -12,13 +12,12 @@ from roadflow.scratch import Scratch
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    return rows.select(*schema.names).to(schema)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.frames import union_all
-from roadflow.operators.spatial import NEIGHBOR_RADIUS_M, road_network
+from roadflow.operators.network import NEIGHBOR_RADIUS_M, RoadNetwork
 from roadflow.scratch import Scratch
 
 
@@ -17,14 +17,14 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
     Roads that no chain of neighbors connects with a measured one stay null.
     """
     scratch = Scratch(roads.sparkSession)
-    network = road_network(roads, scratch, radius_m)
+    network = RoadNetwork(roads, scratch, radius_m)
     means = hourly.groupBy("road_id", F.hour("hour_ts").alias("hour")).agg(F.avg("avg_speed").alias("own"))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     grid = scratch.keep(
         network.sites.select("road_id", "site", every_hour).join(means, ["road_id", "hour"], "left")
     )
     is_measured = F.col("own").isNotNull()
-    return grid.join(_estimates(grid, network.links, scratch), ["site", "hour"], "left").select(
+    return grid.join(_estimates(grid, network, scratch), ["site", "hour"], "left").select(
         "road_id",
         "hour",
         F.coalesce("own", "speed").alias("speed"),
@@ -32,23 +32,19 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
     )
 
 
-def _estimates(grid: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _estimates(grid: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataFrame:
     """The ``speed`` and ``hops`` that the unmeasured roads of each site and hour receive.
 
     Only the newest ring has to offer its speeds: a site next to an older ring would have been reached before.
     """
     key = ["site", "hour"]
-    ring = grid.where(F.col("own").isNotNull()).select(
-        *key, F.col("own").alias("speed"), F.lit(1).alias("roads")
-    )
+    ring = grid.dropna(subset="own").groupBy(*key).agg(F.avg("own").alias("speed"), F.count("*").alias("roads"))
     waiting = grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads"))
+    sums = [F.sum(name).alias(name) for name in ("speed_sum", "roads")]
     rings = []
     for hops in count(1):
-        offers = (
-            ring.join(links, "site")
-            .groupBy(F.col("neighbor").alias("site"), "hour")
-            .agg((F.sum(F.col("speed") * F.col("roads")) / F.sum("roads")).alias("speed"))
-        )
+        around = network.gather(ring.withColumn("speed_sum", F.col("speed") * F.col("roads")), ["hour"], sums)
+        offers = around.select(*key, (F.col("speed_sum") / F.col("roads")).alias("speed"))
         outcome = scratch.keep(waiting.join(offers, key, "left"))
         ring = outcome.where(F.col("speed").isNotNull())
         waiting = outcome.where(F.col("speed").isNull()).drop("speed")

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.geo import POSITION
 from roadflow.functions.numeric import clamp
 from roadflow.functions.times import DAY, HOUR, WEEK, duration, period_number, seconds_between
 from roadflow.functions.traffic import CONGESTED_BELOW_KMH, is_congested
 from roadflow.operators.components import with_components
-from roadflow.operators.spatial import NEIGHBOR_RADIUS_M, POSITION, RoadNetwork, road_network, with_map_cell
+from roadflow.operators.network import NEIGHBOR_RADIUS_M, RoadNetwork
+from roadflow.operators.spatial import with_map_cell
 from roadflow.scratch import Scratch
 
 # With their opposites, these are the eight cells around a cell.
@@ -15,12 +17,12 @@ _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def connect_road_periods(
-    rows: DataFrame, time: str, network: RoadNetwork, scratch: Scratch, lags: tuple[int, ...] = (0,)
+    rows: DataFrame, time: str, network: RoadNetwork, scratch: Scratch, lags: tuple[int, ...] = ()
 ) -> DataFrame:
     """Add ``component`` to rows of ``road_id`` and ``time``.
 
-    Two rows are linked if their roads are the same or neighbors and their times differ by one of the ``lags``,
-    in seconds. Rows of unregistered roads are left out.
+    Two rows are linked if their roads are the same or neighbors, and their times are equal or differ by one of
+    the ``lags``, in seconds. Rows of unregistered roads are left out.
     """
     placed = rows.join(network.sites, "road_id")
     nodes = scratch.keep(
@@ -29,12 +31,13 @@ def connect_road_periods(
     targets = nodes.select(
         F.col("site").alias("neighbor"), F.col(time).alias("later"), F.col("node").alias("other")
     )
+    # A crowd's members are neighbors of each other, so an edge to the smallest of them connects to them all.
     edges = (
-        nodes.withColumns(_block(*map(F.col, POSITION), period_number(F.col(time), DAY)))
-        .join(network.links, "site")
-        .withColumn("later", F.explode(F.array(*(F.col(time) + duration(lag) for lag in lags))))
-        .where((F.col("later") != F.col(time)) | (F.col("site") < F.col("neighbor")))
+        network.send(nodes, [time], [F.min(name).alias(name) for name in ("node", *POSITION)])
+        .withColumns(_block(*map(F.col, POSITION), period_number(F.col(time), DAY)))
+        .withColumn("later", F.explode(F.array(time, *(F.col(time) + duration(lag) for lag in lags))))
         .join(targets, ["neighbor", "later"])
+        .where((F.col("later") != F.col(time)) | (F.col("node") < F.col("other")))
     )
     components = with_components(nodes, edges, scratch).select("site", time, "component")
     return placed.join(components, ["site", time]).select(*rows.columns, "component")
@@ -48,7 +51,7 @@ def congestion_clusters(
 ) -> DataFrame:
     """Group the roads that are congested in the same hour into jams, through chains of neighbors."""
     scratch = Scratch(hourly.sparkSession)
-    network = road_network(roads, scratch, radius_m)
+    network = RoadNetwork(roads, scratch, radius_m)
     congested = _congested(hourly, threshold).select("road_id", "hour_ts", "vehicle_count")
     members = scratch.keep(connect_road_periods(congested, "hour_ts", network, scratch))
     clusters = members.groupBy("component").agg(
@@ -114,11 +117,11 @@ def congestion_origins(
     Congestion leads to congestion one hour later on the same road or a neighbor. Ties go to the smaller id.
     """
     scratch = Scratch(hourly.sparkSession)
-    network = road_network(roads, scratch, radius_m)
+    network = RoadNetwork(roads, scratch, radius_m)
     congested = _congested(hourly, threshold).join(network.sites, "road_id")
     itself = F.struct("hour_ts", F.min("road_id").alias("road_id"), "site")
     nodes = scratch.keep(congested.groupBy("site", "hour_ts").agg(itself.alias("origin")))
-    origins = _hand_down_origins(nodes, network.links, scratch)
+    origins = _hand_down_origins(nodes, network, scratch)
     age = seconds_between(F.col("origin.hour_ts"), F.col("hour_ts")) / HOUR
     return congested.join(origins, ["site", "hour_ts"]).select(
         "road_id",
@@ -129,7 +132,7 @@ def congestion_origins(
     )
 
 
-def _hand_down_origins(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataFrame:
     """Improve each site-hour's ``origin`` until none of its predecessors knows an earlier one.
 
     In one pass an origin crosses to the neighbors and then runs down their whole spell of congestion. Each
@@ -145,7 +148,7 @@ def _hand_down_origins(nodes: DataFrame, links: DataFrame, scratch: Scratch) ->
         .withColumns({"origin": earliest_in_spell, "improved": F.lit(True)})
     )
     while not (improved := known.where("improved")).isEmpty():
-        to_neighbors = improved.join(links, "site").select(
+        to_neighbors = network.send(improved, ["hour_ts"], [F.min("origin").alias("origin")]).select(
             F.col("neighbor").alias("site"), (hour + duration(HOUR)).alias("hour_ts"), "origin"
         )
         to_descendants = (

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.scratch import Scratch
-from roadflow.session import is_single_process
+from roadflow.session import is_single_process, session_option
 from roadflow.settings import Settings
 from roadflow.sources import landing
 from roadflow.sources.database import Table
@@ -49,8 +49,11 @@ def relational_sandbox(spark: SparkSession, data_dir: str, *tables: Table, **opt
 def external_table_name(spark: SparkSession) -> Iterator[str]:
     """An unused name for an external table, which leaves the catalog again when the block ends."""
     name = f"raw_events_{uuid.uuid4().hex}"
+    # Spark would otherwise start one task for listing each of the table's folders.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
     try:
-        yield name
+        with session_option(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+            yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 

@@ -4,14 +4,17 @@ import math
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from roadflow import schemas
 from roadflow.functions.geo import EARTH_RADIUS_M
-from roadflow.operators import interpolation, jams, spatial
+from roadflow.operators import interpolation, jams, proximity, spatial
 from roadflow.operators.components import with_components
+from roadflow.operators.network import RoadNetwork
+from roadflow.plans import spatial as queries
+from roadflow.plans.statements import statements
 from roadflow.scratch import Scratch
-from tests.building import at, event, events, frame, hourly, roads
-from tests.comparing import assert_rows
+from tests.building import at, column, event, events, frame, hourly, roads
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def meters_between(first: tuple[float, float], second: tuple[float, float]) -> float:
@@ -22,23 +25,66 @@ def meters_between(first: tuple[float, float], second: tuple[float, float]) -> f
     return 2 * EARTH_RADIUS_M * math.asin(math.dist(unit_vector(first), unit_vector(second)) / 2)
 
 
-def test_the_grid_join_finds_every_near_pair_once_anywhere_on_the_globe():
+@pytest.fixture(scope="module")
+def positions():
+    """Around a pole, the prime and the 180th meridian, and a knot of near-identical points in a city."""
     random = Random(5)
+    areas = [(0, 0, 0.015), (48, 11, 0.015), (48, 11, 0.00001), (-17, 180, 0.015)]
     around_the_pole = [(90 - random.uniform(0, 0.015), random.uniform(-180, 180)) for _ in range(40)]
-    positions = around_the_pole + [
-        (latitude + random.uniform(-0.015, 0.015), (longitude + random.uniform(-0.015, 0.015) + 180) % 360 - 180)
-        for latitude, longitude in [(0, 0), (48, 11), (-17, 180)]
+    scattered = [
+        (latitude + random.uniform(-size, size), (longitude + random.uniform(-size, size) + 180) % 360 - 180)
+        for latitude, longitude, size in areas
         for _ in range(60)
     ]
-    numbered = [(number, *position) for number, position in enumerate(positions)]
-    points, places = (frame(f"{name} int, latitude double, longitude double", numbered) for name in "ab")
-    expected = [
-        (a, b, distance)
-        for a, first in enumerate(positions)
-        for b, second in enumerate(positions)
-        if (distance := meters_between(first, second)) <= 1000
+    on_the_pole = [(90.0, float(longitude)) for longitude in range(20)]
+    return {f"R{number}": position for number, position in enumerate(around_the_pole + scattered + on_the_pole)}
+
+
+@pytest.fixture
+def crowded(monkeypatch):
+    """Makes a handful of places count as a crowd, so that small data takes the path of a dense city."""
+    monkeypatch.setattr(proximity, "MAX_PLACES", 3)
+
+
+@pytest.mark.parametrize("max_places", [8, 1000])
+def test_searches_agree_with_comparing_every_pair(spark, positions, monkeypatch, max_places):
+    monkeypatch.setattr(proximity, "MAX_PLACES", max_places)
+    asked = {name: (latitude - 0.004, longitude) for name, (latitude, longitude) in positions.items()}
+    near = [
+        (point, site, distance)
+        for point in asked
+        for site in positions
+        if (distance := meters_between(asked[point], positions[site])) <= 1000
     ]
-    assert_rows(spatial.join_nearby(points, places, 1000).select("a", "b", "distance_m"), expected)
+    points, places = (
+        frame(f"{name} string, latitude double, longitude double", [(key, *rows[key]) for key in rows])
+        for name, rows in (("point", asked | {"far away": (20.0, 20.0)}), ("site", positions))
+    )
+    with Scratch(spark) as scratch:
+        index = proximity.PlaceIndex(places, 1000, scratch)
+        assert_rows(index.pairs(points).select("point", "site", "distance_m"), near)
+
+        cover = index.cover(points).join(index.members.withColumnRenamed("site", "member"), "crowd", "left")
+        assert_rows(cover.select("point", F.coalesce("site", "member")), [row[:2] for row in near])
+
+        nearest = [(point, min((row[2] for row in near if row[0] == point), default=None)) for point in asked]
+        found = index.nearest_candidates(points).groupBy("point").agg(F.min("distance_m"))
+        assert_rows(found, [*nearest, ("far away", None)])
+
+
+@pytest.mark.usefixtures("crowded")
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.gps_nearest_road,
+        queries.neighbor_speed_correlation,
+        queries.congestion_clusters,
+        queries.congestion_spread,
+        queries.unmeasured_road_speeds,
+    ],
+)
+def test_crowds_change_no_result(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), statements()[query.__name__], sample_dir)
 
 
 def test_components_do_not_depend_on_the_blocks(spark):
@@ -52,12 +98,13 @@ def test_components_do_not_depend_on_the_blocks(spark):
         assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
 
 
-def test_roads_on_one_point_are_not_paired_with_each_other(spark):
-    crowd = frame(schemas.ROAD, [(f"R{number:03}", "Ring", 48.0, 11.5) for number in range(500)])
+@pytest.mark.parametrize("spacing_m", [0, 0.1])
+def test_roads_on_or_around_one_point_are_not_paired_with_each_other(spark, spacing_m):
     with Scratch(spark) as scratch:
-        network = spatial.road_network(crowd, scratch)
-        assert network.sites.count() == 500
-        assert_rows(network.links, [("R000", "R000")])
+        network = RoadNetwork(roads(*map(str, range(2000)), spacing_m=spacing_m), scratch)
+        sites, count = network.sites.groupBy("site").count(), [F.sum("count").alias("count")]
+        assert network.send(sites, [], count).count() <= 2 * 2000
+        assert set(column(network.gather(sites, [], count), "count")) == {2000}
 
 
 def test_a_free_road_splits_a_jam_and_hours_stay_apart():
