@@ -14,7 +14,7 @@ from roadflow.operators.frames import with_serial_ids
 from roadflow.schemas import HOURLY, INT, schema_of
 from roadflow.scratch import Scratch
 from roadflow.settings import Settings
-from roadflow.sources.curated import curated_folder
+from roadflow.sources.curated import curated_folder, is_flat
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, HourRange
 from roadflow.sources.folder_table import FolderTable, by_day, day_folders
 
@@ -41,6 +41,8 @@ def aggregate_raw_table(spark: SparkSession, settings: Settings) -> None:
 
 def backfill_curated(spark: SparkSession, settings: Settings, events: DataFrame, first: date, last: date) -> None:
     """Recompute the curated days from ``first`` to ``last`` and leave all other days' files alone."""
+    if is_flat(spark, settings.curated_path):
+        raise ValueError(f"{settings.curated_path} has no folder per day; aggregate into it once first.")
     hours = HourRange(datetime.combine(first, datetime.min.time()), datetime.combine(last, datetime.max.time()))
     folder = curated_folder(spark, settings.curated_path)
     folder.replace(_rollup_of(events, hours), clear=day_folders(first, last))

@@ -15,7 +15,7 @@ from roadflow.operators.events import timed
 from roadflow.operators.jams import connect_road_periods
 from roadflow.operators.network import RoadNetwork
 from roadflow.operators.rules import all_present
-from roadflow.operators.sequences import collapse_runs
+from roadflow.operators.sequences import repeated_values
 from roadflow.scratch import Scratch
 
 PERIOD = 30 * MINUTE
@@ -59,21 +59,17 @@ def _trusted_readings(events: DataFrame, scratch: Scratch) -> DataFrame:
         .select("road_id", normalized(F.col("source")).alias("source"), "event_ts", "speed_kmh")
         .distinct()
     )
-    runs = collapse_runs(
-        readings,
-        keys=series,
-        slice_number=period_number(F.col("event_ts"), 6 * HOUR),
-        element=F.struct("event_ts", "speed_kmh"),
-        continues=lambda earlier, later: earlier["speed_kmh"] == later["speed_kmh"],
-        min_length=STUCK_READINGS,
-    )
-    stuck = runs.where(F.col("first.speed_kmh") > 0).select(F.struct("*").alias("run"))
+    runs = repeated_values(readings, series, ["event_ts", "speed_kmh"], "speed_kmh", STUCK_READINGS)
+    # With the hour as a join key, a reading is compared only with the few runs that are near it.
+    hours = F.sequence(*(period_number(F.col(f"{end}.event_ts"), HOUR) for end in ("first", "last")))
+    stuck = runs.where(F.col("first.speed_kmh") > 0).select(F.struct("*").alias("run"), F.explode(hours))
     in_run = [
         *(F.col(name) == F.col("run")[name] for name in series),
+        period_number(F.col("event_ts"), HOUR) == F.col("hour"),
         F.col("speed_kmh") == F.col("run.first.speed_kmh"),
         F.col("event_ts").between(F.col("run.first.event_ts"), F.col("run.last.event_ts")),
     ]
-    return readings.join(stuck, in_run, "left_anti")
+    return readings.join(stuck.toDF("run", "hour"), in_run, "left_anti")
 
 
 def _road_periods(readings: DataFrame) -> DataFrame:

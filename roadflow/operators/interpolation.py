@@ -35,19 +35,20 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
 def _estimates(grid: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataFrame:
     """The ``speed`` and ``hops`` that the unmeasured roads of each site and hour receive.
 
-    Only the newest ring has to offer its speeds: a site next to an older ring would have been reached before.
+    Only the newest ring offers its speeds, and its neighbors lie in the ring before, in itself or in the next.
+    A step therefore handles three rings and writes one, however many roads are done or still waiting.
     """
     key = ["site", "hour"]
     ring = grid.dropna(subset="own").groupBy(*key).agg(F.avg("own").alias("speed"), F.count("*").alias("roads"))
-    waiting = grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads"))
+    unmeasured = scratch.keep(grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads")))
     sums = [F.sum(name).alias(name) for name in ("speed_sum", "roads")]
     rings = []
     for hops in count(1):
         around = network.gather(ring.withColumn("speed_sum", F.col("speed") * F.col("roads")), ["hour"], sums)
         offers = around.select(*key, (F.col("speed_sum") / F.col("roads")).alias("speed"))
-        outcome = scratch.keep(waiting.join(offers, key, "left"))
-        ring = outcome.where(F.col("speed").isNotNull())
-        waiting = outcome.where(F.col("speed").isNull()).drop("speed")
+        if rings:
+            offers = offers.join(union_all(rings[-2:]), key, "left_anti")
+        ring = scratch.keep(offers.join(unmeasured, key))
         rings.append(ring.select(*key, "speed", F.lit(hops).alias("hops")))
         if ring.isEmpty():
             return union_all(rings)

@@ -34,7 +34,7 @@ def connect_road_periods(
     # A crowd's members are neighbors of each other, so an edge to the smallest of them connects to them all.
     edges = (
         network.send(nodes, [time], [F.min(name).alias(name) for name in ("node", *POSITION)])
-        .withColumns(_block(*map(F.col, POSITION), period_number(F.col(time), DAY)))
+        .withColumns(_block(*map(F.col, POSITION), period_number(F.col(time), DAY if lags else HOUR)))
         .withColumn("later", F.explode(F.array(time, *(F.col(time) + duration(lag) for lag in lags))))
         .join(targets, ["neighbor", "later"])
         .where((F.col("later") != F.col(time)) | (F.col("node") < F.col("other")))
@@ -157,12 +157,13 @@ def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch)
             .select("descendant.*", "origin")
         )
         offers = to_neighbors.unionByName(to_descendants).groupBy(*node).agg(F.min("origin").alias("offer"))
-        known = scratch.keep(
+        revised = (
             known.join(offers, node, "left")
             .withColumns({"before": F.col("origin"), "origin": F.least("origin", "offer")})
             .withColumn("origin", earliest_in_spell)
             .select(*node, "spell", "origin", (F.col("origin") < F.col("before")).alias("improved"))
         )
+        known = scratch.keep(revised, replacing=known)
     return known.select(*node, "origin")
 
 

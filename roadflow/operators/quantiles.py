@@ -1,7 +1,7 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` holds all of a group's distinct values in one task. Here the values are counted and cut
-into narrow bands; a value's rank is its rank within its band plus the size of the bands below.
+Spark's ``percentile`` holds all of a group's distinct values in one task. Here the values are counted and large
+groups are cut into slices; a value's rank is its rank within its slice plus the size of the slices below.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.operators.frames import join_with_nulls
+from roadflow.operators.sequences import with_even_slices
+from roadflow.scratch import Scratch
 
-# Bands are about 0.4% wide, so speeds fill some 1,400 of them and delays of years some 5,000.
-_BANDS_PER_LOG_UNIT = 256
 _SEARCH_BITS = 10
 
 
@@ -21,29 +21,19 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
     The value's ``copies`` take the ranks up to ``last_rank``, counted from 1, of the group's ``group_size``.
     """
-    number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    values = (
-        rows.where(number.isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", band)
-    )
-    group = Window.partitionBy(*keys)
-    bands = (
-        values.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("band_size"))
-        .select(
-            *keys,
-            "band",
-            (F.sum("band_size").over(group.orderBy("band")) - F.col("band_size")).alias("below"),
-            F.sum("band_size").over(group).alias("group_size"),
-        )
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    values = with_even_slices(Scratch(rows.sparkSession).keep(counted), keys, [value])
+    group, size = Window.partitionBy(*keys), F.col("size")
+    slices = (
+        values.groupBy(*keys, "slice")
+        .agg(F.sum("copies").alias("size"))
+        .withColumn("below", F.sum(size).over(group.orderBy("slice")) - size)
+        .withColumn("group_size", F.sum(size).over(group))
     )
-    within_band = F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
-    ranked = join_with_nulls(values.withColumn("within_band", within_band), bands, [*keys, "band"])
-    last_rank = (F.col("below") + F.col("within_band")).alias("last_rank")
-    return ranked.select(*keys, value, "copies", last_rank, "group_size")
+    within_slice = F.sum("copies").over(Window.partitionBy(*keys, "slice").orderBy(value))
+    last_rank = (F.col("below") + within_slice).alias("last_rank")
+    placed = join_with_nulls(values, slices, [*keys, "slice"])
+    return placed.select(*keys, value, "copies", last_rank, "group_size")
 
 
 def lowest_covering(value: str, percent: int) -> Column:

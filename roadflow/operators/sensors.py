@@ -8,7 +8,7 @@ from roadflow.functions.times import HOUR, MINUTE, duration, period_number, seco
 from roadflow.operators.events import timed, with_arrival_time
 from roadflow.operators.quantiles import lowest_covering, ranked_values
 from roadflow.operators.rules import all_present
-from roadflow.operators.sequences import collapse_runs, look_back
+from roadflow.operators.sequences import look_back, repeated_values
 
 
 def delay_profile(events: DataFrame) -> DataFrame:
@@ -53,16 +53,9 @@ def silence_gaps(events: DataFrame, longer_than: int = HOUR) -> DataFrame:
     )
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 10, slice_seconds: int = 6 * HOUR) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Runs in which a road repeated the very same speed. Repeated zeros are standing traffic, not a fault."""
-    runs = collapse_runs(
-        timed(readings),
-        keys=["road_id"],
-        slice_number=period_number(F.col("event_ts"), slice_seconds),
-        element=F.struct("event_ts", "id", "speed_kmh"),
-        continues=lambda earlier, later: earlier["speed_kmh"] == later["speed_kmh"],
-        min_length=min_readings,
-    )
+    runs = repeated_values(timed(readings), ["road_id"], ["event_ts", "id"], "speed_kmh", min_readings)
     return runs.where(F.col("first.speed_kmh") > 0).select(
         F.col("first.id").alias("first_id"),
         "road_id",
@@ -77,6 +70,7 @@ def gps_sensor_agreement(events: DataFrame, max_age: int = 10 * MINUTE) -> DataF
     """Per road, public-transport speeds against the fixed detector's latest reading of at most ``max_age``.
 
     This as-of match forms no pairs: both sources share a timeline, along which the detector's value is carried.
+    No task needs more than ``max_age`` seconds of one road's GPS readings.
     """
     speed, is_gps = F.col("speed_kmh"), F.col("source") == "gps"
     usable = F.col("source").isin("gps", "sensor") & F.col("road_id").isNotNull() & is_non_negative(speed)
@@ -85,9 +79,10 @@ def gps_sensor_agreement(events: DataFrame, max_age: int = 10 * MINUTE) -> DataF
         .groupBy("road_id", "event_ts", F.when(is_gps, speed).alias("gps_speed"))
         .agg(F.count("*").alias("copies"), F.avg(speed).alias("speed"))
     )
+    is_detector = F.col("gps_speed").isNull()
 
     def latest_detector_reading(series: WindowSpec) -> dict[str, Column]:
-        reading = F.when(F.col("gps_speed").isNull(), F.struct("event_ts", "speed"))
+        reading = F.when(is_detector, F.struct("event_ts", "speed"))
         return {"detector": F.last(reading, ignorenulls=True).over(series.orderBy("event_ts"))}
 
     matched = F.when(F.col("event_ts") - F.col("detector.event_ts") <= duration(max_age), F.col("copies"))
@@ -97,8 +92,8 @@ def gps_sensor_agreement(events: DataFrame, max_age: int = 10 * MINUTE) -> DataF
 
     gps_speed, detector_speed = F.col("gps_speed"), F.col("detector.speed")
     return (
-        look_back(timeline, ["road_id"], "event_ts", max_age, 2 * HOUR, latest_detector_reading)
-        .where(gps_speed.isNotNull())
+        look_back(timeline, ["road_id"], "event_ts", max_age, max_age, latest_detector_reading, is_detector)
+        .where(~is_detector)
         .groupBy("road_id")
         .agg(
             F.sum("copies").alias("gps_events"),

@@ -1,7 +1,8 @@
 """Work along a key's timeline without putting the whole timeline into one task.
 
 A window partitioned by road alone hands the busiest road to a single task. These helpers cut every timeline
-into slices of time, work on the slices in parallel, and then repair what crosses a slice's border.
+into slices, work on the slices in parallel, and then repair what crosses a slice's border. A period of time makes
+a good slice where it bounds the number of rows, as in hourly data; otherwise use ``with_even_slices``.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,6 +11,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadflow.functions.times import WEEK, duration, period_number
+from roadflow.scratch import Scratch
+
+MAX_UNSLICED_ROWS = 200_000
+_MAX_LISTED_KEYS = 1000
+
+
+def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``slice``, which cuts the rows of large keys into stretches of similar size along ``order``.
+
+    That takes a range shuffle, which the other keys are spared unless the large ones are too many to list.
+    """
+    key = F.xxhash64(*keys)
+    large = rows.groupBy(key).count().where(F.col("count") > MAX_UNSLICED_ROWS).take(_MAX_LISTED_KEYS + 1)
+    unsliced = rows.withColumn("slice", F.lit(0))
+    if not large:
+        return unsliced
+    is_large = key.isin([row[0] for row in large]) if len(large) <= _MAX_LISTED_KEYS else F.lit(True)
+    sliced = rows.where(is_large).repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    # Spark draws the borders from a new sample each time it runs the plan. Writing the rows fixes them.
+    return Scratch(rows.sparkSession).keep(sliced).union(unsliced.where(~is_large))
 
 
 def look_back(
@@ -19,19 +40,23 @@ def look_back(
     reach: int,
     slice_seconds: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
+    is_context: Column | None = None,
 ) -> DataFrame:
     """Add window ``columns`` that need no row more than ``reach`` seconds before their own.
 
-    The last rows of each slice are lent to the next one as context. ``columns`` receives the unordered window.
+    The last rows of each slice, or just those that meet ``is_context``, are lent to the next one. ``columns``
+    receives the unordered window.
     """
     width = max(slice_seconds, reach)
     home = period_number(F.col(time), width)
     lent_to = period_number(F.col(time) + duration(reach), width)
+    if is_context is not None:
+        lent_to = F.when(is_context, lent_to).otherwise(home)
     return (
-        rows.withColumn("_slice", F.explode(F.sequence(home, lent_to)))
+        rows.select("*", F.posexplode(F.sequence(home, lent_to)).alias("_lent", "_slice"))
         .withColumns(columns(Window.partitionBy(*keys, "_slice")))
-        .where(F.col("_slice") == home)
-        .drop("_slice")
+        .where(F.col("_lent") == 0)
+        .drop("_lent", "_slice")
     )
 
 
@@ -80,16 +105,20 @@ def collapse_runs(
         *measures,
     ]
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("first")
-    previous = F.lag("last").over(in_slice)
+    previous, following = F.lag("first").over(in_slice), F.lead("first").over(in_slice)
     pieces = (
-        rows.withColumns({"_slice": slice_number, "first": element, "length": F.lit(1)})
-        .withColumn("last", F.col("first"))
+        rows.withColumns({"_slice": slice_number, "first": element})
+        .withColumns({"_previous": previous, "_following": following})
         .withColumns(
             {
-                "_goes_on": continues(previous, F.col("first")),
-                "_at_border": previous.isNull() | F.lead("length").over(in_slice).isNull(),
+                "_goes_on": continues(F.col("_previous"), F.col("first")),
+                "_is_continued": continues(F.col("first"), F.col("_following")),
+                "_at_border": F.col("_previous").isNull() | F.col("_following").isNull(),
             }
         )
+        # Most rows are a run by themselves. Where that is too short, they need not reach the aggregation.
+        .where(F.col("_goes_on") | F.col("_is_continued") | F.col("_at_border") | (min_length <= 1))
+        .withColumns({"last": F.col("first"), "length": F.lit(1)})
         .withColumn("_run", _run_number(in_slice))
         .groupBy(*keys, "_slice", "_run")
         .agg(*summary, F.max("_at_border").alias("_at_border"))
@@ -110,6 +139,20 @@ def collapse_runs(
     )
 
 
+def repeated_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, min_length: int
+) -> DataFrame:
+    """The ``collapse_runs`` in which ``value`` stays the same, however closely a key's rows are packed."""
+    return collapse_runs(
+        with_even_slices(rows, keys, order),
+        keys,
+        slice_number=F.col("slice"),
+        element=F.struct(*dict.fromkeys([*order, value])),
+        continues=lambda earlier, later: earlier[value] == later[value],
+        min_length=min_length,
+    )
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int, measures: Sequence[Column]) -> DataFrame:
     """Unite a key's spans (``start_ts``, ``end_ts``) that overlap or lie at most ``gap`` seconds apart.
 

@@ -12,7 +12,7 @@ from roadflow.settings import Settings
 from roadflow.sources import landing
 from roadflow.sources.database import Table
 from roadflow.sources.dataset import read_table
-from roadflow.sources.jdbc import embedded_database
+from roadflow.sources.jdbc import embedded_database, runs_in_utc
 from roadflow.sources.raw_store import without_receipts
 
 # An embedded database lives in the application's memory, so it takes only small datasets.
@@ -34,11 +34,11 @@ def sandbox(spark: SparkSession, data_dir: str, *tables: Table, **options: str)
 def relational_sandbox(spark: SparkSession, data_dir: str, *tables: Table, **options: str) -> Iterator[Settings]:
     """A ``sandbox`` whose database is reached over JDBC and enforces its keys and checks.
 
-    Executors in other processes cannot see an embedded database, and a large dataset does not fit into one. In
-    both cases the job runs against the Parquet warehouse instead. ``keep`` a result before the block ends.
+    Executors in other processes cannot see an embedded database, and a large dataset does not fit into one.
+    Where it cannot be used, the job runs against the Parquet warehouse. ``keep`` a result before the block ends.
     """
     rows = (read_table(spark, data_dir, table.name).count() for table in tables)
-    if is_single_process(spark) and sum(rows) <= EMBEDDED_ROW_LIMIT:
+    if is_single_process(spark) and runs_in_utc(spark) and sum(rows) <= EMBEDDED_ROW_LIMIT:
         with embedded_database(spark) as url:
             yield sandbox(spark, data_dir, *tables, database_url=url, **options)
     else:

@@ -1,12 +1,11 @@
 """Working space on shared storage.
 
 Intermediate results that are used twice, or that end a step of a loop, are written here as Parquet. A written
-table survives the loss of any executor, cuts the lineage, and tells the planner its true size, so that Spark
+table survives the loss of any executor, cuts the lineage, and tells the planner its size, so that Spark
 broadcasts it only when it really is small.
 """
 
 import atexit
-import itertools
 import tempfile
 import uuid
 from contextlib import suppress
@@ -42,17 +41,25 @@ class Scratch:
         self.spark = spark
         self.root = f"{shared_root(spark)}/roadflow-{uuid.uuid4().hex}"
         self._file_system, self._folder = files.resolve(spark, self.root)
-        self._table_numbers = itertools.count()
+        self._tables: list[DataFrame] = []
         atexit.register(self._close_at_exit)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as a written table."""
-        path = self.path(f"table-{next(self._table_numbers)}")
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as a written table.
+
+        A loop names the table of its last step as ``replacing``, which is then removed.
+        """
+        path = self.path(f"table-{len(self._tables)}")
+        # Dictionaries can shrink millions of rows to a size that Spark would take as fit for a broadcast.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
+        self._tables.append(self.spark.read.schema(rows.schema).parquet(path))
+        if replacing is not None:
+            _, superseded = files.resolve(self.spark, self.path(f"table-{self._tables.index(replacing)}"))
+            self._file_system.delete(superseded, True)
+        return self._tables[-1]
 
     def close(self) -> None:
         atexit.unregister(self._close_at_exit)

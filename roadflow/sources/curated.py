@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.schemas import HOURLY
+from roadflow.sources import files
 from roadflow.sources.folder_table import FolderTable, by_day
 
 
@@ -10,7 +11,12 @@ def curated_folder(spark: SparkSession, root: str) -> FolderTable:
     return FolderTable(spark, root, HOURLY, by_day("hour_ts"))
 
 
+def is_flat(spark: SparkSession, root: str) -> bool:
+    """Whether another tool wrote the rows as plain files without subfolders."""
+    return any(name.endswith(".parquet") for name in files.list_names(spark, root))
+
+
 def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of a curated folder, also of one that another tool wrote as plain files without subfolders."""
+    """The rows of a curated folder, flat or not. A missing folder raises, so that it is never loaded as empty."""
     folder = curated_folder(spark, root)
     return spark.read.schema(HOURLY).parquet(root) if folder.is_blank() else folder.read()

@@ -46,8 +46,15 @@ class Connection:
         return {"url": self.url, "dbtable": table, **self.credentials(), **connector}
 
 
+def runs_in_utc(spark: SparkSession) -> bool:
+    """JDBC passes times through the JVM's zone. Any but UTC shifts them or loses the hour that clocks skip."""
+    return java_class(spark, "java.time.ZoneId").systemDefault().normalized().getId() == "Z"
+
+
 class JdbcDatabase(Database):
     def __init__(self, spark: SparkSession, connection: Connection):
+        if not runs_in_utc(spark):
+            raise RuntimeError("To use a JDBC database, start all of Spark's JVMs with -Duser.timezone=UTC.")
         self._spark = spark
         self._connection = connection
         self._dialect = ddl.dialect_of(connection.url)
@@ -182,6 +189,8 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
     It needs no server and opens no port, and therefore only a single-process session can use it.
     """
     url = f"jdbc:derby:memory:roadflow_{uuid.uuid4().hex}"
+    # With its default of 1,000 pages, Derby keeps evicting index pages during a load.
+    java_class(spark, "java.lang.System").getProperties().putIfAbsent("derby.storage.pageCacheSize", "10000")
     connect = java_class(spark, "java.sql.DriverManager").getConnection
     connect(f"{url};create=true").close()
     try:

@@ -45,7 +45,7 @@ def write_document(points: DataFrame, path: str) -> None:
         first = features.agg(F.min("feature")).first()[0]
         with files.assembled_file(spark, path) as parts:
             others = features.where(F.col("feature") != first)
-            others.select(F.concat(F.lit(","), "feature")).write.text(parts)
+            others.select(F.concat(F.lit(","), "feature")).write.text(parts, compression="none")
             files.write_text(spark, f"{parts}/head", f"{COLLECTION_HEAD}\n" + (f"{first}\n" if first else ""))
             files.write_text(spark, f"{parts}/tail", f"{COLLECTION_TAIL}\n")
 
@@ -67,7 +67,8 @@ def write_tiles(points: DataFrame, root: str) -> None:
             .sortWithinPartitions(*TILE_COLUMNS, "road_id")
             .select(*TILE_COLUMNS, "line")
         )
-        write_folders(lines, root, TILE_COLUMNS, format="text", mode="overwrite", partitionOverwriteMode="static")
+        whole_files = {"format": "text", "compression": "none", "maxRecordsPerFile": "0"}
+        write_folders(lines, root, TILE_COLUMNS, mode="overwrite", partitionOverwriteMode="static", **whole_files)
 
 
 def read_tiles(spark: SparkSession, root: str) -> DataFrame:

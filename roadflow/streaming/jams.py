@@ -96,7 +96,8 @@ def confirm_jams(
             arrived = scratch.keep(batch.distinct())
             around = _instants_around(F.col("event_ts"), before=within, after=within, step=HOUR)
             earlier = seen.read(seen.folders_of(arrived.select(around.alias("event_ts"))))
-            relevant = earlier.join(arrived, "road_id", "left_semi").unionByName(arrived)
+            roads = arrived.select("road_id").distinct()
+            relevant = earlier.join(roads, "road_id", "left_semi").unionByName(arrived)
             confirmed.append_new(confirmations(relevant, within), CONFIRMED_READING.names)
             seen.append(arrived.join(earlier, SLOW_READING.names, "left_anti"))
 

@@ -59,6 +59,12 @@ def test_a_backfill_replaces_only_its_days(spark, settings):
     assert data_files(f"{curated.root}/day=2025-03-03") == monday
 
 
+def test_a_backfill_refuses_a_folder_that_is_not_laid_out_by_day(spark, settings):
+    hourly(("A1", at(0), 30.0)).write.parquet(settings.curated_path)
+    with pytest.raises(ValueError, match="no folder per day"):
+        aggregate.backfill_curated(spark, settings, readings(), date(2025, 3, 4), date(2025, 3, 5))
+
+
 @pytest.mark.parametrize("step", ["_save_state", "_write"], ids=["before the commit", "after the commit"])
 def test_a_stopped_refresh_counts_a_late_event_once(spark, settings, step):
     statistics = aggregate.running_statistics(spark, settings.path("running"))

@@ -87,7 +87,8 @@ def test_stored_models_forecast_the_coming_day(spark, settings, run, tmp_path):
 def test_every_stream_works_off_its_input(spark, settings, run, job):
     slow = [event(source=source, speed_kmh=5.0) for source in ("gps", "sensor")]
     events(*slow).write.parquet(f"{settings.inbox_path}/raw_events")
-    readings(*(("A1", text_at(hour), 5.0, 1) for hour in (8, 12))).write.parquet(f"{settings.inbox_path}/traffic_events")
+    hours_apart = readings(*(("A1", text_at(hour), 5.0, 1) for hour in (8, 12)))
+    hours_apart.write.parquet(f"{settings.inbox_path}/traffic_events")
     landing.land(messages(payload()), settings.landing_path)
     settings.database(spark).append(ROADS, roads("A1"))
     before = data_files(settings.root)

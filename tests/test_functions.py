@@ -101,7 +101,8 @@ def test_congestion_index_covers_standing_traffic_and_a_zero_divisor():
 
 def test_only_one_whole_json_object_has_keys():
     # Made-up broken JSON.
-    others = [None, "", "null", "5", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1},{}', "{'a': 1}", '{"a": NaN}']
+    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{}', "{'a': 1}", '{"a": NaN}']
+    others = [None, "", "null", "5", '[{"a": 1}]', *broken]
     expected = {'{"a": null, "\\u0062": {"c": 1}}': ["a", "b"], " {}\n": []}
     assert_results(json_values.object_keys, expected | dict.fromkeys(others))
 

@@ -7,14 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from roadflow.jobs import aggregate, load
-from roadflow.plans.loading import event_table_load
+from roadflow.plans import aggregation, loading, sandbox
+from roadflow.plans.statements import statements
 from roadflow.schemas import HOURLY, ROAD, STATISTIC
 from roadflow.sources import ddl
 from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, HourRange
+from roadflow.sources.files import java_class
 from roadflow.sources.folder_table import FolderTable
 from tests.building import NAN, at, column, event, events, frame, hourly, readings, roads, text_at
-from tests.comparing import assert_rows, exact_rows
+from tests.comparing import assert_matches_sql, assert_rows, exact_rows
 from tests.failing import crash_at
 
 STORED = [(7, "A1", at(0), 30.0, 10, 1.0), (9, "A1", at(24), 30.0, 10, 1.0), (4, "A1 ", at(48), 30.0, 10, 1.0)]
@@ -111,7 +113,7 @@ def test_loading_a_whole_dataset_of_events(spark, data_dir):
         "AND length(ts) <= 32 AND isfinite(speed_kmh) AND speed_kmh >= 0 AND coalesce(vehicle_count, 0) >= 0",
         data_dir,
     )
-    loaded = event_table_load(spark, data_dir).collect()
+    loaded = loading.event_table_load(spark, data_dir).collect()
     assert_rows([row[1:] for row in loaded], accepted)
     new_ids = {row[:1] for row in loaded} - set(exact_rows("SELECT id FROM traffic_events", data_dir))
     assert len(new_ids) == len(loaded)
@@ -153,6 +155,22 @@ def test_numbered_tables_are_read_over_several_connections(spark, jdbc_settings)
     assert set(column(statistics.select(F.spark_partition_id()))) == {0, 1}
 
 
+def test_a_jvm_in_another_time_zone_is_refused(spark, jdbc_settings):
+    time_zone = java_class(spark, "java.util.TimeZone")
+    time_zone.setDefault(time_zone.getTimeZone("Europe/London"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            jdbc_settings.database(spark)
+    finally:
+        time_zone.setDefault(time_zone.getTimeZone("UTC"))
+
+
+@pytest.mark.parametrize("query", [loading.hourly_bulk_load, aggregation.hourly_aggregation])
+def test_a_dataset_too_large_for_the_embedded_database_gives_the_same(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(sandbox, "EMBEDDED_ROW_LIMIT", 0)
+    assert_matches_sql(query(spark, awkward_dir), statements()[query.__name__], awkward_dir)
+
+
 def test_definitions_follow_the_dialect():
     assert "utf8mb4_0900_bin" in ddl.create_table(ROADS, ddl.dialect_of("jdbc:mysql://host/traffic"))
     assert "DOUBLE PRECISION" in ddl.create_table(STATISTICS, ddl.dialect_of("jdbc:postgresql://host/traffic"))

@@ -30,7 +30,8 @@ def with_rush_hour(road_ids: str, days: int = 4) -> list[tuple]:
 def test_the_speed_forecast_beats_repeating_the_last_speed(spark, sample_dir, tmp_path):
     result = forecasts.backtest_speed(read_table(spark, sample_dir, "traffic_hourly_stats"), str(tmp_path))
     rows = result.toPandas().dropna()
-    model_error, last_speed_error = ((rows[name] - rows.avg_speed).abs().mean() for name in result.columns[:2:-1])
+    model_error = (rows.predicted_speed - rows.avg_speed).abs().mean()
+    last_speed_error = (rows.last_speed - rows.avg_speed).abs().mean()
     assert model_error <= 0.9 * last_speed_error
     reported = json.loads((tmp_path / "metrics.json").read_text())
     assert reported == pytest.approx({"model_error": model_error, "last_speed_error": last_speed_error})
@@ -156,12 +157,14 @@ def test_an_incident_is_told_apart_from_rush_hours_and_detector_faults():
         return (15 if is_slow else 70) + random.uniform(-2, 2)
 
     senders = [("A", "sensor"), ("B", "sensor"), ("C", "sensor"), ("D", "sensor"), ("D", "sensor"), ("D", "gps")]
-    stream = [
-        event(road_id=road_id, source=source, ts=text_at(friday, minute), speed_kmh=speed(road_id, source, minute // 60))
-        for road_id, source in senders
-        for minute in range(6 * 60, 18 * 60, 5)
+    reported = [
+        event(road_id=name, source=source, ts=text_at(friday + hour, minute), speed_kmh=speed(name, source, hour))
+        for name, source in senders
+        for hour in range(6, 18)
+        for minute in range(0, 60, 5)
     ]
-    found = incidents.detect_incidents(events(*stream), hourly(*with_rush_hour("ABCD")), roads(*"ABCD", spacing_m=800))
+    history, register = hourly(*with_rush_hour("ABCD")), roads(*"ABCD", spacing_m=800)
+    found = incidents.detect_incidents(events(*reported), history, register)
     expected = [(at(friday + 12), at(friday + 12, 55), 2, road_id, 12) for road_id in "AB"]
     assert_rows(found.select("start_ts", "end_ts", "affected_roads", "road_id", "readings"), expected)
 

@@ -47,7 +47,8 @@ def plan_of(spark, awkward_dir):
     """The plan that a query gets when no table is small enough to broadcast."""
 
     def explain(name: str) -> str:
-        with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), redirect_stdout(StringIO()) as text:
+        text = StringIO()
+        with session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), redirect_stdout(text):
             all_queries()[name](spark, awkward_dir).explain("formatted")
         return text.getvalue()
 

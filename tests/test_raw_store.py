@@ -12,7 +12,7 @@ from roadflow.plans.sandbox import external_table_name
 from roadflow.sources import landing
 from roadflow.sources.folder_table import FolderTable
 from roadflow.sources.raw_store import message_quarantine, raw_store, register_table, without_receipts
-from tests.building import INFINITY, NAN, data_files, event, event_id, events, messages, payload, text_at
+from tests.building import INFINITY, NAN, at, data_files, event, event_id, events, messages, payload, text_at
 from tests.comparing import assert_rows, exact_rows
 from tests.failing import crash_at
 
@@ -31,14 +31,14 @@ def write_line(root: str, folder: str, line: str) -> None:
 @pytest.mark.parametrize("landing_format", ["parquet", "json"])
 def test_ingest_files_all_feeds_as_json_and_a_rerun_changes_no_file(spark, settings, landing_format):
     settings = replace(settings, landing_format=landing_format)
-    landing.land(messages(payload(1), "junk"), settings.landing_path, landing_format)
-    landing.land(messages(payload(2, region="Mill"), first_id=3, feed="gps"), settings.landing_path, landing_format)
+    for sent in (messages(payload(1), "junk"), messages(payload(2, region="Mill"), first_id=3, feed="gps")):
+        landing.land(sent, settings.landing_path, landing_format)
     ingest_feeds(spark, settings)
 
     [file] = Path(settings.raw_path).glob("dt=2025-03-03/hour=08/region=mill/*.json")
     assert json.loads(file.read_text())["event_id"] == event_id(2)
     quarantined = message_quarantine(spark, settings.quarantine("messages")).read()
-    assert quarantined.select("feed", "payload", "reasons").collect() == [("api", "junk", [("payload", "invalid")])]
+    assert quarantined.collect() == [(2, "api", at(9), "junk", [("payload", "invalid")])]
 
     written = data_files(settings.root)
     assert len(data_files(settings.raw_path)) == 2

@@ -20,6 +20,15 @@ def test_tables_lie_in_the_configured_folder_and_each_scratch_removes_only_its_o
         assert kept.count() == 3
 
 
+def test_a_loop_holds_only_its_latest_table(spark):
+    with Scratch(spark) as scratch:
+        table = scratch.keep(spark.range(1))
+        for _ in range(3):
+            table = scratch.keep(table.union(table), replacing=table)
+        assert table.count() == 8
+        assert len(list(Path(scratch.root).iterdir())) == 1
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert shared_root(session_like("local[4]")).startswith("file:")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

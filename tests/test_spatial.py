@@ -43,12 +43,12 @@ def positions():
 @pytest.fixture
 def crowded(monkeypatch):
     """Makes a handful of places count as a crowd, so that small data takes the path of a dense city."""
-    monkeypatch.setattr(proximity, "MAX_PLACES", 3)
+    monkeypatch.setattr(proximity, "MAX_PLACES_PER_CUBE", 3)
 
 
 @pytest.mark.parametrize("max_places", [8, 1000])
 def test_searches_agree_with_comparing_every_pair(spark, positions, monkeypatch, max_places):
-    monkeypatch.setattr(proximity, "MAX_PLACES", max_places)
+    monkeypatch.setattr(proximity, "MAX_PLACES_PER_CUBE", max_places)
     asked = {name: (latitude - 0.004, longitude) for name, (latitude, longitude) in positions.items()}
     near = [
         (point, site, distance)

@@ -12,6 +12,7 @@ from roadflow.functions.times import DAY, HOUR, MINUTE, period_number, whole_sec
 from roadflow.operators import quantiles, sequences
 from roadflow.operators.frames import join_with_nulls, with_serial_ids
 from roadflow.scratch import Scratch
+from roadflow.session import session_option
 from tests.building import at, column, frame
 from tests.comparing import assert_rows
 
@@ -19,6 +20,12 @@ TIMELINE = "road string, time timestamp_ntz, value int"
 SLICES = [MINUTE, HOUR, 100 * DAY]
 
 
+def runs_of(timelines: dict[str, list], min_length: int) -> list[tuple]:
+    """Road, first and last time, length and sum of each run of equal values."""
+    runs = [list(run) for timeline in timelines.values() for _, run in groupby(timeline, lambda row: row[2])]
+    return [(*run[0][:2], run[-1][1], len(run), len(run) * run[0][2]) for run in runs if len(run) >= min_length]
+
+
 @pytest.fixture(scope="module")
 def timelines():
     """Each road's rows in time order. Values repeat in runs, and one road has most of the rows."""
@@ -36,6 +43,24 @@ def rows(timelines):
     return frame(TIMELINE, [row for timeline in timelines.values() for row in reversed(timeline)])
 
 
+@pytest.fixture
+def many_slices(spark, monkeypatch):
+    """Makes small groups take the path of huge ones."""
+    monkeypatch.setattr(sequences, "MAX_UNSLICED_ROWS", 50)
+    with session_option(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("listed_keys", [0, 1])
+def test_even_slices_split_one_road_at_one_instant(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(sequences, "_MAX_LISTED_KEYS", listed_keys)
+    copies = spark.range(40_000).selectExpr("'A1' AS road", "0 AS time", "id")
+    slices = sequences.with_even_slices(copies, ["road"], ["time", "id"]).groupBy("slice")
+    _, starts, sizes = zip(*sorted(slices.agg(F.min("id"), F.count("*")).collect()))
+    assert list(starts) == sorted(starts) and max(sizes) < 40_000 / 4 and sum(sizes) == 40_000
+
+
 @pytest.mark.parametrize("slice_seconds", SLICES)
 def test_look_back_sees_across_slice_borders(timelines, rows, slice_seconds):
     reach = 30 * MINUTE
@@ -74,9 +99,15 @@ def test_runs_do_not_depend_on_the_slices(timelines, rows, slice_seconds, min_le
         measures=[F.sum("value").alias("value")],
         min_length=min_length,
     )
-    runs = [list(run) for timeline in timelines.values() for _, run in groupby(timeline, lambda row: row[2])]
-    expected = [(*run[0][:2], run[-1][1], len(run), len(run) * run[0][2]) for run in runs if len(run) >= min_length]
-    assert_rows(found.select("road", "first.time", "last.time", "length", "value"), expected)
+    assert_rows(found.select("road", "first.time", "last.time", "length", "value"), runs_of(timelines, min_length))
+
+
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("min_length", [2, 16])
+def test_repeated_values_are_found_across_even_slices(timelines, rows, min_length):
+    found = sequences.repeated_values(rows, ["road"], ["time"], "value", min_length)
+    expected = [run[:4] for run in runs_of(timelines, min_length)]
+    assert_rows(found.select("road", "first.time", "last.time", "length"), expected)
 
 
 def test_spans_merge_through_one_that_covers_others():
@@ -89,6 +120,7 @@ def test_spans_merge_through_one_that_covers_others():
     assert_rows(merged, [("A1", at(0), at(0, 71), 3), ("A1", at(0, 82), at(0, 83), 1)])
 
 
+@pytest.mark.usefixtures("many_slices")
 def test_exact_percentiles_agree_with_numpy():
     random = Random(4)
     groups = {

@@ -131,7 +131,8 @@ def test_an_hour_is_published_once_when_it_closes(spark, tmp_path, output):
     stream.deliver(events(delivered(8.5, 9.99), delivered(8.5, 10), delivered(9.9, 10), event(ts=None)))
     stream.repeat_last_batch()
     assert_rows(hours.published().select("hour_ts", "events"), [(at(8), 2)])
-    assert sorted(column(spark.read.parquet(f"{output}/set_aside"), "reasons")) == [["on_time"], ["readable_times"]]
+    reasons = column(spark.read.parquet(f"{output}/set_aside"), "reasons")
+    assert sorted(reasons) == [["on_time"], ["readable_times"]]
 
     for _ in range(2):
         hours.close()
@@ -185,7 +186,8 @@ def test_a_late_reading_does_not_displace_a_newer_one_on_the_live_map(spark, tmp
     stream = Stream(tmp_path, lambda source: monitors.live_map(source, roads("A1", "B2"), table))
     stream.deliver(readings(*((road_id, text_at(9), 50.0, 1) for road_id in ("A1", "B2", "Z9"))))
     stream.deliver(readings(("A1", text_at(8), 5.0, 1), ("B2", text_at(9), 5.0, None), first_id=4))
-    assert_rows(table.read().select("road_id", "vehicle_count", "congested"), [("A1", 1, False), ("B2", None, True)])
+    expected = [("A1", 1, False), ("B2", None, True)]
+    assert_rows(table.read().select("road_id", "vehicle_count", "congested"), expected)
 
 
 def test_a_feed_is_failing_while_most_of_its_responses_are_junk(spark, tmp_path, output):
