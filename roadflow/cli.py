@@ -21,7 +21,7 @@ from roadflow.session import build_session
 from roadflow.settings import ENVIRONMENT_PREFIX, Settings
 from roadflow.sources import map_files
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
-from roadflow.sources.raw_store import raw_store, register_table
+from roadflow.sources.raw_store import flawed_files, raw_store, register_table
 
 logger = logging.getLogger("roadflow")
 
@@ -78,6 +78,11 @@ def aggregate_raw(spark: SparkSession, settings: Settings) -> None:
     aggregate.aggregate_raw_table(spark, settings)
 
 
+def check_raw(spark: SparkSession, settings: Settings) -> DataFrame:
+    """List the raw store's files that have unreadable lines or unknown fields."""
+    return flawed_files(spark, settings.raw_path)
+
+
 def compact(spark: SparkSession, settings: Settings, first: date, last: date) -> DataFrame:
     """Rewrite some days of the raw store as few gzip files without exact copies."""
     return ingest.compact_raw_store(spark, settings, (first.isoformat(), last.isoformat()))
@@ -144,6 +149,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_feeds,
     "stream": stream,
     "register-raw": register_raw,
+    "check-raw": check_raw,
     "compact": compact,
     "load-events": load_events,
     "aggregate": aggregate.aggregate_hourly,

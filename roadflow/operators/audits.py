@@ -1,9 +1,9 @@
-"""Read-only checks of the raw store, the curated folder and the database against each other."""
+"""Read-only checks of the feeds, the stores, the database and the maps against each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.geo import is_latitude, is_longitude
+from roadflow.functions.geo import POSITION, distance_m, is_latitude, is_longitude
 from roadflow.functions.numeric import is_finite, total
 from roadflow.functions.times import is_rfc_3339
 from roadflow.functions.traffic import is_uuid
@@ -35,6 +35,40 @@ def event_rule_report(events: DataFrame) -> DataFrame:
     return report.withColumnRenamed("sender", "source")
 
 
+def ingest_backlog(feed_events: DataFrame, stored_events: DataFrame) -> DataFrame:
+    """How far the raw store is behind ``feeds.current_events``, per date and source.
+
+    An event is ``missing`` if the store has no row with its id, and ``outdated`` if none has its reading.
+    """
+    reading = F.struct("road_id", "ts", "speed_kmh", "vehicle_count")
+    stored = stored_events.select("event_id", reading.alias("stored")).distinct()
+    is_current = F.col("is_current")
+    return (
+        feed_events.join(stored, "event_id", "left")
+        .groupBy("event_id", "dt", "source")
+        .agg(F.max(F.col("stored") == reading).alias("is_current"))
+        .groupBy("dt", "source")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_current.isNull()).alias("missing"),
+            F.count_if(~is_current).alias("outdated"),
+        )
+    )
+
+
+def misplaced_features(features: DataFrame, roads: DataFrame, tolerance_m: float = 100.0) -> DataFrame:
+    """The ``geojson.import_features`` that name no registered road or lie too far from their road's point."""
+    registered = {name: f"registered_{name}" for name in POSITION}
+    distance = F.col("distance_m")
+    problem = F.when(distance.isNull(), "unknown_road").when(distance > tolerance_m, "moved")
+    return (
+        features.join(roads.withColumnsRenamed(registered), "road_id", "left")
+        .withColumn("distance_m", distance_m(*map(F.col, (*POSITION, *registered.values()))))
+        .select("document_id", "feature_index", "road_id", problem.alias("problem"), distance)
+        .dropna(subset="problem")
+    )
+
+
 def constraint_report(curated: DataFrame, roads: DataFrame, statistics: DataFrame) -> DataFrame:
     """How many curated rows each constraint of the statistics table would refuse.
 

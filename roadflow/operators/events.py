@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.functions.numeric import varies
 from roadflow.functions.times import date_text, hour_start, hour_text, parse_instant
 from roadflow.functions.traffic import normalized
 from roadflow.operators.frames import with_costly_column
@@ -66,6 +67,28 @@ def latest_per_event(events: DataFrame) -> DataFrame:
     )
 
 
+def corrected_fields(events: DataFrame) -> DataFrame:
+    """For each field, in how many of the ``resent`` events it was ``changed`` between deliveries.
+
+    Null counts as a value. Comparing a field's extremes spares pairing the deliveries with each other.
+    """
+    fields = [name for name in EVENT_COLUMNS if name != "event_id"]
+    deliveries = F.count("*")
+
+    def differs(name: str) -> Column:
+        return (varies(name) | F.count(name).between(1, deliveries - 1)).alias(name)
+
+    return (
+        events.where(F.col("event_id") != "")
+        .groupBy("event_id")
+        .agg(deliveries.alias("deliveries"), *map(differs, fields))
+        .where(F.col("deliveries") > 1)
+        .unpivot([], fields, "field", "differs")
+        .groupBy("field")
+        .agg(F.count("*").alias("resent"), F.count_if("differs").alias("changed"))
+    )
+
+
 def misfiled_events(events: DataFrame) -> DataFrame:
     """Count the events that lie in another date or hour folder than their own time calls for."""
     true_hour = F.col("hour_ts")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.jobs.ingest import ingest_feeds, screen_messages
-from roadflow.operators import feeds
+from roadflow.operators import audits, feeds
 from roadflow.plans.sandbox import land_messages, sandbox
 from roadflow.schemas import EVENT_COLUMNS
 from roadflow.scratch import Scratch
@@ -36,6 +36,12 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.select("message_id", "field", "feed", "problem")
 
 
+def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feeds' valid events the raw store lacks or has in another version."""
+    events = feeds.current_events(feeds.validate(read_table(spark, data_dir, "feed_messages")))
+    return audits.ingest_backlog(events, read_table(spark, data_dir, "raw_events"))
+
+
 def feed_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift: the fields that each feed sends although the event schema does not have them."""
     return feeds.unknown_fields(read_table(spark, data_dir, "feed_messages"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.jobs.chains import feeds_to_map
 from roadflow.jobs.export import export_map, export_tiles
-from roadflow.operators import geojson
+from roadflow.operators import audits, geojson
 from roadflow.plans.sandbox import land_messages, sandbox
 from roadflow.sources import map_files
 from roadflow.sources.database import ROADS
@@ -48,3 +48,9 @@ def map_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_document_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable road points of the handed-in documents."""
     return geojson.import_features(read_table(spark, data_dir, "map_documents"))
+
+
+def map_misplaced_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-in road points that disagree with the road register."""
+    documents, roads = read_tables(spark, data_dir, "map_documents", "roads")
+    return audits.misplaced_features(geojson.import_features(documents), roads)

@@ -72,6 +72,11 @@ def latest_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.latest_per_event(read_table(spark, data_dir, "raw_events"))
 
 
+def event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields change when an event is sent again."""
+    return events.corrected_fields(read_table(spark, data_dir, "raw_events"))
+
+
 def misfiled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folders that hold events of another UTC date or hour."""
     return events.misfiled_events(read_table(spark, data_dir, "raw_events"))

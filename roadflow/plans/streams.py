@@ -50,7 +50,8 @@ def stream_hourly_final(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed per district in 15-minute windows that start every five minutes."""
     windows = rollups.windows_table(spark, _new_folder(spark))
-    replay(_events(spark, data_dir), lambda stream: rollups.sliding_speed(stream, windows))
+    deliveries = [rows.select("city", "region", "ts", "speed_kmh") for rows in _events(spark, data_dir)]
+    replay(deliveries, lambda stream: rollups.sliding_speed(stream, windows))
     return windows.read().select(*rollups.DISTRICT_WINDOW.names)
 
 
@@ -91,11 +92,10 @@ def stream_confirmed_jams(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(gps: DataFrame, sensors: DataFrame) -> DataStreamWriter:
         return jams.confirm_jams(gps, sensors, seen, confirmed)
 
-    deliveries = [
-        [rows.where(F.col("source") == source) for source in ("gps", "sensor")]
-        for rows in _events(spark, data_dir)
-    ]
-    replay_together(deliveries, job)
+    def sent_by(source: str, events: DataFrame) -> DataFrame:
+        return events.where(F.col("source") == source).select("road_id", "ts", "speed_kmh")
+
+    replay_together([[sent_by("gps", rows), sent_by("sensor", rows)] for rows in _events(spark, data_dir)], job)
     return confirmed.read()
 
 

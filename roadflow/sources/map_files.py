@@ -63,6 +63,8 @@ def write_tiles(points: DataFrame, root: str) -> None:
     with Scratch(points.sparkSession) as scratch:
         lines = (
             _checked_features(points, scratch)
+            # A task that owns a whole column of tiles commits it with one rename instead of one per tile.
+            .repartition("day", "tile_x")
             .withColumn("line", F.concat(before, "feature", after))
             .sortWithinPartitions(*TILE_COLUMNS, "road_id")
             .select(*TILE_COLUMNS, "line")

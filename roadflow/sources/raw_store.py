@@ -1,8 +1,14 @@
-"""The raw store: canonical events as JSON lines under ``dt=/hour=/region=`` folders."""
+"""The raw store: canonical events as JSON lines under ``dt=/hour=/region=`` folders.
+
+Other tools may add files. A folder that is rewritten keeps only the declared fields; ``flawed_files`` shows
+beforehand what that would lose.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.json_values import object_keys
+from roadflow.operators.frames import with_costly_column
 from roadflow.schemas import FEED_MESSAGE, FOLDER_COLUMNS, LONG, RAW_EVENT, REASONS, STRING, schema_of
 from roadflow.sources import files
 from roadflow.sources.folder_table import Folder, FolderTable, by_columns, by_day
@@ -64,6 +70,21 @@ def without_receipts(events: DataFrame) -> DataFrame:
     return events.withColumn("message_id", F.lit(None).cast(LONG))
 
 
+def flawed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The store's files with lines that are no JSON object, or that have fields outside the event schema."""
+    keys, known = F.col("keys"), F.array(*map(F.lit, STORED_EVENT.names))
+    lines = spark.read.text(root).select(F.col("_metadata.file_path").alias("file"), "value")
+    return (
+        with_costly_column(lines.where(F.trim("value") != ""), "keys", object_keys(F.col("value")))
+        .groupBy("file")
+        .agg(
+            F.count_if(keys.isNull()).alias("unreadable_lines"),
+            F.count_if(F.size(F.array_except(keys, known)) > 0).alias("lines_with_other_fields"),
+        )
+        .where(F.col("unreadable_lines") + F.col("lines_with_other_fields") > 0)
+    )
+
+
 def message_quarantine(spark: SparkSession, root: str) -> FolderTable:
     """Invalid feed messages with their untouched payload and all reasons, by day of receipt."""
     return FolderTable(spark, root, schema_of(FEED_MESSAGE, reasons=REASONS), by_day("received_at"))

@@ -1,7 +1,7 @@
 """All payloads here, the broken ones too, are made up for the tests."""
 
-from roadflow.operators import events as event_operators
-from roadflow.operators import feeds
+from roadflow.operators import audits, feeds
+from roadflow.operators.events import latest_per_event, misfiled_events
 from roadflow.schemas import FEED_FIELDS
 from tests.building import at, column, event, event_id, events, messages, payload, text_at
 from tests.comparing import assert_rows
@@ -89,11 +89,18 @@ def test_latest_per_event_keeps_events_without_a_readable_delivery_time():
         event(event_id=""),
         event(event_id=None),
     )
-    latest = event_operators.latest_per_event(stored).select("event_id", "speed_kmh", "deliveries")
+    latest = latest_per_event(stored).select("event_id", "speed_kmh", "deliveries")
     assert_rows(latest, [(event_id(1), 20.0, 3), (event_id(2), 42.5, 1)])
 
 
+def test_the_backlog_tells_missing_from_outdated_events():
+    sent = messages(payload(1, vehicleCount=None), payload(2), payload(3))
+    stored = events(event(1), event(1, vehicle_count=None), event(2, speed_kmh=1.0), event(4))
+    backlog = audits.ingest_backlog(feeds.current_events(feeds.validate(sent)), stored)
+    assert_rows(backlog, [("2025-03-03", "sensor", 3, 1, 1)])
+
+
 def test_misfiled_events_are_counted_by_folder():
     stored = events(event(), event(ts=None, dt=None, hour=None), event(ts=None), *[event(ts=text_at(6))] * 2)
     expected = [("2025-03-03", "08", None, None, 1), ("2025-03-03", "08", "2025-03-03", "06", 2)]
-    assert_rows(event_operators.misfiled_events(stored), expected)
+    assert_rows(misfiled_events(stored), expected)

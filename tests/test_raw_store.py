@@ -11,7 +11,13 @@ from roadflow.plans.raw_store import raw_store_compaction
 from roadflow.plans.sandbox import external_table_name
 from roadflow.sources import landing
 from roadflow.sources.folder_table import FolderTable
-from roadflow.sources.raw_store import message_quarantine, raw_store, register_table, without_receipts
+from roadflow.sources.raw_store import (
+    flawed_files,
+    message_quarantine,
+    raw_store,
+    register_table,
+    without_receipts,
+)
 from tests.building import INFINITY, NAN, at, data_files, event, event_id, events, messages, payload, text_at
 from tests.comparing import assert_rows, exact_rows
 from tests.failing import crash_at
@@ -79,6 +85,13 @@ def test_the_external_table_takes_the_region_from_the_folder_and_finds_late_fold
     assert len(data_files(settings.raw_path)) == 2
 
 
+def test_flawed_files_are_listed(spark, store):
+    store.append(without_receipts(events(event())))
+    write_line(store.root, "dt=2025-03-04/hour=08/region=harbor", '{"ts": null}\n\n{"lane": 1}\n[1]\n{"ts')
+    [(file, *flaws)] = flawed_files(spark, store.root).collect()
+    assert file.endswith("part-000.json") and flaws == [2, 1]
+
+
 def test_compaction_drops_only_exact_copies_and_survives_a_failure(spark, settings, store):
     versions = [event(1), event(1, speed_kmh=NAN), event(1, latitude=-INFINITY, city=""), event(1, city=None)]
     for _ in range(3):
