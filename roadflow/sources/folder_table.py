@@ -7,6 +7,7 @@ new rows and the next writer completes the move. One application at a time may c
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -63,8 +64,10 @@ def write_folders(rows: DataFrame, root: str, columns: Sequence[str], **options:
 
     The cost of such a write can lie in its folders rather than its bytes, so small tasks are not merged.
     """
+    # All writes would otherwise be attempt 0, and one would also commit the task output that a killed one left.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
     with session_option(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
-        rows.write.partitionBy(*columns).options(**_WITHOUT_SIDE_FILES).save(root, **options)
+        rows.write.partitionBy(*columns).options(**_WITHOUT_SIDE_FILES, **attempt).save(root, **options)
 
 
 @dataclass(frozen=True)

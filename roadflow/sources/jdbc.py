@@ -26,6 +26,13 @@ BATCH_SIZE = 5000
 CONNECTIONS = 8
 APPEND_ATTEMPTS = 3
 
+_EMBEDDED_DEFAULTS = {
+    # With its default of 1,000 pages, Derby keeps evicting index pages during a load.
+    "derby.storage.pageCacheSize": "10000",
+    # Errors reach the caller anyway, so no log file is left in the working directory.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -189,8 +196,8 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
     It needs no server and opens no port, and therefore only a single-process session can use it.
     """
     url = f"jdbc:derby:memory:roadflow_{uuid.uuid4().hex}"
-    # With its default of 1,000 pages, Derby keeps evicting index pages during a load.
-    java_class(spark, "java.lang.System").getProperties().putIfAbsent("derby.storage.pageCacheSize", "10000")
+    for name, value in _EMBEDDED_DEFAULTS.items():
+        java_class(spark, "java.lang.System").getProperties().putIfAbsent(name, value)
     connect = java_class(spark, "java.sql.DriverManager").getConnection
     connect(f"{url};create=true").close()
     try:

@@ -63,6 +63,12 @@ def test_a_failure_after_the_commit_shows_the_new_rows_and_the_next_write_comple
     assert_rows(spark.read.parquet(table.root).drop("day"), hourly(*changed, MONDAY_ROW))
 
 
+def test_an_append_does_not_commit_what_a_killed_application_left(table):
+    hourly(NEW_ROW).write.parquet(f"{table.root}/_temporary/0/task_1_0001_m_000000/day=2025-03-03")
+    table.append(hourly(NEW_ROW))
+    assert_rows(table.read(), hourly(*STORED, NEW_ROW))
+
+
 def test_a_range_opens_no_other_folder(table):
     tuesday = table.read_range("2025-03-04", "2025-03-04")
     assert [Path(path).parent.name for path in tuesday.inputFiles()] == ["day=2025-03-04"]
