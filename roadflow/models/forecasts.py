@@ -140,8 +140,8 @@ def outlook(
 
 def _last_speeds(hourly: DataFrame) -> DataFrame:
     """Each road's last row, which is all of its history that a speed forecast needs."""
-    last_row = F.max(F.struct("hour_ts", "avg_speed")).alias("last")
-    return hourly.groupBy("road_id").agg(last_row).select("road_id", "last.*")
+    last_speed = F.max_by("avg_speed", "hour_ts").alias("avg_speed")
+    return hourly.groupBy("road_id").agg(F.max("hour_ts").alias("hour_ts"), last_speed)
 
 
 def _end_of_history(hourly: DataFrame, test_hours: int) -> datetime:

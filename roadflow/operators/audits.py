@@ -39,14 +39,18 @@ def ingest_backlog(feed_events: DataFrame, stored_events: DataFrame) -> DataFram
     """How far the raw store is behind ``feeds.current_events``, per date and source.
 
     An event is ``missing`` if the store has no row with its id, and ``outdated`` if none has its reading.
+    ``feed_events`` is read twice: an inner join lets Spark filter the far larger store while it scans it.
     """
     reading = F.struct("road_id", "ts", "speed_kmh", "vehicle_count")
-    stored = stored_events.select("event_id", reading.alias("stored")).distinct()
+    found = (
+        stored_events.select("event_id", reading.alias("stored"))
+        .join(feed_events, "event_id")
+        .groupBy("event_id")
+        .agg(F.max(F.col("stored") == reading).alias("is_current"))
+    )
     is_current = F.col("is_current")
     return (
-        feed_events.join(stored, "event_id", "left")
-        .groupBy("event_id", "dt", "source")
-        .agg(F.max(F.col("stored") == reading).alias("is_current"))
+        feed_events.join(found, "event_id", "left")
         .groupBy("dt", "source")
         .agg(
             F.count("*").alias("events"),
@@ -76,7 +80,7 @@ def constraint_report(curated: DataFrame, roads: DataFrame, statistics: DataFram
     """
     row_rules = statistic_rules()
     keys = curated.groupBy(*HOURLY_KEY).agg(*failure_counts(row_rules))
-    stored = statistics.select(*HOURLY_KEY, F.lit(True).alias("stored"))
+    stored = _stored_during(statistics, curated).select(*HOURLY_KEY, "stored")
     key_rules = {
         "known_road": F.col("known_road"),
         "unique_key": ~all_present(HOURLY_KEY) | (F.col("checked") == 1),
@@ -134,9 +138,6 @@ def reconcile(curated: DataFrame, statistics: DataFrame, tolerance: float = 1e-6
         *(F.min(name).alias(f"min_{name}") for name in HOURLY_MEASURES),
         *(F.max(name).alias(f"max_{name}") for name in HOURLY_MEASURES),
     )
-    first, last = (keyed.agg(extreme("hour_ts")).scalar() for extreme in (F.min, F.max))
-    in_database = statistics.where(F.col("hour_ts").between(first, last)).withColumn("stored", F.lit(True))
-
     matches = F.col("complete") & all_of(
         (F.col(f"{extreme}_vehicle_count") == F.col("vehicle_count"))
         & (F.abs(F.col(f"{extreme}_avg_speed") - F.col("avg_speed")) <= tolerance)
@@ -150,7 +151,13 @@ def reconcile(curated: DataFrame, statistics: DataFrame, tolerance: float = 1e-6
         .otherwise("different")
     )
     return (
-        in_folder.join(in_database, list(HOURLY_KEY), "full")
+        in_folder.join(_stored_during(statistics, keyed), list(HOURLY_KEY), "full")
         .select(*HOURLY_KEY, status.alias("status"), "folder_rows")
         .fillna({"folder_rows": 0})
     )
+
+
+def _stored_during(statistics: DataFrame, curated: DataFrame) -> DataFrame:
+    """The statistics of the period that ``curated`` covers, marked as ``stored``."""
+    first, last = (curated.agg(extreme("hour_ts")).scalar() for extreme in (F.min, F.max))
+    return statistics.where(F.col("hour_ts").between(first, last)).withColumn("stored", F.lit(True))

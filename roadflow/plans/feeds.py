@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadflow.jobs.ingest import ingest_feeds, screen_messages
 from roadflow.operators import audits, feeds
-from roadflow.plans.sandbox import land_messages, sandbox
+from roadflow.plans.sandbox import keep, land_messages, sandbox
 from roadflow.schemas import EVENT_COLUMNS
 from roadflow.scratch import Scratch
 from roadflow.sources.dataset import read_table
@@ -39,7 +39,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feeds' valid events the raw store lacks or has in another version."""
     events = feeds.current_events(feeds.validate(read_table(spark, data_dir, "feed_messages")))
-    return audits.ingest_backlog(events, read_table(spark, data_dir, "raw_events"))
+    return audits.ingest_backlog(keep(events), read_table(spark, data_dir, "raw_events"))
 
 
 def feed_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:

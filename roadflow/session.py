@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the following stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

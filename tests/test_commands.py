@@ -7,10 +7,12 @@ import pytest
 
 from roadflow import cli
 from roadflow.jobs.streams import STREAMS
+from roadflow.plans.sandbox import external_table_name
 from roadflow.schemas import STATISTIC
 from roadflow.settings import Settings
 from roadflow.sources import landing
 from roadflow.sources.database import ROADS, STATISTICS
+from roadflow.sources.raw_store import raw_store, without_receipts
 from tests.building import at, data_files, event, events, frame, messages, payload, readings, roads, text_at
 
 
@@ -64,6 +66,34 @@ def test_from_landed_messages_to_reports_and_map(spark, settings, run, tmp_path,
     assert spark.read.parquet(str(tmp_path / "violations")).isEmpty()
 
 
+def test_maintenance_from_a_filled_raw_store(spark, settings, run, tmp_path, monkeypatch, capsys):
+    database, day = settings.database(spark), ["2025-03-03"] * 2
+    database.append(ROADS, roads("A1"))
+    raw_store(spark, settings.raw_path).append(without_receipts(events(event(), event(2, vehicle_count=None))))
+    with external_table_name(spark) as table:
+        monkeypatch.setenv("ROADFLOW_RAW_TABLE", table)
+        run("report-raw")
+        assert "|speed_by_hour|08 " in capsys.readouterr().out
+        run("aggregate-raw")
+    run("backfill", *day)
+    run("load", "--write-mode", "upsert")
+    run("report")
+    assert "|weekday|42.5 " in capsys.readouterr().out
+
+    run("load-events", *day)
+    for command in (["refresh"], ["export-tiles"], ["export-histories"], ["fill-counts", "2025-03-04"]):
+        before = data_files(settings.root)
+        run(*command)
+        assert data_files(settings.root) > before
+    for command, *arguments in (["check-raw"], ["incidents", *day]):
+        run(command, *arguments, "--output", tmp_path / command)
+        assert spark.read.parquet(str(tmp_path / command)).isEmpty()
+
+    (tmp_path / "gone.csv").write_text("road_id\nA1\n")
+    run("remove-roads", tmp_path / "gone.csv")
+    assert database.read(STATISTICS).isEmpty()
+
+
 def test_a_named_query_writes_its_whole_result(spark, run, awkward_dir, tmp_path):
     run("query", "avg_speed_by_hour", awkward_dir, "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 24
