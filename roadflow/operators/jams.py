@@ -136,23 +136,28 @@ def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch)
     """Improve each site-hour's ``origin`` until none of its predecessors knows an earlier one.
 
     In one pass an origin crosses to the neighbors and then runs down their whole spell of congestion. Each
-    node also adopts its origin's origin, so a jam that keeps moving is covered in doubling strides.
+    node also adopts the origins of its ``ancestors``, which are all the origins that it has had. A long jam is so
+    covered in doubling strides, and a better origin that turns up later follows the same shortcuts.
     """
     node, hour = ["site", "hour_ts"], F.col("hour_ts")
     week = Window.partitionBy("site", period_number(hour, WEEK)).orderBy(hour)
     goes_on = F.coalesce(hour - F.lag(hour).over(week) == duration(HOUR), F.lit(False))
     earliest_in_spell = F.min("origin").over(Window.partitionBy("site", "spell").orderBy(hour))
+    ancestor = F.array(F.struct("origin.site", "origin.hour_ts"))
     known = scratch.keep(
         nodes.withColumn("spell", F.when(~goes_on, hour))
         .withColumn("spell", F.max("spell").over(week))
         .withColumns({"origin": earliest_in_spell, "improved": F.lit(True)})
+        .withColumn("ancestors", ancestor)
     )
     while not (improved := known.where("improved")).isEmpty():
-        to_neighbors = network.send(improved, ["hour_ts"], [F.min("origin").alias("origin")]).select(
-            F.col("neighbor").alias("site"), (hour + duration(HOUR)).alias("hour_ts"), "origin"
+        to_neighbors = (
+            network.send(improved, ["hour_ts"], [F.min("origin").alias("origin")])
+            .select(F.col("neighbor").alias("site"), (hour + duration(HOUR)).alias("hour_ts"), "origin")
+            .join(nodes, node, "left_semi")
         )
         to_descendants = (
-            known.select("origin.site", "origin.hour_ts", F.struct(*node).alias("descendant"))
+            known.select(F.inline("ancestors"), F.struct(*node).alias("descendant"))
             .join(improved, node)
             .select("descendant.*", "origin")
         )
@@ -161,7 +166,8 @@ def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch)
             known.join(offers, node, "left")
             .withColumns({"before": F.col("origin"), "origin": F.least("origin", "offer")})
             .withColumn("origin", earliest_in_spell)
-            .select(*node, "spell", "origin", (F.col("origin") < F.col("before")).alias("improved"))
+            .withColumn("ancestors", F.array_union("ancestors", ancestor))
+            .select(*node, "spell", "origin", "ancestors", (F.col("origin") < F.col("before")).alias("improved"))
         )
         known = scratch.keep(revised, replacing=known)
     return known.select(*node, "origin")
