@@ -1,6 +1,7 @@
 """Distance joins and connected areas, against comparing every pair."""
 
 import math
+from itertools import product
 from random import Random
 
 import pytest
@@ -124,6 +125,23 @@ def test_a_wandering_jam_is_traced_to_its_start():
     assert_rows(origins, [*expected, ("R01", at(181), "R01", at(181), 0)])
 
 
+def test_origins_of_long_tangled_jams_agree_with_going_hour_by_hour():
+    random = Random(9)
+    names = random.sample([f"R{number}" for number in range(12)], 12)
+    origins = {}
+    for hour, place in product(range(200), range(len(names))):
+        if random.random() < 0.65:
+            inherited = (origins.get((hour - 1, place + step)) for step in (-1, 0, 1))
+            origins[hour, place] = min(filter(None, inherited), default=(hour, names[place]))
+    congested = hourly(*((names[place], at(hour), 5.0) for hour, place in origins))
+    expected = [
+        (names[place], at(hour), first_road, at(first_hour), hour - first_hour)
+        for (hour, place), (first_hour, first_road) in origins.items()
+    ]
+    assert max(age for *_, age in expected) > 50
+    assert_rows(jams.congestion_origins(congested, roads(*names, spacing_m=800)), expected)
+
+
 def test_speeds_spread_ring_by_ring():
     measured = hourly(("A", at(8), 10.0), ("A", at(32), 30.0), ("E", at(8), 60.0))
     spread = interpolation.spread_speeds(roads(*"ABCDE", spacing_m=800), measured)
