@@ -13,19 +13,22 @@ from pathlib import Path
 from typing import Self
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roadflow.session import is_single_process, session_option
 from roadflow.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if is_single_process(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder on storage that every executor can reach.")
 
@@ -50,17 +53,31 @@ class Scratch:
     def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a written table.
 
-        A loop names the table of its last step as ``replacing``, which is then removed.
+        The shuffle files behind them are released at once. A loop names the table of its last step as
+        ``replacing``, which is then removed.
         """
         path = self.path(f"table-{len(self._tables)}")
-        # Dictionaries can shrink millions of rows to a size that Spark would take as fit for a broadcast.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
+        with session_option(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            # Dictionaries can shrink millions of rows to a size that Spark would take as fit for a broadcast.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
         self._tables.append(self.spark.read.schema(rows.schema).parquet(path))
         if replacing is not None:
-            _, superseded = files.resolve(self.spark, self.path(f"table-{self._tables.index(replacing)}"))
-            self._file_system.delete(superseded, True)
+            self.release(replacing)
         return self._tables[-1]
 
+    def keep_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+        """``keep`` the rows, and return with them the aggregates ``measures``, taken while they are written."""
+        observation = Observation()
+        named = (measure.alias(f"measure_{number}") for number, measure in enumerate(measures))
+        table = self.keep(rows.observe(observation, *named))
+        return table, [observation.get[f"measure_{number}"] for number in range(len(measures))]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``keep`` returned and that nothing reads any more."""
+        for table in tables:
+            _, folder = files.resolve(self.spark, self.path(f"table-{self._tables.index(table)}"))
+            self._file_system.delete(folder, True)
+
     def close(self) -> None:
         atexit.unregister(self._close_at_exit)
         self._file_system.delete(self._folder, True)
