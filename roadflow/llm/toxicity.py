@@ -46,6 +46,7 @@ _ABUSIVE_PRECISION = 0.97
 _PRIOR_LOG_ODDS, _SEED_LOG_ODDS = -7.0, 3.0
 _MIN_WEIGHT = 0.2
 _MIN_EXAMPLES_PER_LABEL = 10
+_SHORT_TEXT_BYTES = 1000
 _PENALTY = 5e-4
 _CHUNK_BYTES = 4 << 20
 
@@ -81,11 +82,15 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity are ``intercept + slope * log(1 + evidence)``. By default one plain hit is enough."""
+    """The log odds of toxicity rise with the log of the evidence. By default one plain hit is enough.
+
+    Stray hits add up in a long text, which ``length_slope`` offsets.
+    """
 
     lexicon: Lexicon
     intercept: float = -4.0
     slope: float = 8.0
+    length_slope: float = 0.0
 
 
 def fit_toxicity(
@@ -115,20 +120,13 @@ def fit_toxicity(
         gain = math.log(_ABUSIVE_PRECISION * (toxic + clean) / toxic)
         loss = math.log((1 - _ABUSIVE_PRECISION) * (toxic + clean) / clean)
         log_odds = _likely_terms(counts, seed_terms, gain, loss, max_terms)
-        harmless = _harmless_words(counts, _lexicon(log_odds, (), 0), max_terms)
-
-        # Each example is scored by the lexicon that would have been learned without it.
-        evidence = [
-            examples.where(F.col("label") == label)
-            .select(_lexicon(log_odds, harmless, own).evidence(F.col("text")))
-            .toArrow()
-            .column(0)
-            .sort()
-            for label, own in enumerate((loss, gain))
-        ]
-    features = np.log1p(np.concatenate(evidence))[:, None]
-    intercept, [slope] = lasso_logistic(features, np.repeat([0, 1], [clean, toxic]), _PENALTY)
-    return ToxicityModel(_lexicon(log_odds, harmless, 0), intercept, max(float(slope), 0.0))
+        harmless = _harmless_words(counts, _lexicon(log_odds), max_terms)
+        lexicon = _lexicon(log_odds, harmless)
+        # A toxic example is scored by the lexicon that would have been learned without it, as a new text is.
+        of_toxic = examples.where(is_toxic).select("label", *_features(_lexicon(log_odds, harmless, left_out=gain)))
+        scored = np.array(sorted(examples.where(~is_toxic).select("label", *_features(lexicon)).union(of_toxic).collect()))
+    intercept, slopes = lasso_logistic(scored[:, 1:], scored[:, 0], _PENALTY)
+    return ToxicityModel(lexicon, intercept, max(float(slopes[0]), 0.0), min(float(slopes[1]), 0.0))
 
 
 def with_toxicity_score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,8 +134,14 @@ def with_toxicity_score(documents: DataFrame, model: ToxicityModel) -> DataFrame
 
     Null and empty texts score as any text without a hit. Repeated rows stay, and a column ``score`` is replaced.
     """
-    evidence = model.lexicon.evidence(F.col("text"))
-    return documents.withColumn("score", probability(model.intercept + model.slope * F.log1p(evidence)))
+    evidence, length = _features(model.lexicon)
+    log_odds = model.intercept + model.slope * evidence + model.length_slope * length
+    return documents.withColumn("score", probability(log_odds))
+
+
+def _features(lexicon: Lexicon) -> tuple[Column, Column]:
+    length = F.greatest(F.octet_length("text") / _SHORT_TEXT_BYTES, F.lit(1.0))
+    return F.log1p(lexicon.evidence(F.col("text"))), F.log(length)
 
 
 def _vocabulary(texts: list[bytes]) -> tuple[Words, list[str], np.ndarray]:
@@ -201,7 +205,7 @@ def _likely_terms(
     """The log odds that a term is abusive, for the seeds and the likeliest others."""
     is_seed = F.col("term").isin(list(seed_terms))
     rated = counts.select("term", (F.col("toxic") * gain + F.col("clean") * loss).alias("log_ratio"))
-    could_count = probability(F.col("log_ratio") - loss + _PRIOR_LOG_ODDS) >= _MIN_WEIGHT
+    could_count = probability(F.col("log_ratio") + _PRIOR_LOG_ODDS) >= _MIN_WEIGHT
     likeliest = rated.where(is_seed | could_count).orderBy(~is_seed, F.desc("log_ratio"), "term")
     ratios = dict.fromkeys(seed_terms, 0.0) | dict(likeliest.take(max_terms + len(seed_terms)))
     return {term: ratio + (_SEED_LOG_ODDS if term in seed_terms else _PRIOR_LOG_ODDS) for term, ratio in ratios.items()}
@@ -214,7 +218,7 @@ def _harmless_words(counts: DataFrame, lexicon: Lexicon, max_terms: int) -> list
     return [row.term for row in mistaken.orderBy(F.desc("clean"), "term").take(max_terms)]
 
 
-def _lexicon(log_odds: dict[str, float], harmless: Sequence[str], left_out: float) -> Lexicon:
+def _lexicon(log_odds: dict[str, float], harmless: Sequence[str] = (), left_out: float = 0.0) -> Lexicon:
     weights = {term: float(sigmoid(value - left_out)) for term, value in log_odds.items()}
     counted = {term: weight for term, weight in weights.items() if weight >= _MIN_WEIGHT}
     return Lexicon(counted | dict.fromkeys(harmless, 0.0))
