@@ -2,7 +2,7 @@
 
 The graph starts at random. Each round joins every node's neighbors, in both directions, with their vectors and
 lets them meet: a neighbor's neighbor is likely to be a neighbor. A query then walks the graph greedily. It keeps a
-beam of the best nodes seen and visits the neighbors of each newcomer until the beam stops changing.
+beam of the best nodes seen and visits the neighbors of each newcomer, until a step brings under one per query.
 
 Nodes are dealt into blocks of bounded size, and a vector travels to a block once per round. Equal vectors are one
 node, and a node that many point to meets only a sample of them, so no neighborhood grows with the data.
@@ -22,7 +22,7 @@ from roadflow.llm.tables import in_lanes
 from roadflow.scratch import Scratch
 
 DEGREE = 32
-BEAM = 160
+BEAM = 200
 
 _NUMBERS_PER_BLOCK = 1 << 24
 _MIN_BLOCK_NODES = 250
@@ -42,7 +42,7 @@ class NeighborIndex:
     groups: int
 
 
-def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float = 0.1) -> NeighborIndex:
+def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float = 0.3) -> NeighborIndex:
     """Index every row (``vec_id``, ``embedding``). The descent ends when under ``tolerance`` of all links change.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite component, take no part.
@@ -86,7 +86,7 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
         starts = F.array_append(_random_groups(index.groups, _ENTRY_GROUPS), F.col("owner"))
         distinct = asked.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
         beams, changed = scratch.keep(_empty_lists(distinct, index.dimensions).withColumn("fresh", starts)), size
-        while changed:
+        while changed >= max(size, 1):
             beams, changed = _accept(beams, _visit(index, beams, capacity, scratch), capacity, tasks, scratch)
         found = beams.select("owner", F.slice("nodes", 1, 2 * (k + 1)).alias("nodes"))
         candidates = asked.toDF("query_id", "query", "owner").join(found, "owner")

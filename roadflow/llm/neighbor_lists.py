@@ -88,10 +88,10 @@ def accept_offers(capacity: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
 
 
 def _best(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, capacity: int) -> np.ndarray:
-    """Where the best ``capacity`` distinct nodes of each row stand, by row and rank. The earlier of two wins."""
+    """Where the best ``capacity`` distinct nodes of each row stand, by row and rank; of repeats, the first."""
     chosen = np.flatnonzero(~pd.Index(rows << 32 | nodes).duplicated())
-    _, ranks = np.unique(-scores[chosen], return_inverse=True)
-    chosen = chosen[np.argsort(rows[chosen] << 32 | ranks, kind="stable")]
+    chosen = chosen[np.argsort(-scores[chosen])]
+    chosen = chosen[np.sort(rows[chosen] << 32 | np.arange(chosen.size)) & 0xFFFFFFFF]
     return chosen[ranges(0, np.diff(run_offsets(rows[chosen]))) < capacity]
 
 
