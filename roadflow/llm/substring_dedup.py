@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadflow.llm.arrays import list_array, offsets_of, owners_of, run_offsets, struct_array
 from roadflow.llm.suffix_automaton import SuffixAutomaton
-from roadflow.llm.tables import in_lanes, packed, shuffle_partitions, unpacked
+from roadflow.llm.tables import in_lanes, lookup_side, packed, shuffle_partitions, unpacked
 from roadflow.llm.words import SPANS, Words, map_texts, span_length, united, united_spans, without_spans
 from roadflow.scratch import Scratch
 
@@ -80,7 +80,7 @@ def without_repeated_passages(documents: DataFrame, options: PassageOptions = Pa
         "removed_spans": removed,
         "n_removed": span_length(removed),
     }
-    return unpacked(rows.join(spans, ["doc_id", "version"], "left").withColumns(results), *results)
+    return unpacked(rows.join(lookup_side(spans), ["doc_id", "version"], "left").withColumns(results), *results)
 
 
 def _match(passages: DataFrame, anchor_words: int, options: PassageOptions, scratch: Scratch) -> DataFrame:
@@ -130,7 +130,7 @@ def _routed_pieces(passages: DataFrame, anchor_words: int, options: PassageOptio
         .groupBy(*passage)
         .agg(F.collect_set(F.struct(home.alias("home"), is_probe.alias("is_probe"), "first", "end")).alias("cuts"))
     )
-    to_cut = passages.select(*passage, "text").join(wanted, passage)
+    to_cut = passages.select(*passage, "text").join(lookup_side(wanted), passage)
     return to_cut.mapInArrow(lambda batches: _batches(_cut(_rows(batches)), _PIECE), from_arrow_schema(_PIECE))
 
 

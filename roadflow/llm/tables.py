@@ -37,6 +37,11 @@ def _spread(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, with one row per key, so that the wide side streams past it unsorted."""
+    return rows.hint("shuffle_hash")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
