@@ -99,7 +99,8 @@ def _with_first_copy(texts: DataFrame, shingle_words: int, scratch: Scratch) ->
         .agg(F.min("version").alias("version"), F.min_by("summary", "version").alias("summary"))
         .select("doc_id", "version", "summary.*")
     )
-    classes = sets.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("copies"))
+    filled = sets.where(F.col("n_shingles") > 0)
+    classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("copies"))
     copied = scratch.keep(classes.where(F.col("copies") > 1).drop("copies"))
     marked = sets.join(copied, "digest", "left").withColumn("first_copy", F.coalesce("first_copy", "doc_id"))
     return scratch.keep(marked.drop("digest"), replacing=sets)
