@@ -9,15 +9,19 @@ node, and a node that many point to meets only a sample of them, so no neighborh
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.neighbor_lists import OFFERS, accept_offers, introduce_neighbors, visit_hubs
+from roadflow.llm.neighbor_lists import (
+    OFFERS,
+    PARCEL,
+    accept_offers,
+    introduce_neighbors,
+    pack_neighborhoods,
+    visit_hubs,
+)
 from roadflow.llm.tables import in_lanes
 from roadflow.scratch import Scratch
 
@@ -29,6 +33,7 @@ _MIN_BLOCK_NODES = 250
 _MAX_ROUNDS = 30
 _QUERIES_PER_TASK = 1000
 _ENTRY_GROUPS = 4
+_LINK = ("hub", "member", "is_fresh")
 
 
 @dataclass(frozen=True)
@@ -61,8 +66,7 @@ def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float =
 
         links, per_hub = _random_links(graph, groups, per_node=2), degree
         for _ in range(_MAX_ROUNDS):
-            blocked = _grouped(_neighborhoods(links, graph, blocks), blocks, "block")
-            offers = blocked.applyInArrow(_on_table(partial(introduce_neighbors, per_hub, degree)), OFFERS)
+            offers = _introduce(_neighborhoods(links, graph, blocks), per_hub, degree, blocks)
             graph, changed = _accept(graph, offers, degree, blocks, scratch)
             links, per_hub = _links(graph, degree), math.ceil(degree / 4)
             if changed <= tolerance * degree * size:
@@ -87,7 +91,8 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
         distinct = asked.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
         beams, changed = scratch.keep(_empty_lists(distinct, index.dimensions).withColumn("fresh", starts)), size
         while changed >= max(size, 1):
-            beams, changed = _accept(beams, _visit(index, beams, capacity, scratch), capacity, tasks, scratch)
+            offers = _visit(index, beams, capacity, tasks, scratch)
+            beams, changed = _accept(beams, offers, capacity, tasks, scratch)
         found = beams.select("owner", F.slice("nodes", 1, 2 * (k + 1)).alias("nodes"))
         candidates = asked.toDF("query_id", "query", "owner").join(found, "owner")
         return Scratch(spark).keep(_ranked(candidates, index.rows, k, scratch))
@@ -117,30 +122,33 @@ def _random_groups(groups: int, count: int) -> Column:
 
 def _random_links(graph: DataFrame, groups: int, per_node: int) -> DataFrame:
     """Links that put the nodes around numbered hubs of no meaning: the first acquaintances, and the entries."""
-    return graph.select(F.explode(_random_groups(groups, per_node)).alias("hub"), "owner", F.lit(True).alias("is_fresh"))
+    return graph.select(F.explode(_random_groups(groups, per_node)), "owner", F.lit(True)).toDF(*_LINK)
 
 
 def _links(graph: DataFrame, degree: int) -> DataFrame:
-    """Who (``owner``) stands around each ``hub``: its neighbors, and up to ``degree`` nodes that point to it."""
+    """Who stands around each ``hub``: its neighbors, and up to ``degree`` nodes that point to it."""
     edges = graph.select("owner", F.explode("nodes").alias("node"), "fresh").select(
         "owner", "node", F.array_contains("fresh", F.col("node")).alias("is_fresh")
     )
     draw = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("owner", "node")))
     reverse = edges.withColumn("draw", draw).where(F.col("draw") <= degree).select("node", "owner", "is_fresh")
-    return edges.union(reverse).toDF("hub", "owner", "is_fresh")
+    return edges.union(reverse).toDF(*_LINK)
 
 
 def _neighborhoods(links: DataFrame, graph: DataFrame, blocks: int) -> DataFrame:
-    """One row per ``block`` of hubs and node that stands around any of them, joined with that node's vector."""
-    return (
-        links.repartition("owner")
-        .groupBy("owner", F.pmod("hub", F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("hub", "is_fresh")).alias("links"))
-        .join(graph.select("owner", "vector", "bound"), "owner")
-    )
+    """The links joined with their members' vectors, in parcels addressed to the ``block`` of their hubs."""
+    nodes, linked = _in_parts(graph.select("owner", "vector", "bound"), "owner", blocks), _in_parts(links, "member", blocks)
+    schema = f"{PARCEL}, vectors {graph.schema['vector'].dataType.simpleString()}"
+    return nodes.cogroup(linked).applyInArrow(lambda lists, own: pack_neighborhoods(blocks, lists, own), schema)
+
 
+def _introduce(neighborhoods: DataFrame, per_hub: int, degree: int, blocks: int) -> DataFrame:
+    """What the nodes are offered among their neighbors' neighbors."""
+    blocked = _grouped(neighborhoods, blocks, "block")
+    return blocked.applyInArrow(lambda block: introduce_neighbors(per_hub, degree, blocks, block), OFFERS)
 
-def _visit(index: NeighborIndex, beams: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
+
+def _visit(index: NeighborIndex, beams: DataFrame, capacity: int, tasks: int, scratch: Scratch) -> DataFrame:
     """What the queries are offered around the nodes that are new to their beams."""
 
     def block_of(hub: Column) -> Column:
@@ -152,32 +160,28 @@ def _visit(index: NeighborIndex, beams: DataFrame, capacity: int, scratch: Scrat
     load = F.size("hubs") / (_QUERIES_PER_TASK * DEGREE)
     sides = in_lanes(index.neighborhoods, visits, "block", load, F.col("owner"), scratch)
     visited, visiting = (_grouped(side, index.blocks, "block", "lane") for side in sides)
-    return visited.cogroup(visiting).applyInArrow(lambda block, own: visit_hubs(capacity, block, own), OFFERS)
+    return visited.cogroup(visiting).applyInArrow(lambda block, own: visit_hubs(capacity, tasks, block, own), OFFERS)
 
 
 def _accept(lists: DataFrame, offers: DataFrame, capacity: int, tasks: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """The lists after these offers, each with the ``bound`` that a newcomer must beat, and how many nodes are new."""
-    unbounded, part = lists.drop("bound"), F.pmod("owner", F.lit(tasks))
-    own, offered = (_grouped(side.withColumn("part", part), tasks, "part") for side in (unbounded, offers))
-    merged = own.cogroup(offered).applyInArrow(
-        lambda old, new: accept_offers(capacity, old, new), unbounded.schema.simpleString()
-    )
+    unbounded = lists.drop("bound")
+    both = _in_parts(unbounded, "owner", tasks).cogroup(_grouped(offers, tasks, "part"))
+    merged = both.applyInArrow(lambda old, new: accept_offers(capacity, old, new), unbounded.schema.simpleString())
     bound = F.coalesce(F.get("scores", capacity - 1), F.lit(float("-inf")))
     accepted, [changed] = scratch.keep_measured(merged.withColumn("bound", bound), F.sum(F.size("fresh")))
     scratch.release(lists)
     return accepted, changed or 0
 
 
-def _grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
-    """Few, large groups with small numbers as keys, dealt to the tasks in turn: a hash would leave some idle."""
-    return rows.withColumn("task", (sum(map(F.col, keys)) % tasks).cast("int")).repartitionById(tasks, "task").groupBy("task", *keys)
-
+def _in_parts(rows: DataFrame, node: str, tasks: int) -> GroupedData:
+    return _grouped(rows.withColumn("part", F.pmod(node, F.lit(tasks))), tasks, "part")
 
-def _on_table(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
-    def apply(table: pa.Table) -> pa.Table:
-        return function(table)
 
-    return apply
+def _grouped(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """Few, large groups with small numbers as keys, dealt to the tasks in turn: a hash would leave some idle."""
+    task = (sum(map(F.col, keys)) % tasks).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *keys)
 
 
 def _ranked(candidates: DataFrame, rows: DataFrame, k: int, scratch: Scratch) -> DataFrame:

@@ -1,16 +1,18 @@
 """What the tasks of the neighbor search do with one block: score pairs of vectors and keep the best.
 
-A *list* belongs to an ``owner`` and holds ``nodes`` with their ``scores``, best first. A block of *neighborhoods*
-has one row per member, with its ``vector`` and the hubs around which it stands.
+A *list* belongs to an ``owner`` and holds ``nodes`` with their ``scores``, best first. A *neighborhood* is the
+members that stand around a hub. All that one task sends to another is packed into one row of arrays, a *parcel*.
 """
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roadflow.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, run_starts, unnest
+from roadflow.llm.arrays import list_array, owners_of, ranges, run_offsets, unnest
 
-OFFERS = "owner long, nodes array<long>, scores array<double>"
+OFFERS = "part long, owners array<long>, nodes array<long>, scores array<double>"
+# The parcel's vectors follow, as one array of their own type. Each member has ``link_counts`` of the hubs.
+PARCEL = "block long, members array<long>, bounds array<double>, link_counts array<long>, hubs array<long>, is_fresh array<boolean>"
 
 _NUMBERS_AT_ONCE = 1 << 19
 
@@ -19,10 +21,10 @@ class _Neighborhoods:
     """A block as a matrix: ``seats[h]`` numbers the members around ``hubs[h]``, where ``is_taken[h]``."""
 
     def __init__(self, block: pa.Table):
-        self.members, self.vectors = block["owner"].to_numpy(), _matrix(block["vector"])
-        links = block["links"].combine_chunks()
-        hub, is_fresh = (field.to_numpy(zero_copy_only=False) for field in links.flatten().flatten())
-        member = owners_of(links.value_lengths().to_numpy())
+        self.members, self.bounds, vectors, link_counts, hub, is_fresh = (
+            unnest(block[name])[0] for name in ("members", "bounds", "vectors", "link_counts", "hubs", "is_fresh")
+        )
+        self.vectors, member = vectors.reshape(self.members.size, -1), owners_of(link_counts)
         order = np.argsort(hub, kind="stable")
         distinct = run_offsets(hub[order], member[order])[:-1]
         hub, member = hub[order[distinct]], member[order[distinct]]
@@ -40,9 +42,30 @@ class _Neighborhoods:
         return [slice(start, start + step) for start in range(0, max(hubs, 1), step)]
 
 
-def introduce_neighbors(per_hub: int, capacity: int, block: pa.Table) -> pa.Table:
-    """Offer each member the best others around the same hub that beat its ``bound``, unless they have met before."""
-    around, bounds = _Neighborhoods(block), block["bound"].to_numpy()
+def pack_neighborhoods(blocks: int, lists: pa.Table, links: pa.Table) -> pa.Table:
+    """Join ``links`` with their members' vectors, as one parcel per block of hubs that holds each vector once."""
+    owners, vectors = lists["owner"].to_numpy(), _matrix(lists["vector"])
+    hubs, rows = links["hub"].to_numpy(), pd.Index(owners).get_indexer(links["member"].to_numpy())
+    order = np.argsort(hubs % blocks << 32 | rows)
+    block, rows = hubs[order] % blocks, rows[order]
+    link_offsets, member_starts = run_offsets(block), run_offsets(block, rows)
+    members, offsets = rows[member_starts[:-1]], np.searchsorted(member_starts, link_offsets)
+    return pa.table(
+        {
+            "block": block[link_offsets[:-1]],
+            "members": list_array(offsets, owners[members]),
+            "bounds": list_array(offsets, lists["bound"].to_numpy()[members]),
+            "link_counts": list_array(offsets, np.diff(member_starts)),
+            "hubs": list_array(link_offsets, hubs[order]),
+            "is_fresh": list_array(link_offsets, links["is_fresh"].to_numpy()[order]),
+            "vectors": list_array(offsets * vectors.shape[1], vectors[members].ravel()),
+        }
+    )
+
+
+def introduce_neighbors(per_hub: int, capacity: int, parts: int, block: pa.Table) -> pa.Table:
+    """Offer each member the best others around the same hub that beat its bound, unless they have met before."""
+    around = _Neighborhoods(block)
     width, found = around.seats.shape[1], []
     for slab in around.slabs(len(around.hubs)):
         seats, is_taken, is_fresh = around.seats[slab], around.is_taken[slab], around.is_fresh[slab]
@@ -50,16 +73,16 @@ def introduce_neighbors(per_hub: int, capacity: int, block: pa.Table) -> pa.Tabl
         is_new = (is_fresh[:, :, None] & is_taken[:, None, :]) | (is_taken[:, :, None] & is_fresh[:, None, :])
         scores = np.where(is_new & ~np.eye(width, dtype=bool), vectors @ vectors.mT, -np.inf)
         cutoff = np.sort(scores, axis=2)[:, :, max(width - per_hub, 0), None]
-        hub, seat, other = np.nonzero((scores >= cutoff) & (scores > bounds[seats][:, :, None]))
+        hub, seat, other = np.nonzero((scores >= cutoff) & (scores > around.bounds[seats][:, :, None]))
         found.append((seats[hub, seat], seats[hub, other], scores[hub, seat, other]))
-    return _offers(around.members, around.members, *map(np.concatenate, zip(*found)), capacity)
+    return _offers(around.members, around.members, found, capacity, parts)
 
 
-def visit_hubs(capacity: int, block: pa.Table, visits: pa.Table) -> pa.Table:
+def visit_hubs(capacity: int, parts: int, block: pa.Table, visits: pa.Table) -> pa.Table:
     """Offer each visiting query the members around its ``hubs`` that beat its ``bound``."""
     if not block.num_rows or not visits.num_rows:
         nothing = np.empty(0, np.int64)
-        return _offers(nothing, nothing, nothing, nothing, np.empty(0), capacity)
+        return _offers(nothing, nothing, [(nothing, nothing, np.empty(0))], capacity, parts)
     around, queries, bounds = _Neighborhoods(block), _matrix(visits["vector"]), visits["bound"].to_numpy()
     wanted, lengths = unnest(visits["hubs"])
     hubs = around.hubs.get_indexer(wanted)
@@ -69,16 +92,16 @@ def visit_hubs(capacity: int, block: pa.Table, visits: pa.Table) -> pa.Table:
         scores = np.matvec(around.vectors[seats], queries[visitor], dtype=np.float64)
         visit, seat = np.nonzero(around.is_taken[hubs[slab]] & (scores > bounds[visitor, None]))
         found.append((visitor[visit], seats[visit, seat], scores[visit, seat]))
-    return _offers(visits["owner"].to_numpy(), around.members, *map(np.concatenate, zip(*found)), capacity)
+    return _offers(visits["owner"].to_numpy(), around.members, found, capacity, parts)
 
 
 def accept_offers(capacity: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
     """The lists with their best offers merged in; ``fresh`` are the nodes that are new to a list."""
-    both = pa.concat_tables([table.select(offers.column_names) for table in (lists, offers)], promote_options="default")
-    (nodes, lengths), (scores, _) = unnest(both["nodes"]), unnest(both["scores"])
-    rows = np.repeat(pd.Index(lists["owner"].to_numpy()).get_indexer(both["owner"].to_numpy()), lengths)
+    (own_nodes, lengths), owners = unnest(lists["nodes"]), pd.Index(lists["owner"].to_numpy())
+    rows = np.concatenate([owners_of(lengths), owners.get_indexer(unnest(offers["owners"])[0])])
+    nodes, scores = (np.concatenate([unnest(side[name])[0] for side in (lists, offers)]) for name in ("nodes", "scores"))
     best = _best(rows, pd.factorize(nodes)[0], scores, capacity)
-    fresh = best[best >= lengths[: lists.num_rows].sum()]
+    fresh = best[best >= own_nodes.size]
 
     def per_list(chosen: np.ndarray, values: np.ndarray) -> pa.Array:
         return list_array(np.searchsorted(rows[chosen], np.arange(lists.num_rows + 1)), values[chosen])
@@ -96,12 +119,17 @@ def _best(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, capacity: int
 
 
 def _offers(
-    owners: np.ndarray, members: np.ndarray, rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, capacity: int
+    owners: np.ndarray, members: np.ndarray, found: list[tuple[np.ndarray, ...]], capacity: int, parts: int
 ) -> pa.Table:
-    best = _best(rows, nodes, scores, capacity)
-    offsets = offsets_of(np.diff(run_offsets(rows[best])))
-    lists = {"nodes": list_array(offsets, members[nodes[best]]), "scores": list_array(offsets, scores[best])}
-    return pa.table({"owner": owners[rows[best][run_starts(rows[best])]], **lists})
+    """The best of the triples (number of an owner, number of a member, score), as one parcel per part of the owners."""
+    rows, nodes, scores = map(np.concatenate, zip(*found))
+    place_by_part = np.argsort(np.argsort(owners % parts))
+    best = _best(place_by_part[rows], nodes, scores, capacity)
+    receivers = owners[rows[best]]
+    offsets = run_offsets(receivers % parts)
+    contents = {"owners": receivers, "nodes": members[nodes[best]], "scores": scores[best]}
+    parcels = {name: list_array(offsets, values) for name, values in contents.items()}
+    return pa.table({"part": receivers[offsets[:-1]] % parts, **parcels})
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
