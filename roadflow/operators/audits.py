@@ -39,23 +39,20 @@ def ingest_backlog(feed_events: DataFrame, stored_events: DataFrame) -> DataFram
     """How far the raw store is behind ``feeds.current_events``, per date and source.
 
     An event is ``missing`` if the store has no row with its id, and ``outdated`` if none has its reading.
-    ``feed_events`` is read twice: an inner join lets Spark filter the far larger store while it scans it.
+    The store is reduced to distinct ids and readings before the joins, so an id with any number of rows is one.
     """
-    reading = F.struct("road_id", "ts", "speed_kmh", "vehicle_count")
-    found = (
-        stored_events.select("event_id", reading.alias("stored"))
-        .join(feed_events, "event_id")
-        .groupBy("event_id")
-        .agg(F.max(F.col("stored") == reading).alias("is_current"))
-    )
-    is_current = F.col("is_current")
+    reading = F.struct("road_id", "ts", "speed_kmh", "vehicle_count").alias("reading")
+    readings = stored_events.select("event_id", reading, F.lit(True).alias("is_current")).distinct()
+    ids = stored_events.select("event_id", F.lit(True).alias("is_stored")).distinct()
     return (
-        feed_events.join(found, "event_id", "left")
+        feed_events.select("event_id", reading, "dt", "source")
+        .join(ids, "event_id", "left")
+        .join(readings, ["event_id", "reading"], "left")
         .groupBy("dt", "source")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(is_current.isNull()).alias("missing"),
-            F.count_if(~is_current).alias("outdated"),
+            F.count_if(F.col("is_stored").isNull()).alias("missing"),
+            F.count_if(F.col("is_stored") & F.col("is_current").isNull()).alias("outdated"),
         )
     )
 

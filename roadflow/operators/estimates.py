@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.numeric import is_finite, is_non_negative
 from roadflow.operators.frames import join_with_nulls
 from roadflow.scratch import Scratch
+from roadflow.session import session_option
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -79,7 +80,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
 
     waiting_time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), plus_next_wait)
     place = F.row_number().over(Window.partitionBy(group).orderBy("_wait", fingerprint))
-    winners = Scratch(rows.sparkSession).keep(
+    best = (
         fingerprinted.groupBy(group, fingerprint)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
@@ -89,11 +90,16 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
         .groupBy(group, fingerprint)
         .agg(F.count("*").alias("_draws"))
     )
+    # Spark lets the tasks keep just their best only for limits up to this threshold.
+    with session_option(rows.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(size)):
+        winners = Scratch(rows.sparkSession).keep(best)
+    # Grouping by the row rather than by the join's key leaves Spark free to split the join for a hot fingerprint.
     return (
         join_with_nulls(fingerprinted, winners, [group, "_print"])
-        .dropDuplicates([group, "_print"])
+        .select(F.struct(*rows.columns).alias("_row"), "_draws")
+        .distinct()
         .withColumn("_draw", F.explode(F.sequence(F.lit(1), "_draws")))
-        .select(*rows.columns)
+        .select("_row.*")
     )
 
 

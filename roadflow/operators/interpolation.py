@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators.frames import union_all
 from roadflow.operators.network import NEIGHBOR_RADIUS_M, RoadNetwork
+from roadflow.schemas import INT, schema_of
 from roadflow.scratch import Scratch
 
 
@@ -36,19 +37,21 @@ def _estimates(grid: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataF
     """The ``speed`` and ``hops`` that the unmeasured roads of each site and hour receive.
 
     Only the newest ring offers its speeds, and its neighbors lie in the ring before, in itself or in the next.
-    A step therefore handles three rings and writes one, however many roads are done or still waiting.
+    A step therefore handles three rings and appends one to a table, however many roads are done or still waiting.
     """
     key = ["site", "hour"]
     ring = grid.dropna(subset="own").groupBy(*key).agg(F.avg("own").alias("speed"), F.count("*").alias("roads"))
     unmeasured = scratch.keep(grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads")))
     sums = [F.sum(name).alias(name) for name in ("speed_sum", "roads")]
-    rings = []
+    path, recent = scratch.path("rings"), []
     for hops in count(1):
         around = network.gather(ring.withColumn("speed_sum", F.col("speed") * F.col("roads")), ["hour"], sums)
         offers = around.select(*key, (F.col("speed_sum") / F.col("roads")).alias("speed"))
-        if rings:
-            offers = offers.join(union_all(rings[-2:]), key, "left_anti")
-        ring = scratch.keep(offers.join(unmeasured, key))
-        rings.append(ring.select(*key, "speed", F.lit(hops).alias("hops")))
+        if recent:
+            offers = offers.join(union_all(recent), key, "left_anti")
+        reached = offers.join(unmeasured, key)
+        reached.write.parquet(f"{path}/hops={hops}")
+        ring = scratch.spark.read.schema(reached.schema).parquet(f"{path}/hops={hops}")
         if ring.isEmpty():
-            return union_all(rings)
+            return scratch.spark.read.schema(schema_of(reached.schema, hops=INT)).parquet(path).drop("roads")
+        recent = [*recent[-1:], ring]

@@ -7,6 +7,7 @@ import pytest
 
 from roadflow.operators import estimates
 from roadflow.plans import event_reports
+from roadflow.scratch import Scratch
 from tests.building import column, frame
 from tests.comparing import assert_rows, exact_rows
 
@@ -83,3 +84,10 @@ def test_identical_rows_are_drawn_as_often_as_different_ones():
     drawn = Counter(column(estimates.sample_per_group(rows, "trial", 20, seed=3), "value"))
     assert drawn.total() == 2000
     assert drawn[0] / 2000 == pytest.approx(0.3, abs=0.04)
+
+
+def test_tasks_keep_only_their_best_for_a_large_sample_too(spark, monkeypatch, capsys):
+    keep = Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or keep(scratch, rows))
+    assert estimates.sample_per_group(spark.range(6000).selectExpr("0 AS all", "id"), "all", 5000, seed=1).count() == 5000
+    assert "5000, Partial" in capsys.readouterr().out
