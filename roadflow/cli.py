@@ -7,10 +7,12 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadflow.functions.times import DayRange
 from roadflow.jobs import aggregate, chains, export, ingest, learn, load, streams
 from roadflow.operators.event_reports import raw_store_reports
 from roadflow.operators.geojson import document_violations
@@ -25,12 +27,20 @@ from roadflow.sources.raw_store import flawed_files, raw_store, register_table
 
 logger = logging.getLogger("roadflow")
 
-SHOWN_ROWS = 50
+_ROWS_PER_PAGE = 1000
+
+
+def _day_range(text: str) -> DayRange:
+    first, last = text.split("..")
+    return DayRange(date.fromisoformat(first) if first else date.min, date.fromisoformat(last) if last else date.max)
+
 
 # How each parameter that a command has beyond the session and the settings appears on the command line.
 ARGUMENTS = {
     "first": ("first", {"type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"}),
     "last": ("last", {"type": date.fromisoformat, "help": "last day, included"}),
+    "days": ("--days", {"type": _day_range, "help": "FIRST..LAST, either of which may be left out; default: all"}),
+    "cutoff": ("cutoff", {"type": date.fromisoformat, "help": "first day that stays in the raw store"}),
     "held_out_from": ("held_out_from", {"type": date.fromisoformat, "help": "first day kept for testing"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "last hour in UTC; default: the latest"}),
     "job": ("job", {"choices": list(streams.STREAMS), "metavar": "job", "help": "one of: %(choices)s"}),
@@ -66,16 +76,16 @@ def register_raw(spark: SparkSession, settings: Settings) -> None:
     register_table(spark, settings.raw_table, settings.raw_path)
 
 
-def report_raw(spark: SparkSession, settings: Settings) -> DataFrame:
+def report_raw(spark: SparkSession, settings: Settings, days: DayRange | None) -> DataFrame:
     """Run the three event-level reports on the raw store."""
     register_raw(spark, settings)
-    return raw_store_reports(spark, settings.raw_table).orderBy("report", "label")
+    return raw_store_reports(spark, settings.raw_table, days).orderBy("report", "label")
 
 
-def aggregate_raw(spark: SparkSession, settings: Settings) -> None:
-    """Roll the raw store up and overwrite the curated folder."""
+def aggregate_raw(spark: SparkSession, settings: Settings, days: DayRange | None) -> None:
+    """Roll the raw store up into the curated folder."""
     register_raw(spark, settings)
-    aggregate.aggregate_raw_table(spark, settings)
+    aggregate.aggregate_raw_table(spark, settings, days)
 
 
 def check_raw(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -142,6 +152,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS: dict[str, Callable] = {
     "run": chains.aggregate_and_report,
+    "raw-to-database": chains.raw_store_to_database,
     "feeds-to-map": chains.feeds_to_map,
     "create-tables": create_tables,
     "import-roads": import_roads,
@@ -151,11 +162,13 @@ COMMANDS: dict[str, Callable] = {
     "register-raw": register_raw,
     "check-raw": check_raw,
     "compact": compact,
+    "archive": ingest.archive_expired,
     "load-events": load_events,
     "aggregate": aggregate.aggregate_hourly,
     "aggregate-raw": aggregate_raw,
     "backfill": backfill,
     "load": load.load_curated,
+    "replay-quarantine": load.replay_quarantine,
     "replace-recent": replace_recent,
     "refresh": refresh,
     "report": report,
@@ -214,7 +227,18 @@ def _present(result: object, output: str | None) -> None:
     if isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
-        result.show(SHOWN_ROWS, truncate=False)
+        _print_all(result)
+
+
+def _print_all(result: DataFrame) -> None:
+    """Print every row, page by page, holding no more than one partition at a time."""
+    rows = result.toLocalIterator()
+    page = [result.columns, *islice(rows, _ROWS_PER_PAGE)]
+    while page:
+        cells = [["NULL" if value is None else str(value) for value in row] for row in page]
+        widths = [max(map(len, column)) for column in zip(*cells)]
+        print("\n".join(f"|{'|'.join(map(str.ljust, row, widths))}|" for row in cells))
+        page = list(islice(rows, _ROWS_PER_PAGE))
 
 
 def _read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -23,7 +23,8 @@ def folder_value(name: str) -> str | None:
     return None if value == _NULL_FOLDER else unquote(value)
 
 
-def can_name_folder(column: str, value: Column) -> Column:
-    """Whether file systems accept the ``folder_name`` of ``value``. One that they refuse fails a whole write."""
+def fit_for_folder(column: str, value: Column) -> Column:
+    """``value``, or its digest if file systems would refuse its ``folder_name`` and so fail a whole write."""
     size = len(f"{column}=") + F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED.pattern))
-    return (value != "") & (size <= _MAX_NAME_BYTES) & ~value.contains("\0")
+    is_refused = (size > _MAX_NAME_BYTES) | value.contains("\0")
+    return F.when(is_refused, F.concat(F.lit("SHA256-"), F.sha2(value, 256))).otherwise(value)

@@ -1,60 +1,87 @@
-"""Strict reading of JSON text that may be anything at all."""
+"""Strict reading of JSON text that may be anything at all.
 
+Spark's parser stops after the first value, prints numbers anew, and gives a string and an object alike as text.
+Marks that are put into the text beforehand, and that no sender can know, undo all three.
+"""
+
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = secrets.token_hex(6)
+_STRING_TAG = "'"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields as text, or null if ``text`` is not one JSON object."""
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return _only_value(F.from_json(_with_end_mark(text), f"array<struct<{fields}>>", _STRICT))
+    """A struct of the named top-level fields, or null if ``text`` is not one JSON object. See ``field_text``."""
+    fields = ", ".join(f"`{name}`: string" for name in (*names, _MARK))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    parsed = F.from_json(_before_end_mark(quoted), f"array<struct<{fields}>>", _STRICT)
+    return _only_value(parsed)
+
+
+def field_text(field: Column) -> Column:
+    """One of the ``object_fields`` as text: a string unescaped, any other value as JSON with its numbers as sent."""
+    return F.when(field.contains(_MARK), F.regexp_replace(field, f'"?{_MARK}(.+?){_MARK}"?', "$1")).otherwise(field)
 
 
 def object_keys(text: Column) -> Column:
     """The top-level field names, or null if ``text`` is not one JSON object."""
-    return F.map_keys(_only_value(F.from_json(_with_end_mark(text), "array<map<string, string>>", _STRICT)))
+    parsed = F.from_json(_before_end_mark(text), "array<map<string, string>>", _STRICT)
+    return F.map_keys(_only_value(parsed))
+
+
+def document_members(text: Column, *names: str) -> Column:
+    """``as_object`` for a whole document of any size. Of members with one name the last counts.
+
+    Members are *values*: JSON text whose first character tells the kind, for the functions below to read.
+    """
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_TAG}$1"')
+    parsed = F.from_json(_before_end_mark(tagged), f"array<struct<{_tagged(names)}, `{_MARK}`: string>>", _STRICT)
+    return _only_value(parsed)
 
 
-def parse_variant(text: Column) -> Column:
-    """``text`` as a variant, or null if it is not one JSON value or an object in it repeats a name."""
-    return _only_value(F.try_parse_json(_with_end_mark(text)).try_cast("array<variant>"))
+def as_object(value: Column, *names: str) -> Column:
+    """The named members of a value, for ``member`` to pick from, or null if it is not an object."""
+    return F.when(value.startswith("{"), F.from_json(value, f"struct<{_tagged(names)}>"))
 
 
-def as_object(value: Column) -> Column:
-    """The members of a variant by name, or null if it is not an object."""
-    return value.try_cast("map<string, variant>")
+def member(members: Column, name: str) -> Column:
+    """A member's value; null if it is missing or is JSON's ``null``."""
+    return members[_STRING_TAG + name]
 
 
 def as_list(value: Column) -> Column:
-    """The elements of a variant, or null if it is not a list."""
-    return value.try_cast("array<variant>")
+    """The elements of a value, or null if it is not a list."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
 
 
 def as_string(value: Column) -> Column:
-    """A variant's text, or null if it is not a string. A cast alone would print any value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A value's text, or null if it is not a string."""
+    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2)))
 
 
 def as_number(value: Column) -> Column:
-    """A variant's number, or null if it is not a number. A cast alone would take ``true`` and ``"1"``."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    """A value's number, or null if it is not a number: neither ``true`` nor ``"1"`` is one."""
+    return value.try_cast("double")
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a member is missing or is JSON's ``null``."""
-    return value.isNull() | F.is_variant_null(value)
+def _tagged(names: Iterable[str]) -> str:
+    return ", ".join(f"`{_STRING_TAG}{name}`: string" for name in names)
 
 
-def _with_end_mark(text: Column) -> Column:
-    # Spark's parsers stop after the first value and overlook what follows. Inside a list they must read on.
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+def _before_end_mark(text: Column) -> Column:
+    # Inside a list the parser must read on, and it finds the mark second only after exactly one value.
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":"end"}}]'))
 
 
-def _only_value(marked: Column) -> Column:
+def _only_value(parsed: Column) -> Column:
     # The lambda binds the parsed list to a name, so that the text is parsed once for both uses.
-    return F.transform(F.array(marked), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    return F.transform(F.array(parsed), lambda values: F.when(F.get(values, 1)[_MARK].isNotNull(), values[0]))[0]

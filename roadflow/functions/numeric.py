@@ -5,7 +5,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 RANKING_DECIMALS = 9
@@ -33,8 +32,9 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """A 32-bit integer, or null. Fractions are refused, not cut off."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    """A 32-bit integer, or null. ``7.0`` is one; other fractions are refused, not cut off."""
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(number % 1 == 0, number.try_cast("int"))
 
 
 def total(number: Column | str) -> Column:

@@ -4,7 +4,8 @@ Instants are ``timestamp_ntz`` values holding UTC. ``date_trunc`` and ``date_for
 the session's time zone and shift the hour in which its clocks change, so only zone-free arithmetic is used.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,23 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+class DayRange(NamedTuple):
+    """The days from ``first`` to ``last``, both included."""
+
+    first: date = date.min
+    last: date = date.max
+
+    def texts(self) -> tuple[str, str]:
+        return self.first.isoformat(), self.last.isoformat()
+
+    def names(self, text: Column) -> Column:
+        """Whether ``text`` is one of the days, written as yyyy-MM-dd."""
+        return text.between(*self.texts()) & (written_date(text).cast("string") == text)
+
+    def holds(self, instant: Column) -> Column:
+        return instant.cast("date").between(*(F.lit(text).cast("date") for text in self.texts()))
+
+
 def duration(seconds: int) -> Column:
     return F.expr(f"INTERVAL {seconds} SECONDS")
 

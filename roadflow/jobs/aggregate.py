@@ -5,18 +5,19 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import hour_start
-from roadflow.jobs.load import LoadResult, load_curated, set_aside
+from roadflow.functions.times import DayRange, hour_start
+from roadflow.jobs.load import LoadResult, load_curated, refused_statistics
 from roadflow.operators import rollup
 from roadflow.operators.constraints import screen_statistics
-from roadflow.operators.events import timed
+from roadflow.operators.events import filed_in, timed
 from roadflow.operators.frames import with_serial_ids
 from roadflow.schemas import HOURLY, INT, schema_of
 from roadflow.scratch import Scratch
 from roadflow.settings import Settings
-from roadflow.sources.curated import curated_folder, is_flat
+from roadflow.sources import files
+from roadflow.sources.curated import curated_folder, write_days
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, HourRange
-from roadflow.sources.folder_table import FolderTable, by_day, day_folders
+from roadflow.sources.folder_table import FolderTable, by_day
 
 
 class NoRoads(RuntimeError):
@@ -33,19 +34,20 @@ def aggregate_hourly(spark: SparkSession, settings: Settings) -> LoadResult:
     return load_curated(spark, settings)
 
 
-def aggregate_raw_table(spark: SparkSession, settings: Settings) -> None:
-    """Roll the raw store's catalog table up and overwrite the curated folder."""
-    hourly = rollup.hourly_rollup(spark.table(settings.raw_table))
-    curated_folder(spark, settings.curated_path).overwrite(hourly)
+def aggregate_raw_table(spark: SparkSession, settings: Settings, days: DayRange | None = None) -> None:
+    """Roll the raw store's catalog table up into the curated folder: all of it, or only some ``days``.
+
+    No other day's folder is then read or written, and an event counts if its folder and its time lie in the days.
+    """
+    hourly = rollup.hourly_rollup(filed_in(spark.table(settings.raw_table), days))
+    within = hourly.where(days.holds(F.col("hour_ts"))) if days else hourly
+    write_days(curated_folder(spark, settings.curated_path), within, days)
 
 
 def backfill_curated(spark: SparkSession, settings: Settings, events: DataFrame, first: date, last: date) -> None:
     """Recompute the curated days from ``first`` to ``last`` and leave all other days' files alone."""
-    if is_flat(spark, settings.curated_path):
-        raise ValueError(f"{settings.curated_path} has no folder per day; aggregate into it once first.")
     hours = HourRange(datetime.combine(first, datetime.min.time()), datetime.combine(last, datetime.max.time()))
-    folder = curated_folder(spark, settings.curated_path)
-    folder.replace(_rollup_of(events, hours), clear=day_folders(first, last))
+    write_days(curated_folder(spark, settings.curated_path), _rollup_of(events, hours), DayRange(first, last))
 
 
 def replace_recent_hours(
@@ -53,25 +55,39 @@ def replace_recent_hours(
 ) -> LoadResult:
     """As one change, recompute the statistics from ``hours_back`` hours before ``until`` up to it.
 
-    ``until`` is the latest stored hour unless it is given. Stored rows without a replacement are deleted too.
+    Stored rows without a replacement are deleted too. Unless it is given, ``until`` is the latest hour that the
+    table has held at any such run, so a rerun does not reach further back.
     """
     database = settings.database(spark)
     roads = database.read(ROADS)
     if roads.isEmpty():
         raise NoRoads("Import roads before replacing statistics.")
     first_id = database.next_id(STATISTICS)
-    until = until or database.read(STATISTICS).agg(F.max("hour_ts")).first()[0]
+    latest = _latest_hour(spark, settings)
+    until = until or latest
     if until is None:
         return LoadResult(first_id, 0)
     hours = HourRange(until - timedelta(hours=settings.hours_back), until)
     with Scratch(spark) as scratch:
         hourly = scratch.keep(_rollup_of(readings, hours))
-        loadable = set_aside(screen_statistics(hourly, roads), settings.quarantine("statistics"))
+        loadable, refused = screen_statistics(hourly, roads)
+        refused_statistics(spark, settings).overwrite(refused)
         rows, inserted = with_serial_ids(loadable, first_id, scratch)
         database.replace_statistics(hours, rows)
     return LoadResult(first_id, inserted)
 
 
+def _latest_hour(spark: SparkSession, settings: Settings) -> datetime | None:
+    """The latest hour stored now or noted before. It is noted ahead of the change that may delete it."""
+    path = settings.path("latest_statistics_hour")
+    noted = files.read_text(spark, path)
+    stored = settings.database(spark).read(STATISTICS).agg(F.max("hour_ts")).first()[0]
+    latest = max(filter(None, [stored, noted and datetime.fromisoformat(noted)]), default=None)
+    if latest:
+        files.write_text(spark, path, latest.isoformat())
+    return latest
+
+
 def running_statistics(spark: SparkSession, root: str) -> FolderTable:
     """The table of ``refresh_statistics``; ``last_run`` is the run that last added to an hour."""
     return FolderTable(spark, root, schema_of(rollup.HOURLY_WITH_SUMS, last_run=INT), by_day("hour_ts"))

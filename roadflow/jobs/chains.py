@@ -3,20 +3,24 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import is_non_negative
-from roadflow.jobs.aggregate import aggregate_hourly
+from roadflow.functions.times import DayRange
+from roadflow.jobs.aggregate import aggregate_hourly, aggregate_raw_table
 from roadflow.jobs.export import export_map
 from roadflow.jobs.ingest import ingest_feeds
+from roadflow.jobs.load import LoadResult, load_curated
+from roadflow.operators.event_reports import raw_store_reports
 from roadflow.operators.hourly_reports import standard_reports
 from roadflow.operators.rollup import hourly_rollup
 from roadflow.settings import Settings
 from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import ROADS, STATISTICS
-from roadflow.sources.raw_store import raw_store
+from roadflow.sources.raw_store import raw_store, register_table
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +38,19 @@ def aggregate_and_report(spark: SparkSession, settings: Settings) -> DataFrame:
     return spark.read.schema(reports.schema).parquet(settings.reports_path)
 
 
+def raw_store_to_database(spark: SparkSession, settings: Settings, days: DayRange | None = None) -> LoadResult:
+    """The scheduled run: report on the raw store, roll it up and append the new statistics, for some or all days."""
+    with stage("create tables"):
+        settings.database(spark).create_tables()
+        register_table(spark, settings.raw_table, settings.raw_path)
+    with stage("report"):
+        raw_store_reports(spark, settings.raw_table, days).write.mode("overwrite").parquet(settings.raw_reports_path)
+    with stage("aggregate"):
+        aggregate_raw_table(spark, settings, days)
+    with stage("load"):
+        return load_curated(spark, replace(settings, write_mode="append"), days)
+
+
 def feeds_to_map(spark: SparkSession, settings: Settings) -> None:
     """Take the landed feed messages through the raw store and the curated folder to the map document."""
     roads = settings.database(spark).read(ROADS)

@@ -10,12 +10,12 @@ from roadflow.sources import map_files
 
 def export_map(roads: DataFrame, hourly: DataFrame, settings: Settings) -> None:
     """Write every measured road as a point of one validated GeoJSON document."""
-    map_files.write_document(road_points(roads, hourly), settings.map_path)
+    map_files.write_document(road_points(roads, hourly), settings.map_path, settings.quarantine("map"))
 
 
 def export_tiles(roads: DataFrame, hourly: DataFrame, settings: Settings) -> None:
     """Write the map as one small validated document per day and tile."""
-    map_files.write_tiles(tiled_points(roads, hourly), settings.tiles_path)
+    map_files.write_tiles(tiled_points(roads, hourly), settings.tiles_path, settings.quarantine("tiles"))
 
 
 def export_histories(roads: DataFrame, hourly: DataFrame, settings: Settings) -> None:

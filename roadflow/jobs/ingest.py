@@ -1,35 +1,62 @@
 """Jobs that fill and maintain the raw store."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from contextlib import suppress
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.folders import folder_value
 from roadflow.operators import feeds
 from roadflow.operators.events import feed_version
 from roadflow.operators.frames import join_with_nulls
 from roadflow.schemas import FOLDER_COLUMNS, RAW_EVENT
 from roadflow.scratch import Scratch
 from roadflow.settings import Settings
-from roadflow.sources import landing
-from roadflow.sources.folder_table import FolderTable
-from roadflow.sources.raw_store import FilingIndex, message_quarantine, raw_store
+from roadflow.sources import files, landing
+from roadflow.sources.ledger import FileLedger, reader_paths
+from roadflow.sources.raw_store import (
+    FilingIndex,
+    RawStore,
+    event_archive,
+    forget_missing_folders,
+    message_quarantine,
+    raw_store,
+)
 
 
 def ingest_feeds(spark: SparkSession, settings: Settings) -> None:
-    """Merge the landed feed messages into the raw store and quarantine the invalid ones.
+    """Merge the newly landed feed messages into the raw store and quarantine the invalid ones.
 
-    Running it again over the same messages changes no file.
+    Only files that no earlier run has finished are read, and only folders that hold a resent event are opened.
+    The same messages, landed again, change no file.
     """
-    store = raw_store(spark, settings.raw_path, settings.raw_compression)
-    messages = landing.read_feeds(spark, settings.landing_path, settings.landing_format)
-    index = FilingIndex(store)
-    with Scratch(spark) as scratch:
-        events = feeds.current_events(screen_messages(messages, settings, scratch))
-        if index.exists():
-            index.add(events)
-        if store.is_blank():
-            store.append(events)
-        else:
-            merge_events(store, scratch.keep(events), store.read())
+    ledger = FileLedger(spark, settings.landing_path, f"{settings.raw_path}/_filing/landed")
+    arrived = ledger.unseen()
+    messages = landing.read_feeds(spark, settings.landing_path, reader_paths(arrived), settings.landing_format)
+    index = current_index(spark, settings)
+    store_messages(messages, settings, index)
+    index.note_own_files()
+    ledger.note(arrived)
+
+
+def current_index(spark: SparkSession, settings: Settings) -> FilingIndex:
+    """The raw store's index, brought up to date with the store's files."""
+    index = FilingIndex(raw_store(spark, settings.raw_path, settings.raw_compression), settings.buckets)
+    index.catch_up()
+    return index
+
+
+def store_messages(messages: DataFrame, settings: Settings, index: FilingIndex) -> None:
+    """Quarantine the invalid messages, and merge the events of the others into the store of ``index``."""
+    store = index.store
+    with Scratch(store.spark) as scratch:
+        events = scratch.keep(feeds.current_events(screen_messages(messages, settings, scratch)))
+        places = None if store.is_blank() else index.places_of(events, scratch)
+        index.add(events)
+        store.append(events if places is None else _make_room(store, events, places, scratch))
 
 
 def screen_messages(messages: DataFrame, settings: Settings, scratch: Scratch) -> DataFrame:
@@ -40,48 +67,52 @@ def screen_messages(messages: DataFrame, settings: Settings, scratch: Scratch) -
     return validated
 
 
-def merge_events(store: FolderTable, events: DataFrame, candidates: DataFrame) -> None:
-    """Put ``events``, one per id, into the store in place of the rows that have their ids.
+def _make_room(store: RawStore, events: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+    """Remove from the folders ``places`` the rows that ``events`` replace, and return the events to be added.
 
-    ``candidates`` are the stored rows among which those ids may occur. An event gives way only to a version
-    that came through a feed and is at least as new, so the order in which messages are merged does not matter.
-    Only folders that lose a row are rewritten; the others merely gain a file.
+    An event gives way only to a version that came through a feed and is at least as new, so the order in which
+    messages are merged does not matter. Only folders that lose a row are rewritten.
     """
-    with Scratch(store.spark) as scratch:
-        stays = F.col("message_id").isNotNull() & (feed_version() >= F.col("incoming"))
-        met = scratch.keep(
-            candidates.join(events.select("event_id", feed_version().alias("incoming")), "event_id")
-            .select("event_id", *FOLDER_COLUMNS, stays.alias("stays"))
-            .distinct()
-        )
-        fresh = events.join(met.where("stays"), "event_id", "left_anti")
-        replaced = met.where(~F.col("stays"))
-        losing = store.folders_of(replaced)
-        if losing:
-            kept = store.read(losing).join(replaced, "event_id", "left_anti")
-            store.replace(kept.unionByName(fresh.where(store.belongs_in(losing))), clear=losing)
-        store.append(fresh.where(~store.belongs_in(losing)))
+    met = scratch.keep(
+        store.read_beside(places)
+        .groupBy("event_id", *FOLDER_COLUMNS)
+        .agg(F.min(_precedence()).alias("oldest"), F.max(_precedence()).alias("newest"))
+        .join(events.select("event_id", _precedence().alias("incoming")), "event_id")
+    )
+    losing = met.where(F.col("oldest") < F.col("incoming"))
+    if not losing.isEmpty():
+        replaced = losing.select(F.col("event_id").alias("resent_id"), "incoming").distinct()
+        is_outdated = (F.col("event_id") == F.col("resent_id")) & (_precedence() < F.col("incoming"))
+        store.remove(losing, lambda stored: stored.join(replaced, is_outdated, "left_anti"))
+    return events.join(met.where(F.col("newest") >= F.col("incoming")), "event_id", "left_anti")
+
+
+def _precedence() -> Column:
+    return F.struct(F.col("message_id").isNotNull().alias("from_feed"), feed_version().alias("version"))
 
 
 def compact_raw_store(spark: SparkSession, settings: Settings, days: tuple[str, str] | None = None) -> DataFrame:
     """Rewrite the store, or its first to last ``days``, as few gzip files without exact copies.
 
     Returns each folder's rows before and after, and its number of files. A line that cannot be read stops the
-    job before it changes anything, because rewriting would lose that line.
+    job before it changes anything, because rewriting would lose that line. The store's index is compacted too.
     """
     store = raw_store(spark, settings.raw_path, "gzip", strict=True)
+    store.complete_change()
 
     def stored() -> DataFrame:
         return store.read_range(*days) if days else store.read()
 
-    with Scratch(spark) as scratch:
-        distinct = scratch.keep(
-            stored()
-            .groupBy(*RAW_EVENT.names)
-            .agg(F.max("message_id").alias("message_id"), F.count("*").alias("copies"))
-        )
-        store.replace(distinct)
-        before = Scratch(spark).keep(distinct.groupBy(*FOLDER_COLUMNS).agg(F.sum("copies").alias("rows_before")))
+    counts_path = Scratch(spark).path("rows_before")
+
+    def count_copies(staged: DataFrame) -> None:
+        staged.groupBy(*FOLDER_COLUMNS).agg(F.sum("copies").alias("rows_before")).write.parquet(counts_path)
+
+    versions = stored().groupBy(*RAW_EVENT.names)
+    distinct = versions.agg(F.max("message_id").alias("message_id"), F.count("*").alias("copies"))
+    store.replace(distinct, inspect=count_copies)
+    FilingIndex(store, settings.buckets).compact()
+    before = spark.read.parquet(counts_path)
     after = (
         stored()
         .withColumn("file", F.input_file_name())
@@ -89,3 +120,36 @@ def compact_raw_store(spark: SparkSession, settings: Settings, days: tuple[str,
         .agg(F.count("*").alias("rows_after"), F.count_distinct("file").alias("files_after"))
     )
     return join_with_nulls(before, after, FOLDER_COLUMNS)
+
+
+def archive_expired(spark: SparkSession, settings: Settings, cutoff: date) -> None:
+    """Move the raw store's dates before ``cutoff`` into the archive and out of the external table.
+
+    Their rows are added to the Parquet archive as one change, and only then do their folders leave the store.
+    Those are kept under ``_originals`` in the archive, which must be on the store's file system: no file is
+    deleted. A rerun skips the files whose rows are archived. Folders whose name is no date never expire.
+    """
+
+    def is_expired(dt: str | None) -> bool:
+        with suppress(ValueError):
+            return bool(re.fullmatch(r"\d{4}-\d\d-\d\d", dt or "")) and date.fromisoformat(dt) < cutoff
+        return False
+
+    store, archive = raw_store(spark, settings.raw_path), event_archive(spark, settings.archive_path)
+    for table in (store, archive):
+        table.complete_change()
+    expired = [name for name in files.list_names(spark, store.root, "dt=") if is_expired(folder_value(name))]
+    if expired:
+        modified = F.unix_millis("_metadata.file_modification_time")
+        rows = store.read(is_expired).withColumn("source_file", F.concat_ws(" ", "_metadata.file_path", modified))
+        archived = archive.read_range(folder_value(expired[0]), folder_value(expired[-1]))
+        archive.add(rows.join(archived.select("source_file").distinct(), "source_file", "left_anti"))
+    _retire_folders(spark, settings, expired)
+
+
+def _retire_folders(spark: SparkSession, settings: Settings, names: list[str]) -> None:
+    originals = f"{settings.archive_path}/_originals/{uuid.uuid4().hex}"
+    for name in names:
+        files.move(spark, f"{settings.raw_path}/{name}", f"{originals}/{name}")
+    if spark.catalog.tableExists(settings.raw_table):
+        forget_missing_folders(spark, settings.raw_table)

@@ -1,14 +1,21 @@
 """Jobs that train the models on the serving tables and apply the stored copies."""
 
+import json
+import logging
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.models import forecasts, imputation, incidents
+from roadflow.schemas import HOURLY_KEY
+from roadflow.scratch import Scratch
 from roadflow.settings import Settings
+from roadflow.sources import files
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
 from roadflow.sources.raw_store import raw_store
 
+logger = logging.getLogger(__name__)
+
 
 def train_forecasts(spark: SparkSession, settings: Settings) -> None:
     """Train and store the speed and congestion models, with their errors on the last three days."""
@@ -18,14 +25,29 @@ def train_forecasts(spark: SparkSession, settings: Settings) -> None:
 
 
 def forecast(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Forecast the next 24 hours of every registered road with the stored models."""
+    """Forecast the next 24 hours of every registered road, and score that on the events received since."""
     database = settings.database(spark)
-    return forecasts.outlook(
-        database.read(ROADS),
-        database.read(STATISTICS),
-        forecasts.SpeedForecaster(spark, f"{settings.models_path}/speed"),
-        forecasts.CongestionForecaster(spark, f"{settings.models_path}/congestion"),
+    return scored_outlook(*map(database.read, (ROADS, STATISTICS, READINGS)), settings.models_path)
+
+
+def scored_outlook(roads: DataFrame, hourly: DataFrame, readings: DataFrame, models_path: str) -> DataFrame:
+    """The outlook of the stored models, which are trained first if they are missing. They never see ``readings``.
+
+    Its accuracy is logged and kept with the models as ``outlook.json``.
+    """
+    spark = roads.sparkSession
+    models = (
+        forecasts.SpeedForecaster(spark, f"{models_path}/speed"),
+        forecasts.CongestionForecaster(spark, f"{models_path}/congestion"),
     )
+    for model in models:
+        if not model.is_trained():
+            model.train(hourly.select(*HOURLY_KEY, "avg_speed"))
+    outlook = Scratch(spark).keep(forecasts.with_observed_speed(forecasts.outlook(roads, hourly, *models), readings))
+    accuracy = forecasts.outlook_accuracy(outlook, hourly)
+    logger.info("Outlook: %s", accuracy)
+    files.write_text(spark, f"{models_path}/outlook.json", json.dumps(accuracy))
+    return outlook
 
 
 def fill_counts(spark: SparkSession, settings: Settings, held_out_from: date) -> None:

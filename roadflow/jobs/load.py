@@ -9,21 +9,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from roadflow.functions.times import DayRange
 from roadflow.operators.constraints import (
     one_per_hour,
     one_per_road,
     reading_rules,
     road_rules,
+    screen_offer,
     screen_statistics,
 )
 from roadflow.operators.frames import empty_frame, with_serial_ids
 from roadflow.operators.rules import Screened, screen
-from roadflow.schemas import HOURLY, HOURLY_KEY, HOURLY_MEASURES, READING, STATISTIC
+from roadflow.schemas import HOURLY, HOURLY_KEY, HOURLY_MEASURES, READING, STATISTIC, STRING, schema_of
 from roadflow.scratch import Scratch
 from roadflow.settings import Settings
-from roadflow.sources.curated import read_curated
-from roadflow.sources.database import READINGS, ROADS, STATISTICS, Database, HourRange
+from roadflow.sources.curated import read_curated, write_days
+from roadflow.sources.database import READINGS, ROADS, STATISTICS, Database, HourRange, Table
+from roadflow.sources.folder_table import FolderTable, by_day
 
 logger = logging.getLogger(__name__)
 
@@ -36,22 +40,63 @@ class LoadResult(NamedTuple):
     updated: int = 0
 
 
-def load_curated(spark: SparkSession, settings: Settings) -> LoadResult:
-    """Load the curated folder into the statistics table. Repeating a load, or resuming one, is safe.
+def load_curated(spark: SparkSession, settings: Settings, days: DayRange | None = None) -> LoadResult:
+    """Load the curated folder, or some ``days`` of it, into the statistics table. Repeating a load is safe.
 
     The write mode says what happens to stored rows: ``append`` keeps them all, ``upsert`` restates those that
     the folder has too, and ``overwrite`` keeps none.
     """
     database = settings.database(spark)
-    screened = screen_statistics(read_curated(spark, settings.curated_path), database.read(ROADS))
+    screened = screen_statistics(read_curated(spark, settings.curated_path, days), database.read(ROADS))
     load = {"append": _append, "upsert": _upsert, "overwrite": _overwrite}[settings.write_mode]
+    write_days(refused_statistics(spark, settings), screened.refused, days)
     with Scratch(spark) as scratch:
-        loadable = set_aside(screened, settings.quarantine("statistics"))
-        result = load(database, scratch.keep(one_per_hour(loadable)), scratch)
+        result = load(database, scratch.keep(one_per_hour(screened.accepted)), scratch)
     logger.info("Statistics: %d inserted, %d updated", result.inserted, result.updated)
     return result
 
 
+def refused_statistics(spark: SparkSession, settings: Settings) -> FolderTable:
+    """The quarantine of hourly rows, with their ``reasons``."""
+    schema = schema_of(HOURLY, reasons=ArrayType(STRING))
+    return FolderTable(spark, settings.quarantine("statistics"), schema, by_day("hour_ts"))
+
+
+def replay_quarantine(spark: SparkSession, settings: Settings) -> LoadResult:
+    """Load the quarantined statistics whose roads have been registered since, without computing them again.
+
+    They leave the quarantine only after the table has them, so a replay that stops can simply be repeated.
+    """
+    database, quarantine = settings.database(spark), refused_statistics(spark, settings)
+    quarantine.complete_change()
+    roads = database.read(ROADS)
+    with Scratch(spark) as scratch:
+        released = scratch.keep(one_per_hour(screen_statistics(quarantine.read(), roads).accepted))
+        result = _append(database, released, scratch)
+        affected = quarantine.read_beside(released)
+        quarantine.replace(screen_statistics(affected, roads).refused, clear=affected)
+    logger.info("Statistics: %d released from the quarantine", result.inserted)
+    return result
+
+
+def offer_rows(spark: SparkSession, settings: Settings, table: Table, rows: DataFrame) -> DataFrame:
+    """Store, unchanged, those of any rows that ``table`` takes, and quarantine the others with their ``outcome``.
+
+    Returns how many rows were ``offered`` with each outcome, ``stored`` included.
+    """
+    database, quarantine = settings.database(spark), settings.quarantine(f"offered/{table.name}")
+    offered = rows.select(*(name for name in table.schema.names if name != "id"))
+    screened = screen_offer(offered, table.definition, database.read(table), database.read(ROADS))
+    with Scratch(spark) as scratch:
+        is_numbered = table.primary_key == "id"
+        first_id = database.next_id(table) if is_numbered else 0
+        accepted, stored = with_serial_ids(set_aside(screened, quarantine), first_id, scratch)
+        database.append(table, accepted.select(*table.schema.names))
+    refusals = spark.read.schema(screened.refused.schema).parquet(quarantine).groupBy("outcome").count()
+    taken = spark.range(1 if stored else 0).select(F.lit("stored"), F.lit(stored))
+    return refusals.union(taken).toDF("outcome", "offered")
+
+
 def load_readings(spark: SparkSession, settings: Settings, events: DataFrame) -> LoadResult:
     """Append events to the narrow events table under new ids.
 

@@ -41,7 +41,7 @@ def _dedup(spark: SparkSession, settings: Settings, home: str) -> DataStreamWrit
 
 
 def _hourly(spark: SparkSession, settings: Settings, home: str) -> DataStreamWriter:
-    hours = rollups.hours_table(spark, f"{home}/hours", by_hour)
+    hours = rollups.hours_table(spark, f"{home}/hours")
     return rollups.restated_hours(_arrivals(spark, settings, "traffic_events"), hours)
 
 
@@ -71,7 +71,7 @@ def _alerts(spark: SparkSession, settings: Settings, home: str) -> DataStreamWri
 
 
 def _jams(spark: SparkSession, settings: Settings, home: str) -> DataStreamWriter:
-    spells = jams.spells_table(spark, f"{home}/spells")
+    spells = jams.spells_table(spark, f"{home}/spells", settings.buckets)
     return jams.track_jams(_arrivals(spark, settings, "traffic_events"), spells)
 
 
@@ -86,7 +86,7 @@ def _confirmed_jams(spark: SparkSession, settings: Settings, home: str) -> DataS
 def _live_map(spark: SparkSession, settings: Settings, home: str) -> DataStreamWriter:
     # A copy, so that the register can be changed while the stream runs. A restart picks the changes up.
     roads = Scratch(spark).keep(settings.database(spark).read(ROADS))
-    current = monitors.live_table(spark, f"{home}/roads")
+    current = monitors.live_table(spark, f"{home}/roads", settings.buckets)
     return monitors.live_map(_arrivals(spark, settings, "traffic_events"), roads, current)
 
 
@@ -96,7 +96,7 @@ def _feeds(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, settings: Settings, table: str) -> DataFrame:
-    return landing.file_stream(spark).schema(TABLES[table]).load(f"{settings.inbox_path}/{table}")
+    return landing.file_stream(spark, f"{settings.inbox_path}/{table}", TABLES[table])
 
 
 STREAMS: dict[str, Callable[[SparkSession, Settings, str], DataStreamWriter]] = {

@@ -15,6 +15,7 @@ from roadflow.functions.times import HOUR, duration, instant_literal, seconds_be
 from roadflow.functions.traffic import CONGESTED_BELOW_KMH, is_congested
 from roadflow.models.predictor import Predictor
 from roadflow.operators.frames import union_all
+from roadflow.operators.rollup import hourly_rollup
 from roadflow.operators.sequences import with_previous
 from roadflow.schemas import HOURLY_KEY
 from roadflow.scratch import Scratch
@@ -119,8 +120,8 @@ def outlook(
 ) -> DataFrame:
     """Apply trained models to every registered road for the 24 hours after the latest statistic.
 
-    Each hour gets a ``probability`` of congestion. Only the first gets a ``predicted_speed``, because that model
-    looks one hour ahead.
+    Each hour gets a ``predicted_speed`` and a ``probability`` of congestion. How unusual a road's last hour was
+    bears on the first of them only, because the speed model looks one hour ahead.
     """
     latest = hourly.agg(F.max("hour_ts")).scalar()
     ahead = F.explode(F.sequence(F.lit(1), F.lit(CONGESTION_LEAD // timedelta(hours=1)))).alias("ahead")
@@ -129,13 +130,29 @@ def outlook(
         .select("road_id", ahead)
         .withColumn("hour_ts", latest + duration(HOUR) * F.col("ahead"))
     )
-    is_next = F.col("ahead") == 1
-    speeds = speed.predict(union_all([_last_speeds(hourly), future.where(is_next)])).where(is_next)
-    return (
-        congestion.predict(future)
-        .select(*HOURLY_KEY, F.col("estimate").alias("probability"))
-        .join(speeds.select(*HOURLY_KEY, F.col("estimate").alias("predicted_speed")), list(HOURLY_KEY), "left")
+    speeds = speed.predict(union_all([_last_speeds(hourly), future])).where(F.col("ahead").isNotNull())
+    both = congestion.predict(speeds.select(*HOURLY_KEY, F.col("estimate").alias("predicted_speed")))
+    return both.select(*HOURLY_KEY, "predicted_speed", F.col("estimate").alias("probability"))
+
+
+def with_observed_speed(forecast: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to an ``outlook`` the mean speed of the readings that have come in for each hour, if any."""
+    observed = hourly_rollup(readings).select(*HOURLY_KEY, F.col("avg_speed").alias("observed_speed"))
+    return forecast.join(observed, list(HOURLY_KEY), "left")
+
+
+def outlook_accuracy(observed: DataFrame, hourly: DataFrame) -> dict[str, float | None]:
+    """How an outlook ``with_observed_speed`` did on the roads that have statistics, next to their plain mean."""
+    road_means = hourly.groupBy("road_id").agg(F.avg("avg_speed").alias("road_mean"))
+    actual = F.col("observed_speed")
+    scored = observed.where(actual.isNotNull()).join(road_means, "road_id")
+    errors = scored.agg(
+        F.avg(F.abs(F.col("predicted_speed") - actual)).alias("model_error"),
+        F.avg(F.abs(F.col("road_mean") - actual)).alias("road_mean_error"),
     )
+    outcomes = scored.withColumn("label", is_congested(actual).cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes)
+    return {**errors.first().asDict(), "area_under_roc": area}
 
 
 def _last_speeds(hourly: DataFrame) -> DataFrame:

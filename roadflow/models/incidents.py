@@ -5,13 +5,14 @@ Detector faults are none either: error codes and stuck values are removed, a slo
 contradicts is ignored, and one source repeating one value is not believed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.times import HOUR, MINUTE, period_number, period_start
+from roadflow.functions.times import HOUR, MINUTE, duration, period_number, period_start
 from roadflow.functions.traffic import MAX_PLAUSIBLE_KMH, normalized
 from roadflow.models.baseline import Baseline
 from roadflow.operators.events import timed
+from roadflow.operators.frames import union_all
 from roadflow.operators.jams import connect_road_periods
 from roadflow.operators.network import RoadNetwork
 from roadflow.operators.rules import all_present
@@ -32,22 +33,34 @@ def detect_incidents(
     """One row per incident and affected road, with the incident's extent and the road's own part in it.
 
     A road is slow in a period if its mean speed is below ``slow_share`` of the usual. Slow periods that adjoin
-    in time, on one road or on neighbors, form an incident if they rest on at least ``min_readings``.
+    in time, on one road or on neighbors, form an incident if they rest on at least ``min_readings``. An
+    unregistered road has no name and no known neighbors, so its incidents are its own.
     """
     scratch = Scratch(events.sparkSession)
     periods = scratch.keep(_road_periods(_trusted_readings(events, scratch)))
-    # The events add to the history, so that roads without statistics have a normal speed too.
+    # The events add to the history, so that roads without statistics have a normal speed too. Each period
+    # is then judged without its own part in that.
     history = hourly.select("road_id", F.col("hour_ts").alias("period"), "avg_speed").unionByName(
         periods.select("road_id", "period", "avg_speed")
     )
     speed, usual = F.col("avg_speed"), F.col("usual")
     slow = scratch.keep(
         Baseline.fit(history, "period", speed, scratch.path("baseline"))
-        .with_usual(periods, "period")
+        .with_usual(periods, "period", own=speed)
         .where((speed < slow_share * usual) & (F.col("fastest_source") < CONTRADICTING_SHARE * usual))
     )
     linked = connect_road_periods(slow, "period", RoadNetwork(roads, scratch), scratch, LAGS)
-    return _describe(scratch.keep(linked), roads, min_readings)
+    alone = _with_spell(slow.join(roads, "road_id", "left_anti"))
+    grouped = union_all([linked, alone]).withColumn("component", F.struct("component", "spell"))
+    return _describe(scratch.keep(grouped), roads, min_readings)
+
+
+def _with_spell(slow: DataFrame) -> DataFrame:
+    """Add ``spell``: the road, and the first of the periods that adjoin the row's own in time."""
+    in_order, period = Window.partitionBy("road_id").orderBy("period"), F.col("period")
+    goes_on = period <= F.lag(period).over(in_order) + duration(max(LAGS))
+    starts = slow.withColumn("spell", F.when(goes_on, None).otherwise(period))
+    return starts.withColumn("spell", F.struct("road_id", F.max("spell").over(in_order).alias("start")))
 
 
 def _trusted_readings(events: DataFrame, scratch: Scratch) -> DataFrame:
@@ -110,7 +123,7 @@ def _describe(linked: DataFrame, roads: DataFrame, min_readings: int) -> DataFra
         _per_reading("avg_speed").alias("avg_speed"),
         _per_reading("usual").alias("usual_speed"),
     )
-    named = roads.select("road_id", "name").join(parts, "road_id")
+    named = roads.select("road_id", "name").join(parts, "road_id", "right")
     return incidents.where("is_likely").join(named, "component").drop("component", "is_likely")
 
 

@@ -32,6 +32,9 @@ class Predictor(ABC):
         self._spark = spark
         self._path = path
 
+    def is_trained(self) -> bool:
+        return files.exists(self._spark, f"{self._path}/model.json")
+
     def train(self, history: DataFrame) -> None:
         """Learn from the rows of ``history`` that have the measure."""
         measure = F.col(self.measure)

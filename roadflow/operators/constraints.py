@@ -1,13 +1,59 @@
 """What the database's three tables accept, checked in Spark so that one bad row cannot abort a load."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import is_finite, is_non_negative
-from roadflow.operators.rules import Rules, Screened, all_present, screen
+from roadflow.operators.rules import Rules, Screened, all_of, all_present, screen
 from roadflow.schemas import HOURLY, HOURLY_KEY, ROAD, ROAD_ID_LENGTH, ROAD_NAME_LENGTH, TIME_TEXT_LENGTH
 
 
+class Definition(NamedTuple):
+    """A table's keys and checks as plain data, so that they can be stored with it."""
+
+    primary_key: str
+    max_lengths: Mapping[str, int]
+    natural_key: Sequence[str] = ()
+    nullable: Sequence[str] = ()
+    finite: Sequence[str] = ()
+    non_negative: Sequence[str] = ()
+    needs_road: bool = False
+
+
+def with_breach(rows: DataFrame, definition: Definition, roads: DataFrame) -> DataFrame:
+    """Add ``outcome``: the first kind of constraint, other than a unique key, that a row breaks; else null."""
+    in_range = [
+        *(is_finite(F.col(name)) for name in definition.finite),
+        *(is_non_negative(F.col(name)) for name in definition.non_negative),
+    ]
+    outcome = (
+        F.when(~all_present(name for name in rows.columns if name not in definition.nullable), "not_null")
+        .when(~all_of(F.length(name) <= most for name, most in definition.max_lengths.items()), "length")
+        .when(~all_of(in_range), "check")
+    )
+    if not definition.needs_road:
+        return rows.withColumn("outcome", outcome)
+    outcome = outcome.when(~F.col("known_road"), "foreign_key")
+    return with_known_road(rows, roads).select(*rows.columns, outcome.alias("outcome"))
+
+
+def screen_offer(rows: DataFrame, definition: Definition, stored: DataFrame, roads: DataFrame) -> Screened:
+    """Split rows without ids into those that a table takes beside its ``stored`` ones, and the rest by ``outcome``.
+
+    Of several acceptable rows with one new key the least is taken, and the others are refused as ``unique``.
+    """
+    judged, key = with_breach(rows, definition, roads), list(definition.natural_key)
+    acceptable, refused = judged.where(F.col("outcome").isNull()).drop("outcome"), judged.dropna(subset="outcome")
+    if not key:
+        return Screened(acceptable, refused)
+    least = acceptable.groupBy(*key).agg(F.min(F.struct(*rows.columns)).alias("row"))
+    accepted = least.join(stored, key, "left_anti").select("row.*")
+    return Screened(accepted, refused.union(acceptable.exceptAll(accepted).withColumn("outcome", F.lit("unique"))))
+
+
 def road_rules() -> Rules:
     return {
         "not_null": all_present(ROAD.names),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import THRESHOLD_DECIMALS, finite, for_threshold, total
-from roadflow.functions.times import day_type, hour_start, written_date
+from roadflow.functions.times import DayRange, day_type, hour_start, written_date
 from roadflow.functions.traffic import CONGESTED_BELOW_KMH, is_congested
 from roadflow.operators.events import timed
 from roadflow.operators.quantiles import interpolated_percentiles
@@ -22,6 +22,7 @@ WITH readings AS (
            IF(ts RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' AND weekday(try_cast(left(ts, 10) AS date)) >= 5,
               'weekend', 'weekday') AS day_type
     FROM IDENTIFIER(:events)
+    WHERE :first IS NULL OR (dt BETWEEN :first AND :last AND string(try_cast(dt AS date)) = dt)
 ),
 means AS (
     SELECT CASE WHEN grouping(day_type) = 0 THEN 'day_type'
@@ -72,9 +73,12 @@ def day_type_comparison(events: DataFrame) -> DataFrame:
     return events.groupBy(kind).agg(_mean_speed(), F.avg("vehicle_count").alias("avg_vehicle_count"))
 
 
-def raw_store_reports(spark: SparkSession, table: str, threshold: float = CONGESTED_BELOW_KMH) -> DataFrame:
-    """Speed by hour, congested hours and the day-type comparison, as SQL on a catalog table."""
-    return spark.sql(RAW_STORE_REPORTS, args={"events": table, "threshold": threshold})
+def raw_store_reports(
+    spark: SparkSession, table: str, days: DayRange | None = None, threshold: float = CONGESTED_BELOW_KMH
+) -> DataFrame:
+    """Speed by hour, congested hours and the day-type comparison, as SQL on a catalog table or some ``days`` of it."""
+    first, last = days.texts() if days else (None, None)
+    return spark.sql(RAW_STORE_REPORTS, args={"events": table, "first": first, "last": last, "threshold": threshold})
 
 
 def grain_comparison(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import varies
-from roadflow.functions.times import date_text, hour_start, hour_text, parse_instant
+from roadflow.functions.times import DayRange, date_text, hour_start, hour_text, parse_instant
 from roadflow.functions.traffic import normalized
 from roadflow.operators.frames import with_costly_column
 from roadflow.schemas import EVENT_COLUMNS
@@ -47,6 +47,11 @@ def with_folder_keys(events: DataFrame) -> DataFrame:
     )
 
 
+def filed_in(events: DataFrame, days: DayRange | None) -> DataFrame:
+    """The events in the date folders of ``days``, or all events. Spark opens no other folder."""
+    return events.where(days.names(F.col("dt"))) if days else events
+
+
 def feed_version() -> Column:
     """What orders the versions of an event that came through a feed: delivery time, then receipt number."""
     return F.struct(parse_instant(F.col("ingest_ts")).alias("arrival_ts"), "message_id")

@@ -6,12 +6,11 @@ The feeds pass on whatever their servers answer, error pages included, so nothin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.folders import can_name_folder
 from roadflow.functions.geo import is_latitude, is_longitude
-from roadflow.functions.json_values import object_fields, object_keys
+from roadflow.functions.json_values import field_text, object_fields, object_keys
 from roadflow.functions.numeric import parse_integer, parse_number
 from roadflow.functions.times import is_rfc_3339
-from roadflow.functions.traffic import is_uuid, normalized
+from roadflow.functions.traffic import is_uuid
 from roadflow.operators.events import feed_version, with_folder_keys
 from roadflow.operators.frames import with_costly_column
 from roadflow.operators.rules import present_values
@@ -88,8 +87,8 @@ def is_junk(payload: Column) -> Column:
 def _with_event_columns(messages: DataFrame) -> DataFrame:
     """Add ``sent``, the payload's fields as text, and the canonical columns made from them."""
     parsed = with_costly_column(messages, "sent", object_fields(F.col("payload"), FEED_FIELDS))
-    texts = {name: F.col("sent")[field] for field, name in FEED_FIELDS.items()}
-    return parsed.withColumns(texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()})
+    texts = parsed.withColumns({name: field_text(F.col("sent")[field]) for field, name in FEED_FIELDS.items()})
+    return texts.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
 
 
 def _value_rules() -> dict[str, Column]:
@@ -97,7 +96,7 @@ def _value_rules() -> dict[str, Column]:
         "event_id": is_uuid(F.col("event_id")),
         "source": F.col("source").isin(*SOURCES),
         "city": F.col("city") != "",
-        "region": can_name_folder("region", normalized(F.col("region"))),
+        "region": F.trim("region") != "",
         "road_id": F.col("road_id") != "",
         "ts": is_rfc_3339(F.col("ts")),
         "speed_kmh": F.col("speed_kmh").isNotNull(),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import grid_index
-from roadflow.functions.json_values import as_list, as_number, as_object, as_string, is_absent, parse_variant
+from roadflow.functions.json_values import as_list, as_number, as_object, as_string, document_members, member
 from roadflow.operators.frames import with_costly_column
 from roadflow.operators.rules import Rules, all_of, broken_rules
 
@@ -80,8 +80,8 @@ def import_features(documents: DataFrame) -> DataFrame:
 
 
 def _with_root(documents: DataFrame) -> DataFrame:
-    parsed = with_costly_column(documents, "root", as_object(parse_variant(F.col("body"))))
-    return parsed.withColumn("features", as_list(F.col("root")["features"]))
+    parsed = with_costly_column(documents, "root", document_members(F.col("body"), "type", "features"))
+    return with_costly_column(parsed, "features", as_list(member(F.col("root"), "features")))
 
 
 def _explode_features(documents: DataFrame) -> DataFrame:
@@ -89,19 +89,19 @@ def _explode_features(documents: DataFrame) -> DataFrame:
     others = [name for name in documents.columns if name != "features"]
     rows = documents.select(*others, F.posexplode_outer("features").alias("feature_index", "element"))
     containers = {
-        "feature": as_object(F.col("element")),
-        "geometry": as_object(F.col("feature")["geometry"]),
-        "properties": as_object(F.col("feature")["properties"]),
-        "coordinates": as_list(F.col("geometry")["coordinates"]),
+        "feature": as_object(F.col("element"), "type", "geometry", "properties"),
+        "geometry": as_object(member(F.col("feature"), "geometry"), "type", "coordinates"),
+        "properties": as_object(member(F.col("feature"), "properties"), "road_id", *MEASURES),
+        "coordinates": as_list(member(F.col("geometry"), "coordinates")),
     }
     for name, container in containers.items():
         rows = with_costly_column(rows, name, container)
     return rows.withColumns(
         {
-            "road_id": as_string(F.col("properties")["road_id"]),
+            "road_id": as_string(member(F.col("properties"), "road_id")),
             "longitude": as_number(F.get("coordinates", 0)),
             "latitude": as_number(F.get("coordinates", 1)),
-            **{name: as_number(F.col("properties")[name]) for name in MEASURES},
+            **{name: as_number(member(F.col("properties"), name)) for name in MEASURES},
         }
     )
 
@@ -118,12 +118,12 @@ def _feature_rules() -> Rules:
         "coordinates": F.when(is_point, is_pair),
         "properties": F.when(feature.isNotNull(), properties.isNotNull()),
         "road_id": F.when(properties.isNotNull(), F.col("road_id").isNotNull()),
-        **{name: is_absent(properties[name]) | F.col(name).isNotNull() for name in MEASURES},
+        **{name: member(properties, name).isNull() | F.col(name).isNotNull() for name in MEASURES},
     }
 
 
 def _has_type(members: Column, expected: str) -> Column:
-    return as_string(members["type"]).eqNullSafe(expected)
+    return as_string(member(members, "type")).eqNullSafe(expected)
 
 
 def _failures(feature_index: Column, rules: Column) -> Column:

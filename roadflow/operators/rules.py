@@ -16,7 +16,7 @@ Rules = Mapping[str, Column]
 
 
 class Screened(NamedTuple):
-    """Every input row is in exactly one part. Refused rows name their broken rules in ``reasons``."""
+    """Every input row is in exactly one part. Refused rows have one more column, which says why."""
 
     accepted: DataFrame
     refused: DataFrame
@@ -41,7 +41,7 @@ def broken_rules(rules: Rules) -> Column:
 
 
 def screen(rows: DataFrame, rules: Rules) -> Screened:
-    """Split ``rows`` into those that meet all rules and the rest."""
+    """Split ``rows`` into those that meet all rules and the rest, which name their broken rules in ``reasons``."""
     passes = F.coalesce(all_of(rules.values()), F.lit(True))
     return Screened(rows.where(passes), rows.where(~passes).withColumn("reasons", broken_rules(rules)))
 

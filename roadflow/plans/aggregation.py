@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import finite, total
-from roadflow.jobs import aggregate
-from roadflow.jobs.chains import aggregate_and_report
+from roadflow.functions.times import DayRange
+from roadflow.jobs import aggregate, chains
+from roadflow.jobs.load import refused_statistics
 from roadflow.operators import rollup
 from roadflow.operators.quantiles import upper_median
-from roadflow.plans.sandbox import external_table_name, keep, relational_sandbox, sandbox
-from roadflow.schemas import HOURLY, HOURLY_KEY, RAW_EVENT
+from roadflow.plans.sandbox import raw_table_sandbox, sandbox
+from roadflow.schemas import HOURLY, HOURLY_KEY
 from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
-from roadflow.sources.dataset import read_table, table_path
+from roadflow.sources.dataset import read_table
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,26 +25,37 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job; return the curated rows and whether the statistics table ``loaded`` each."""
-    with relational_sandbox(spark, data_dir, ROADS, READINGS) as settings:
-        aggregate.aggregate_hourly(spark, settings)
-        loaded = settings.database(spark).read(STATISTICS).select(*HOURLY_KEY, F.lit(True).alias("loaded"))
-        curated = curated_folder(spark, settings.curated_path).read()
-        return keep(curated.join(loaded, list(HOURLY_KEY), "left").fillna({"loaded": False}))
+    settings = sandbox(spark, data_dir, ROADS, READINGS)
+    aggregate.aggregate_hourly(spark, settings)
+    loaded = settings.database(spark).read(STATISTICS).select(*HOURLY_KEY, F.lit(True).alias("loaded"))
+    curated = curated_folder(spark, settings.curated_path).read()
+    return curated.join(loaded, list(HOURLY_KEY), "left").fillna({"loaded": False})
 
 
 def hourly_aggregation_from_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll up the raw events, read by table name from the catalog; return the curated folder."""
-    with external_table_name(spark) as table:
-        spark.catalog.createTable(table, table_path(data_dir, "raw_events"), "parquet", RAW_EVENT)
-        settings = sandbox(spark, data_dir, raw_table=table)
+    """Roll up the external table over the raw store's JSON folders; return the curated folder."""
+    with raw_table_sandbox(spark, data_dir) as settings:
         aggregate.aggregate_raw_table(spark, settings)
     return curated_folder(spark, settings.curated_path).read()
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create tables, aggregate the events into the stored statistics and return the standard reports."""
-    with relational_sandbox(spark, data_dir, ROADS, READINGS, STATISTICS) as settings:
-        return aggregate_and_report(spark, settings)
+    return chains.aggregate_and_report(spark, sandbox(spark, data_dir, ROADS, READINGS, STATISTICS))
+
+
+def raw_store_to_database(
+    spark: SparkSession, data_dir: str, days: DayRange | None = DayRange(date(2025, 3, 30), date(2025, 4, 5))
+) -> DataFrame:
+    """Take some days of the raw store into the statistics table; return the curated rows with their ``outcome``."""
+    with raw_table_sandbox(spark, data_dir, ROADS, STATISTICS) as settings:
+        result = chains.raw_store_to_database(spark, settings, days)
+    refused = refused_statistics(spark, settings).read().select(*HOURLY.names)
+    loadable = curated_folder(spark, settings.curated_path).read().exceptAll(refused)
+    stored = settings.database(spark).read(STATISTICS).select("id", *HOURLY_KEY)
+    outcome = F.when(F.col("id") >= result.first_new_id, "inserted").otherwise("present")
+    loaded = loadable.join(stored, list(HOURLY_KEY)).select(*HOURLY.names, outcome.alias("outcome"))
+    return loaded.union(refused.withColumn("outcome", F.lit("refused")))
 
 
 def hourly_range_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.jobs.learn import scored_outlook
 from roadflow.models import forecasts, imputation, incidents, profiles, regression
 from roadflow.scratch import Scratch
 from roadflow.sources.dataset import read_table, read_tables
@@ -21,6 +22,12 @@ def congestion_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest_congestion(hourly, Scratch(spark).path("model"))
 
 
+def next_day_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road's speed and risk of congestion in the 24 hours after the latest statistic, next to what came."""
+    tables = read_tables(spark, data_dir, "roads", "traffic_hourly_stats", "traffic_events")
+    return scored_outlook(*tables, Scratch(spark).path("models"))
+
+
 def vehicle_count_imputation(
     spark: SparkSession, data_dir: str, held_out_from: datetime = datetime(2025, 4, 6)
 ) -> DataFrame:

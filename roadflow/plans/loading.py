@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from roadflow.jobs import load
 from roadflow.operators import audits
-from roadflow.plans.sandbox import keep, relational_sandbox, sandbox
+from roadflow.operators.frames import union_all
+from roadflow.operators.rollup import hourly_rollup
+from roadflow.plans.sandbox import sandbox
 from roadflow.schemas import HOURLY, HOURLY_MEASURES
+from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
 from roadflow.sources.dataset import read_table, read_tables, table_path
 
 
 def hourly_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the curated rows that the statistics table lacks; return it with the ``inserted`` rows marked."""
-    with relational_sandbox(spark, data_dir, ROADS, STATISTICS, **_options(data_dir, "append")) as settings:
-        is_new = F.col("id") >= load.load_curated(spark, settings).first_new_id
-        return keep(settings.database(spark).read(STATISTICS).select(*HOURLY.names, is_new.alias("inserted")))
+    settings = sandbox(spark, data_dir, ROADS, STATISTICS, **_options(data_dir, "append"))
+    is_new = F.col("id") >= load.load_curated(spark, settings).first_new_id
+    return settings.database(spark).read(STATISTICS).select(*HOURLY.names, is_new.alias("inserted"))
 
 
 def hourly_overwrite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the statistics table from the curated rows alone and return it."""
-    with relational_sandbox(spark, data_dir, ROADS, STATISTICS, **_options(data_dir, "overwrite")) as settings:
-        load.load_curated(spark, settings)
-        return keep(settings.database(spark).read(STATISTICS).select(*HOURLY.names))
+    settings = sandbox(spark, data_dir, ROADS, STATISTICS, **_options(data_dir, "overwrite"))
+    load.load_curated(spark, settings)
+    return settings.database(spark).read(STATISTICS).select(*HOURLY.names)
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,30 @@ def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.database(spark).read(READINGS).where(F.col("id") >= result.first_new_id)
 
 
+def serving_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer unscreened rows to the three serving tables; count the outcomes and the rows that each table ends with."""
+    settings = sandbox(spark, data_dir, ROADS, READINGS, STATISTICS)
+    offers = [("roads", ROADS, "road_imports"), ("events", READINGS, "raw_events"), ("stats", STATISTICS, "curated_hourly")]
+    reports = []
+    for target, table, source in offers:
+        outcomes = load.offer_rows(spark, settings, table, read_table(spark, data_dir, source))
+        table_rows = F.lit(settings.database(spark).read(table).count()).cast("long")
+        reports.append(outcomes.select(F.lit(target).alias("target"), "*", table_rows.alias("table_rows")))
+    return union_all(reports)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rollup, import roads and replay the quarantine; return what it held and whether it was ``released``."""
+    settings = sandbox(spark, data_dir, ROADS)
+    curated_folder(spark, settings.curated_path).overwrite(hourly_rollup(read_table(spark, data_dir, READINGS.name)))
+    load.load_curated(spark, settings)
+    load.import_roads(spark, settings, read_table(spark, data_dir, "road_imports"))
+    is_replayed = F.col("id") >= load.replay_quarantine(spark, settings).first_new_id
+    released = settings.database(spark).read(STATISTICS).where(is_replayed).withColumn("released", F.lit(True))
+    waiting = load.refused_statistics(spark, settings).read().withColumn("released", F.lit(False))
+    return union_all([released, waiting]).select(*HOURLY.names, "released")
+
+
 def hourly_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many curated rows each constraint of the statistics table would refuse."""
     tables = read_tables(spark, data_dir, "curated_hourly", "roads", "traffic_hourly_stats")

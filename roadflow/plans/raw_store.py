@@ -1,15 +1,18 @@
 """Queries that manage and audit the raw store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.numeric import finite
-from roadflow.jobs.ingest import compact_raw_store, ingest_feeds
+from roadflow.jobs.ingest import archive_expired, compact_raw_store, ingest_feeds
 from roadflow.operators import audits, event_reports, events
-from roadflow.plans.sandbox import external_table_name, keep, land_messages, sandbox, stored_events
+from roadflow.operators.frames import union_all
+from roadflow.plans.sandbox import external_table_name, keep, land_messages, raw_table_sandbox, sandbox, stored_events
 from roadflow.schemas import FOLDER_COLUMNS
 from roadflow.sources.dataset import read_table
-from roadflow.sources.raw_store import raw_store, register_table
+from roadflow.sources.raw_store import event_archive, raw_store, register_table
 
 
 def raw_store_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +36,8 @@ def raw_store_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_store_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three event-level reports, run as SQL on the external table over the store's JSON folders."""
-    store = raw_store(spark, sandbox(spark, data_dir).raw_path)
-    store.append(stored_events(spark, data_dir))
-    with external_table_name(spark) as table:
-        register_table(spark, table, store.root)
-        return keep(event_reports.raw_store_reports(spark, table))
+    with raw_table_sandbox(spark, data_dir) as settings:
+        return keep(event_reports.raw_store_reports(spark, settings.raw_table))
 
 
 def raw_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,20 @@ def raw_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_raw_store(spark, settings)
 
 
+def raw_store_retention(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 3)) -> DataFrame:
+    """Archive the dates before ``cutoff``; count each folder's rows in the external table and in the archive."""
+    with raw_table_sandbox(spark, data_dir) as settings:
+        archive_expired(spark, settings, cutoff)
+        both = union_all([spark.table(settings.raw_table), event_archive(spark, settings.archive_path).read()])
+        return keep(
+            both.groupBy(*FOLDER_COLUMNS).agg(
+                F.count_if(F.col("source_file").isNull()).alias("live_rows"),
+                F.count("source_file").alias("archived_rows"),
+                F.avg(finite(F.col("speed_kmh"))).alias("avg_speed"),
+            )
+        )
+
+
 def raw_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored events of each source break each rule."""
     return audits.event_rule_report(read_table(spark, data_dir, "raw_events"))

@@ -7,42 +7,34 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.scratch import Scratch
-from roadflow.session import is_single_process, session_option
+from roadflow.session import session_option
 from roadflow.settings import Settings
 from roadflow.sources import landing
 from roadflow.sources.database import Table
 from roadflow.sources.dataset import read_table
-from roadflow.sources.jdbc import embedded_database, runs_in_utc
-from roadflow.sources.raw_store import without_receipts
-
-# An embedded database lives in the application's memory, so it takes only small datasets.
-EMBEDDED_ROW_LIMIT = 500_000
+from roadflow.sources.raw_store import raw_store, register_table, without_receipts
+from roadflow.sources.warehouse import Warehouse
 
 
 def sandbox(spark: SparkSession, data_dir: str, *tables: Table, **options: str) -> Settings:
-    """Settings that lead into new scratch space, whose database starts with the dataset's ``tables``."""
+    """Settings that lead into new scratch space, whose warehouse starts with the dataset's ``tables``."""
     settings = Settings(Scratch(spark).root, **options)
-    database = settings.database(spark)
+    warehouse = Warehouse(spark, settings.database_url, settings.buckets)
     if tables:
-        database.create_tables()
+        warehouse.create_tables()
     for table in tables:
-        database.append(table, read_table(spark, data_dir, table.name))
+        warehouse.restore(table, read_table(spark, data_dir, table.name))
     return settings
 
 
 @contextmanager
-def relational_sandbox(spark: SparkSession, data_dir: str, *tables: Table, **options: str) -> Iterator[Settings]:
-    """A ``sandbox`` whose database is reached over JDBC and enforces its keys and checks.
-
-    Executors in other processes cannot see an embedded database, and a large dataset does not fit into one.
-    Where it cannot be used, the job runs against the Parquet warehouse. ``keep`` a result before the block ends.
-    """
-    rows = (read_table(spark, data_dir, table.name).count() for table in tables)
-    if is_single_process(spark) and runs_in_utc(spark) and sum(rows) <= EMBEDDED_ROW_LIMIT:
-        with embedded_database(spark) as url:
-            yield sandbox(spark, data_dir, *tables, database_url=url, **options)
-    else:
-        yield sandbox(spark, data_dir, *tables, **options)
+def raw_table_sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Iterator[Settings]:
+    """A ``sandbox`` whose raw store holds the dataset's events as JSON, and is an external table in the block."""
+    with external_table_name(spark) as name:
+        settings = sandbox(spark, data_dir, *tables, raw_table=name)
+        raw_store(spark, settings.raw_path).append(stored_events(spark, data_dir))
+        register_table(spark, name, settings.raw_path)
+        yield settings
 
 
 @contextmanager

@@ -1,8 +1,7 @@
 -- Every feed message with its parsed body and the canonical event's columns.
 SELECT *, @number(speed_text) AS speed_kmh, @number(latitude_text) AS latitude,
        @number(longitude_text) AS longitude,
-       CASE WHEN regexp_full_match(count_text, '[+-]?\d+')
-            THEN try_cast(count_text AS INTEGER) END AS vehicle_count
+       CASE WHEN @number(count_text) % 1 = 0 THEN try_cast(@number(count_text) AS INTEGER) END AS vehicle_count
 FROM (SELECT *, body ->> 'id' AS event_id, body ->> 'source' AS source, body ->> 'city' AS city,
              body ->> 'region' AS region, body ->> 'roadId' AS road_id, body ->> 'timestamp' AS ts,
              body ->> 'speedKmh' AS speed_text, body ->> 'vehicleCount' AS count_text,

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from roadflow.operators.register import HOURS_BACK
 from roadflow.sources.database import Database
+from roadflow.sources.folder_table import BUCKETS
 from roadflow.sources.jdbc import BATCH_SIZE, CONNECTIONS, Connection, JdbcDatabase
 from roadflow.sources.warehouse import Warehouse
 
@@ -18,12 +19,14 @@ WRITE_MODES = ("append", "overwrite", "upsert")
 DEFAULT_LOCATIONS = {
     "landing_path": "landing",
     "raw_path": "raw",
+    "archive_path": "archive",
     "curated_path": "curated",
     "quarantine_path": "quarantine",
     "map_path": "map/roads.geojson",
     "tiles_path": "map/tiles",
     "histories_path": "road_histories",
     "reports_path": "reports",
+    "raw_reports_path": "raw_reports",
     "inbox_path": "inbox",
     "live_path": "live",
     "models_path": "models",
@@ -36,12 +39,14 @@ class Settings:
     root: str
     landing_path: str = ""
     raw_path: str = ""
+    archive_path: str = ""
     curated_path: str = ""
     quarantine_path: str = ""
     map_path: str = ""
     tiles_path: str = ""
     histories_path: str = ""
     reports_path: str = ""
+    raw_reports_path: str = ""
     inbox_path: str = ""
     live_path: str = ""
     models_path: str = ""
@@ -52,6 +57,8 @@ class Settings:
     connector_class: str = ""
     connections: int = CONNECTIONS
     batch_size: int = BATCH_SIZE
+    # Into how many folders a new table that is keyed by road or event is hashed. It then keeps that number.
+    buckets: int = BUCKETS
     write_mode: str = "append"
     hours_back: int = HOURS_BACK
     landing_format: str = "parquet"
@@ -63,8 +70,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.write_mode not in WRITE_MODES:
             raise ValueError(f"write_mode must be one of {', '.join(WRITE_MODES)}, not {self.write_mode!r}")
-        if self.batch_size < 1 or self.connections < 1 or self.hours_back < 0:
-            raise ValueError("batch_size and connections must be positive, and hours_back at least 0")
+        if min(self.batch_size, self.connections, self.buckets) < 1 or self.hours_back < 0:
+            raise ValueError("batch_size, connections and buckets must be positive, and hours_back at least 0")
         for name, folder in DEFAULT_LOCATIONS.items():
             setattr(self, name, getattr(self, name) or self.path(folder))
 
@@ -88,7 +95,7 @@ class Settings:
 
     def database(self, spark: SparkSession) -> Database:
         if not self.database_url.startswith("jdbc:"):
-            return Warehouse(spark, self.database_url)
+            return Warehouse(spark, self.database_url, self.buckets)
         connection = Connection(
             self.database_url,
             self.database_user,

@@ -1,7 +1,9 @@
 """The curated folder: hourly statistics as Parquet, one subfolder per day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadflow.functions.times import DayRange
 from roadflow.schemas import HOURLY
 from roadflow.sources import files
 from roadflow.sources.folder_table import FolderTable, by_day
@@ -16,7 +18,21 @@ def is_flat(spark: SparkSession, root: str) -> bool:
     return any(name.endswith(".parquet") for name in files.list_names(spark, root))
 
 
-def read_curated(spark: SparkSession, root: str) -> DataFrame:
+def read_curated(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """The rows of a curated folder, flat or not. A missing folder raises, so that it is never loaded as empty."""
     folder = curated_folder(spark, root)
-    return spark.read.schema(HOURLY).parquet(root) if folder.is_blank() else folder.read()
+    if not folder.is_blank():
+        return folder.read_range(*days.texts()) if days else folder.read()
+    flat = spark.read.schema(HOURLY).parquet(root)
+    return flat.where(days.holds(F.col("hour_ts"))) if days else flat
+
+
+def write_days(table: FolderTable, hourly: DataFrame, days: DayRange | None) -> None:
+    """Make ``hourly`` the content of a table that has a folder per day, or of just these ``days`` of it."""
+    if days is None:
+        table.overwrite(hourly)
+    elif is_flat(table.spark, table.root):
+        raise ValueError(f"{table.root} has no folder per day; aggregate into it once first.")
+    else:
+        table.complete_change()
+        table.replace(hourly, clear=table.read_range(*days.texts()))

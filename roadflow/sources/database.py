@@ -9,18 +9,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.functions.times import instant_literal
-from roadflow.schemas import READING, ROAD, STATISTIC
+from roadflow.operators.constraints import Definition
+from roadflow.schemas import (
+    HOURLY_KEY,
+    HOURLY_MEASURES,
+    READING,
+    ROAD,
+    ROAD_ID_LENGTH,
+    ROAD_NAME_LENGTH,
+    STATISTIC,
+    TIME_TEXT_LENGTH,
+)
 
 
 class Table(NamedTuple):
     name: str
     schema: StructType
-    primary_key: str
-
-
-ROADS = Table("roads", ROAD, "road_id")
-READINGS = Table("traffic_events", READING, "id")
-STATISTICS = Table("traffic_hourly_stats", STATISTIC, "id")
+    definition: Definition
+
+    @property
+    def primary_key(self) -> str:
+        return self.definition.primary_key
+
+
+ROADS = Table(
+    "roads",
+    ROAD,
+    Definition(
+        primary_key="road_id",
+        natural_key=["road_id"],
+        max_lengths={"road_id": ROAD_ID_LENGTH, "name": ROAD_NAME_LENGTH},
+        finite=["latitude", "longitude"],
+    ),
+)
+READINGS = Table(
+    "traffic_events",
+    READING,
+    Definition(
+        primary_key="id",
+        nullable=["vehicle_count"],
+        max_lengths={"road_id": ROAD_ID_LENGTH, "ts": TIME_TEXT_LENGTH},
+        non_negative=["speed_kmh", "vehicle_count"],
+    ),
+)
+STATISTICS = Table(
+    "traffic_hourly_stats",
+    STATISTIC,
+    Definition(
+        primary_key="id",
+        natural_key=HOURLY_KEY,
+        max_lengths={"road_id": ROAD_ID_LENGTH},
+        non_negative=HOURLY_MEASURES,
+        needs_road=True,
+    ),
+)
 TABLES = (ROADS, READINGS, STATISTICS)
 
 
@@ -37,7 +79,7 @@ class HourRange(NamedTuple):
 class Database(ABC):
     """The road register, the narrow events table and the hourly statistics.
 
-    Callers screen rows with ``operators.constraints`` and number them before handing them over.
+    A write that breaks a table's keys or checks raises. Jobs therefore screen their rows first, and number them.
     """
 
     @abstractmethod
@@ -54,7 +96,7 @@ class Database(ABC):
 
     @abstractmethod
     def overwrite_statistics(self, rows: DataFrame) -> None:
-        """Replace all statistics and keep the table's definition."""
+        """As one change, replace all statistics and keep the table's definition."""
 
     @abstractmethod
     def upsert_statistics(self, rows: DataFrame) -> None:

@@ -2,7 +2,6 @@
 
 from typing import NamedTuple
 
-from roadflow.schemas import ROAD_ID_LENGTH, ROAD_NAME_LENGTH, TIME_TEXT_LENGTH
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, Table
 
 
@@ -22,9 +21,6 @@ DIALECTS = {
     "postgresql": Dialect("DOUBLE PRECISION", "TIMESTAMP"),
 }
 
-_TEXT_LENGTHS = {"road_id": ROAD_ID_LENGTH, "name": ROAD_NAME_LENGTH, "ts": TIME_TEXT_LENGTH}
-_NULLABLE = {(READINGS.name, "vehicle_count")}
-
 
 def dialect_of(url: str) -> Dialect:
     name = url.split(":")[1]
@@ -62,11 +58,11 @@ def create_staging_table(name: str, like: Table, columns: list[str], dialect: Di
 
 def _columns(table: Table, names: list[str], dialect: Dialect) -> list[str]:
     types = {"int": "INTEGER", "bigint": "BIGINT", "double": dialect.double, "timestamp_ntz": dialect.timestamp}
-    columns = []
+    columns, lengths = [], table.definition.max_lengths
     for name in names:
-        if name in _TEXT_LENGTHS:
-            kind = f"VARCHAR({_TEXT_LENGTHS[name] * dialect.units_per_character}){dialect.text_options}"
+        if name in lengths:
+            kind = f"VARCHAR({lengths[name] * dialect.units_per_character}){dialect.text_options}"
         else:
             kind = types[table.schema[name].dataType.simpleString()]
-        columns.append(f"{name} {kind}" + ("" if (table.name, name) in _NULLABLE else " NOT NULL"))
+        columns.append(f"{name} {kind}" + ("" if name in table.definition.nullable else " NOT NULL"))
     return columns

@@ -1,14 +1,15 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-COPY_BUFFER_BYTES = 1 << 20
-
+_HIDDEN = ("_", ".")
 _PATH = "org.apache.hadoop.fs.Path"
 _RENAME = "org.apache.hadoop.fs.Options$Rename"
 
@@ -57,21 +58,47 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         output.write(text.encode())
 
 
+def stored_value(spark: SparkSession, path: str, default: Any) -> Any:
+    """The JSON value of a small file, which is made with ``default`` if it is missing."""
+    if not exists(spark, path):
+        write_text(spark, path, json.dumps(default))
+    return json.loads(read_text(spark, path))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    file_system, destination = resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible files under one folder to the same places under another, beside what is there."""
+    taken = set(list_names(spark, target))
+    for name in list_names(spark, source):
+        if not name.startswith(_HIDDEN):
+            (move_contents if name in taken else move)(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files without moving a byte, as HDFS does."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
+
+
 @contextmanager
 def assembled_file(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new folder for the parts of the file ``path``. They are joined in name order when the block ends.
-
-    HDFS and other file systems that can concatenate do so without moving a byte. Elsewhere the JVM copies the
-    parts through a fixed buffer.
-    """
+    """A new folder for Spark to write the file ``path`` into: in parts if it ``can_concatenate``, else as one."""
     file_system, target = resolve(spark, path)
     folder = _hidden_sibling(spark, target)
     try:
         yield folder.toString()
         filled = [status.getPath() for status in file_system.listStatus(folder) if status.getLen()]
-        visible = [part for part in filled if not part.getName().startswith(("_", "."))]
+        parts = {part.getName(): part for part in filled if not part.getName().startswith(_HIDDEN)}
+        in_order = [parts[name] for name in sorted(parts, key=lambda name: (len(name), name))]
         with _draft_of(spark, path) as (_, draft):
-            _concatenate(spark, file_system, sorted(visible, key=lambda part: part.getName()), draft)
+            _concatenate(spark, file_system, in_order, draft)
     finally:
         file_system.delete(folder, True)
 
@@ -79,15 +106,11 @@ def assembled_file(spark: SparkSession, path: str) -> Iterator[str]:
 def _concatenate(
     spark: SparkSession, file_system: JavaObject, parts: Sequence[JavaObject], target: JavaObject
 ) -> None:
-    if file_system.hasPathCapability(target, "fs.capability.paths.concat"):
+    if len(parts) == 1:
+        move(spark, parts[0].toString(), target.toString())
+    else:
         file_system.create(target).close()
         file_system.concat(target, _java_array(spark, _PATH, parts))
-        return
-    copy_bytes = java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
-    with closing(file_system.create(target)) as output:
-        for part in parts:
-            with closing(file_system.open(part)) as stream:
-                copy_bytes(stream, output, COPY_BUFFER_BYTES)
 
 
 @contextmanager

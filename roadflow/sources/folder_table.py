@@ -9,9 +9,9 @@ new rows and the next writer completes the move. One application at a time may c
 import json
 import secrets
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +25,16 @@ from roadflow.scratch import Scratch
 from roadflow.session import session_option
 from roadflow.sources import files
 
-Folder = tuple[str | None, ...]
 Layout = Mapping[str, Column]
 TimeLayout = Callable[[str], Layout]
 Progress = Mapping[str, int | None]
+TopFilter = Callable[[str | None], bool]
+Inspection = Callable[[DataFrame], object]
+
+BUCKETS = 8
+
+# A folder's path has at most a few hundred bytes.
+_MAX_BROADCAST_FOLDERS = 100_000
 
 # On a ``file:`` path Hadoop would put a hidden checksum file beside every data file. Other paths ignore this.
 _WITHOUT_SIDE_FILES = {
@@ -54,9 +60,9 @@ def by_columns(*names: str) -> Layout:
     return {name: F.col(name) for name in names}
 
 
-def day_folders(first: date, last: date) -> list[Folder]:
-    """The folders of a ``by_day`` layout from ``first`` to ``last``, both included."""
-    return [((first + timedelta(days)).isoformat(),) for days in range((last - first).days + 1)]
+def bucket_count(spark: SparkSession, root: str, wanted: int) -> int:
+    """The number of buckets that is stored with a table. A new table gets the ``wanted`` one."""
+    return files.stored_value(spark, f"{root}/_buckets", wanted)
 
 
 def write_folders(rows: DataFrame, root: str, columns: Sequence[str], **options: str) -> None:
@@ -86,29 +92,23 @@ class FolderTable:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
     rebalance: bool = True
+    sort_by: Sequence[str] = ()
 
-    def read(self, folders: Collection[Folder] | None = None) -> DataFrame:
-        """All rows, or those of the given ``folders``."""
-        if folders is None:
-            return self._scan().select(*self.schema.names)
-        tops = {folder[0] for folder in folders}
-        return self._scan(tops.__contains__).where(self._is_in(folders)).select(*self.schema.names)
+    def read(self, wanted: TopFilter | None = None) -> DataFrame:
+        """All rows, or those under the top folders whose value is ``wanted``. Others are not even listed."""
+        return self._unfiled(self._scan(wanted))
 
     def read_range(self, first: str, last: str) -> DataFrame:
-        """The rows whose top folder lies between two texts, both included. Others are not even listed."""
-        return self._scan(lambda top: top is not None and first <= top <= last).select(*self.schema.names)
+        """The rows whose top folder lies between two texts, both included."""
+        return self.read(lambda top: top is not None and first <= top <= last)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the folders in which ``rows`` belong. No file of another folder is opened."""
+        return self._unfiled(self._beside(rows, self._scan))
 
     def is_blank(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._top_folders() and "staged" not in self._state()
-
-    def folders_of(self, rows: DataFrame) -> set[Folder]:
-        """The folders in which ``rows`` belong. Their number depends on the layout, not on the row count."""
-        return set(map(tuple, rows.select(*self._folder_values().values()).distinct().collect()))
-
-    def belongs_in(self, folders: Collection[Folder]) -> Column:
-        """Whether a row belongs in one of ``folders``."""
-        return self._is_in(folders, list(self._folder_values().values()))
+        return not self._top_folders(self.root) and "staged" not in self._state()
 
     def progress(self) -> Progress:
         """What the last change recorded about how far its input had been processed."""
@@ -120,93 +120,157 @@ class FolderTable:
         self._save_state(progress=dict(progress))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that do not come from it."""
-        self._write(rows, mode="overwrite", partitionOverwriteMode="static")
+        """Replace the whole table by rows that do not come from it and can be computed again after a failure."""
+        self.complete_change()
+        self._write(self._filed(rows), self.root, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         self.complete_change()
-        self._write(rows, mode="append")
+        self._write(self._filed(rows), self.root, mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose ``keys`` their folder lacks, so that repeating the call adds nothing."""
+        self.complete_change()
         with Scratch(self.spark) as scratch:
             if not self.is_blank():
                 rows = scratch.keep(rows)
-                stored = self.read(self.folders_of(rows)).select(*keys)
-                rows = join_with_nulls(rows, stored, keys, "left_anti")
+                rows = join_with_nulls(rows, self.read_beside(rows).select(*keys), keys, "left_anti")
             self.append(rows)
 
+    def add(self, rows: DataFrame, inspect: Inspection | None = None) -> None:
+        """Append as one change. ``inspect`` sees the staged rows first, and refuses them by raising."""
+        with self._change(kind="add") as (staging, _):
+            self._write(self._filed(rows), staging)
+            if inspect:
+                inspect(self._unfiled(self._load(staging)))
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of their folders' rows with the same ``keys``. They are read three times."""
-        if folders := self.folders_of(rows):
-            kept = join_with_nulls(self.read(folders), rows.select(*keys), keys, "left_anti")
-            self.replace(kept.unionByName(rows))
+        """Put ``rows`` in place of their folders' rows with the same ``keys``. They are read several times."""
+        self.complete_change()
+        kept = join_with_nulls(self.read_beside(rows), rows.select(*keys), keys, "left_anti")
+        self.replace(kept.unionByName(rows))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress | None = None
     ) -> None:
         """Rewrite the folders of ``rows`` as ``combine`` of their stored rows and the new ones together."""
+        self.complete_change()
+        rows = conform(rows, self.schema)
+        if self.is_blank():
+            with self._change(kind="add", progress=progress) as (staging, _):
+                self._write(self._filed(combine(rows)), staging)
+            return
         with Scratch(self.spark) as scratch:
-            rows = conform(rows, self.schema)
-            if not self.is_blank():
-                rows = scratch.keep(rows)
-                rows = rows.unionByName(self.read(self.folders_of(rows)))
-            self.replace(combine(rows), progress=progress)
-
-    def replace(self, rows: DataFrame, clear: Collection[Folder] = (), progress: Progress | None = None) -> None:
-        """As one change, make ``rows`` the content of their folders and empty the others in ``clear``.
+            rows = scratch.keep(rows)
+            self.replace(combine(rows.unionByName(self.read_beside(rows))), progress=progress)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        clear: DataFrame | None = None,
+        progress: Progress | None = None,
+        inspect: Inspection | None = None,
+    ) -> None:
+        """As one change, make ``rows`` the content of their folders and empty the other folders of ``clear``.
 
-        ``rows`` may be computed from this table. ``progress`` is recorded with the same change.
+        Both may be computed from this table, if it was read with no change pending. ``progress`` is recorded with
+        the same change. ``inspect`` sees the staged rows first, with any columns that they have beyond the schema,
+        and refuses them by raising.
         """
-        self.complete_change()
-        staged = f"_staged-{uuid.uuid4().hex}"
-        file_system, staging_folder = files.resolve(self.spark, f"{self.root}/{staged}")
-        try:
-            conform(rows, self.schema).write.parquet(f"{self.root}/{staged}/rows")
-        except Exception:
-            file_system.delete(staging_folder, True)
-            raise
-        self._save_state(staged=staged, clear=list(clear), progress=dict(progress or self.progress()))
-        self.complete_change()
-        file_system.delete(staging_folder, True)
+        with self._change(kind="replace", progress=progress) as (staging, state):
+            rows.write.parquet(staging)
+            staged = self.spark.read.schema(rows.schema).parquet(staging)
+            state |= {"columns": rows.schema.jsonValue(), "emptied": self._emptied(clear, staged)}
+            if inspect:
+                inspect(staged)
 
     def complete_change(self) -> None:
         """Move committed rows into their folders, if a change is pending. Doing so twice is harmless."""
         state = self._state()
         if "staged" not in state:
             return
-        rows = self._staged_rows(state)
-        self._write(rows, mode="overwrite", partitionOverwriteMode="dynamic")
-        if state["clear"]:
-            for folder in set(map(tuple, state["clear"])) - self.folders_of(rows):
+        if state["kind"] == "add":
+            files.move_contents(self.spark, f"{self.root}/{state['staged']}", self.root)
+        else:
+            self._rewrite_folders(state)
+            for folder in state["emptied"]:
                 self._write_empty(folder)
         self._save_state(progress=state["progress"])
 
-    def _scan(self, wanted: Callable[[str | None], bool] | None = None) -> DataFrame:
-        """The rows under the ``wanted`` top folders, with the layout's columns."""
-        schema = schema_of(self.schema, **{name: STRING for name in self.layout if name not in self.schema.names})
-        tops = [name for name in self._top_folders() if wanted is None or wanted(folder_value(name))]
-        reader = self.spark.read.schema(schema).format(self.file_format)
-        reader = reader.options(basePath=self.root, **self.read_options)
-        rows = reader.load([f"{self.root}/{name}" for name in tops]) if tops else empty_frame(self.spark, schema)
+    @contextmanager
+    def _change(self, kind: str, progress: Progress | None = None) -> Iterator[tuple[str, dict[str, Any]]]:
+        """A new staging folder and the state that commits it once the block has ended well."""
+        self.complete_change()
+        state = {"kind": kind, "staged": f"_staged-{uuid.uuid4().hex}", "progress": dict(progress or self.progress())}
+        staging = f"{self.root}/{state['staged']}"
+        file_system, staging_folder = files.resolve(self.spark, staging)
+        try:
+            yield staging, state
+        except Exception:
+            file_system.delete(staging_folder, True)
+            raise
+        self._save_state(**state)
+        self.complete_change()
+        file_system.delete(staging_folder, True)
 
-        state = self._state()
+    def _emptied(self, clear: DataFrame | None, staged: DataFrame) -> list[tuple]:
+        """The folders of ``clear`` that get no staged row."""
+        if clear is None:
+            return []
+        values = self._folder_values().values()
+        return list(map(tuple, clear.select(*values).distinct().subtract(staged.select(*values).distinct()).collect()))
+
+    def _scan(self, wanted: TopFilter | None = None) -> DataFrame:
+        """The filed rows under the ``wanted`` top folders, as they are once a pending change is complete."""
+        rows, state = self._load(self.root, wanted), self._state()
         if "staged" not in state:
             return rows
-        staged = self._staged_rows(state)
-        changed = self.folders_of(staged) | set(map(tuple, state["clear"]))
-        shown = [folder for folder in changed if wanted is None or wanted(folder[0])]
-        committed = staged.withColumns(self._folder_values()).where(self._is_in(shown))
-        return rows.where(~self._is_in(changed)).unionByName(committed)
-
-    def _write(self, rows: DataFrame, **options: str) -> None:
-        filed = conform(rows, self.schema).withColumns(self._folder_values())
+        if state["kind"] == "add":
+            return rows.unionByName(self._load(f"{self.root}/{state['staged']}", wanted))
+        staged, top = self._filed(self._staged_rows(state)), F.col(next(iter(self.layout)))
+        changed = staged.select(*self.layout).distinct()
+        emptied = self.spark.createDataFrame(state["emptied"], schema_of(**dict.fromkeys(self.layout, STRING)))
+        shown = [value or "" for [value] in changed.select(top).distinct().collect() if wanted is None or wanted(value)]
+        unchanged = join_with_nulls(rows, changed.union(emptied), [*self.layout], "left_anti")
+        return unchanged.unionByName(staged.where(F.coalesce(top, F.lit("")).isin(shown)))
+
+    def _beside(self, rows: DataFrame, scan: Callable[[TopFilter], DataFrame]) -> DataFrame:
+        values = list(self._folder_values().values())
+        folders = rows.groupBy(values[0].alias("_top"), _folder_key(values).alias("_folder")).count()
+        per_top = dict(folders.groupBy("_top").count().collect())
+        stored = scan(per_top.__contains__)
+        if len(values) == 1:
+            return stored
+        # Spark prunes folders by the other side of a join if that side is filtered and broadcast.
+        wanted = folders.where(F.col("count") > 0)
+        wanted = F.broadcast(wanted) if sum(per_top.values()) <= _MAX_BROADCAST_FOLDERS else wanted
+        return stored.join(wanted, _folder_key(map(F.col, self.layout)) == F.col("_folder"), "left_semi")
+
+    def _load(self, root: str, wanted: TopFilter | None = None) -> DataFrame:
+        schema = self._filed(empty_frame(self.spark, self.schema)).schema.toNullable()
+        tops = [name for name in self._top_folders(root) if wanted is None or wanted(folder_value(name))]
+        reader = self.spark.read.schema(schema).format(self.file_format).options(basePath=root, **self.read_options)
+        return reader.load([f"{root}/{name}" for name in tops]) if tops else empty_frame(self.spark, schema)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored, with the layout's columns."""
+        return conform(rows, self.schema).withColumns(self._folder_values())
+
+    def _unfiled(self, filed: DataFrame) -> DataFrame:
+        return filed.select(*self.schema.names)
+
+    def _rewrite_folders(self, state: Mapping[str, Any]) -> None:
+        self._write(self._filed(self._staged_rows(state)), self.root, mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _write(self, filed: DataFrame, root: str, **options: str) -> None:
         if self.rebalance:
             # Unlike ``repartition``, this splits a folder that is too large for one task.
             filed = filed.hint("rebalance", *self.layout)
-        write_folders(filed, self.root, [*self.layout], format=self.file_format, **self.write_options, **options)
+        if self.sort_by:
+            filed = filed.sortWithinPartitions(*self.layout, *self.sort_by)
+        write_folders(filed, root, [*self.layout], **{"format": self.file_format, **self.write_options, **options})
 
-    def _write_empty(self, folder: Folder) -> None:
+    def _write_empty(self, folder: Sequence[str | None]) -> None:
         path = "/".join([self.root, *map(folder_name, self.layout, folder)])
         if files.exists(self.spark, path):
             nothing = empty_frame(self.spark, self.schema).drop(*self.layout)
@@ -215,19 +279,19 @@ class FolderTable:
     def _folder_values(self) -> dict[str, Column]:
         return {name: F.nullif(value.cast("string"), F.lit("")) for name, value in self.layout.items()}
 
-    def _is_in(self, folders: Collection[Folder], values: Sequence[Column] | None = None) -> Column:
-        # Folder values are never empty and never hold a NUL, so joining them this way is unambiguous.
-        parts = (F.coalesce(value, F.lit("")) for value in values or map(F.col, self.layout))
-        return F.concat_ws("\0", *parts).isin(["\0".join(part or "" for part in folder) for folder in folders])
-
-    def _top_folders(self) -> list[str]:
-        return files.list_names(self.spark, self.root, f"{next(iter(self.layout))}=")
+    def _top_folders(self, root: str) -> list[str]:
+        return files.list_names(self.spark, root, f"{next(iter(self.layout))}=")
 
     def _staged_rows(self, state: Mapping[str, Any]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{state['staged']}/rows")
+        return self.spark.read.schema(StructType.fromJson(state["columns"])).parquet(f"{self.root}/{state['staged']}")
 
     def _state(self) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{self.root}/_state") or "{}")
 
     def _save_state(self, **state: Any) -> None:
         files.write_text(self.spark, f"{self.root}/_state", json.dumps(state))
+
+
+def _folder_key(values: Iterable[Column]) -> Column:
+    # Folder values are never empty and never hold a NUL, so joining them this way is unambiguous.
+    return F.concat_ws("\0", *(F.coalesce(value, F.lit("")) for value in values))

@@ -1,13 +1,13 @@
 """The serving tables in a relational database.
 
 Rows only ever move through Spark's JDBC reader and writer, in parallel. What the writer cannot do as one change
-(upsert, replace a period, delete) is loaded into a staging table and then applied by a single transaction.
+(overwrite, upsert, replace a period, delete) is loaded into a staging table and applied by a single transaction.
 """
 
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -26,13 +26,6 @@ BATCH_SIZE = 5000
 CONNECTIONS = 8
 APPEND_ATTEMPTS = 3
 
-_EMBEDDED_DEFAULTS = {
-    # With its default of 1,000 pages, Derby keeps evicting index pages during a load.
-    "derby.storage.pageCacheSize": "10000",
-    # Errors reach the caller anyway, so no log file is left in the working directory.
-    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-}
-
 
 @dataclass(frozen=True)
 class Connection:
@@ -106,8 +99,7 @@ class JdbcDatabase(Database):
                 missing = rows.join(self.read(table), table.primary_key, "left_anti")
 
     def overwrite_statistics(self, rows: DataFrame) -> None:
-        self.execute(f"TRUNCATE TABLE {STATISTICS.name}")
-        self.append(STATISTICS, rows)
+        self._swap_statistics(rows, lambda _: "1 = 1")
 
     def upsert_statistics(self, rows: DataFrame) -> None:
         self._swap_statistics(rows, lambda staging: f"id IN (SELECT id FROM {staging})")
@@ -187,22 +179,3 @@ class JdbcDatabase(Database):
         else:
             connect = java_class(self._spark, "java.sql.DriverManager").getConnection
         return closing(connect(self._connection.url, properties))
-
-
-@contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[str]:
-    """The URL of a new in-memory Derby database, which is dropped when the block ends.
-
-    It needs no server and opens no port, and therefore only a single-process session can use it.
-    """
-    url = f"jdbc:derby:memory:roadflow_{uuid.uuid4().hex}"
-    for name, value in _EMBEDDED_DEFAULTS.items():
-        java_class(spark, "java.lang.System").getProperties().putIfAbsent(name, value)
-    connect = java_class(spark, "java.sql.DriverManager").getConnection
-    connect(f"{url};create=true").close()
-    try:
-        yield url
-    finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError):
-            connect(f"{url};drop=true")

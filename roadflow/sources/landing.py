@@ -2,13 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from roadflow.functions.folders import folder_name, folder_value
-from roadflow.operators.frames import union_all
+from roadflow.operators.frames import empty_frame, union_all
 from roadflow.schemas import FEED_MESSAGE, SOURCES
 from roadflow.sources import files
 
@@ -26,29 +25,31 @@ def land(messages: DataFrame, root: str, file_format: str = "parquet") -> None:
     messages.write.mode("append").partitionBy("feed").format(file_format).save(root)
 
 
-def read_feeds(spark: SparkSession, root: str, file_format: str = "parquet") -> DataFrame:
-    """All landed messages of all feeds."""
-    return _merge_feeds(spark, spark.read.format(file_format), root)
+def read_feeds(spark: SparkSession, root: str, paths: Iterable[str], file_format: str = "parquet") -> DataFrame:
+    """The messages of all feeds, merged, from those of the files ``paths`` that lie in a feed's folder."""
+    folders = set(_feed_folders(spark, root))
+    landed = [path for path in paths if folders.intersection(path.split("/"))]
+    reader = spark.read.format(file_format).schema(FEED_MESSAGE).option("basePath", root)
+    return reader.load(landed).select(*FEED_MESSAGE.names) if landed else empty_frame(spark, FEED_MESSAGE)
 
 
 def stream_feeds(spark: SparkSession, root: str, file_format: str = "parquet") -> DataFrame:
     """One stream per feed, merged."""
-    return _merge_feeds(spark, file_stream(spark, file_format), root)
+    feeds = (
+        file_stream(spark, f"{root}/{folder}", _RESPONSE, file_format).withColumn(
+            "feed", F.lit(folder_value(folder)).cast("string")
+        )
+        for folder in _feed_folders(spark, root)
+    )
+    return union_all(feeds).select(*FEED_MESSAGE.names)
 
 
-def file_stream(spark: SparkSession, file_format: str = "parquet", max_files: int = 1000) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in batches of at most ``max_files``."""
-    return spark.readStream.format(file_format).option("maxFilesPerTrigger", max_files)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows of arriving files. A batch is all that has arrived, because the files of a delivery have no order."""
+    return spark.readStream.format(file_format).schema(schema).load(folder)
 
 
-def _merge_feeds(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    folders = files.list_names(spark, root, "feed=")
-    if not folders:
-        raise FileNotFoundError(f"No feed=NAME folder in {root}")
-    feeds = (
-        reader.schema(_RESPONSE)
-        .load(f"{root}/{folder}")
-        .withColumn("feed", F.lit(folder_value(folder)).cast("string"))
-        for folder in folders
-    )
-    return union_all(feeds).select(*FEED_MESSAGE.names)
+def _feed_folders(spark: SparkSession, root: str) -> list[str]:
+    if folders := files.list_names(spark, root, "feed="):
+        return folders
+    raise FileNotFoundError(f"No feed=NAME folder in {root}")

@@ -21,8 +21,8 @@ from roadflow.scratch import Scratch
 from roadflow.sources import files
 from roadflow.sources.folder_table import write_folders
 
-REPORTED_VIOLATIONS = 20
-
+_QUOTED_VIOLATIONS = 20
+_WHOLE_FILES = {"format": "text", "compression": "none", "maxRecordsPerFile": "0"}
 _FEATURE = """
     geometry struct<coordinates: array<double>>,
     properties struct<road_id: string, avg_speed: double, congestion_index: double>
@@ -33,21 +33,27 @@ class InvalidMap(ValueError):
     """The features break the map's structure rules, and nothing has been written."""
 
 
-def write_document(points: DataFrame, path: str) -> None:
+def write_document(points: DataFrame, path: str, quarantine_path: str) -> None:
     """Write one point per road as one FeatureCollection, which replaces an earlier one only once it is complete.
 
-    Features are built, checked and written in parallel, and the tasks' files are then joined into one. That
-    works because every line but the first carries the comma that precedes it.
+    Features are built and checked in parallel. Where the file system can join files they are written in parallel
+    too, and elsewhere one task streams them out. Every line but the first carries the comma that precedes it.
     """
     spark = points.sparkSession
+
+    def single(place: int, line: str) -> DataFrame:
+        return spark.range(place, place + 1, numPartitions=1).toDF("place").withColumn("line", F.lit(line))
+
     with Scratch(spark) as scratch:
-        features = _checked_features(points, scratch)
+        features = _checked_features(points, quarantine_path, scratch)
         first = features.agg(F.min("feature")).first()[0]
+        others = features.where(F.col("feature") != first).select(F.lit(1), F.concat(F.lit(","), "feature"))
+        head = single(0, f"{COLLECTION_HEAD}\n{first}" if first else COLLECTION_HEAD)
+        lines = head.union(others).union(single(2, COLLECTION_TAIL))
+        if not files.can_concatenate(spark, path):
+            lines = lines.coalesce(1).sortWithinPartitions("place")
         with files.assembled_file(spark, path) as parts:
-            others = features.where(F.col("feature") != first)
-            others.select(F.concat(F.lit(","), "feature")).write.text(parts, compression="none")
-            files.write_text(spark, f"{parts}/head", f"{COLLECTION_HEAD}\n" + (f"{first}\n" if first else ""))
-            files.write_text(spark, f"{parts}/tail", f"{COLLECTION_TAIL}\n")
+            lines.select("line").write.save(parts, **_WHOLE_FILES)
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:
@@ -55,22 +61,20 @@ def read_document(spark: SparkSession, path: str) -> DataFrame:
     return _points(spark.read.text(path))
 
 
-def write_tiles(points: DataFrame, root: str) -> None:
+def write_tiles(points: DataFrame, root: str, quarantine_path: str) -> None:
     """Write one FeatureCollection per ``day=/tile_x=/tile_y=`` folder, streaming its features in order."""
     in_tile = Window.partitionBy(*TILE_COLUMNS).orderBy("road_id")
     before = F.when(F.lag("road_id").over(in_tile).isNull(), f"{COLLECTION_HEAD}\n").otherwise(",")
     after = F.when(F.lead("road_id").over(in_tile).isNull(), f"\n{COLLECTION_TAIL}").otherwise("")
     with Scratch(points.sparkSession) as scratch:
         lines = (
-            _checked_features(points, scratch)
-            # A task that owns a whole column of tiles commits it with one rename instead of one per tile.
-            .repartition("day", "tile_x")
+            _checked_features(points, quarantine_path, scratch)
+            .repartition(*TILE_COLUMNS)
             .withColumn("line", F.concat(before, "feature", after))
             .sortWithinPartitions(*TILE_COLUMNS, "road_id")
             .select(*TILE_COLUMNS, "line")
         )
-        whole_files = {"format": "text", "compression": "none", "maxRecordsPerFile": "0"}
-        write_folders(lines, root, TILE_COLUMNS, mode="overwrite", partitionOverwriteMode="static", **whole_files)
+        write_folders(lines, root, TILE_COLUMNS, mode="overwrite", partitionOverwriteMode="static", **_WHOLE_FILES)
 
 
 def read_tiles(spark: SparkSession, root: str) -> DataFrame:
@@ -87,15 +91,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return bodies.select(F.col("_metadata.file_path").alias("document_id"), F.col("value").alias("body"))
 
 
-def _checked_features(points: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``feature``, after checking that very text inside the head and tail that will surround it."""
+def _checked_features(points: DataFrame, quarantine_path: str, scratch: Scratch) -> DataFrame:
+    """Add ``feature``, after checking that very text inside the head and tail that will surround it.
+
+    If there are violations, all of them are written to the quarantine as ``road_id`` and ``rule``.
+    """
     features = scratch.keep(points.withColumn("feature", feature_text()))
     body = F.concat(F.lit(COLLECTION_HEAD), "feature", F.lit(COLLECTION_TAIL))
-    violations = document_violations(features.select(F.col("road_id").alias("document_id"), body.alias("body")))
-    examples = violations.orderBy("document_id", "rule").take(REPORTED_VIOLATIONS)
-    if examples:
-        messages = (f"road {road_id!r} breaks the rule {rule!r}" for road_id, _, rule in examples)
-        raise InvalidMap("\n".join([f"The map has {violations.count()} violation(s):", *messages]))
+    broken = document_violations(features.select(F.col("road_id").alias("document_id"), body.alias("body")))
+    violations = broken.select(F.col("document_id").alias("road_id"), "rule")
+    if examples := violations.orderBy("road_id", "rule").take(_QUOTED_VIOLATIONS):
+        violations.write.mode("overwrite").parquet(quarantine_path)
+        summary = f"The map has {violations.count()} violation(s), all listed in {quarantine_path}:"
+        raise InvalidMap("\n".join([summary, *(f"road {road!r} breaks the rule {rule!r}" for road, rule in examples)]))
     return features
 
 

@@ -1,31 +1,85 @@
 """The raw store: canonical events as JSON lines under ``dt=/hour=/region=`` folders.
 
-Other tools may add files. A folder that is rewritten keeps only the declared fields; ``flawed_files`` shows
-beforehand what that would lose.
+Other tools may add files. An ingest leaves their lines as they are. Compaction keeps only the declared fields;
+``flawed_files`` shows beforehand what that would lose.
 """
 
+from collections.abc import Callable, Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.folders import fit_for_folder
 from roadflow.functions.json_values import object_keys
-from roadflow.operators.frames import with_costly_column
+from roadflow.operators.frames import conform, with_costly_column
 from roadflow.schemas import FEED_MESSAGE, FOLDER_COLUMNS, LONG, RAW_EVENT, REASONS, STRING, schema_of
-from roadflow.sources import files
-from roadflow.sources.folder_table import Folder, FolderTable, by_columns, by_day
+from roadflow.scratch import Scratch
+from roadflow.sources.folder_table import BUCKETS, FolderTable, bucket_count, by_columns, by_day, by_hash
+from roadflow.sources.ledger import FileLedger, reader_paths
 
 # An event that came through a feed keeps its receipt number. Readers with the plain schema ignore it.
 STORED_EVENT = schema_of(RAW_EVENT, message_id=LONG)
 
 _FILING = schema_of(fingerprint=LONG, dt=STRING, hour=STRING, region=STRING)
+_LINE = schema_of(line=STRING, dt=STRING, hour=STRING, region=STRING)
+_BODY = schema_of([field for field in STORED_EVENT if field.name not in FOLDER_COLUMNS], full_region=STRING)
+
+
+class RawStore(FolderTable):
+    """A region that cannot name a folder is filed under a digest, and restored from the field ``full_region``."""
+
+    def read_files(self, paths: list[str]) -> DataFrame:
+        schema = schema_of(_BODY, **dict.fromkeys(FOLDER_COLUMNS, STRING))
+        return self._unfiled(self.spark.read.schema(schema).option("basePath", self.root).json(paths))
+
+    def remove(self, places: DataFrame, remaining: Callable[[DataFrame], DataFrame]) -> None:
+        """As one change, reduce the folders of ``places`` to the ``remaining`` of their events.
+
+        These are carried as the text of their lines, so unknown fields and unreadable lines survive.
+        """
+        as_text = FolderTable(self.spark, self.root, _LINE, self.layout, "text")
+        with self._change(kind="lines") as (staging, state):
+            lines = self._beside(places, as_text.read)
+            kept = remaining(self._parsed(lines)).select(*_LINE.names).withColumns(self._folder_values())
+            kept.write.parquet(staging)
+            staged = self.spark.read.schema(kept.schema).parquet(staging)
+            state |= {"columns": kept.schema.jsonValue(), "emptied": self._emptied(places, staged)}
+
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        fields = with_costly_column(lines, "body", F.from_json("line", _BODY)).select(*_LINE.names, "body.*")
+        return _with_full_region(fields)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        full_region = F.when(self.layout["region"] != F.col("region"), F.col("region"))
+        return conform(rows, self.schema).withColumn("full_region", full_region).withColumns(self._folder_values())
+
+    def _unfiled(self, filed: DataFrame) -> DataFrame:
+        return super()._unfiled(_with_full_region(filed))
+
+    def _staged_rows(self, state: Mapping[str, Any]) -> DataFrame:
+        staged = super()._staged_rows(state)
+        return self._parsed(staged) if state["kind"] == "lines" else staged
+
+    def _rewrite_folders(self, state: Mapping[str, Any]) -> None:
+        if state["kind"] == "lines":
+            lines = super()._staged_rows(state)
+            self._write(lines, self.root, format="text", mode="overwrite", partitionOverwriteMode="dynamic")
+        else:
+            super()._rewrite_folders(state)
 
 
-def raw_store(spark: SparkSession, root: str, compression: str = "none", strict: bool = False) -> FolderTable:
+def _with_full_region(filed: DataFrame) -> DataFrame:
+    return filed.withColumn("region", F.coalesce("full_region", "region"))
+
+
+def raw_store(spark: SparkSession, root: str, compression: str = "none", strict: bool = False) -> RawStore:
     """The store under ``root``. A line that is not JSON reads as nulls, or raises if the store is ``strict``."""
-    return FolderTable(
+    return RawStore(
         spark,
         root,
         STORED_EVENT,
-        by_columns(*FOLDER_COLUMNS),
+        {**by_columns(*FOLDER_COLUMNS), "region": fit_for_folder("region", F.col("region"))},
         file_format="json",
         read_options={"mode": "FAILFAST" if strict else "PERMISSIVE"},
         write_options={"compression": compression},
@@ -35,34 +89,57 @@ def raw_store(spark: SparkSession, root: str, compression: str = "none", strict:
 class FilingIndex:
     """Where each event id has been filed, in about eight bytes of Parquet per event.
 
-    It finds the earlier versions of resent events without parsing the store. An entry without its event only
-    costs a look, whereas the reverse would hide the event. Entries are therefore added first and never removed.
+    It finds the earlier versions of resent events without parsing the store. Entries lie in buckets, sorted by
+    the id's fingerprint, so a small batch reads only a part of them. An entry without its event only costs a
+    look, whereas the reverse would hide the event. Entries are therefore added first and never removed.
     """
 
-    def __init__(self, store: FolderTable):
-        self._store = store
-        self._entries = f"{store.root}/_filing/entries"
-        self._marker = f"{store.root}/_filing/complete"
-
-    def exists(self) -> bool:
-        return files.exists(self._store.spark, self._marker)
-
-    def build(self) -> None:
-        """Index the whole store. Do so again after another tool has added files to it."""
-        self.add(self._store.read())
-        files.write_text(self._store.spark, self._marker, "")
+    def __init__(self, store: RawStore, buckets: int = BUCKETS):
+        spark, root = store.spark, f"{store.root}/_filing/entries"
+        layout = by_hash("fingerprint", bucket_count(spark, root, buckets))
+        self.store = store
+        self._entries = FolderTable(spark, root, _FILING, layout, sort_by=["fingerprint"])
+        self._covered = FileLedger(spark, store.root, f"{store.root}/_filing/files")
+
+    def catch_up(self) -> None:
+        """Index the store's files that are not yet covered, such as those of other tools."""
+        if self.store.is_blank():
+            return
+        self.store.complete_change()
+        unseen = self._covered.unseen()
+        if self._entries.is_blank():
+            self.add(self.store.read())
+        elif paths := reader_paths(unseen):
+            self.add(self.store.read_files(paths))
+        self._covered.note(unseen)
+
+    def note_own_files(self) -> None:
+        """Take all the store's files as covered, after a run that has added each event it wrote."""
+        self._covered.note(self._covered.unseen())
 
     def add(self, events: DataFrame) -> None:
-        self._filing_of(events).write.mode("append").parquet(self._entries)
+        self._entries.append(_filing_of(events))
 
-    def folders_with(self, events: DataFrame) -> set[Folder]:
+    def places_of(self, events: DataFrame, scratch: Scratch) -> DataFrame:
         """The folders that may hold a row with the id of one of ``events``."""
-        entries = self._store.spark.read.schema(_FILING).parquet(self._entries)
-        return self._store.folders_of(entries.join(self._filing_of(events), "fingerprint", "left_semi"))
+        wanted = _filing_of(events)
+        entries = self._entries.read_beside(wanted).join(wanted, "fingerprint", "left_semi")
+        return scratch.keep(entries.select(*FOLDER_COLUMNS).distinct())
+
+    def compact(self) -> None:
+        """Rewrite the files that the batches have added as few, sorted ones."""
+        self._entries.complete_change()
+        if not self._entries.is_blank():
+            self._entries.replace(self._entries.read().distinct())
 
-    @staticmethod
-    def _filing_of(events: DataFrame) -> DataFrame:
-        return events.withColumn("fingerprint", F.xxhash64("event_id")).select(*_FILING.names)
+
+def _filing_of(events: DataFrame) -> DataFrame:
+    return events.withColumn("fingerprint", F.xxhash64("event_id")).select(*_FILING.names)
+
+
+def event_archive(spark: SparkSession, root: str) -> FolderTable:
+    """Expired events as Parquet, by date. ``source_file`` identifies the file of the store that held a row."""
+    return FolderTable(spark, root, schema_of(STORED_EVENT, source_file=STRING), by_columns("dt"))
 
 
 def without_receipts(events: DataFrame) -> DataFrame:
@@ -101,3 +178,8 @@ def register_table(spark: SparkSession, name: str, root: str) -> None:
         args={"name": name},
     )
     spark.catalog.recoverPartitions(name)
+
+
+def forget_missing_folders(spark: SparkSession, name: str) -> None:
+    """Drop the partitions of an external table whose folders have left the store. No file is touched."""
+    spark.sql("REPAIR TABLE IDENTIFIER(:name) DROP PARTITIONS", args={"name": name})

@@ -1,58 +1,117 @@
 """The serving tables as Parquet folders, for volumes that a relational database cannot take."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.operators.constraints import Definition, with_breach
+from roadflow.operators.frames import conform, union_all
 from roadflow.sources import files
-from roadflow.sources.database import READINGS, ROADS, STATISTICS, Database, HourRange, Table
-from roadflow.sources.folder_table import FolderTable, Layout, by_day, by_hash, day_folders
+from roadflow.sources.database import READINGS, ROADS, STATISTICS, TABLES, Database, HourRange, Table
+from roadflow.sources.folder_table import BUCKETS, FolderTable, bucket_count, by_day, by_hash
 
-ROAD_BUCKETS = 4
 READINGS_PER_FOLDER = 1 << 30
 
 
+class ConstraintViolation(ValueError):
+    """A write broke a table's keys or checks, and none of its rows has been stored."""
+
+
 class Warehouse(Database):
-    """Statistics lie in one folder per day, and a change rewrites only the days that it touches."""
+    """Each table stores its definition and holds every write to it: rows are staged, checked and then committed.
 
-    def __init__(self, spark: SparkSession, root: str):
-        def folders(table: Table, layout: Layout, rebalance: bool = True) -> FolderTable:
-            return FolderTable(spark, f"{root}/{table.name}", table.schema, layout, rebalance=rebalance)
+    Statistics lie in one folder per day, and a change rewrites only the days that it touches.
+    """
 
-        id_blocks = {"id_block": F.floor(F.col("id") / READINGS_PER_FOLDER)}
-        self._statistics = folders(STATISTICS, by_day("hour_ts"))
-        self._tables = {
-            ROADS.name: folders(ROADS, by_hash("road_id", ROAD_BUCKETS)),
-            READINGS.name: folders(READINGS, id_blocks, rebalance=False),
-            STATISTICS.name: self._statistics,
-        }
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self._spark, self._root, self._buckets = spark, root, buckets
 
     def create_tables(self) -> None:
-        for table in self._tables.values():
-            files.make_folder(table.spark, table.root)
+        for table in TABLES:
+            self._definition(table)
+
+    def restore(self, table: Table, snapshot: DataFrame) -> None:
+        """Fill an empty table with a snapshot of one that had the same definition, without checking it again."""
+        folders = self._folders(table)
+        if not folders.is_blank():
+            raise ValueError(f"Only an empty table can be restored, and {table.name} has rows.")
+        folders.append(snapshot)
 
     def read(self, table: Table) -> DataFrame:
-        return self._tables[table.name].read()
+        return self._folders(table).read()
 
     def read_statistics(self, hours: HourRange) -> DataFrame:
-        days = self._statistics.read_range(hours.first.date().isoformat(), hours.last.date().isoformat())
-        return days.where(hours.holds(F.col("hour_ts")))
+        return self._days_of(hours).where(hours.holds(F.col("hour_ts")))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._tables[table.name].append(rows)
+        folders = self._settled(table)
+        folders.add(rows, inspect=lambda staged: self._enforce(table, folders.read(), staged, folders.read_beside(staged)))
 
     def overwrite_statistics(self, rows: DataFrame) -> None:
-        self._statistics.overwrite(rows)
+        folders = self._settled(STATISTICS)
+        self._rewrite_days(rows, outgoing=folders.read(), others=folders.read().limit(0))
 
     def upsert_statistics(self, rows: DataFrame) -> None:
-        self._statistics.upsert(rows, ["id"])
+        folders = self._settled(STATISTICS)
+        restated = folders.read().join(rows, "id", "left_semi")
+        days = folders.read_beside(rows.select("hour_ts").union(restated.select("hour_ts")))
+        self._rewrite_days(days.join(rows, "id", "left_anti").unionByName(rows), days, others=days.limit(0))
 
     def replace_statistics(self, hours: HourRange, rows: DataFrame) -> None:
-        days = day_folders(hours.first.date(), hours.last.date())
-        kept = self._statistics.read(days).where(~hours.holds(F.col("hour_ts")))
-        self._statistics.replace(kept.unionByName(rows), clear=days)
+        folders, is_replaced = self._settled(STATISTICS), hours.holds(F.col("hour_ts"))
+        days = folders.read_beside(rows.select("hour_ts").union(self._days_of(hours).select("hour_ts")))
+        others = folders.read().join(days, "id", "left_anti")
+        self._rewrite_days(days.where(~is_replaced).unionByName(rows), days, others)
 
     def delete_roads(self, road_ids: DataFrame) -> None:
-        for table in (self._statistics, self._tables[ROADS.name]):
-            folders = table.folders_of(table.read().join(road_ids, "road_id", "left_semi"))
-            if folders:
-                table.replace(table.read(folders).join(road_ids, "road_id", "left_anti"), clear=folders)
+        for folders in map(self._settled, (STATISTICS, ROADS)):
+            affected = folders.read_beside(folders.read().join(road_ids, "road_id", "left_semi"))
+            folders.replace(affected.join(road_ids, "road_id", "left_anti"), clear=affected)
+
+    def _rewrite_days(self, rows: DataFrame, outgoing: DataFrame, others: DataFrame) -> None:
+        """Put ``rows`` in place of the whole days ``outgoing``. ``others`` are the rows whose ids they might take."""
+        check = partial(self._enforce, STATISTICS, others)
+        self._folders(STATISTICS).replace(conform(rows, STATISTICS.schema), clear=outgoing, inspect=check)
+
+    def _enforce(self, table: Table, others: DataFrame, staged: DataFrame, beside: DataFrame | None = None) -> None:
+        """Raise unless the ``staged`` rows can stand with the ``others``, of which ``beside`` share their folders."""
+        definition = self._definition(table)
+        breaches = [with_breach(staged, definition, self.read(ROADS)).select("outcome").dropna()]
+        if definition.natural_key:
+            together = staged if beside is None else staged.unionByName(beside)
+            breaches.append(_repeats(together, *definition.natural_key))
+        if definition.primary_key not in definition.natural_key:
+            # New rows mostly have new, higher numbers, and then the stored files' statistics rule all of them out.
+            number = F.col(definition.primary_key)
+            in_reach = number.between(*(staged.agg(extreme(number)).scalar() for extreme in (F.min, F.max)))
+            breaches.append(_repeats(staged.unionByName(others.where(in_reach)), definition.primary_key))
+        if broken := sorted(row.outcome for row in union_all(breaches).distinct().collect()):
+            raise ConstraintViolation(f"{table.name} refuses the rows; broken constraints: {', '.join(broken)}")
+
+    def _definition(self, table: Table) -> Definition:
+        path = f"{self._root}/{table.name}/_definition"
+        return Definition(**files.stored_value(self._spark, path, table.definition._asdict()))
+
+    def _folders(self, table: Table) -> FolderTable:
+        root = f"{self._root}/{table.name}"
+        if table == READINGS:
+            id_blocks = {"id_block": F.floor(F.col("id") / READINGS_PER_FOLDER)}
+            return FolderTable(self._spark, root, table.schema, id_blocks, rebalance=False)
+        if table == ROADS:
+            buckets = bucket_count(self._spark, root, self._buckets)
+            return FolderTable(self._spark, root, table.schema, by_hash("road_id", buckets))
+        return FolderTable(self._spark, root, table.schema, by_day("hour_ts"))
+
+    def _settled(self, table: Table) -> FolderTable:
+        """The table's folders with no change pending, so that what is read from them stays in place."""
+        folders = self._folders(table)
+        folders.complete_change()
+        return folders
+
+    def _days_of(self, hours: HourRange) -> DataFrame:
+        return self._folders(STATISTICS).read_range(hours.first.date().isoformat(), hours.last.date().isoformat())
+
+
+def _repeats(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).count().where(F.col("count") > 1).select(F.lit("unique").alias("outcome"))

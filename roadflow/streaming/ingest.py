@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roadflow.jobs.ingest import merge_events, screen_messages
+from roadflow.jobs.ingest import current_index, store_messages
 from roadflow.operators.events import with_event_time
-from roadflow.operators.feeds import current_events
 from roadflow.operators.rules import screen
 from roadflow.schemas import DOUBLE, INT, STRING, TIMESTAMP, schema_of
-from roadflow.scratch import Scratch
 from roadflow.settings import Settings
 from roadflow.sources.folder_table import FolderTable, TimeLayout, by_day
-from roadflow.sources.raw_store import FilingIndex, raw_store
 from roadflow.streaming.runner import write_batch
 
 DISTINCT_READING = schema_of(
@@ -23,26 +20,10 @@ DISTINCT_READING = schema_of(
 def ingest_feeds(messages: DataFrame, settings: Settings) -> DataStreamWriter:
     """Merge feed messages into the raw store as they arrive, with the same outcome as the batch job.
 
-    A resent event may be filed anywhere. Rather than parse the whole store for every batch, the stream keeps a
-    ``FilingIndex`` and opens only the folders that it names.
+    Files that other tools add to the store are indexed when the stream starts.
     """
-    spark = messages.sparkSession
-    store = raw_store(spark, settings.raw_path, settings.raw_compression)
-    index = FilingIndex(store)
-    if not index.exists():
-        index.build()
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with Scratch(spark) as scratch:
-            events = scratch.keep(current_events(screen_messages(batch, settings, scratch)))
-            folders = index.folders_with(events)
-            index.add(events)
-            if folders:
-                merge_events(store, events, store.read(folders))
-            else:
-                store.append(events)
-
-    return messages.writeStream.foreachBatch(apply)
+    index = current_index(messages.sparkSession, settings)
+    return messages.writeStream.foreachBatch(lambda batch, _: store_messages(batch, settings, index))
 
 
 def readings_table(spark: SparkSession, root: str, layout: TimeLayout = by_day) -> FolderTable:

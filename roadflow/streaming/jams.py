@@ -10,7 +10,7 @@ from roadflow.operators.events import timed
 from roadflow.operators.sequences import merge_spans
 from roadflow.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from roadflow.scratch import Scratch
-from roadflow.sources.folder_table import FolderTable, TimeLayout, by_day
+from roadflow.sources.folder_table import BUCKETS, FolderTable, TimeLayout, bucket_count, by_day, by_hash
 from roadflow.streaming.runner import is_applied
 
 SLOW_SPELL = schema_of(road_id=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP, readings=LONG, speed_sum=DOUBLE)
@@ -21,15 +21,16 @@ _LONG_SPELL = 12 * HOUR
 _LONG_SPELLS_FOLDER = "long"
 
 
-def spells_table(spark: SparkSession, root: str) -> FolderTable:
-    """The table of ``track_jams``, by the day on which a spell starts.
+def spells_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> FolderTable:
+    """The table of ``track_jams``, by the day on which a spell starts and by a bucket of roads.
 
     The rare spell that lasts very long has a folder of its own. A new reading can therefore only touch spells
     in that folder and in those of the days around it.
     """
     is_long = F.col("end_ts") - F.col("start_ts") > duration(_LONG_SPELL)
     day = F.when(is_long, _LONG_SPELLS_FOLDER).otherwise(F.col("start_ts").cast("date").cast("string"))
-    return FolderTable(spark, root, SLOW_SPELL, {"start_day": day})
+    by_road = by_hash("road_id", bucket_count(spark, root, buckets))
+    return FolderTable(spark, root, SLOW_SPELL, {"start_day": day, **by_road})
 
 
 def track_jams(readings: DataFrame, spells: FolderTable, gap: int = 15 * MINUTE) -> DataStreamWriter:
@@ -55,10 +56,12 @@ def track_jams(readings: DataFrame, spells: FolderTable, gap: int = 15 * MINUTE)
                 .select(*SLOW_SPELL.names)
             )
             starts = _instants_around(F.col("start_ts"), before=_LONG_SPELL + gap, after=2 * gap, step=DAY)
-            probes = pieces.select(starts.alias("start_ts")).withColumn("end_ts", F.col("start_ts"))
-            folders = spells.folders_of(probes) | {(_LONG_SPELLS_FOLDER,)}
-            merged = merge_spans(spells.read(folders).unionByName(pieces), ["road_id"], gap, sums)
-            spells.replace(merged, clear=folders, progress={"batch": batch_id})
+            ends = F.explode(F.array("start_ts", F.col("start_ts") + duration(_LONG_SPELL + 1)))
+            nearby = spells.read_beside(pieces.select("road_id", starts.alias("start_ts")).withColumn("end_ts", ends))
+            roads = pieces.select("road_id").distinct()
+            touched, others = (nearby.join(roads, "road_id", how) for how in ("left_semi", "left_anti"))
+            merged = merge_spans(touched.unionByName(pieces), ["road_id"], gap, sums)
+            spells.replace(merged.unionByName(others), clear=nearby, progress={"batch": batch_id})
 
     return timed(readings.where(is_congested(F.col("speed_kmh")))).writeStream.foreachBatch(apply)
 

@@ -11,7 +11,7 @@ from roadflow.operators.events import timed
 from roadflow.operators.feeds import is_junk
 from roadflow.schemas import BOOLEAN, DOUBLE, INT, LONG, ROAD, STRING, TIMESTAMP, schema_of
 from roadflow.scratch import Scratch
-from roadflow.sources.folder_table import FolderTable, by_day, by_hash
+from roadflow.sources.folder_table import BUCKETS, FolderTable, bucket_count, by_day, by_hash
 from roadflow.streaming.runner import merge_into
 
 FEED_HEALTH = schema_of(feed=STRING, window_start=TIMESTAMP, messages=LONG, junk=LONG, failing=BOOLEAN)
@@ -42,8 +42,9 @@ def feed_health(messages: DataFrame, health: FolderTable, period: int = 15 * MIN
     return merge_into(tallies, health, add_up, add_up)
 
 
-def live_table(spark: SparkSession, root: str, buckets: int = 4) -> FolderTable:
-    return FolderTable(spark, root, LIVE_ROAD, by_hash("road_id", buckets))
+def live_table(spark: SparkSession, root: str, buckets: int = BUCKETS) -> FolderTable:
+    """The table of ``live_map``. It keeps the number of ``buckets`` with which it was first opened."""
+    return FolderTable(spark, root, LIVE_ROAD, by_hash("road_id", bucket_count(spark, root, buckets)))
 
 
 def live_map(readings: DataFrame, roads: DataFrame, current: FolderTable) -> DataStreamWriter:

@@ -35,10 +35,7 @@ def replay(deliveries: Sequence[DataFrame], job: Job) -> None:
 
 
 def replay_together(deliveries: Sequence[Sequence[DataFrame]], job: Job) -> None:
-    """Run ``job`` on several streams; each delivery has one DataFrame for each of them.
-
-    A delivery is one batch, because its files are in no order and a job may rely on that of the deliveries.
-    """
+    """Run ``job`` on several streams; each delivery has one DataFrame for each of them."""
     spark = deliveries[0][0].sparkSession
     with Scratch(spark) as scratch:
         for delivery in deliveries:
@@ -46,7 +43,7 @@ def replay_together(deliveries: Sequence[Sequence[DataFrame]], job: Job) -> None
             for index, rows in enumerate(delivery):
                 inbox = scratch.path(f"inbox-{index}")
                 rows.write.mode("append").parquet(inbox)
-                streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
+                streams.append(landing.file_stream(spark, inbox, rows.schema))
             start(job(*streams), scratch.path("checkpoint")).awaitTermination()
 
 

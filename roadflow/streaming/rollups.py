@@ -13,7 +13,7 @@ from roadflow.operators.frames import union_all
 from roadflow.operators.rules import all_present, screen
 from roadflow.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from roadflow.scratch import Scratch
-from roadflow.sources.folder_table import FolderTable, TimeLayout, by_day
+from roadflow.sources.folder_table import FolderTable, TimeLayout, by_day, by_hour
 from roadflow.streaming.runner import is_applied, merge_into, write_batch
 
 DISTRICT_WINDOW = schema_of(
@@ -21,7 +21,7 @@ DISTRICT_WINDOW = schema_of(
 )
 
 
-def hours_table(spark: SparkSession, root: str, layout: TimeLayout = by_day) -> FolderTable:
+def hours_table(spark: SparkSession, root: str, layout: TimeLayout = by_hour) -> FolderTable:
     return FolderTable(spark, root, rollup.HOURLY_WITH_SUMS, layout("hour_ts"))
 
 
@@ -118,7 +118,7 @@ class FinalHours:
             clock = max(clock, hours.agg(whole_seconds(F.max("arrival_ts"))).first()[0] or 0)
             is_closed = whole_seconds(F.col("hour_ts")) + self._open_for <= clock
             self._publish(hours.where(is_closed), batch_id)
-            self._open.replace(hours.where(~is_closed), [("open",)], {"batch": batch_id, "clock": clock})
+            self._open.replace(hours.where(~is_closed), self._open.read(), {"batch": batch_id, "clock": clock})
 
     def _publish(self, hours: DataFrame, batch_id: int) -> None:
         write_batch(hours.select(*rollup.HOURLY_WITH_EVENTS.names), f"{self._root}/hours", batch_id)

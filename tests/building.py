@@ -116,4 +116,4 @@ def roads(*road_ids: str, spacing_m: float = 5000.0) -> DataFrame:
 def data_files(root: str) -> set[str]:
     """The data files under ``root``. Spark never reuses a name, so an equal set means that none was touched."""
     found = (path.relative_to(root) for path in Path(root).rglob("part-*"))
-    return {str(path) for path in found if not path.parts[0].startswith("_")}
+    return {str(path) for path in found if not any(part.startswith("_") for part in path.parts)}

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from roadflow.session import build_session
 from roadflow.settings import Settings
-from roadflow.sources.jdbc import embedded_database
 from tests import awkward_data
+from tests.derby import embedded_database
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -1,16 +1,22 @@
 import logging
+import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from roadflow.functions.times import DayRange
 from roadflow.jobs import aggregate, chains
+from roadflow.operators.event_reports import raw_store_reports
+from roadflow.plans.sandbox import external_table_name
 from roadflow.schemas import HOURLY
 from roadflow.sources import landing, map_files
 from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import READINGS, ROADS, STATISTICS
 from roadflow.sources.folder_table import FolderTable
-from tests.building import at, column, data_files, hourly, messages, payload, readings, roads, text_at
+from roadflow.sources.raw_store import raw_store, without_receipts
+from tests.building import at, column, data_files, event, events, hourly, messages, payload, readings, roads, text_at
 from tests.comparing import assert_rows
 from tests.failing import crash_at
 
@@ -47,6 +53,27 @@ def test_the_feed_chain_writes_no_map_after_a_failure_and_restarts(spark, settin
     assert_rows(map_files.read_document(spark, settings.map_path), [("A1", 11.5, 48.0, 13.0, 0.5)])
 
 
+def test_a_run_for_some_days_opens_and_changes_no_other(spark, settings, capsys):
+    database, tuesday = settings.database(spark), DayRange(date(2025, 3, 4), date(2025, 3, 4))
+    database.append(ROADS, roads("A1"))
+    curated = curated_folder(spark, settings.curated_path)
+    curated.overwrite(hourly(("A1", at(0), 30.0)))
+    filed = [event(dt="2025-03-04", ts=text_at(hour), speed_kmh=13.0) for hour in (23, 24, 48)]
+    raw_store(spark, settings.raw_path).append(without_receipts(events(*filed)))
+    # A made-up damaged file, which fails any job that opens Monday's folder.
+    damaged = Path(settings.raw_path, "dt=2025-03-03/hour=08/region=harbor/part-0.json.gz")
+    damaged.parent.mkdir(parents=True)
+    damaged.write_text("not gzip")
+    with external_table_name(spark) as table:
+        runs = [chains.raw_store_to_database(spark, replace(settings, raw_table=table), tuesday) for _ in range(2)]
+        raw_store_reports(spark, table, tuesday).explain("formatted")
+    assert re.search(r"PartitionFilters: .*dt#\d+ >= 2025-03-04", capsys.readouterr().out)
+    assert [run.inserted for run in runs] == [1, 0]
+    assert_rows(database.read(STATISTICS), [(1, "A1", at(24), 13.0, 7, 0.5)])
+    assert sorted(column(curated.read(), "hour_ts")) == [at(0), at(24)]
+    assert sorted(column(spark.read.parquet(settings.raw_reports_path))) == ["congested_hours", "day_type", "speed_by_hour"]
+
+
 def test_a_backfill_replaces_only_its_days(spark, settings):
     curated = curated_folder(spark, settings.curated_path)
     curated.overwrite(hourly(*(("OLD", at(24 * day), 30.0) for day in range(3))))

@@ -75,6 +75,7 @@ def test_maintenance_from_a_filled_raw_store(spark, settings, run, tmp_path, mon
         run("report-raw")
         assert "|speed_by_hour|08 " in capsys.readouterr().out
         run("aggregate-raw")
+        run("raw-to-database", "--days", "2025-03-04..")
     run("backfill", *day)
     run("load", "--write-mode", "upsert")
     run("report")
@@ -99,6 +100,12 @@ def test_a_named_query_writes_its_whole_result(spark, run, awkward_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "result")).count() == 24
 
 
+def test_a_result_is_printed_whole(spark, run, awkward_dir, capsys):
+    run("query", "rolling_congestion", awkward_dir)
+    rows = spark.read.parquet(f"{awkward_dir}/traffic_hourly_stats.parquet").count()
+    assert len(capsys.readouterr().out.splitlines()) == 1 + rows > 1000
+
+
 def test_stored_models_forecast_the_coming_day(spark, settings, run, tmp_path):
     database = settings.database(spark)
     database.append(ROADS, roads("A1", "NEW"))
@@ -109,8 +116,8 @@ def test_stored_models_forecast_the_coming_day(spark, settings, run, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "outlook")).collect()
     assert len(rows) == 2 * 24
     assert {row.hour_ts for row in rows if row.probability > 0.5} == {at(10 * 24 + 8)}
-    speeds = [(row.hour_ts, row.predicted_speed) for row in rows if row.predicted_speed is not None]
-    assert speeds == [(at(10 * 24), pytest.approx(70, abs=3))] * 2
+    expected = [10 if row.hour_ts.hour == 8 else 70 for row in rows]
+    assert [row.predicted_speed for row in rows] == pytest.approx(expected, abs=3)
 
 
 @pytest.mark.parametrize("job", STREAMS)

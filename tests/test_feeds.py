@@ -39,7 +39,8 @@ def test_each_broken_rule_is_named():
         payload(source="radio"): [("source", "invalid")],
         payload(city="", roadId=None): [("city", "invalid"), ("roadId", "missing")],
         payload(region="  "): [("region", "invalid")],
-        payload(region="x" * 300): [("region", "invalid")],
+        payload(region="x" * 300, vehicleCount=7.0): [],
+        payload() + ",null]": [("payload", "invalid")],
         payload(timestamp="2025-03-03"): [("timestamp", "invalid")],
         payload(ingestTs="2025-02-30T08:00:00Z"): [("ingestTs", "invalid")],
         payload(speedKmh="NaN"): [("speedKmh", "invalid")],

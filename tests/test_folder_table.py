@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.schemas import HOURLY, HOURLY_KEY
-from roadflow.sources.folder_table import FolderTable, by_day
+from roadflow.sources import files
+from roadflow.sources.folder_table import FolderTable, by_day, by_hour
 from tests.building import at, data_files, hourly
 from tests.comparing import assert_rows
 from tests.failing import MESSAGE, crash_at
@@ -25,7 +26,7 @@ def table(spark, tmp_path):
 
 def test_a_replacement_touches_only_its_folders_and_leaves_nothing_behind(table):
     wednesday = data_files(f"{table.root}/day=2025-03-05")
-    table.replace(hourly(NEW_ROW), clear=[("2025-03-04",), (None,), ("2030-01-01",)])
+    table.replace(hourly(NEW_ROW), clear=hourly(TUESDAY_ROW, UNDATED_ROW, ("A1", at(9000), 30.0)))
     assert_rows(table.read(), hourly(NEW_ROW, WEDNESDAY_ROW))
     assert data_files(f"{table.root}/day=2025-03-05") == wednesday
     assert not list(Path(table.root).glob("_staged*"))
@@ -45,7 +46,7 @@ def test_failing_rows_keep_the_old_ones(table):
 
 def test_a_failure_before_the_commit_keeps_the_old_rows(table):
     with crash_at(FolderTable, "_save_state"):
-        table.replace(hourly(NEW_ROW), clear=[("2025-03-04",)], progress={"batch": 1})
+        table.replace(hourly(NEW_ROW), clear=hourly(TUESDAY_ROW), progress={"batch": 1})
     assert_rows(table.read(), hourly(*STORED))
     assert table.progress() == {}
 
@@ -53,7 +54,7 @@ def test_a_failure_before_the_commit_keeps_the_old_rows(table):
 @pytest.mark.parametrize(("step", "call"), [("_write", 1), ("_write_empty", 1), ("_save_state", 2)])
 def test_a_failure_after_the_commit_shows_the_new_rows_and_the_next_write_completes_it(spark, table, step, call):
     with crash_at(FolderTable, step, call):
-        table.replace(hourly(NEW_ROW), clear=[("2025-03-04",)], progress={"batch": 1})
+        table.replace(hourly(NEW_ROW), clear=hourly(TUESDAY_ROW), progress={"batch": 1})
     changed = [NEW_ROW, WEDNESDAY_ROW, UNDATED_ROW]
     assert_rows(table.read(), hourly(*changed))
     assert_rows(table.read_range("2025-03-04", "2025-03-05"), hourly(WEDNESDAY_ROW))
@@ -90,3 +91,21 @@ def test_upsert_restates_by_key(table):
 def test_overwrite_keeps_no_folder(table):
     table.overwrite(hourly(NEW_ROW))
     assert_rows(table.read(), hourly(NEW_ROW))
+
+
+def test_an_addition_that_stops_midway_is_whole_for_readers_and_completed_by_the_next_write(spark, table):
+    added = [NEW_ROW, ("B2", at(30), 60.0), ("B2", at(300), 60.0)]
+    with crash_at(files, "move", call=2):
+        table.add(hourly(*added))
+    assert_rows(table.read(), hourly(*STORED, *added))
+    table.complete_change()
+    assert_rows(spark.read.parquet(table.root).drop("day"), hourly(*STORED, *added))
+
+
+def test_reading_beside_some_rows_opens_no_other_folder_of_their_day(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), HOURLY, by_hour("hour_ts"))
+    table.append(hourly(MONDAY_ROW, NEW_ROW))
+    [other] = tmp_path.glob("*/hour_of_day=5/part-*")
+    # Made-up damage that fails any reader of this file.
+    other.write_text("not Parquet")
+    assert_rows(table.read_beside(hourly(("Z9", at(0), 1.0))), hourly(MONDAY_ROW))

@@ -80,6 +80,7 @@ def test_numbers_are_finite_decimals():
 
 def test_integers_are_whole_and_fit_32_bits():
     assert_results(numeric.parse_integer, {"-7": -7, "2147483647": 2**31 - 1, "2147483648": None, "18.9": None})
+    assert_results(numeric.parse_integer, {"7.0": 7, "1e2": 100, "1e999": None, "7f": None})
 
 
 def test_finite_and_non_negative():
@@ -102,16 +103,31 @@ def test_congestion_index_covers_standing_traffic_and_a_zero_divisor():
 def test_only_one_whole_json_object_has_keys():
     # Made-up broken JSON.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1},{}', "{'a': 1}", '{"a": NaN}']
+    broken += ['{"a": 1},null]', '{"a": 1},{}] junk', '{"a": 1},{"a": 2}]', '{"a": 01}', "{1: 2}"]
     others = [None, "", "null", "5", '[{"a": 1}]', *broken]
     expected = {'{"a": null, "\\u0062": {"c": 1}}': ["a", "b"], " {}\n": []}
     assert_results(json_values.object_keys, expected | dict.fromkeys(others))
+    is_object = dict.fromkeys(expected, True) | dict.fromkeys(others, False)
+    assert_results(lambda text: json_values.object_fields(text, ["a"]).isNotNull(), is_object)
+    assert_results(lambda text: json_values.document_members(text, "a").isNotNull(), is_object)
+
+
+def test_fields_keep_the_text_of_their_numbers():
+    def field(value):
+        return json_values.field_text(json_values.object_fields(F.concat(F.lit('{"a": '), value, F.lit("}")), ["a"])["a"])
+
+    as_sent = ["1e3", "-0.10", "0.12345678901234567890123", '[1E+2,{"a":2.50},"3"]', "true"]
+    assert_results(field, {text: text for text in as_sent} | {'"x\\": 1e3, "': 'x": 1e3, ', "null": None})
 
 
 def test_json_values_are_not_converted_between_kinds():
+    def value(text):
+        return json_values.member(json_values.document_members(F.concat(F.lit('{"a":'), text, F.lit("}")), "a"), "a")
+
     numbers = {"1": 1.0, "1.50": 1.5, "1e3": 1000.0, '"1"': None, "true": None, "null": None, "[1]": None}
-    assert_results(lambda text: json_values.as_number(json_values.parse_variant(text)), numbers)
+    assert_results(lambda text: json_values.as_number(value(text)), numbers)
     strings = {'"a"': "a", '""': "", "1": None, "{}": None}
-    assert_results(lambda text: json_values.as_string(json_values.parse_variant(text)), strings)
+    assert_results(lambda text: json_values.as_string(value(text)), strings)
 
 
 def test_great_circle_distances():
@@ -134,6 +150,6 @@ def test_folder_names_are_those_that_spark_writes(tmp_path):
     assert list(map(folders.folder_value, names)) == values
 
 
-def test_some_values_cannot_name_a_folder():
-    expected = {"x" * 248: True, "x" * 249: False, "/" * 82: True, "/" * 83: False, "a\0": False, "": False}
-    assert_results(lambda value: folders.can_name_folder("region", value), expected)
+def test_values_that_cannot_name_a_folder_get_a_short_stand_in():
+    expected = {"x" * 248: 248, "x" * 249: 71, "/" * 82: 82, "/" * 83: 71, "a\0": 71, "": 0, None: None}
+    assert_results(lambda value: F.length(folders.fit_for_folder("region", value)), expected)

@@ -7,16 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from roadflow.jobs import aggregate, load
-from roadflow.plans import aggregation, loading, sandbox
-from roadflow.plans.statements import statements
+from roadflow.plans import loading
 from roadflow.schemas import HOURLY, ROAD, STATISTIC
 from roadflow.sources import ddl
 from roadflow.sources.curated import curated_folder
 from roadflow.sources.database import READINGS, ROADS, STATISTICS, HourRange
 from roadflow.sources.files import java_class
 from roadflow.sources.folder_table import FolderTable
+from roadflow.sources.warehouse import ConstraintViolation
 from tests.building import NAN, at, column, event, events, frame, hourly, readings, roads, text_at
-from tests.comparing import assert_matches_sql, assert_rows, exact_rows
+from tests.comparing import assert_rows, exact_rows
 from tests.failing import crash_at
 
 STORED = [(7, "A1", at(0), 30.0, 10, 1.0), (9, "A1", at(24), 30.0, 10, 1.0), (4, "A1 ", at(48), 30.0, 10, 1.0)]
@@ -63,7 +63,7 @@ def test_overwrite_keeps_no_old_row(spark, any_settings, database):
 
 def test_a_replaced_range_includes_both_ends_and_can_be_repeated(spark, any_settings, database):
     fresh = readings(*(("A1", text_at(hour, 30), 9.0, 5) for hour in (23, 24, 49)), ("Z9", text_at(30), 9.0, 5))
-    for until in (None, at(48)):
+    for until in (None, None, at(48)):
         aggregate.replace_recent_hours(spark, replace(any_settings, hours_back=24), fresh, until)
         found = database.read(STATISTICS).select(*HOURLY.names)
         assert_rows(found, [STORED[0][1:], ("A1", at(24), 9.0, 5, 0.5)])
@@ -122,27 +122,68 @@ def test_loading_a_whole_dataset_of_events(spark, data_dir):
 @pytest.mark.parametrize(
     ("row", "constraint"),
     [
-        ((2, "A1", at(1), 5.0, 1, 1.0), "duplicate key"),
-        ((2, "Z9", at(2), 5.0, 1, 1.0), "foreign key"),
-        ((2, "A1", at(2), -5.0, 1, 1.0), "check constraint"),
+        ((2, "A1", at(1), 5.0, 1, 1.0), "unique"),
+        ((3, "A1", at(90), 5.0, 1, 1.0), "unique"),
+        ((2, "Z9", at(2), 5.0, 1, 1.0), "foreign.key"),
+        ((2, "A1", at(2), -5.0, 1, 1.0), "check"),
     ],
 )
-def test_constraints_outlast_an_overwrite_and_a_failed_batch_leaves_nothing(spark, jdbc_settings, row, constraint):
-    database = fill(spark, replace(jdbc_settings, connections=1))
-    kept = (1, "A1", at(1), 5.0, 1, 1.0)
-    database.overwrite_statistics(frame(STATISTIC, [kept]))
+def test_constraints_outlast_an_overwrite_and_a_failed_write_changes_nothing(spark, any_settings, row, constraint):
+    settings = replace(any_settings, connections=1)
+    kept, flawless = (1, "A1", at(1), 5.0, 1, 1.0), (3, "A1", at(3), 5.0, 1, 1.0)
+    fill(spark, settings).overwrite_statistics(frame(STATISTIC, [kept]))
+    reopened = settings.database(spark)
     with pytest.raises(Exception, match=constraint):
-        database.append(STATISTICS, frame(STATISTIC, [(3, "A1", at(3), 5.0, 1, 1.0), row]))
-    assert_rows(database.read(STATISTICS), [kept])
+        reopened.append(STATISTICS, frame(STATISTIC, [flawless, row]))
+    with pytest.raises(Exception, match=constraint):
+        reopened.overwrite_statistics(frame(STATISTIC, [kept, flawless, row]))
+    assert_rows(reopened.read(STATISTICS), [kept])
 
 
-def test_a_refused_replacement_is_rolled_back(spark, jdbc_settings):
-    database = fill(spark, jdbc_settings)
-    with pytest.raises(Py4JJavaError, match="foreign key"):
+def test_the_warehouse_guards_all_three_tables(spark, settings):
+    database = fill(spark, settings)
+    offers = [
+        (ROADS, roads("A1"), "unique"),
+        (ROADS, roads("x" * 65), "length"),
+        (READINGS, readings(("A1", None, 1.0, 1)), "not_null"),
+        (STATISTICS, frame(STATISTIC, [(7, "A1", at(900), 5.0, 1, 1.0)]), "unique"),
+    ]
+    for table, rows, constraint in offers:
+        with pytest.raises(ConstraintViolation, match=constraint):
+            database.append(table, rows)
+    with pytest.raises(ConstraintViolation, match="unique"):
+        database.upsert_statistics(frame(STATISTIC, [(7, "A1", at(24), 5.0, 1, 1.0)]))
+    with pytest.raises(ValueError, match="empty table"):
+        database.restore(ROADS, roads("A1"))
+
+
+def test_a_refused_replacement_is_rolled_back(database):
+    with pytest.raises((Py4JJavaError, ConstraintViolation), match="foreign.key"):
         database.replace_statistics(HourRange(at(0), at(48)), frame(STATISTIC, [(20, "Z9", at(1), 5.0, 1, 1.0)]))
     assert_rows(database.read(STATISTICS), STORED)
 
 
+def test_offered_rows_get_the_first_outcome_that_applies(spark, any_settings, database):
+    flawed = [("x" * 65, None, -1.0), ("x" * 65, at(1), -1.0), ("Z9", at(1), NAN), ("Z9", at(1), 0.0)]
+    rivals = [("A1", at(0), 5.0), ("A1", at(1), 5.0), ("A1", at(1), 5.0), ("A1", at(1), 6.0)]
+    outcomes = load.offer_rows(spark, any_settings, STATISTICS, hourly(*flawed, *rivals))
+    assert dict(outcomes.collect()) == {"not_null": 1, "length": 1, "check": 1, "foreign_key": 1, "unique": 3, "stored": 1}
+    assert_rows(database.read(STATISTICS), [*STORED, (10, "A1", at(1), 5.0, 10, 1.0)])
+
+
+def test_a_stopped_replay_of_the_quarantine_loses_and_doubles_no_row(spark, settings):
+    database = fill(spark, settings)
+    curated_folder(spark, settings.curated_path).overwrite(hourly(("B2", at(1), 5.0), ("B2", at(30), 6.0), ("Z9", at(1), 7.0)))
+    load.load_curated(spark, settings)
+    database.append(ROADS, roads("B2"))
+    with crash_at(FolderTable, "replace"):
+        load.replay_quarantine(spark, settings)
+    for _ in range(2):
+        assert load.replay_quarantine(spark, settings).inserted == 0
+        assert column(load.refused_statistics(spark, settings).read(), "road_id") == ["Z9"]
+    assert sorted(column(database.read(STATISTICS).where("road_id = 'B2'"), "avg_speed")) == [5.0, 6.0]
+
+
 def test_an_insert_whose_rows_were_partly_committed_adds_the_rest(spark, jdbc_settings):
     database = fill(spark, jdbc_settings)
     rows = STORED + [(number, "A1", at(number), 5.0, 1, 1.0) for number in range(100, 110)]
@@ -165,12 +206,6 @@ def test_a_jvm_in_another_time_zone_is_refused(spark, jdbc_settings):
         time_zone.setDefault(time_zone.getTimeZone("UTC"))
 
 
-@pytest.mark.parametrize("query", [loading.hourly_bulk_load, aggregation.hourly_aggregation])
-def test_a_dataset_too_large_for_the_embedded_database_gives_the_same(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(sandbox, "EMBEDDED_ROW_LIMIT", 0)
-    assert_matches_sql(query(spark, awkward_dir), statements()[query.__name__], awkward_dir)
-
-
 def test_definitions_follow_the_dialect():
     assert "utf8mb4_0900_bin" in ddl.create_table(ROADS, ddl.dialect_of("jdbc:mysql://host/traffic"))
     assert "DOUBLE PRECISION" in ddl.create_table(STATISTICS, ddl.dialect_of("jdbc:postgresql://host/traffic"))

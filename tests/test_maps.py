@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadflow.operators import geojson
 from roadflow.schemas import MAP_DOCUMENT
@@ -35,7 +36,12 @@ def path(tmp_path):
     return tmp_path / "map" / "roads.geojson"
 
 
-@pytest.fixture(params=["copying", "concatenating"])
+@pytest.fixture
+def quarantine(tmp_path):
+    return str(tmp_path / "quarantine")
+
+
+@pytest.fixture(params=["plain", "concatenating"])
 def any_file_system(request, monkeypatch):
     """Without its checksum layer, the local file system can concatenate as HDFS does."""
     resolve = files.resolve
@@ -48,37 +54,37 @@ def any_file_system(request, monkeypatch):
         monkeypatch.setattr(files, "resolve", without_checksums)
 
 
-def test_the_document_is_ascii_with_longitude_first_and_null_measures(spark, path):
+def test_the_document_is_ascii_with_longitude_first_and_null_measures(spark, path, quarantine):
     road_id = 'Köprü "\U0001f6e3"\n'
     points = frame(POINT, [(road_id, 11.5, 48.0, 30.0, None)])
-    map_files.write_document(points, str(path))
+    map_files.write_document(points, str(path), quarantine)
     assert read_ascii_json(path) == collection(feature(road_id=road_id, avg_speed=30.0, congestion_index=None))
-    assert_rows(map_files.read_document(spark, str(path)), points)
+    assert_rows(map_files.read_document(spark, path.as_uri()), points)
 
 
 @pytest.mark.usefixtures("any_file_system")
-def test_many_tasks_write_one_document_that_replaces_the_last(path):
+def test_many_tasks_write_one_document_that_replaces_the_last(path, quarantine):
     for size in (50, 0):
         points = frame(POINT, [(f"R{number}", 1.0, 2.0, 3.0, 4.0) for number in range(size)])
-        map_files.write_document(points.repartition(7), str(path))
+        map_files.write_document(points.repartition(7), str(path), quarantine)
         road_ids = [entry["properties"]["road_id"] for entry in read_ascii_json(path)["features"]]
         assert len(road_ids) == len(set(road_ids)) == size
     assert list(path.parent.glob("[!.]*")) == [path]
 
 
-def test_an_invalid_or_interrupted_export_keeps_the_earlier_document(path):
-    map_files.write_document(frame(POINT, []), str(path))
+def test_an_invalid_or_interrupted_export_keeps_the_earlier_document(path, quarantine):
+    map_files.write_document(frame(POINT, []), str(path), quarantine)
     with pytest.raises(map_files.InvalidMap, match="road 'B2' breaks the rule 'coordinates'"):
-        map_files.write_document(frame(POINT, [("A1", 1, 2, 3, 4), ("B2", NAN, 2, 3, 4)]), str(path))
+        map_files.write_document(frame(POINT, [("A1", 1, 2, 3, 4), ("B2", NAN, 2, 3, 4)]), str(path), quarantine)
     with crash_at(files, "_concatenate"):
-        map_files.write_document(frame(POINT, [("A1", 1, 2, 3, 4)]), str(path))
+        map_files.write_document(frame(POINT, [("A1", 1, 2, 3, 4)]), str(path), quarantine)
     assert read_ascii_json(path) == collection()
     assert list(path.parent.glob("[!.]*")) == [path]
 
 
-def test_each_day_and_tile_is_one_document(tmp_path):
+def test_each_day_and_tile_is_one_document(tmp_path, quarantine):
     statistics = hourly(*((name, at(8), 30.0) for name in "ABCD"), ("A", at(32), 30.0))
-    map_files.write_tiles(geojson.tiled_points(roads(*"ABCD"), statistics), str(tmp_path / "tiles"))
+    map_files.write_tiles(geojson.tiled_points(roads(*"ABCD"), statistics), str(tmp_path / "tiles"), quarantine)
     found = [
         (str(file.parent.relative_to(tmp_path / "tiles")), len(read_ascii_json(file)["features"]))
         for file in tmp_path.rglob("part-*")
@@ -90,9 +96,9 @@ def test_each_day_and_tile_is_one_document(tmp_path):
     ]
 
 
-def test_an_export_without_statistics_leaves_no_tile(spark, tmp_path):
+def test_an_export_without_statistics_leaves_no_tile(spark, tmp_path, quarantine):
     for statistics, features in ((hourly(("A", at(8), 30.0)), 1), (hourly(), 0)):
-        map_files.write_tiles(geojson.tiled_points(roads("A"), statistics), str(tmp_path / "tiles"))
+        map_files.write_tiles(geojson.tiled_points(roads("A"), statistics), str(tmp_path / "tiles"), quarantine)
         assert map_files.read_tiles(spark, str(tmp_path / "tiles")).count() == features
 
 
@@ -117,3 +123,23 @@ def test_import_keeps_the_usable_features_of_a_flawed_document():
     flawed = collection(None, feature(avg_speed="fast", congestion_index=2), feature(road_id=None))
     imported = geojson.import_features(documents(flawed, flawed | {"type": "Other"}))
     assert_rows(imported, [(0, 1, "A1", 11.5, 48.0, None, 2.0)])
+
+
+def test_every_violation_of_a_refused_export_is_stored(spark, path, quarantine):
+    with pytest.raises(map_files.InvalidMap, match="30 violation"):
+        map_files.write_document(frame(POINT, [(f"R{n}", NAN, 2, 3, 4) for n in range(30)]), str(path), quarantine)
+    assert_rows(spark.read.parquet(quarantine), [(f"R{n}", "coordinates") for n in range(30)])
+
+
+def test_a_repeated_extra_member_is_harmless_and_a_quoted_feature_is_none():
+    body = json.dumps(collection(feature(note=1), json.dumps(feature()))).replace('"note": 1', '"note": 1, "note": 2')
+    repeated = frame(MAP_DOCUMENT, [(0, body)])
+    assert_rows(geojson.document_violations(repeated), [(0, 1, "feature")])
+    assert_rows(geojson.import_features(repeated), [(0, 0, "A1", 11.5, 48.0, None, None)])
+
+
+def test_a_document_of_over_128_mib_is_imported(spark):
+    padded = json.dumps(feature(note="x" * 2**20))
+    body = F.concat(F.lit(geojson.COLLECTION_HEAD), F.repeat(F.lit(f"{padded},"), "id"), F.lit(f"7{geojson.COLLECTION_TAIL}"))
+    large = spark.range(129, 130).select(F.col("id").alias("document_id"), body.alias("body"))
+    assert geojson.import_features(large).count() == 129

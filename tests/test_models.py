@@ -1,6 +1,7 @@
 """Accuracy on held-out data, and that no model sees what it is tested on."""
 
 import json
+from collections.abc import Iterable
 from datetime import datetime
 from random import Random
 
@@ -22,7 +23,7 @@ TEST_ROWS = """
 """
 
 
-def with_rush_hour(road_ids: str, days: int = 4) -> list[tuple]:
+def with_rush_hour(road_ids: Iterable[str], days: int = 4) -> list[tuple]:
     """Roads that run at 70 km/h, except at 15 km/h from eight to nine."""
     return [(name, at(hour), 15.0 if hour % 24 == 8 else 70.0) for name in road_ids for hour in range(24 * days)]
 
@@ -47,6 +48,20 @@ def test_congestion_probabilities_rank_well_and_are_calibrated(spark, sample_dir
     assert json.loads((tmp_path / "metrics.json").read_text()) == {"area_under_roc": pytest.approx(area, abs=0.01)}
 
 
+def test_the_outlook_beats_each_road_s_mean_on_the_events_that_followed(spark, sample_dir):
+    rows = learning.next_day_outlook(spark, sample_dir).toPandas()
+    assert [(len(rows),)] == exact_rows("SELECT 24 * count(*) FROM roads", sample_dir)
+    assert (rows.predicted_speed >= 0).all() and rows.probability.between(0, 1).all()
+    means = dict(exact_rows("SELECT road_id, avg(avg_speed) FROM traffic_hourly_stats GROUP BY ALL", sample_dir))
+    scored = rows.assign(road_mean=rows.road_id.map(means)).dropna()
+    model_error, mean_error = ((scored[name] - scored.observed_speed).abs().mean() for name in ("predicted_speed", "road_mean"))
+    assert model_error <= 0.8 * mean_error
+    is_congested = scored.observed_speed < 20
+    congested, free = scored.probability[is_congested].to_numpy(), scored.probability[~is_congested].to_numpy()
+    assert (np.sign(congested[:, None] - free).mean() + 1) / 2 >= 0.8
+    assert scored.probability.mean() == pytest.approx(is_congested.mean(), abs=0.05)
+
+
 def test_estimated_counts_beat_the_training_mean(spark, sample_dir):
     rows = learning.vehicle_count_imputation(spark, sample_dir).toPandas()
     held_out, training_mean = rows[rows.held_out].dropna(), rows.vehicle_count[~rows.held_out].mean()
@@ -169,6 +184,20 @@ def test_an_incident_is_told_apart_from_rush_hours_and_detector_faults():
     assert_rows(found.select("start_ts", "end_ts", "affected_roads", "road_id", "readings"), expected)
 
 
+def test_planted_incidents_are_found_on_sparse_and_unregistered_roads_and_nowhere_else():
+    random, names = Random(3), [f"R{number}" for number in range(60)]
+    # A third of the roads have statistics, a third only these few bursts of readings, and a third no entry either.
+    planted = {name: random.choice([10, 13, 16]) for name in names[::2]}
+    reported = [
+        event(road_id=name, ts=text_at(96 + hour, minute), speed_kmh=random.gauss(25 if planted.get(name) == hour else 70, 4))
+        for name in names
+        for hour in (10, 13, 16)
+        for minute in range(0, 25, 5)
+    ]
+    found = incidents.detect_incidents(events(*reported), hourly(*with_rush_hour(names[:20])), roads(*names[:40]))
+    assert_rows(found.select("road_id", "start_ts"), [(name, at(96 + hour)) for name, hour in planted.items()])
+
+
 def test_incidents_of_a_whole_dataset_are_consistent(spark, sample_dir):
     found = learning.incident_detection(spark, sample_dir).toPandas()
     assert len(found) > 0 and not found.duplicated(["incident_id", "road_id"]).any()

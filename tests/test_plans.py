@@ -70,7 +70,9 @@ def test_the_rollup_parses_each_time_once_and_sums_before_it_shuffles(plan_of):
 
 def test_each_json_text_is_parsed_once(plan_of):
     assert plan_of("feed_canonicalize").count("from_json") == 1
-    assert plan_of("map_document_validation").count("parseJson") == 1
+    document = plan_of("map_document_validation")
+    # The body once, and then once each the list, the feature, its geometry, properties and coordinates.
+    assert (document.count("regexp_replace(body"), document.count("from_json")) == (1, 6)
 
 
 def test_columns_and_filters_reach_the_scan(plan_of):

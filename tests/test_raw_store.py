@@ -1,24 +1,31 @@
 """Filling, registering and compacting the raw store. Broken payloads and lines are made up for the tests."""
 
 import json
+import os
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from roadflow.jobs.ingest import compact_raw_store, ingest_feeds
+from roadflow.jobs import ingest
+from roadflow.jobs.ingest import archive_expired, compact_raw_store, ingest_feeds
 from roadflow.plans.raw_store import raw_store_compaction
 from roadflow.plans.sandbox import external_table_name
-from roadflow.sources import landing
+from roadflow.scratch import Scratch
+from roadflow.sources import files, landing
 from roadflow.sources.folder_table import FolderTable
 from roadflow.sources.raw_store import (
+    FilingIndex,
+    RawStore,
+    event_archive,
     flawed_files,
     message_quarantine,
     raw_store,
     register_table,
     without_receipts,
 )
-from tests.building import INFINITY, NAN, at, data_files, event, event_id, events, messages, payload, text_at
+from tests.building import INFINITY, NAN, at, column, data_files, event, event_id, events, messages, payload, text_at
 from tests.comparing import assert_rows, exact_rows
 from tests.failing import crash_at
 
@@ -61,16 +68,85 @@ def test_a_correction_leaves_its_old_folder_and_other_folders_stay(spark, settin
     assert data_files(f"{store.root}/dt=2025-03-03/hour=07") == untouched
 
 
-def test_an_ingest_that_stops_between_removing_and_adding_is_completed_by_the_next(spark, settings, store):
+@pytest.mark.parametrize("step", ["_rewrite_folders", "append"])
+def test_an_ingest_that_stops_between_removing_and_adding_is_completed_by_the_next(spark, settings, store, step):
     store.append(without_receipts(events(event(1), event(2))))
     landing.land(messages(payload(1, timestamp=text_at(10))), settings.landing_path)
-    # The first append is the quarantine's.
-    with crash_at(FolderTable, "append", call=2):
+    with crash_at(RawStore, step):
         ingest_feeds(spark, settings)
+    assert column(store.read(), "event_id") == [event_id(2)]
     ingest_feeds(spark, settings)
     assert_rows(store.read().select("event_id", "hour"), [(event_id(1), "10"), (event_id(2), "08")])
 
 
+def test_an_ingest_leaves_the_other_lines_of_a_rewritten_folder_as_they_are(spark, settings):
+    others = ['{"event_id": "cut', '{"event_id":"x",  "vehicle_count": "7", "lane": 1e3}']
+    write_line(settings.raw_path, "dt=2025-03-03/hour=01/region=harbor", "\n".join([*others, json.dumps(event(1))]))
+    landing.land(messages(payload(1)), settings.landing_path)
+    ingest_feeds(spark, settings)
+    [file] = Path(settings.raw_path).glob("*/hour=01/*/part-*")
+    assert sorted(file.read_text().splitlines()) == others
+
+
+def test_a_region_too_long_for_a_folder_name_comes_back_whole(spark, settings, store):
+    region = "区" * 300
+    for number, sent in enumerate([[payload(1, region=region), payload(2, region=region)], [payload(1)]]):
+        landing.land(messages(*sent, first_id=10 * number), settings.landing_path)
+        ingest_feeds(spark, settings)
+    compact_raw_store(spark, settings)
+    assert_rows(store.read().select("event_id", "region"), [(event_id(1), "harbor"), (event_id(2), region)])
+
+
+def spoil(file: Path) -> None:
+    """Make any reader of a file fail, and keep its size and time."""
+    before = file.stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_a_second_ingest_opens_no_old_landing_file_and_no_unaffected_folder(spark, settings, store):
+    settings = replace(settings, raw_compression="gzip")
+    landing.land(messages(payload(1), payload(2, region="Mill")), settings.landing_path)
+    ingest_feeds(spark, settings)
+    for file in [*Path(settings.landing_path).rglob("part-*"), *Path(store.root).glob("*/*/region=mill/part-*")]:
+        spoil(file)
+    write_line(store.root, "dt=2025-03-04/hour=01/region=harbor", json.dumps(event(3)))
+    landing.land(messages(*(payload(n, timestamp=text_at(30)) for n in (1, 3)), first_id=3), settings.landing_path)
+    ingest_feeds(spark, settings)
+    moved = store.read_range("2025-03-04", "2025-03-04").select("event_id", "hour")
+    assert_rows(moved, [(event_id(1), "06"), (event_id(3), "06")])
+    assert store.read_beside(events(event())).isEmpty()
+
+
+def test_a_small_batch_reads_a_part_of_the_index_and_compaction_shrinks_it(spark, store):
+    index, entries = FilingIndex(store, buckets=4), Path(store.root, "_filing", "entries")
+    for first in (0, 100):
+        index.add(events(*(event(number, hour=str(number)) for number in range(first, first + 100))))
+    index.compact()
+    assert len(data_files(str(entries))) == 4
+    [wanted] = spark.read.parquet(str(entries)).where("hour = '7'").select("bucket").first()
+    for file in entries.glob(f"bucket=[!{wanted}]/part-*"):
+        spoil(file)
+    with Scratch(spark) as scratch:
+        assert_rows(index.places_of(events(event(7)), scratch), [("2025-03-03", "7", "harbor")])
+
+
+def test_archiving_survives_a_stop_and_spares_folders_that_name_no_expired_date(spark, settings, store):
+    expired = [event(1), event(1), event(2, dt="2025-03-02", region=None)]
+    staying = [event(3, dt=dt) for dt in ("2025-03-04", "2025-02-30", "20250301", None)]
+    store.append(without_receipts(events(*expired, *staying)))
+    written = data_files(store.root)
+    with crash_at(ingest, "_retire_folders"):
+        archive_expired(spark, settings, date(2025, 3, 4))
+    assert data_files(store.root) == written
+    for _ in range(2):
+        archive_expired(spark, settings, date(2025, 3, 4))
+        assert_rows(event_archive(spark, settings.archive_path).read().drop("message_id", "source_file"), events(*expired))
+    assert_rows(store.read().drop("message_id"), events(*staying))
+    [originals] = Path(settings.archive_path, "_originals").iterdir()
+    assert data_files(store.root) | data_files(str(originals)) == written
+
+
 def test_the_external_table_takes_the_region_from_the_folder_and_finds_late_folders(spark, settings):
     line = json.dumps({"road_id": "A1", "region": "IN THE BODY", "firmware": 2})
     write_line(settings.raw_path, "dt=2025-03-03/hour=08/region=harbor", line)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadflow.jobs.ingest import ingest_feeds
 from roadflow.operators.rollup import HOURLY_WITH_EVENTS
+from roadflow.schemas import RAW_EVENT
 from roadflow.sources import landing
 from roadflow.sources.folder_table import FolderTable, by_hour
 from roadflow.sources.raw_store import message_quarantine, raw_store, without_receipts
 from roadflow.streaming import ingest, jams, monitors, rollups, runner, watermarked
 from tests.building import (
+    arrow_table,
     at,
     column,
     data_files,
@@ -41,7 +44,7 @@ class Stream:
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(str(self._inbox))
-        self._source = landing.file_stream(rows.sparkSession).schema(rows.schema).load(str(self._inbox))
+        self._source = landing.file_stream(rows.sparkSession, str(self._inbox), rows.schema)
         self.restart()
 
     def restart(self) -> None:
@@ -141,6 +144,32 @@ def test_an_hour_is_published_once_when_it_closes(spark, tmp_path, output):
         stream.deliver(events(delivered(11, 11)))
 
 
+def test_a_delivery_of_any_number_of_files_counts_every_punctual_event(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    late_in_the_day, early = (arrow_table(RAW_EVENT, [event(ts=text_at(h), ingest_ts=text_at(h, 2))]) for h in (20, 8))
+    for number, table in enumerate([*[late_in_the_day] * 1000, early]):
+        pq.write_table(table, tmp_path / "inbox" / f"{number}.parquet")
+    hours = rollups.FinalHours(spark, output)
+    Stream(tmp_path, hours.writer).deliver(events())
+    assert_rows(hours.published().select("hour_ts", "events"), [(at(8), 1)])
+
+
+def test_a_batch_for_one_road_leaves_most_files_untouched(spark, tmp_path):
+    names = [f"R{number}" for number in range(40)]
+    live, spells = monitors.live_table(spark, str(tmp_path / "live"), 6), jams.spells_table(spark, str(tmp_path / "spells"), 6)
+    jobs = {
+        live.root: lambda source: monitors.live_map(source, roads(*names), monitors.live_table(spark, live.root, 2)),
+        spells.root: lambda source: jams.track_jams(source, spells),
+    }
+    for root, job in jobs.items():
+        stream = Stream(Path(f"{root}-stream"), job)
+        stream.deliver(readings(*((name, text_at(20), 5.0, 1) for name in names)))
+        before = data_files(root)
+        stream.deliver(readings(("R0", text_at(20, 5), 5.0, 1), first_id=100))
+        assert (len(before), len(before - data_files(root))) == (6, 1)
+    assert live.read().count() == spells.read().count() == 40
+
+
 def test_a_reading_lies_in_three_sliding_windows(spark, tmp_path, output):
     table = rollups.windows_table(spark, output)
     stream = Stream(tmp_path, lambda source: rollups.sliding_speed(source, table))
