@@ -28,7 +28,8 @@ def _contract(links: DataFrame, scratch: Scratch, links_per_task: int, seed: int
         return links.coalesce(1).mapInArrow(_union_find, "doc_id long, component long")
     ends = F.explode(F.array("doc_id", "other"))
     around = links.select("*", ends.alias("center")).select(F.col("center").alias("doc_id"), ends.alias("near"))
-    leaders = scratch.keep(around.groupBy("doc_id").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("leader")))
+    first_drawn = F.min_by("near", F.xxhash64("near", F.lit(seed)))
+    leaders = scratch.keep(around.groupBy("doc_id").agg(first_drawn.alias("leader")))
     redrawn = (
         links.join(leaders, "doc_id")
         .join(leaders.toDF("other", "other_leader"), "other")

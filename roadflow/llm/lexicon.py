@@ -85,7 +85,8 @@ class LexiconAutomaton:
             node, edits = moves.pop()
             if edits < reached.get(node, self._budgets[node] + 1):
                 reached[node] = edits
-                moves.extend((child, edits + (skipped != ANY_ENDING)) for skipped, child in self._children[node].items())
+                children = self._children[node].items()
+                moves.extend((child, edits + (skipped != ANY_ENDING)) for skipped, child in children)
         return reached
 
     def _number(self, reached: dict[int, int]) -> int:

@@ -81,9 +81,9 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
 
 def _detections(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per match of a rule in a text's ``words``, and one without a rule for a text that has none."""
+    priorities, whole_words = list(CONFIDENCE), "(?<![^ ])(?:{})(?![^ ])".format
     table = [
-        asdict(rule)
-        | {"pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])", "number": number, "priority": [*CONFIDENCE].index(rule.kind)}
+        asdict(rule) | {"pattern": whole_words(rule.pattern), "number": number, "priority": priorities.index(rule.kind)}
         for number, rule in enumerate(rules)
     ]
     keywords = sorted({keyword for rule in rules for keyword in rule.keywords})

@@ -84,10 +84,11 @@ def near_duplicate_groups(documents: DataFrame, options: JoinOptions = JoinOptio
 def without_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """One row, unchanged, of the first document of each group, and all rows without an id."""
     later = near_duplicate_groups(documents, options).where(~F.col("kept"))
-    identified = packed(documents.where(F.col("doc_id").isNotNull()), doc_id=F.col("doc_id"), version=F.xxhash64("text"))
+    has_id = F.col("doc_id").isNotNull()
+    identified = packed(documents.where(has_id), doc_id=F.col("doc_id"), version=F.xxhash64("text"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
     firsts = identified.join(later, "doc_id", "left_anti").withColumn("copy", copy).where(F.col("copy") == 1)
-    return firsts.select("row.*").union(documents.where(F.col("doc_id").isNull()))
+    return firsts.select("row.*").union(documents.where(~has_id))
 
 
 def _with_first_copy(texts: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:

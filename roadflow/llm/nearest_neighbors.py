@@ -58,8 +58,7 @@ def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float =
     rows, [dimensions] = kept.keep_measured(_usable(embeddings, "vec_id"), F.max(F.size("embedding")))
     dimensions = dimensions or 1
     with Scratch(spark) as scratch:
-        nodes = rows.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
-        graph, [size] = scratch.keep_measured(_empty_lists(nodes, dimensions), F.count("*"))
+        graph, [size] = scratch.keep_measured(_empty_lists(rows, dimensions), F.count("*"))
         busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BLOCK_NODES)
         blocks = max(math.ceil(size * 2 * degree * max(dimensions, 2 * degree) / _NUMBERS_PER_BLOCK), busy_cores, 1)
         groups = max(size // (degree + 1), 1)
@@ -85,11 +84,12 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
     spark = queries.sparkSession
     capacity = max(beam, k + 1)
     with Scratch(spark) as scratch:
-        asked, [size] = scratch.keep_measured(_usable(queries, "query_id").distinct(), F.count("*"))
-        tasks = max(math.ceil(size / _QUERIES_PER_TASK), min(index.blocks, spark.sparkContext.defaultParallelism))
+        asked = scratch.keep(_usable(queries, "query_id").distinct())
         starts = F.array_append(_random_groups(index.groups, _ENTRY_GROUPS), F.col("owner"))
-        distinct = asked.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
-        beams, changed = scratch.keep(_empty_lists(distinct, index.dimensions).withColumn("fresh", starts)), size
+        unstarted = _empty_lists(asked, index.dimensions).withColumn("fresh", starts)
+        beams, [size] = scratch.keep_measured(unstarted, F.count("*"))
+        tasks = max(math.ceil(size / _QUERIES_PER_TASK), min(index.blocks, spark.sparkContext.defaultParallelism))
+        changed = size
         while changed >= max(size, 1):
             offers = _visit(index, beams, capacity, tasks, scratch)
             beams, changed = _accept(beams, offers, capacity, tasks, scratch)
@@ -104,7 +104,9 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return usable.select(F.col(key).cast("long"), "embedding", F.xxhash64("embedding").alias("node"))
 
 
-def _empty_lists(owners: DataFrame, dimensions: int) -> DataFrame:
+def _empty_lists(rows: DataFrame, dimensions: int) -> DataFrame:
+    """One list per distinct vector."""
+    owners = rows.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
     zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))
     return owners.select(
         "owner",
@@ -137,7 +139,8 @@ def _links(graph: DataFrame, degree: int) -> DataFrame:
 
 def _neighborhoods(links: DataFrame, graph: DataFrame, blocks: int) -> DataFrame:
     """The links joined with their members' vectors, in parcels addressed to the ``block`` of their hubs."""
-    nodes, linked = _in_parts(graph.select("owner", "vector", "bound"), "owner", blocks), _in_parts(links, "member", blocks)
+    nodes = _in_parts(graph.select("owner", "vector", "bound"), "owner", blocks)
+    linked = _in_parts(links, "member", blocks)
     schema = f"{PARCEL}, vectors {graph.schema['vector'].dataType.simpleString()}"
     return nodes.cogroup(linked).applyInArrow(lambda lists, own: pack_neighborhoods(blocks, lists, own), schema)
 
@@ -154,9 +157,9 @@ def _visit(index: NeighborIndex, beams: DataFrame, capacity: int, tasks: int, sc
     def block_of(hub: Column) -> Column:
         return F.pmod(hub, F.lit(index.blocks))
 
-    visits = beams.withColumn("block", F.explode(F.array_distinct(F.transform("fresh", block_of)))).select(
-        "block", "owner", "vector", "bound", F.filter("fresh", lambda hub: block_of(hub) == F.col("block")).alias("hubs")
-    )
+    hubs = F.filter("fresh", lambda hub: block_of(hub) == F.col("block"))
+    by_block = beams.withColumn("block", F.explode(F.array_distinct(F.transform("fresh", block_of))))
+    visits = by_block.select("block", "owner", "vector", "bound", hubs.alias("hubs"))
     load = F.size("hubs") / (_QUERIES_PER_TASK * DEGREE)
     sides = in_lanes(index.neighborhoods, visits, "block", load, F.col("owner"), scratch)
     visited, visiting = (_grouped(side, index.blocks, "block", "lane") for side in sides)

@@ -12,7 +12,10 @@ from roadflow.llm.arrays import list_array, owners_of, ranges, run_offsets, unne
 
 OFFERS = "part long, owners array<long>, nodes array<long>, scores array<double>"
 # The parcel's vectors follow, as one array of their own type. Each member has ``link_counts`` of the hubs.
-PARCEL = "block long, members array<long>, bounds array<double>, link_counts array<long>, hubs array<long>, is_fresh array<boolean>"
+PARCEL = (
+    "block long, members array<long>, bounds array<double>, "
+    "link_counts array<long>, hubs array<long>, is_fresh array<boolean>"
+)
 
 _NUMBERS_AT_ONCE = 1 << 19
 
@@ -99,7 +102,8 @@ def accept_offers(capacity: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
     """The lists with their best offers merged in; ``fresh`` are the nodes that are new to a list."""
     (own_nodes, lengths), owners = unnest(lists["nodes"]), pd.Index(lists["owner"].to_numpy())
     rows = np.concatenate([owners_of(lengths), owners.get_indexer(unnest(offers["owners"])[0])])
-    nodes, scores = (np.concatenate([unnest(side[name])[0] for side in (lists, offers)]) for name in ("nodes", "scores"))
+    nodes = np.concatenate([own_nodes, unnest(offers["nodes"])[0]])
+    scores = np.concatenate([unnest(side["scores"])[0] for side in (lists, offers)])
     best = _best(rows, pd.factorize(nodes)[0], scores, capacity)
     fresh = best[best >= own_nodes.size]
 

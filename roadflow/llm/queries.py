@@ -122,7 +122,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth id."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0).select(F.col("vec_id").alias("query_id"), "embedding")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0).withColumn("query_id", F.col("vec_id"))
     return search(build_index(embeddings), queries, NEIGHBORS)
 
 
@@ -157,4 +157,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = is_held_out(F.col("doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -31,7 +31,9 @@ MAX_TERMS = 5000
 _MISSPELLED, _QUOTED, _REPORTED, _ADDRESSED = 0.5, 0.1, 0.3, 1.5
 _CONTEXT_BYTES = 160
 _CUE_WORDS = 3
-_REPORTING_CUES = frozenset(b"said says wrote called quoted quote word words term slur sagte wort mot dijo palabra".split())
+_REPORTING_CUES = frozenset(
+    b"said says wrote called quoted quote word words term slur sagte wort mot dijo palabra".split()
+)
 _ADDRESS_CUES = frozenset(b"you your yourself dich dein vous toi eres usted".split())
 _OPEN_QUOTATION = re.compile(rb'(?<![^\s(:])"(?!\s)[^"\n]*\Z')
 _CLOSED_QUOTATION = re.compile(rb'[^"\n]*"')
@@ -124,7 +126,8 @@ def fit_toxicity(
         lexicon = _lexicon(log_odds, harmless)
         # A toxic example is scored by the lexicon that would have been learned without it, as a new text is.
         of_toxic = examples.where(is_toxic).select("label", *_features(_lexicon(log_odds, harmless, left_out=gain)))
-        scored = np.array(sorted(examples.where(~is_toxic).select("label", *_features(lexicon)).union(of_toxic).collect()))
+        of_clean = examples.where(~is_toxic).select("label", *_features(lexicon))
+        scored = np.array(sorted(of_clean.union(of_toxic).collect()))
     intercept, slopes = lasso_logistic(scored[:, 1:], scored[:, 0], _PENALTY)
     return ToxicityModel(lexicon, intercept, max(float(slopes[0]), 0.0), min(float(slopes[1]), 0.0))
 

@@ -61,7 +61,8 @@ def near_duplicate_groups(documents: Iterable[Document]) -> list[tuple[int, int,
             shared.update(holders[shingle])
             holders[shingle].append(doc_id)
         links += [(doc_id, other) for other, n in shared.items() if 100 * n >= 75 * (len(own) + sizes[other] - n)]
-    return [(doc_id, sizes[doc_id], first, doc_id == first) for doc_id, first in smallest_reachable(sizes, links).items()]
+    firsts = smallest_reachable(sizes, links)
+    return [(doc_id, sizes[doc_id], first, doc_id == first) for doc_id, first in firsts.items()]
 
 
 def benchmark_hits(documents: Iterable[Document], items: Iterable[Document]) -> list[tuple[int, int, int, list[str]]]:
@@ -83,7 +84,9 @@ def benchmark_hits(documents: Iterable[Document], items: Iterable[Document]) ->
     return results
 
 
-def recall(ids: np.ndarray, vectors: np.ndarray, found: Iterable[tuple[int, int]], queries: Sequence[int], k: int) -> float:
+def recall(
+    ids: np.ndarray, vectors: np.ndarray, found: Iterable[tuple[int, int]], queries: Sequence[int], k: int
+) -> float:
     """The share of the queries' true ``k`` nearest that are among the (query, row) pairs ``found``."""
     pairs, hits = set(found), 0
     for query in queries:

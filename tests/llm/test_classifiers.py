@@ -30,11 +30,13 @@ def labelled():
     return documents([*rows, rows[0], (500, "x"), (501, None), (None, "y")]), frame(LABEL, labels + odd_labels)
 
 
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=8)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéx", max_size=8))
+)
 @settings(deadline=None, database=None)
 def test_the_automaton_finds_the_closest_term_within_its_edits(allowed, words):
     def closest(word: str) -> tuple[int, int]:
-        distances = [(brute_force.edit_distance(word, term), number, allowed[term]) for number, term in enumerate(allowed)]
+        distances = [(brute_force.edit_distance(word, term), n, allowed[term]) for n, term in enumerate(allowed)]
         return min(((edits, number) for edits, number, most in distances if edits <= most), default=(0, -1))
 
     terms, edits = LexiconAutomaton(allowed).match(words)
@@ -77,7 +79,8 @@ def test_the_lexicon_learns_new_terms_and_their_harmless_look_alikes(labelled):
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality_rules])
 def test_held_out_labels_and_the_layout_do_not_change_a_model(labelled, fit):
     texts, labels = labelled
-    flipped = {name: F.when(is_held_out(F.col("doc_id")), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
+    flip = is_held_out(F.col("doc_id")).cast("int")
+    flipped = {name: F.col(name).bitwiseXOR(flip) for name in ("quality", "toxic")}
     assert fit(texts.repartition(3), labels.withColumns(flipped)) == fit(texts, labels)
 
 

@@ -32,7 +32,8 @@ def benchmark(items):
 def test_hits_and_odd_rows_match_brute_force(broadcast_bytes):
     given_rows = with_clashing_columns(documents(ROWS), "n_words", "item_ids")
     found = with_benchmark_hits(given_rows, benchmark(ITEMS), max_broadcast_bytes=broadcast_bytes).collect()
-    assert_rows([(row.doc_id, row.n_words, row.n_hit, row.item_ids) for row in found], brute_force.benchmark_hits(ROWS, ITEMS))
+    expected = brute_force.benchmark_hits(ROWS, ITEMS)
+    assert_rows([(row.doc_id, row.n_words, row.n_hit, row.item_ids) for row in found], expected)
     assert [row.hit_spans for row in found if row.doc_id == 3] == [[(0, 12), (18, 28)]] * 2
     assert_carried(found)
 

@@ -50,7 +50,8 @@ def test_ties_partial_overlaps_and_the_keyword_gate():
 
 
 def test_odd_rows_and_a_plan_without_python(capsys):
-    rows = [(1, None), (2, ""), (None, "MIT license"), *[(3, "isc license")] * 2, (4, f"{prose(1, 10)} mit license " * 5000)]
+    rows = [(1, None), (2, ""), (None, "MIT license"), *[(3, "isc license")] * 2]
+    rows.append((4, f"{prose(1, 10)} mit license " * 5000))
     scanned = scan_licenses(with_clashing_columns(documents(rows), "labels", "score"))
     found = [(row.doc_id, row.n_words, len(row.detections), row.labels) for row in scanned.collect()]
     expected = [(1, 0, 0, []), (2, 0, 0, []), (None, 2, 1, ["mit"]), (3, 2, 1, ["isc"]), (4, 60_000, 5000, ["mit"])]

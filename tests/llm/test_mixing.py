@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from random import Random
 
@@ -26,7 +27,7 @@ def test_positions_invert_the_integral_of_each_schedule():
     ordered = in_training_order(plan).collect()
     assert [row.position for row in ordered] == sorted(row.position for row in ordered)
     shares = [(number + 0.5) / 50 for number in range(50)]
-    inverses = {"flat": lambda share: share, "rising": lambda share: share**0.5, "late": lambda share: (1 + share**0.5) / 2}
+    inverses = {"flat": lambda share: share, "rising": math.sqrt, "late": lambda share: (1 + math.sqrt(share)) / 2}
     for source, inverse in inverses.items():
         assert [row.position for row in ordered if row.source == source] == pytest.approx(list(map(inverse, shares)))
 
@@ -65,11 +66,13 @@ def test_schedules_are_dealt_by_code_point_with_null_last():
 def test_each_source_of_a_whole_dataset_comes_within_half_a_document_of_its_target(spark, sample_dir):
     known = {doc_id: rest for doc_id, *rest in table_rows(sample_dir, "documents", "doc_id", "source", "text")}
     mix = queries.source_mix(spark, sample_dir).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {key: len(brute_force.blank_words(row[1])) for key, row in known.items()}
+    sizes = {doc_id: len(brute_force.blank_words(text)) for doc_id, (_, text) in known.items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == sizes
     assert (mix.taken <= 3 * mix["size"]).all()
     by_source = mix.groupby([known[doc_id][0] for doc_id in mix.doc_id])
     targets = by_source.target.first()
     assert targets.sum() == pytest.approx(mix["size"].sum())
     assert ((by_source.taken.sum() - targets).abs() <= by_source["size"].max() / 2).all()
     per_weight = targets / [place % 3 + 1 for place in range(len(targets))]
-    assert list(per_weight[targets < 3 * by_source.source_size.first()].round(6).unique()) == [round(per_weight.max(), 6)]
+    below_limit = per_weight[targets < 3 * by_source.source_size.first()]
+    assert list(below_limit.round(6).unique()) == [round(per_weight.max(), 6)]

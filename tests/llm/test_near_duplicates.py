@@ -38,11 +38,16 @@ def test_a_hot_group_with_near_misses_and_boilerplate_matches_brute_force_when_n
     texts = [edited(random.choice([0, 1, 2, 3, 4, 6])) for _ in range(150)]
     texts += [f"{prose(1, 40)} {prose(seed // 2, 25)} {seed}" for seed in range(10, 160)]
     rows = list(zip(random.sample(range(1000), len(texts)), texts))
-    assert_rows(near_duplicate_groups(documents(rows), JoinOptions(node_size=6)), brute_force.near_duplicate_groups(rows))
+    found = near_duplicate_groups(documents(rows), JoinOptions(node_size=6))
+    assert_rows(found, brute_force.near_duplicate_groups(rows))
 
 
 def test_sketches_never_rule_out_a_pair_that_is_right_at_the_threshold():
-    pairs = [(numbered(at, at + 7 * n + 4), numbered(at + n, at + 8 * n + 4)) for n in (1, 30, 900) for at in range(0, 50_000, 999)]
+    pairs = [
+        (numbered(first, first + 7 * shift + 4), numbered(first + shift, first + 8 * shift + 4))
+        for shift in (1, 30, 900)
+        for first in range(0, 50_000, 999)
+    ]
     summary = shingles.summarize(5, [text.encode() for pair in pairs for text in pair])
     sketches = shingles.Sketches(summary.field("sketch"), summary.field("n_shingles").to_numpy(), 75)
     left = np.arange(0, 2 * len(pairs), 2)

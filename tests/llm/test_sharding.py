@@ -17,7 +17,8 @@ POINT = "doc_id long, x long, y string"
 
 def assert_gapless(placed):
     sizes = Counter(row.shard for row in placed)
-    assert_rows([(row.shard, row.slot) for row in placed], [(shard, slot) for shard in sizes for slot in range(sizes[shard])])
+    slots = [(shard, slot) for shard in sizes for slot in range(sizes[shard])]
+    assert_rows([(row.shard, row.slot) for row in placed], slots)
 
 
 @pytest.mark.parametrize(("axes", "bits"), [("a", 4), ("ab", 4), ("abc", 3), ("abcde", 2)])
@@ -33,7 +34,8 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
     write_shards(with_shards(grid, ["x", "y"], 16, F.lit(1)), str(tmp_path / "shards"))
     bounds = shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["x", "y"]).collect()
     assert [row.rows for row in bounds] == [64] * 16
-    assert sum(row.x.min <= 27 <= row.x.max for row in bounds) == sum(row.y.min <= "20" <= row.y.max for row in bounds) == 4
+    assert sum(row.x.min <= 27 <= row.x.max for row in bounds) == 4
+    assert sum(row.y.min <= "20" <= row.y.max for row in bounds) == 4
 
 
 def test_a_hot_cell_odd_rows_and_a_plan_without_python(capsys):

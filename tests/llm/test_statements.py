@@ -13,5 +13,5 @@ def test_query_matches_its_statement(spark, sample_dir, name):
     for table in ("documents", "benchmark"):
         connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
     expected, found = connection.sql(queries.statement(name)), getattr(queries, name)(spark, sample_dir)
-    assert found.dtypes == [(column, SPARK_TYPE_OF[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+    assert found.dtypes == list(zip(expected.columns, (SPARK_TYPE_OF[str(kind)] for kind in expected.types)))
     assert_rows(found, expected.fetchall())

@@ -17,10 +17,9 @@ def test_matching_statistics_see_only_earlier_documents(passages, probe, doc_id)
     automaton = SuffixAutomaton()
     for number, passage in enumerate(passages):
         automaton.add(list(passage), number)
-    expected = [
-        max((stop - start for start in range(stop) for known in passages[:doc_id] if probe[start:stop] in known), default=0)
-        for stop in range(1, len(probe) + 1)
-    ]
+    earlier = "|".join(passages[:doc_id])
+    prefixes = [probe[:stop] for stop in range(1, len(probe) + 1)]
+    expected = [sum(prefix[start:] in earlier for start in range(len(prefix))) for prefix in prefixes]
     assert automaton.matching_statistics(list(probe), doc_id) == expected
 
 
