@@ -50,10 +50,10 @@ def congestion_clusters(
     threshold: float = CONGESTED_BELOW_KMH,
 ) -> DataFrame:
     """Group the roads that are congested in the same hour into jams, through chains of neighbors."""
-    scratch = Scratch(hourly.sparkSession)
-    network = RoadNetwork(roads, scratch, radius_m)
     congested = _congested(hourly, threshold).select("road_id", "hour_ts", "vehicle_count")
-    members = scratch.keep(connect_road_periods(congested, "hour_ts", network, scratch))
+    with Scratch(hourly.sparkSession) as scratch:
+        network = RoadNetwork(roads, scratch, radius_m)
+        members = Scratch(scratch.spark).keep(connect_road_periods(congested, "hour_ts", network, scratch))
     clusters = members.groupBy("component").agg(
         F.min("road_id").alias("cluster_id"),
         F.count("*").alias("cluster_roads"),
@@ -116,14 +116,15 @@ def congestion_origins(
 
     Congestion leads to congestion one hour later on the same road or a neighbor. Ties go to the smaller id.
     """
-    scratch = Scratch(hourly.sparkSession)
-    network = RoadNetwork(roads, scratch, radius_m)
-    congested = _congested(hourly, threshold).join(network.sites, "road_id")
     itself = F.struct("hour_ts", F.min("road_id").alias("road_id"), "site")
-    nodes = scratch.keep(congested.groupBy("site", "hour_ts").agg(itself.alias("origin")))
-    origins = _hand_down_origins(nodes, network, scratch)
+    with Scratch(hourly.sparkSession) as scratch:
+        network = RoadNetwork(roads, scratch, radius_m)
+        congested = _congested(hourly, threshold).select("road_id", "hour_ts").join(network.sites, "road_id")
+        nodes = scratch.keep(congested.groupBy("site", "hour_ts").agg(itself.alias("origin")))
+        origins = congested.join(_hand_down_origins(nodes, network, scratch), ["site", "hour_ts"])
+        traced = Scratch(scratch.spark).keep(origins.select("road_id", "hour_ts", "origin"))
     age = seconds_between(F.col("origin.hour_ts"), F.col("hour_ts")) / HOUR
-    return congested.join(origins, ["site", "hour_ts"]).select(
+    return traced.select(
         "road_id",
         "hour_ts",
         F.when(age > 0, F.col("origin.road_id")).otherwise(F.col("road_id")).alias("origin_road"),

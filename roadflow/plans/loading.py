@@ -53,7 +53,11 @@ def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer unscreened rows to the three serving tables; count the outcomes and the rows that each table ends with."""
     settings = sandbox(spark, data_dir, ROADS, READINGS, STATISTICS)
-    offers = [("roads", ROADS, "road_imports"), ("events", READINGS, "raw_events"), ("stats", STATISTICS, "curated_hourly")]
+    offers = [
+        ("roads", ROADS, "road_imports"),
+        ("events", READINGS, "raw_events"),
+        ("stats", STATISTICS, "curated_hourly"),
+    ]
     reports = []
     for target, table, source in offers:
         outcomes = load.offer_rows(spark, settings, table, read_table(spark, data_dir, source))

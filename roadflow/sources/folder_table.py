@@ -260,7 +260,8 @@ class FolderTable:
         return filed.select(*self.schema.names)
 
     def _rewrite_folders(self, state: Mapping[str, Any]) -> None:
-        self._write(self._filed(self._staged_rows(state)), self.root, mode="overwrite", partitionOverwriteMode="dynamic")
+        filed = self._filed(self._staged_rows(state))
+        self._write(filed, self.root, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def _write(self, filed: DataFrame, root: str, **options: str) -> None:
         if self.rebalance:

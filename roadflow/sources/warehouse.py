@@ -46,7 +46,8 @@ class Warehouse(Database):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         folders = self._settled(table)
-        folders.add(rows, inspect=lambda staged: self._enforce(table, folders.read(), staged, folders.read_beside(staged)))
+        stored = folders.read()
+        folders.add(rows, inspect=lambda staged: self._enforce(table, stored, staged, folders.read_beside(staged)))
 
     def overwrite_statistics(self, rows: DataFrame) -> None:
         folders = self._settled(STATISTICS)

@@ -98,7 +98,7 @@ def confirm_jams(
         with Scratch(seen.spark) as scratch:
             arrived = scratch.keep(batch.distinct())
             around = _instants_around(F.col("event_ts"), before=within, after=within, step=HOUR)
-            earlier = seen.read(seen.folders_of(arrived.select(around.alias("event_ts"))))
+            earlier = seen.read_beside(arrived.select(around.alias("event_ts")))
             roads = arrived.select("road_id").distinct()
             relevant = earlier.join(roads, "road_id", "left_semi").unionByName(arrived)
             confirmed.append_new(confirmations(relevant, within), CONFIRMED_READING.names)

@@ -71,7 +71,8 @@ def test_a_run_for_some_days_opens_and_changes_no_other(spark, settings, capsys)
     assert [run.inserted for run in runs] == [1, 0]
     assert_rows(database.read(STATISTICS), [(1, "A1", at(24), 13.0, 7, 0.5)])
     assert sorted(column(curated.read(), "hour_ts")) == [at(0), at(24)]
-    assert sorted(column(spark.read.parquet(settings.raw_reports_path))) == ["congested_hours", "day_type", "speed_by_hour"]
+    reports = column(spark.read.parquet(settings.raw_reports_path))
+    assert sorted(reports) == ["congested_hours", "day_type", "speed_by_hour"]
 
 
 def test_a_backfill_replaces_only_its_days(spark, settings):

@@ -28,7 +28,8 @@ def test_each_constraint_counts_its_own_rows_and_zero_passes():
 
 
 def test_two_rows_make_a_duplicate_and_nulls_and_nans_equal_themselves():
-    copies, conflict = [("A1", at(0), NAN, None, 1.0)] * 2, [("A1", at(1), 5.0), ("A1", at(1), 5.0), ("A1", at(1), None)]
+    copies = [("A1", at(0), NAN, None, 1.0)] * 2
+    conflict = [("A1", at(1), 5.0), ("A1", at(1), 5.0), ("A1", at(1), None)]
     curated = hourly(*copies, *conflict, ("A1 ", at(0), 5.0), *[("A1", None, 5.0)] * 2)
     assert_rows(audits.duplicate_keys(curated), [("A1", at(0), 2, 1), ("A1", at(1), 3, 2)])
 
@@ -100,7 +101,8 @@ def test_a_calibration_needs_ten_pairs():
         return [event(source=source, ts=text_at(hour), speed_kmh=speed) for hour, speed in enumerate(speeds)]
 
     speeds = [float(speed) for speed in range(10)]
-    rows = events(*reported("sensor", [3 + 2 * x for x in speeds]), *reported("api", speeds), *reported("gps", speeds[:9]))
+    detector = reported("sensor", [3 + 2 * speed for speed in speeds])
+    rows = events(*detector, *reported("api", speeds), *reported("gps", speeds[:9]))
     assert_rows(regression.source_calibration(rows), [("harbor", "api", 10, 3.0, 2.0, 0.0)])
 
 
@@ -148,7 +150,11 @@ def test_a_rolling_day_leaves_out_the_hour_exactly_24_back():
 def test_an_episode_crosses_midnight_and_ends_at_twenty_or_a_missing_hour():
     speeds = {23: 19.9, 24: 5.0, 25: 20.0, 26: 7.0, 28: 8.0}
     found = trends.congestion_episodes(hourly(*(("A1", at(hour), speed, 10, hour) for hour, speed in speeds.items())))
-    expected = [(at(23), at(24), 2, 5.0, 20, 24.0), (at(26), at(26), 1, 7.0, 10, 26.0), (at(28), at(28), 1, 8.0, 10, 28.0)]
+    expected = [
+        (at(23), at(24), 2, 5.0, 20, 24.0),
+        (at(26), at(26), 1, 7.0, 10, 26.0),
+        (at(28), at(28), 1, 8.0, 10, 28.0),
+    ]
     assert_rows(found, [("A1", *row) for row in expected])
 
 

@@ -114,7 +114,8 @@ def test_only_one_whole_json_object_has_keys():
 
 def test_fields_keep_the_text_of_their_numbers():
     def field(value):
-        return json_values.field_text(json_values.object_fields(F.concat(F.lit('{"a": '), value, F.lit("}")), ["a"])["a"])
+        sent = json_values.object_fields(F.concat(F.lit('{"a": '), value, F.lit("}")), ["a"])
+        return json_values.field_text(sent["a"])
 
     as_sent = ["1e3", "-0.10", "0.12345678901234567890123", '[1E+2,{"a":2.50},"3"]', "true"]
     assert_results(field, {text: text for text in as_sent} | {'"x\\": 1e3, "': 'x": 1e3, ', "null": None})

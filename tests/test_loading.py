@@ -167,13 +167,15 @@ def test_offered_rows_get_the_first_outcome_that_applies(spark, any_settings, da
     flawed = [("x" * 65, None, -1.0), ("x" * 65, at(1), -1.0), ("Z9", at(1), NAN), ("Z9", at(1), 0.0)]
     rivals = [("A1", at(0), 5.0), ("A1", at(1), 5.0), ("A1", at(1), 5.0), ("A1", at(1), 6.0)]
     outcomes = load.offer_rows(spark, any_settings, STATISTICS, hourly(*flawed, *rivals))
-    assert dict(outcomes.collect()) == {"not_null": 1, "length": 1, "check": 1, "foreign_key": 1, "unique": 3, "stored": 1}
+    expected = {"not_null": 1, "length": 1, "check": 1, "foreign_key": 1, "unique": 3, "stored": 1}
+    assert dict(outcomes.collect()) == expected
     assert_rows(database.read(STATISTICS), [*STORED, (10, "A1", at(1), 5.0, 10, 1.0)])
 
 
 def test_a_stopped_replay_of_the_quarantine_loses_and_doubles_no_row(spark, settings):
     database = fill(spark, settings)
-    curated_folder(spark, settings.curated_path).overwrite(hourly(("B2", at(1), 5.0), ("B2", at(30), 6.0), ("Z9", at(1), 7.0)))
+    unregistered = hourly(("B2", at(1), 5.0), ("B2", at(30), 6.0), ("Z9", at(1), 7.0))
+    curated_folder(spark, settings.curated_path).overwrite(unregistered)
     load.load_curated(spark, settings)
     database.append(ROADS, roads("B2"))
     with crash_at(FolderTable, "replace"):

@@ -140,6 +140,7 @@ def test_a_repeated_extra_member_is_harmless_and_a_quoted_feature_is_none():
 
 def test_a_document_of_over_128_mib_is_imported(spark):
     padded = json.dumps(feature(note="x" * 2**20))
-    body = F.concat(F.lit(geojson.COLLECTION_HEAD), F.repeat(F.lit(f"{padded},"), "id"), F.lit(f"7{geojson.COLLECTION_TAIL}"))
+    features = F.repeat(F.lit(f"{padded},"), "id")
+    body = F.concat(F.lit(geojson.COLLECTION_HEAD), features, F.lit(f"7{geojson.COLLECTION_TAIL}"))
     large = spark.range(129, 130).select(F.col("id").alias("document_id"), body.alias("body"))
     assert geojson.import_features(large).count() == 129

@@ -54,7 +54,8 @@ def test_the_outlook_beats_each_road_s_mean_on_the_events_that_followed(spark, s
     assert (rows.predicted_speed >= 0).all() and rows.probability.between(0, 1).all()
     means = dict(exact_rows("SELECT road_id, avg(avg_speed) FROM traffic_hourly_stats GROUP BY ALL", sample_dir))
     scored = rows.assign(road_mean=rows.road_id.map(means)).dropna()
-    model_error, mean_error = ((scored[name] - scored.observed_speed).abs().mean() for name in ("predicted_speed", "road_mean"))
+    model_error = (scored.predicted_speed - scored.observed_speed).abs().mean()
+    mean_error = (scored.road_mean - scored.observed_speed).abs().mean()
     assert model_error <= 0.8 * mean_error
     is_congested = scored.observed_speed < 20
     congested, free = scored.probability[is_congested].to_numpy(), scored.probability[~is_congested].to_numpy()
@@ -188,8 +189,9 @@ def test_planted_incidents_are_found_on_sparse_and_unregistered_roads_and_nowher
     random, names = Random(3), [f"R{number}" for number in range(60)]
     # A third of the roads have statistics, a third only these few bursts of readings, and a third no entry either.
     planted = {name: random.choice([10, 13, 16]) for name in names[::2]}
+    means = dict.fromkeys(planted.items(), 25)
     reported = [
-        event(road_id=name, ts=text_at(96 + hour, minute), speed_kmh=random.gauss(25 if planted.get(name) == hour else 70, 4))
+        event(road_id=name, ts=text_at(96 + hour, minute), speed_kmh=random.gauss(means.get((name, hour), 70), 4))
         for name in names
         for hour in (10, 13, 16)
         for minute in range(0, 25, 5)

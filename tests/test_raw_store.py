@@ -13,7 +13,7 @@ from roadflow.jobs.ingest import archive_expired, compact_raw_store, ingest_feed
 from roadflow.plans.raw_store import raw_store_compaction
 from roadflow.plans.sandbox import external_table_name
 from roadflow.scratch import Scratch
-from roadflow.sources import files, landing
+from roadflow.sources import landing
 from roadflow.sources.folder_table import FolderTable
 from roadflow.sources.raw_store import (
     FilingIndex,
@@ -141,7 +141,8 @@ def test_archiving_survives_a_stop_and_spares_folders_that_name_no_expired_date(
     assert data_files(store.root) == written
     for _ in range(2):
         archive_expired(spark, settings, date(2025, 3, 4))
-        assert_rows(event_archive(spark, settings.archive_path).read().drop("message_id", "source_file"), events(*expired))
+        archived = event_archive(spark, settings.archive_path).read()
+        assert_rows(archived.drop("message_id", "source_file"), events(*expired))
     assert_rows(store.read().drop("message_id"), events(*staying))
     [originals] = Path(settings.archive_path, "_originals").iterdir()
     assert data_files(store.root) | data_files(str(originals)) == written

@@ -156,7 +156,8 @@ def test_a_delivery_of_any_number_of_files_counts_every_punctual_event(spark, tm
 
 def test_a_batch_for_one_road_leaves_most_files_untouched(spark, tmp_path):
     names = [f"R{number}" for number in range(40)]
-    live, spells = monitors.live_table(spark, str(tmp_path / "live"), 6), jams.spells_table(spark, str(tmp_path / "spells"), 6)
+    live = monitors.live_table(spark, str(tmp_path / "live"), buckets=6)
+    spells = jams.spells_table(spark, str(tmp_path / "spells"), buckets=6)
     jobs = {
         live.root: lambda source: monitors.live_map(source, roads(*names), monitors.live_table(spark, live.root, 2)),
         spells.root: lambda source: jams.track_jams(source, spells),
