@@ -194,10 +194,14 @@ def _without_near_copies(sample: DataFrame) -> tuple[DataFrame, int, int]:
     return sample.join(F.broadcast(ids), "doc_id"), len(toxic), len(clean)
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:length] + ANY_ENDING for length in _STEM_LENGTHS if length < len(word)]
+
+
 def _candidate_terms(texts: list[bytes]) -> pa.Array:
     """Each text's distinct words and stems."""
     words, vocabulary, entries = _vocabulary(texts)
-    forms = [[word, *(word[:n] + ANY_ENDING for n in _STEM_LENGTHS if n < len(word))] for word in vocabulary]
+    forms = [[word, *_stems(word)] for word in vocabulary]
     held = (np.unique(own).tolist() for own in np.split(entries, words.offsets[1:-1]))
     return pa.array([list({form for entry in own for form in forms[entry]}) for own in held], pa.list_(pa.string()))
 
@@ -210,7 +214,10 @@ def _likely_terms(
     rated = counts.select("term", (F.col("toxic") * gain + F.col("clean") * loss).alias("log_ratio"))
     could_count = probability(F.col("log_ratio") + _PRIOR_LOG_ODDS) >= _MIN_WEIGHT
     likeliest = rated.where(is_seed | could_count).orderBy(~is_seed, F.desc("log_ratio"), "term")
-    ratios = dict.fromkeys(seed_terms, 0.0) | dict(likeliest.take(max_terms + len(seed_terms)))
+    found = set(map(tuple, likeliest.take(max_terms + len(seed_terms))))
+    # A stem that tells no more than one of its words would only add that word's innocent relatives.
+    idle_stems = {(stem, ratio) for term, ratio in found for stem in _stems(term.removesuffix(ANY_ENDING))}
+    ratios = dict.fromkeys(seed_terms, 0.0) | dict(found - idle_stems)
     return {term: ratio + (_SEED_LOG_ODDS if term in seed_terms else _PRIOR_LOG_ODDS) for term, ratio in ratios.items()}
 
 

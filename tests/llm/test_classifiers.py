@@ -65,7 +65,7 @@ def test_misspellings_count_quotations_do_not_and_odd_rows_are_clean():
     model = ToxicityModel(Lexicon({"idiot": 1.0, "moron": 1.0, "idiom": 0.0}))
     rows = with_clashing_columns(documents([(None, text) for text in expected] * 2), "score")
     scored = with_toxicity_score(rows, model).collect()
-    assert [row.score >= 0.6 for row in scored] == [*expected.values()] * 2
+    assert [row.score > 0.5 for row in scored] == [*expected.values()] * 2
     assert_carried(scored)
     assert with_toxicity_score(documents([]), model).collect() == []
 
@@ -73,7 +73,7 @@ def test_misspellings_count_quotations_do_not_and_odd_rows_are_clean():
 def test_the_lexicon_learns_new_terms_and_their_harmless_look_alikes(labelled):
     weights = fit_toxicity(*labelled).lexicon.weights
     assert (weights["glorb"], weights["glorp"]) == (pytest.approx(1), 0)
-    assert weights["idiot"] > 0.9
+    assert weights["idiot"] > 0.9 and "glor*" not in weights
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality_rules])
