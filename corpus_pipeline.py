@@ -4,6 +4,8 @@ A stage takes the session, all documents that the stage before it kept, and the
 return the columns they were given, whatever their names, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,11 @@ from roadflow.llm.decontamination import without_contaminated
 from roadflow.llm.mixing import in_training_order, with_training_positions
 from roadflow.llm.near_duplicates import without_near_duplicates
 from roadflow.llm.quality import with_quality_score
-from roadflow.llm.sharding import in_curve_order, with_shards
+from roadflow.llm.sharding import in_curve_order, with_shards, write_shards
 from roadflow.llm.tables import packed
 from roadflow.llm.words import word_count
 from roadflow.scratch import Scratch
+from roadflow.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written = scratch.keep(stage(spark, docs, sf_dir), replacing=written)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a dataset's documents into training shards.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder, which gets one Parquet folder per shard")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

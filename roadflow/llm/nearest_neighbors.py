@@ -55,7 +55,7 @@ def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float =
     """
     spark = embeddings.sparkSession
     kept = Scratch(spark)
-    rows, [dimensions] = kept.keep_measured(_usable(embeddings, "vec_id"), F.max(F.size("embedding")))
+    rows, [dimensions] = kept.keep_measured(usable_vectors(embeddings, "vec_id"), F.max(F.size("embedding")))
     dimensions = dimensions or 1
     with Scratch(spark) as scratch:
         graph, [size] = scratch.keep_measured(_empty_lists(rows, dimensions), F.count("*"))
@@ -84,7 +84,7 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
     spark = queries.sparkSession
     capacity = max(beam, k + 1)
     with Scratch(spark) as scratch:
-        asked = scratch.keep(_usable(queries, "query_id").distinct())
+        asked = scratch.keep(usable_vectors(queries, "query_id").distinct())
         starts = F.array_append(_random_groups(index.groups, _ENTRY_GROUPS), F.col("owner"))
         unstarted = _empty_lists(asked, index.dimensions).withColumn("fresh", starts)
         beams, [size] = scratch.keep_measured(unstarted, F.count("*"))
@@ -98,19 +98,25 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
         return Scratch(spark).keep(_ranked(candidates, index.rows, k, scratch))
 
 
-def _usable(rows: DataFrame, key: str) -> DataFrame:
+def usable_vectors(rows: DataFrame, key: str) -> DataFrame:
+    """The ``key`` and ``embedding`` of the rows that take part, and the ``node`` that stands for the vector."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col(key).isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     return usable.select(F.col(key).cast("long"), "embedding", F.xxhash64("embedding").alias("node"))
 
 
+def padded(dimensions: int) -> Column:
+    """``embedding`` with just so many components; the others could only meet zeros."""
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))
+    return F.slice(F.concat("embedding", zeros), 1, dimensions)
+
+
 def _empty_lists(rows: DataFrame, dimensions: int) -> DataFrame:
     """One list per distinct vector."""
     owners = rows.groupBy(F.col("node").alias("owner")).agg(F.first("embedding").alias("embedding"))
-    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))
     return owners.select(
         "owner",
-        F.slice(F.concat("embedding", zeros), 1, dimensions).alias("vector"),
+        padded(dimensions).alias("vector"),
         F.array().cast("array<long>").alias("nodes"),
         F.array().cast("array<double>").alias("scores"),
         F.array().cast("array<long>").alias("fresh"),

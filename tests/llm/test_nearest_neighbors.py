@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import queries
 from roadflow.llm.nearest_neighbors import build_index, search
+from roadflow.llm.neighbor_recall import measured_recall
 from tests.building import INFINITY, NAN, frame
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -33,13 +34,16 @@ def test_new_queries_find_their_way_through_uneven_norms_and_a_hot_vector():
     vectors = (random.normal(size=(2050, 8)) * random.uniform(0.5, 2, (2050, 1))).astype(np.float32)
     vectors[:2000:3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    found = search(build_index(embeddings(rows[:2000]), degree=12), as_queries(embeddings(rows[2000:])), k=10, beam=40)
+    index, asked = build_index(embeddings(rows[:2000]), degree=12), as_queries(embeddings(rows[2000:]))
+    found = search(index, asked, k=10, beam=40)
     pairs = set(map(tuple, found.select("query_id", "vec_id").collect()))
     recalls = [
         brute_force.recall(np.r_[:2000, query], vectors[np.r_[:2000, query]].astype(float), pairs, [query], 10)
         for query in range(2000, 2050)
     ]
     assert np.mean(recalls) >= 0.9
+    assert measured_recall(index, asked, found, 10) == pytest.approx(np.mean(recalls))
+    assert measured_recall(index, asked, found.where("rank <= 5"), 10) <= 0.5
 
 
 def test_ties_few_candidates_and_odd_rows():
