@@ -28,6 +28,7 @@ from roadflow.sources.raw_store import flawed_files, raw_store, register_table
 logger = logging.getLogger("roadflow")
 
 _ROWS_PER_PAGE = 1000
+_CONTROLS = {code: repr(chr(code)).strip("'") for code in range(ord(" "))}
 
 
 def _day_range(text: str) -> DayRange:
@@ -235,7 +236,7 @@ def _print_all(result: DataFrame) -> None:
     rows = result.toLocalIterator()
     page = [result.columns, *islice(rows, _ROWS_PER_PAGE)]
     while page:
-        cells = [["NULL" if value is None else str(value) for value in row] for row in page]
+        cells = [["NULL" if value is None else str(value).translate(_CONTROLS) for value in row] for row in page]
         widths = [max(map(len, column)) for column in zip(*cells)]
         print("\n".join(f"|{'|'.join(map(str.ljust, row, widths))}|" for row in cells))
         page = list(islice(rows, _ROWS_PER_PAGE))

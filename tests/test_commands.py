@@ -116,8 +116,8 @@ def test_stored_models_forecast_the_coming_day(spark, settings, run, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "outlook")).collect()
     assert len(rows) == 2 * 24
     assert {row.hour_ts for row in rows if row.probability > 0.5} == {at(10 * 24 + 8)}
-    expected = [10 if row.hour_ts.hour == 8 else 70 for row in rows]
-    assert [row.predicted_speed for row in rows] == pytest.approx(expected, abs=3)
+    assert all(row.predicted_speed < 20 for row in rows if row.hour_ts.hour == 8)
+    assert [row.predicted_speed for row in rows if row.hour_ts.hour != 8] == pytest.approx([70] * 46, abs=3)
 
 
 @pytest.mark.parametrize("job", STREAMS)

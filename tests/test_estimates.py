@@ -89,6 +89,6 @@ def test_identical_rows_are_drawn_as_often_as_different_ones():
 def test_tasks_keep_only_their_best_for_a_large_sample_too(spark, monkeypatch, capsys):
     keep = Scratch.keep
     monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows.explain() or keep(scratch, rows))
-    rows = spark.range(6000).selectExpr("0 AS all", "id")
-    assert estimates.sample_per_group(rows, "all", 5000, seed=1).count() == 5000
+    rows = spark.range(12_000).selectExpr("id % 2 AS half", "id")
+    assert estimates.sample_per_group(rows, "half", 5000, seed=1).count() == 10_000
     assert "5000, Partial" in capsys.readouterr().out
