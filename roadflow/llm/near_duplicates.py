@@ -129,7 +129,7 @@ class _Forest:
         return self.labels
 
     def _link_closest_partners(self) -> None:
-        """Confirm one link per document and round, until few pairs of different groups look alike."""
+        """Confirm one link per document and pass, until few pairs of different groups look alike."""
         for attempt in count():
             members, _ = self._open_nodes(self.first_level)
             blocks = F.ceil(F.col("size") / self.options.node_size)

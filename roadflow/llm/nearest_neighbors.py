@@ -1,10 +1,10 @@
 """Approximate search for the largest inner products, on a graph built by NN-descent (Dong, Charikar and Li).
 
-The graph starts at random. Each round joins every node's neighbors, in both directions, with their vectors and
+The graph starts at random. Each pass joins every node's neighbors, in both directions, with their vectors and
 lets them meet: a neighbor's neighbor is likely to be a neighbor. A query then walks the graph greedily. It keeps a
 beam of the best nodes seen and visits the neighbors of each newcomer, until a step brings under one per query.
 
-Nodes are dealt into blocks of bounded size, and a vector travels to a block once per round. Equal vectors are one
+Nodes are dealt into blocks of bounded size, and a vector travels to a block once per pass. Equal vectors are one
 node, and a node that many point to meets only a sample of them, so no neighborhood grows with the data.
 """
 
@@ -30,7 +30,7 @@ BEAM = 200
 
 _NUMBERS_PER_BLOCK = 1 << 24
 _MIN_BLOCK_NODES = 250
-_MAX_ROUNDS = 30
+_MAX_PASSES = 30
 _QUERIES_PER_TASK = 1000
 _ENTRY_GROUPS = 4
 _LINK = ("hub", "member", "is_fresh")
@@ -64,7 +64,7 @@ def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float =
         groups = max(size // (degree + 1), 1)
 
         links, per_hub = _random_links(graph, groups, per_node=2), degree
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_PASSES):
             offers = _introduce(_neighborhoods(links, graph, blocks), per_hub, degree, blocks)
             graph, changed = _accept(graph, offers, degree, blocks, scratch)
             links, per_hub = _links(graph, degree), math.ceil(degree / 4)
