@@ -16,6 +16,8 @@ _STRING_TAG = "'"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Each match starts where the last one ended, so a broken text is given up at once and never scanned again.
+_NEXT_STRING = rf'\G([^"]*+)"({_STRING_BODY})"'
 _NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
@@ -43,7 +45,7 @@ def document_members(text: Column, *names: str) -> Column:
 
     Members are *values*: JSON text whose first character tells the kind, for the functions below to read.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_TAG}$1"')
+    tagged = F.regexp_replace(text, _NEXT_STRING, f'$1"{_STRING_TAG}$2"')
     parsed = F.from_json(_before_end_mark(tagged), f"array<struct<{_tagged(names)}, `{_MARK}`: string>>", _STRICT)
     return _only_value(parsed)
 

@@ -178,9 +178,7 @@ class FolderTable:
         and refuses them by raising.
         """
         with self._change(kind="replace", progress=progress) as (staging, state):
-            rows.write.parquet(staging)
-            staged = self.spark.read.schema(rows.schema).parquet(staging)
-            state |= {"columns": rows.schema.jsonValue(), "emptied": self._emptied(clear, staged)}
+            staged = self._stage(rows, clear, staging, state)
             if inspect:
                 inspect(staged)
 
@@ -213,12 +211,15 @@ class FolderTable:
         self.complete_change()
         file_system.delete(staging_folder, True)
 
-    def _emptied(self, clear: DataFrame | None, staged: DataFrame) -> list[tuple]:
-        """The folders of ``clear`` that get no staged row."""
-        if clear is None:
-            return []
-        values = self._folder_values().values()
-        return list(map(tuple, clear.select(*values).distinct().subtract(staged.select(*values).distinct()).collect()))
+    def _stage(self, rows: DataFrame, clear: DataFrame | None, staging: str, state: dict[str, Any]) -> DataFrame:
+        """Write the rows of a replacement, and note in ``state`` the folders of ``clear`` that get none of them."""
+        rows.write.parquet(staging)
+        staged = self.spark.read.schema(rows.schema).parquet(staging)
+        state |= {"columns": rows.schema.jsonValue(), "emptied": []}
+        if clear is not None:
+            cleared, refilled = (side.select(*self._folder_values().values()).distinct() for side in (clear, staged))
+            state["emptied"] = cleared.subtract(refilled).collect()
+        return staged
 
     def _scan(self, wanted: TopFilter | None = None) -> DataFrame:
         """The filed rows under the ``wanted`` top folders, as they are once a pending change is complete."""

@@ -42,9 +42,7 @@ class RawStore(FolderTable):
         with self._change(kind="lines") as (staging, state):
             lines = self._beside(places, as_text.read)
             kept = remaining(self._parsed(lines)).select(*_LINE.names).withColumns(self._folder_values())
-            kept.write.parquet(staging)
-            staged = self.spark.read.schema(kept.schema).parquet(staging)
-            state |= {"columns": kept.schema.jsonValue(), "emptied": self._emptied(places, staged)}
+            self._stage(kept, places, staging, state)
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
         fields = with_costly_column(lines, "body", F.from_json("line", _BODY)).select(*_LINE.names, "body.*")
