@@ -8,7 +8,9 @@ from roadflow.functions.numeric import clamp
 from roadflow.functions.times import DAY, HOUR, WEEK, duration, period_number, seconds_between
 from roadflow.functions.traffic import CONGESTED_BELOW_KMH, is_congested
 from roadflow.operators.components import with_components
+from roadflow.operators.frames import union_all
 from roadflow.operators.network import NEIGHBOR_RADIUS_M, RoadNetwork
+from roadflow.operators.quantiles import ranked_values
 from roadflow.operators.spatial import with_map_cell
 from roadflow.scratch import Scratch
 
@@ -116,62 +118,65 @@ def congestion_origins(
 
     Congestion leads to congestion one hour later on the same road or a neighbor. Ties go to the smaller id.
     """
-    itself = F.struct("hour_ts", F.min("road_id").alias("road_id"), "site")
+    kept = Scratch(hourly.sparkSession)
     with Scratch(hourly.sparkSession) as scratch:
         network = RoadNetwork(roads, scratch, radius_m)
-        congested = _congested(hourly, threshold).select("road_id", "hour_ts").join(network.sites, "road_id")
-        nodes = scratch.keep(congested.groupBy("site", "hour_ts").agg(itself.alias("origin")))
-        origins = congested.join(_hand_down_origins(nodes, network, scratch), ["site", "hour_ts"])
-        traced = Scratch(scratch.spark).keep(origins.select("road_id", "hour_ts", "origin"))
-    age = seconds_between(F.col("origin.hour_ts"), F.col("hour_ts")) / HOUR
-    return traced.select(
+        congested = _congested(hourly, threshold).join(network.sites, "road_id")
+        # Numbered in the order in which they compete as origins, the rows can be compared by hash aggregates.
+        rivals = congested.select(F.lit(True).alias("all"), F.struct("hour_ts", "road_id", "site").alias("row"))
+        numbered = kept.keep(ranked_values(rivals, ["all"], "row").select("row.*", "last_rank"))
+        nodes = numbered.groupBy("site", "hour_ts").agg(F.min("last_rank").alias("node"))
+        origins = _hand_down_origins(nodes, network, scratch, kept.path("origins"))
+    named = numbered.select("last_rank", "road_id", "hour_ts").toDF("origin", "origin_road", "origin_hour")
+    age = seconds_between(F.col("origin_hour"), F.col("hour_ts")) / HOUR
+    return numbered.join(origins.join(named, "origin"), ["site", "hour_ts"]).select(
         "road_id",
         "hour_ts",
-        F.when(age > 0, F.col("origin.road_id")).otherwise(F.col("road_id")).alias("origin_road"),
-        F.col("origin.hour_ts").alias("origin_hour"),
+        F.when(age > 0, F.col("origin_road")).otherwise(F.col("road_id")).alias("origin_road"),
+        "origin_hour",
         age.cast("int").alias("age_hours"),
     )
 
 
-def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataFrame:
-    """Improve each site-hour's ``origin`` until none of its predecessors knows an earlier one.
+def _hand_down_origins(nodes: DataFrame, network: RoadNetwork, scratch: Scratch, path: str) -> DataFrame:
+    """Improve each site-hour's ``origin``, a ``node`` number, until none of its predecessors knows a lower one.
 
     In one pass an origin crosses to the neighbors and then runs down their whole spell of congestion. Each
     node also adopts the origins of its ``ancestors``, which are all the origins that it has had. A long jam is so
-    covered in doubling strides, and a better origin that turns up later follows the same shortcuts.
+    covered in doubling strides, and a better origin that turns up later follows the same shortcuts. Nodes that no
+    origin still on its way can beat leave the loop for the result, a table at ``path``.
     """
-    node, hour = ["site", "hour_ts"], F.col("hour_ts")
+    place, hour, origin = ["site", "hour_ts"], F.col("hour_ts"), F.col("origin")
     week = Window.partitionBy("site", period_number(hour, WEEK)).orderBy(hour)
     goes_on = F.coalesce(hour - F.lag(hour).over(week) == duration(HOUR), F.lit(False))
-    earliest_in_spell = F.min("origin").over(Window.partitionBy("site", "spell").orderBy(hour))
-    ancestor = F.array(F.struct("origin.site", "origin.hour_ts"))
-    known = scratch.keep(
-        nodes.withColumn("spell", F.when(~goes_on, hour))
+    lowest_in_spell = F.min("origin").over(Window.partitionBy("spell").orderBy("node"))
+    lowest_improved = F.min(F.when(F.col("improved"), origin))
+    known, [lowest] = scratch.keep_measured(
+        nodes.withColumn("spell", F.when(~goes_on, F.col("node")))
         .withColumn("spell", F.max("spell").over(week))
-        .withColumns({"origin": earliest_in_spell, "improved": F.lit(True)})
-        .withColumn("ancestors", ancestor)
+        .withColumns({"origin": F.col("spell"), "ancestors": F.array("spell"), "improved": F.lit(True)}),
+        lowest_improved,
     )
-    while not (improved := known.where("improved")).isEmpty():
-        to_neighbors = (
-            network.send(improved, ["hour_ts"], [F.min("origin").alias("origin")])
-            .select(F.col("neighbor").alias("site"), (hour + duration(HOUR)).alias("hour_ts"), "origin")
-            .join(nodes, node, "left_semi")
-        )
-        to_descendants = (
-            known.select(F.inline("ancestors"), F.struct(*node).alias("descendant"))
-            .join(improved, node)
-            .select("descendant.*", "origin")
-        )
-        offers = to_neighbors.unionByName(to_descendants).groupBy(*node).agg(F.min("origin").alias("offer"))
+    while lowest is not None:
+        known.where(origin <= lowest).select(*place, origin).write.mode("append").parquet(path)
+        improved, unsettled = known.where("improved"), known.where(origin > lowest)
+        for_next_hour = improved.select("site", (hour + duration(HOUR)).alias("hour_ts"), origin.alias("offer"))
+        to_neighbors = network.fetch(unsettled, for_next_hour, ["hour_ts"], [F.min("offer").alias("offer")])
+        offered = improved.select(F.col("node").alias("ancestor"), origin.alias("offer"))
+        to_descendants = unsettled.withColumn("ancestor", F.explode("ancestors")).join(offered, "ancestor")
+        better = union_all([to_neighbors, to_descendants]).where(F.col("offer") < origin)
         revised = (
-            known.join(offers, node, "left")
-            .withColumns({"before": F.col("origin"), "origin": F.least("origin", "offer")})
-            .withColumn("origin", earliest_in_spell)
-            .withColumn("ancestors", F.array_union("ancestors", ancestor))
-            .select(*node, "spell", "origin", "ancestors", (F.col("origin") < F.col("before")).alias("improved"))
+            unsettled.join(better.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
+            .withColumns({"before": origin, "origin": F.least("origin", "offer")})
+            .withColumn("origin", lowest_in_spell)
+            .withColumn("ancestors", F.array_union("ancestors", F.array(origin)))
+            .withColumn("improved", origin < F.col("before"))
         )
-        known = scratch.keep(revised, replacing=known)
-    return known.select(*node, "origin")
+        previous = known
+        known, [lowest] = scratch.keep_measured(revised.select(*known.columns), lowest_improved)
+        scratch.release(previous)
+    known.select(*place, origin).write.mode("append").parquet(path)
+    return scratch.spark.read.parquet(path)
 
 
 def _congested(hourly: DataFrame, threshold: float) -> DataFrame:

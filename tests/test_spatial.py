@@ -142,6 +142,10 @@ def test_origins_of_long_tangled_jams_agree_with_going_hour_by_hour():
     assert_rows(jams.congestion_origins(congested, roads(*names, spacing_m=800)), expected)
 
 
+def test_without_congestion_there_are_no_origins():
+    assert jams.congestion_origins(hourly(("A", at(8), 20.0)), roads("A")).collect() == []
+
+
 def test_speeds_spread_ring_by_ring():
     measured = hourly(("A", at(8), 10.0), ("A", at(32), 30.0), ("E", at(8), 60.0))
     spread = interpolation.spread_speeds(roads(*"ABCDE", spacing_m=800), measured)
