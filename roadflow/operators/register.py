@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.geo import has_position
 from roadflow.functions.times import HOUR, duration
 from roadflow.functions.traffic import normalized
+from roadflow.operators.busy_keys import BusyKeys
 from roadflow.operators.quantiles import interpolated_percentiles
 from roadflow.schemas import HOURLY, HOURLY_KEY, HOURLY_MEASURES
 from roadflow.scratch import Scratch
@@ -50,10 +51,12 @@ def discover_roads(events: DataFrame, roads: DataFrame) -> DataFrame:
     The position is the median of the reported ones, which stray fixes do not move. ``same_as`` names a
     registered road whose id differs only in case or padding, and which the sender probably meant.
     """
-    axes = ["latitude", "longitude"]
-    reporting = events.where(F.col("road_id") != "").groupBy("road_id").agg(F.count("*").alias("events"))
-    unknown = Scratch(events.sparkSession).keep(reporting.join(roads, "road_id", "left_anti"))
-    fixes = events.where(has_position()).join(unknown, "road_id", "left_semi")
+    axes, scratch = ["latitude", "longitude"], Scratch(events.sparkSession)
+    named = events.where(F.col("road_id") != "")
+    reporting = scratch.keep(named.groupBy("road_id").agg(F.count("*").alias("events")))
+    busy = BusyKeys.find(reporting, "road_id", "events")
+    unknown = scratch.keep(reporting.join(roads, "road_id", "left_anti"), replacing=reporting)
+    fixes = busy.join(named.where(has_position()), unknown, ["road_id"], F.struct("ts", *axes), "left_semi")
     coordinates = fixes.unpivot("road_id", axes, "axis", "degrees")
     positions = (
         interpolated_percentiles(coordinates, ["road_id", "axis"], "degrees", {"median": 50})

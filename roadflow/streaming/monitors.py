@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadflow.functions.numeric import for_threshold
 from roadflow.functions.times import MINUTE, period_start
 from roadflow.functions.traffic import TIME_SLOT, is_congested, time_slot
+from roadflow.operators.busy_keys import BusyKeys
 from roadflow.operators.events import timed
 from roadflow.operators.feeds import is_junk
 from roadflow.schemas import BOOLEAN, DOUBLE, INT, LONG, ROAD, STRING, TIMESTAMP, schema_of
@@ -70,26 +71,28 @@ def live_map(readings: DataFrame, roads: DataFrame, current: FolderTable) -> Dat
 
 
 def usual_speeds(hourly: DataFrame, roads: DataFrame, min_hours: int = 3) -> DataFrame:
-    """Each road's name and its ``usual_speed`` in every time slot that has at least ``min_hours`` of history."""
+    """Each road's name, ``usual_speed`` and mean ``vehicles`` in every time slot with ``min_hours`` of history."""
+    means = (F.avg("avg_speed").alias("usual_speed"), F.avg("vehicle_count").alias("vehicles"))
     return (
         hourly.withColumns(time_slot(F.col("hour_ts")))
         .groupBy("road_id", *TIME_SLOT)
-        .agg(F.avg("avg_speed").alias("usual_speed"), F.count("*").alias("hours"))
+        .agg(*means, F.count("*").alias("hours"))
         .where(F.col("hours") >= min_hours)
         .join(roads, "road_id", "left")
-        .select("road_id", *TIME_SLOT, "name", "usual_speed")
+        .select("road_id", *TIME_SLOT, "name", "usual_speed", "vehicles")
     )
 
 
 def slowdown_alerts(readings: DataFrame, usual: DataFrame, path: str, share: float = 0.5) -> DataStreamWriter:
     """Append an ``ALERT`` to ``path`` for every reading below ``share`` of the road's ``usual_speeds``.
 
-    ``usual`` is read for every batch, so pass a written table. Spark's file sink writes each alert once.
+    ``usual`` is read for every batch, so pass a written table. Spark's file sink writes each alert once. A live
+    batch lies in one time slot, so the roads that have carried the most vehicles are spread over all tasks.
     """
+    slotted = timed(readings).withColumns(time_slot(F.col("event_ts")))
     return (
-        timed(readings)
-        .withColumns(time_slot(F.col("event_ts")))
-        .join(usual, ["road_id", *TIME_SLOT])
+        BusyKeys.find(usual, "road_id", "vehicles")
+        .join(slotted, usual, ["road_id", *TIME_SLOT], salt=F.col("id"))
         .where(F.col("speed_kmh") < for_threshold("usual_speed") * share)
         .select(*ALERT.names)
         .writeStream.format("parquet")
