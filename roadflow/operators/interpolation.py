@@ -18,7 +18,7 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
     Roads that no chain of neighbors connects with a measured one stay null.
     """
     scratch = Scratch(roads.sparkSession)
-    network = RoadNetwork(roads, scratch, radius_m)
+    network = RoadNetwork(roads, scratch, radius_m, bucketed=True)
     means = hourly.groupBy("road_id", F.hour("hour_ts").alias("hour")).agg(F.avg("avg_speed").alias("own"))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     grid = scratch.keep(
@@ -37,11 +37,13 @@ def _estimates(grid: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataF
     """The ``speed`` and ``hops`` that the unmeasured roads of each site and hour receive.
 
     Only the newest ring offers its speeds, and its neighbors lie in the ring before, in itself or in the next.
-    A step therefore handles three rings and appends one to a table, however many roads are done or still waiting.
+    A step therefore shuffles three rings and appends one to a table. The links and the unmeasured sites, which
+    every step needs, stay in their buckets.
     """
     key = ["site", "hour"]
     ring = grid.dropna(subset="own").groupBy(*key).agg(F.avg("own").alias("speed"), F.count("*").alias("roads"))
-    unmeasured = scratch.keep(grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads")))
+    waiting = grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads"))
+    unmeasured = scratch.keep_bucketed(waiting, key)
     sums = [F.sum(name).alias(name) for name in ("speed_sum", "roads")]
     path, recent = scratch.path("rings"), []
     for hops in count(1):

@@ -8,6 +8,7 @@ broadcasts it only when it really is small.
 import atexit
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 from pathlib import Path
 from typing import Self
@@ -65,6 +66,22 @@ class Scratch:
             self.release(replacing)
         return self._tables[-1]
 
+    def keep_bucketed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``keep`` the rows in buckets, so that a loop can join them on ``keys`` without shuffling them again."""
+        name, path = f"roadflow_{uuid.uuid4().hex}", self.path(f"table-{len(self._tables)}")
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        # The catalog would place a relative path in its warehouse.
+        location = self._file_system.makeQualified(files.resolve(self.spark, path)[1]).toString()
+        with session_option(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            writer.option("parquet.enable.dictionary", "false").saveAsTable(name, "parquet", path=location)
+        try:
+            self._tables.append(self.spark.table(name))
+        finally:
+            # The DataFrame has read the layout, and the files of an external table outlive its name.
+            self.spark.sql(f"DROP TABLE {name}")
+        return self._tables[-1]
+
     def keep_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
         """``keep`` the rows, and return with them the aggregates ``measures``, taken while they are written."""
         observation = Observation()

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from roadflow.scratch import CHECKPOINT_SETTING, Scratch, shared_root
+from roadflow.session import session_option
 
 
 def session_like(master: str) -> SimpleNamespace:
@@ -33,3 +34,15 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     assert shared_root(session_like("local[4]")).startswith("file:")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(session_like("yarn"))
+
+
+def test_a_bucketed_table_is_joined_without_a_shuffle_and_leaves_no_name(spark, capsys):
+    names = spark.catalog.listTables()
+    with Scratch(spark) as scratch, session_option(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        links = scratch.keep_bucketed(spark.range(100).selectExpr("id % 10 AS site", "id AS neighbor"), ["site"])
+        joined = links.join(scratch.keep_bucketed(spark.range(3).toDF("site"), ["site"]), "site")
+        joined.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert joined.count() == 30
+        assert scratch.keep_bucketed(links.limit(0), ["site"]).isEmpty()
+        assert spark.catalog.listTables() == names
