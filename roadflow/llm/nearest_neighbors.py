@@ -46,6 +46,10 @@ class NeighborIndex:
     blocks: int
     groups: int
 
+    def entry_groups(self, beam: int) -> int:
+        """From how many of the ``groups``, which hold every node once, a search with this ``beam`` starts."""
+        return min(_ENTRY_GROUPS * math.ceil(beam / BEAM), self.groups)
+
 
 def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float = 0.3) -> NeighborIndex:
     """Index every row (``vec_id``, ``embedding``). The descent ends when under ``tolerance`` of all links change.
@@ -85,10 +89,11 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
     capacity = max(beam, k + 1)
     with Scratch(spark) as scratch:
         asked = scratch.keep(usable_vectors(queries, "query_id").distinct())
-        starts = F.array_append(_random_groups(index.groups, _ENTRY_GROUPS), F.col("owner"))
+        starts = F.array_append(_entries(index, capacity), F.col("owner"))
         unstarted = _empty_lists(asked, index.dimensions).withColumn("fresh", starts)
         beams, [size] = scratch.keep_measured(unstarted, F.count("*"))
-        tasks = max(math.ceil(size / _QUERIES_PER_TASK), min(index.blocks, spark.sparkContext.defaultParallelism))
+        load = size * math.ceil(capacity / BEAM)
+        tasks = max(math.ceil(load / _QUERIES_PER_TASK), min(index.blocks, spark.sparkContext.defaultParallelism))
         changed = size
         while changed >= max(size, 1):
             offers = _visit(index, beams, capacity, tasks, scratch)
@@ -128,6 +133,12 @@ def _random_groups(groups: int, count: int) -> Column:
     return F.array(*(F.pmod(F.xxhash64("owner", F.lit(draw)), F.lit(groups)) for draw in range(count)))
 
 
+def _entries(index: NeighborIndex, beam: int) -> Column:
+    """The distinct groups from which a query starts: a random one and those that follow it."""
+    first = _random_groups(index.groups, 1)[0]
+    return F.transform(F.sequence(first, first + index.entry_groups(beam) - 1), lambda group: group % index.groups)
+
+
 def _random_links(graph: DataFrame, groups: int, per_node: int) -> DataFrame:
     """Links that put the nodes around numbered hubs of no meaning: the first acquaintances, and the entries."""
     return graph.select(F.explode(_random_groups(groups, per_node)), "owner", F.lit(True)).toDF(*_LINK)

@@ -1,4 +1,4 @@
-"""Measuring a neighbor search against brute force, to choose its degree and beam for a set of embeddings."""
+"""Measuring a neighbor search against brute force, and widening it until it finds enough."""
 
 from collections.abc import Iterator
 
@@ -7,16 +7,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.llm.nearest_neighbors import NeighborIndex, padded, usable_vectors
+from roadflow.llm.arrays import run_offsets
+from roadflow.llm.nearest_neighbors import BEAM, NeighborIndex, padded, search, usable_vectors
+
+MAX_MEASURED_QUERIES = 200
+
+# The relative difference that the order of a sum's terms may make to a score.
+_ROUNDING = 1e-9
+
+
+def search_to_recall(
+    index: NeighborIndex,
+    queries: DataFrame,
+    k: int,
+    min_recall: float,
+    beam: int = BEAM,
+    max_queries: int = MAX_MEASURED_QUERIES,
+) -> DataFrame:
+    """``search`` for all queries, and again with twice the beam while ``measured_recall`` is below ``min_recall``.
+
+    A fixed beam finds less as the index grows. A wider one also enters the graph in more places, and at last in
+    all, so the doubling ends even if the graph falls apart. Odd rows and empty tables are treated as by ``search``.
+    """
+    if not 0 <= min_recall <= 1:
+        raise ValueError("Give a recall from 0 to 1.")
+    beam = max(beam, k + 1)
+    while True:
+        found = search(index, queries, k, beam)
+        if index.entry_groups(beam) == index.groups:
+            return found
+        recall = measured_recall(index, queries, found, k, max_queries)
+        if recall is None or recall >= min_recall:
+            return found
+        beam *= 2
 
 
 def measured_recall(
-    index: NeighborIndex, queries: DataFrame, found: DataFrame, k: int, max_queries: int = 200
+    index: NeighborIndex, queries: DataFrame, found: DataFrame, k: int, max_queries: int = MAX_MEASURED_QUERIES
 ) -> float | None:
     """The share of their true ``k`` nearest rows that ``search`` has ``found`` for a sample of the ``queries``.
 
-    The sample is scored against every indexed row, block by block. The result is ``None`` if nothing is to be found.
+    The sample is scored against every indexed row, block by block. A row that ties with the last of the true ones
+    is as good as that one, and a repeated id counts once. The result is ``None`` if nothing is to be found.
     """
+    nearest = _exact_nearest(index, queries, k, max_queries)
+    bars = nearest.groupBy("query_id").agg(F.count("*").alias("wanted"), F.min("score").alias("bar"))
+    is_hit = F.col("score") >= F.col("bar") - _ROUNDING * F.abs("bar")
+    judged = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(F.count_if(is_hit).alias("hits"))
+    return judged.agg(F.sum(F.least("hits", "wanted")) / F.sum("wanted")).first()[0]
+
+
+def _exact_nearest(index: NeighborIndex, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
+    """The ``k`` best scores of at most ``max_queries`` queries, which are chosen by a hash of their id."""
     vector = padded(index.dimensions).cast("array<double>").alias("vector")
     usable = usable_vectors(queries, "query_id").select("query_id", vector)
     sample = dict(usable.orderBy(F.xxhash64("query_id")).take(max_queries))
@@ -25,18 +67,20 @@ def measured_recall(
     def best_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (unordered.sort_by("vec_id") for unordered in blocks):
             ids = block["vec_id"].to_numpy()
-            scores = matrix @ block["vector"].flatten().to_numpy().reshape(ids.size, -1).T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-            pairs = {"query_id": np.repeat(query_ids, best.shape[1]), "vec_id": ids[best].ravel()}
+            products = matrix @ block["vector"].flatten().to_numpy().reshape(ids.size, -1).T
+            firsts = run_offsets(ids)[:-1]
+            scores = np.maximum.reduceat(products, firsts, axis=1)
+            best = np.argsort(-scores, axis=1)[:, : k + 1]
+            pairs = {"query_id": np.repeat(query_ids, best.shape[1]), "vec_id": ids[firsts[best]].ravel()}
             yield pa.record_batch(pairs | {"score": np.take_along_axis(scores, best, axis=1).ravel()})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    nearest = (
+    return (
         index.rows.select("vec_id", vector)
         .mapInArrow(best_per_block, "query_id long, vec_id long, score double")
         .where(F.col("vec_id") != F.col("query_id"))
-        .withColumn("true_rank", rank)
-        .where(F.col("true_rank") <= k)
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
     )
-    is_found = F.col("rank").isNotNull().cast("double")
-    return nearest.join(found, ["query_id", "vec_id"], "left").agg(F.avg(is_found)).first()[0]

@@ -12,11 +12,13 @@ from roadflow.llm import licenses
 from roadflow.llm.decontamination import with_benchmark_hits
 from roadflow.llm.mixing import with_training_positions
 from roadflow.llm.near_duplicates import near_duplicate_groups
-from roadflow.llm.nearest_neighbors import build_index, search
+from roadflow.llm.nearest_neighbors import build_index
+from roadflow.llm.neighbor_recall import search_to_recall
 from roadflow.llm.quality import with_quality_score
 from roadflow.llm.recipe import (
     CONTEXT_TOKENS,
     MIN_QUALITY,
+    MIN_RECALL,
     MIN_TOXICITY,
     SHARD_DIMENSIONS,
     SHARDS,
@@ -123,7 +125,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth id."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0).withColumn("query_id", F.col("vec_id"))
-    return search(build_index(embeddings), queries, NEIGHBORS)
+    return search_to_recall(build_index(embeddings), queries, NEIGHBORS, MIN_RECALL)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

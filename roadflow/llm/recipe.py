@@ -11,6 +11,8 @@ TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.5
 MIN_TOXICITY = 0.7
+# Nine in ten of the true neighbors, and a margin because recall is measured on a sample of the queries.
+MIN_RECALL = 0.92
 SHARDS = 16
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 # Weights at the start, the middle and the end of training. Their means are 1, 2 and 3: light sources fade, and

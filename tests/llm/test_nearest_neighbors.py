@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm import queries
 from roadflow.llm.nearest_neighbors import build_index, search
-from roadflow.llm.neighbor_recall import measured_recall
+from roadflow.llm.neighbor_recall import measured_recall, search_to_recall
 from tests.building import INFINITY, NAN, frame
 from tests.comparing import assert_rows
 from tests.llm import brute_force
@@ -46,6 +46,31 @@ def test_new_queries_find_their_way_through_uneven_norms_and_a_hot_vector():
     assert measured_recall(index, asked, found.where("rank <= 5"), 10) <= 0.5
 
 
+def test_a_search_that_finds_too_little_is_widened_until_it_finds_enough():
+    vectors = np.random.default_rng(1).normal(size=(300, 16)).astype(np.float32)
+    rows, wanted = embeddings(enumerate(vectors.tolist())), list(range(20))
+    index, asked = build_index(rows, degree=4, tolerance=1.0), as_queries(rows.where("vec_id < 20"))
+
+    def true_recall(found):
+        pairs = set(map(tuple, found.select("query_id", "vec_id").collect()))
+        return brute_force.recall(np.arange(300), vectors.astype(float), pairs, wanted, 10)
+
+    assert true_recall(search(index, asked, k=10, beam=16)) < 0.9
+    assert true_recall(search_to_recall(index, asked, k=10, min_recall=0.9, beam=16)) >= 0.9
+    assert index.entry_groups(5000) == index.groups
+    assert true_recall(search(index, asked, k=10, beam=5000)) == 1
+
+
+def test_copies_and_repeated_rows_do_not_lower_the_measured_recall():
+    rows = embeddings([*((n, [0.1, 0.7]) for n in range(8)), (8, [9.0, 9.0]), (9, [5.0, 5.0]), (10, None)] * 2)
+    index, asked = build_index(rows), as_queries(rows)
+    found = search_to_recall(index, asked, k=4, min_recall=1.0)
+    assert measured_recall(index, asked, found, 4) == 1
+    assert measured_recall(index, asked.limit(0), found, 4) is None
+    with pytest.raises(ValueError, match="recall"):
+        search_to_recall(index, asked, k=4, min_recall=90)
+
+
 def test_ties_few_candidates_and_odd_rows():
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1, 0]), (3, [-2, 1]), (4, [1])]
     unusable = [(5, None), (6, [0, 0]), (7, [1, None]), (8, [NAN, 1]), (9, [INFINITY, 1]), (10, []), (None, [9, 9])]
