@@ -1,35 +1,47 @@
 """Approximate search for the largest inner products, on a graph built by NN-descent (Dong, Charikar and Li).
 
-The graph starts at random. Each pass joins every node's neighbors, in both directions, with their vectors and
-lets them meet: a neighbor's neighbor is likely to be a neighbor. A query then walks the graph greedily. It keeps a
-beam of the best nodes seen and visits the neighbors of each newcomer, until a step brings under one per query.
+The graph starts from random links, and from cells of vectors that point the same way. Each pass joins every node's
+neighbors, in both directions, with their vectors and lets them meet: a neighbor's neighbor is likely to be a neighbor.
+A query then walks the graph greedily. It keeps a beam of the best nodes seen and visits the neighbors of each
+newcomer, until a step brings under one per query.
 
 Nodes are dealt into blocks of bounded size, and a vector travels to a block once per pass. Equal vectors are one
-node, and a node that many point to meets only a sample of them, so no neighborhood grows with the data.
+node, and a node that many point to meets only a sample of them, so no neighborhood grows with the data. The finished
+graph holds each vector just once, in a shard of bounded size, because every step of a search has to read it.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from roadflow.llm.neighbor_lists import (
     OFFERS,
     PARCEL,
+    SHARD,
     accept_offers,
+    choose_cells,
+    introduce_cell,
     introduce_neighbors,
     pack_neighborhoods,
+    pack_shard,
     visit_hubs,
 )
-from roadflow.llm.tables import in_lanes
 from roadflow.scratch import Scratch
 
 DEGREE = 32
 BEAM = 200
 
 _NUMBERS_PER_BLOCK = 1 << 24
+_NUMBERS_PER_SHARD = 1 << 22
+_NUMBERS_PER_LANE = 1 << 22
 _MIN_BLOCK_NODES = 250
+_CELL_NODES = 2000
+_MIN_PIVOTS = 512
+_MAX_PIVOT_NUMBERS = 1 << 20
 _MAX_PASSES = 30
 _QUERIES_PER_TASK = 1000
 _ENTRY_GROUPS = 4
@@ -38,12 +50,13 @@ _LINK = ("hub", "member", "is_fresh")
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """``rows`` (``vec_id``, ``embedding``, ``node``) and the graph's ``neighborhoods``, as written tables."""
+    """``rows`` (``vec_id``, ``embedding``, ``node``) and the ``graph`` in so many ``shards``, as written tables."""
 
     rows: DataFrame
-    neighborhoods: DataFrame
+    graph: DataFrame
     dimensions: int
-    blocks: int
+    dtype: type
+    shards: int
     groups: int
 
     def entry_groups(self, beam: int) -> int:
@@ -64,18 +77,24 @@ def build_index(embeddings: DataFrame, degree: int = DEGREE, tolerance: float =
     with Scratch(spark) as scratch:
         graph, [size] = scratch.keep_measured(_empty_lists(rows, dimensions), F.count("*"))
         busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BLOCK_NODES)
-        blocks = max(math.ceil(size * 2 * degree * max(dimensions, 2 * degree) / _NUMBERS_PER_BLOCK), busy_cores, 1)
+        numbers = size * max(dimensions, 2 * degree)
+        blocks = max(math.ceil(2 * degree * numbers / _NUMBERS_PER_BLOCK), busy_cores, 1)
+        shards = max(math.ceil(numbers / _NUMBERS_PER_SHARD), busy_cores, 1)
         groups = max(size // (degree + 1), 1)
 
-        links, per_hub = _random_links(graph, groups, per_node=2), degree
+        if size:
+            offers = _introduce_in_cells(graph, size, dimensions, degree, blocks, scratch)
+            graph, _ = _accept(graph, offers, degree, blocks, scratch)
+        links, per_hub = _links(graph, degree).union(_random_links(graph, groups)), degree
         for _ in range(_MAX_PASSES):
-            offers = _introduce(_neighborhoods(links, graph, blocks), per_hub, degree, blocks)
+            offers = _introduce(links, graph, per_hub, degree, blocks)
             graph, changed = _accept(graph, offers, degree, blocks, scratch)
             links, per_hub = _links(graph, degree), math.ceil(degree / 4)
             if changed <= tolerance * degree * size:
                 break
-        with_entries = links.union(_random_links(graph, groups, per_node=1))
-        return NeighborIndex(rows, kept.keep(_neighborhoods(with_entries, graph, blocks)), dimensions, blocks, groups)
+        with_entries = links.union(_random_links(graph, groups)).drop("is_fresh")
+        packed = _with_members(with_entries, graph, shards).applyInArrow(pack_shard, SHARD)
+        return NeighborIndex(rows, kept.keep(packed), dimensions, _dtype(graph), shards, groups)
 
 
 def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
@@ -93,10 +112,13 @@ def search(index: NeighborIndex, queries: DataFrame, k: int, beam: int = BEAM) -
         unstarted = _empty_lists(asked, index.dimensions).withColumn("fresh", starts)
         beams, [size] = scratch.keep_measured(unstarted, F.count("*"))
         load = size * math.ceil(capacity / BEAM)
-        tasks = max(math.ceil(load / _QUERIES_PER_TASK), min(index.blocks, spark.sparkContext.defaultParallelism))
+        tasks = max(math.ceil(load / _QUERIES_PER_TASK), min(index.shards, spark.sparkContext.defaultParallelism))
+        # A hash deals the nodes, so a shard offers little over its share of a beam, but always enough for a result.
+        per_shard = min(math.ceil(capacity / index.shards) + 2 * (k + 1), capacity)
         changed = size
         while changed >= max(size, 1):
-            offers = _visit(index, beams, capacity, tasks, scratch)
+            lanes = math.ceil((changed + size * (index.dimensions + per_shard)) / _NUMBERS_PER_LANE)
+            offers = _visit(index, beams, per_shard, lanes, tasks)
             beams, changed = _accept(beams, offers, capacity, tasks, scratch)
         found = beams.select("owner", F.slice("nodes", 1, 2 * (k + 1)).alias("nodes"))
         candidates = asked.toDF("query_id", "query", "owner").join(found, "owner")
@@ -129,19 +151,23 @@ def _empty_lists(rows: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _random_groups(groups: int, count: int) -> Column:
-    return F.array(*(F.pmod(F.xxhash64("owner", F.lit(draw)), F.lit(groups)) for draw in range(count)))
+def _dtype(lists: DataFrame) -> type:
+    return np.float32 if lists.schema["vector"].dataType.elementType == FloatType() else np.float64
+
+
+def _random_group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("owner", F.lit(0)), F.lit(groups))
 
 
 def _entries(index: NeighborIndex, beam: int) -> Column:
     """The distinct groups from which a query starts: a random one and those that follow it."""
-    first = _random_groups(index.groups, 1)[0]
+    first = _random_group(index.groups)
     return F.transform(F.sequence(first, first + index.entry_groups(beam) - 1), lambda group: group % index.groups)
 
 
-def _random_links(graph: DataFrame, groups: int, per_node: int) -> DataFrame:
+def _random_links(graph: DataFrame, groups: int) -> DataFrame:
     """Links that put the nodes around numbered hubs of no meaning: the first acquaintances, and the entries."""
-    return graph.select(F.explode(_random_groups(groups, per_node)), "owner", F.lit(True)).toDF(*_LINK)
+    return graph.select(_random_group(groups), "owner", F.lit(True)).toDF(*_LINK)
 
 
 def _links(graph: DataFrame, degree: int) -> DataFrame:
@@ -154,33 +180,61 @@ def _links(graph: DataFrame, degree: int) -> DataFrame:
     return edges.union(reverse).toDF(*_LINK)
 
 
-def _neighborhoods(links: DataFrame, graph: DataFrame, blocks: int) -> DataFrame:
-    """The links joined with their members' vectors, in parcels addressed to the ``block`` of their hubs."""
-    nodes = _in_parts(graph.select("owner", "vector", "bound"), "owner", blocks)
-    linked = _in_parts(links, "member", blocks)
-    schema = f"{PARCEL}, vectors {graph.schema['vector'].dataType.simpleString()}"
-    return nodes.cogroup(linked).applyInArrow(lambda lists, own: pack_neighborhoods(blocks, lists, own), schema)
+def _with_members(links: DataFrame, graph: DataFrame, parts: int) -> PandasCogroupedOps:
+    """The nodes in ``parts``, each part with the links that lead to it."""
+    nodes = _in_parts(graph.select("owner", "vector", "bound"), "owner", parts)
+    return nodes.cogroup(_in_parts(links, "member", parts))
 
 
-def _introduce(neighborhoods: DataFrame, per_hub: int, degree: int, blocks: int) -> DataFrame:
-    """What the nodes are offered among their neighbors' neighbors."""
-    blocked = _grouped(neighborhoods, blocks, "block")
-    return blocked.applyInArrow(lambda block: introduce_neighbors(per_hub, degree, blocks, block), OFFERS)
+def _pivots(graph: DataFrame, count: int) -> np.ndarray:
+    """The directions of at most ``count`` nodes. Their ids are hashes, so the first ones are a random sample."""
+    vectors = np.array([row.vector for row in graph.select("owner", "vector").orderBy("owner").take(count)])
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _visit(index: NeighborIndex, beams: DataFrame, capacity: int, tasks: int, scratch: Scratch) -> DataFrame:
-    """What the queries are offered around the nodes that are new to their beams."""
+def _introduce_in_cells(
+    graph: DataFrame, size: int, dimensions: int, degree: int, blocks: int, scratch: Scratch
+) -> DataFrame:
+    """What the nodes are offered among those that lie near the same pivots. A crowded cell is split at random.
 
-    def block_of(hub: Column) -> Column:
-        return F.pmod(hub, F.lit(index.blocks))
-
-    hubs = F.filter("fresh", lambda hub: block_of(hub) == F.col("block"))
-    by_block = beams.withColumn("block", F.explode(F.array_distinct(F.transform("fresh", block_of))))
-    visits = by_block.select("block", "owner", "vector", "bound", hubs.alias("hubs"))
-    load = F.size("hubs") / (_QUERIES_PER_TASK * DEGREE)
-    sides = in_lanes(index.neighborhoods, visits, "block", load, F.col("owner"), scratch)
-    visited, visiting = (_grouped(side, index.blocks, "block", "lane") for side in sides)
-    return visited.cogroup(visiting).applyInArrow(lambda block, own: visit_hubs(capacity, tasks, block, own), OFFERS)
+    From random links alone, the descent takes ever more passes as the graph grows, and ends with worse neighbors.
+    """
+    per_node, per_cell = math.ceil(degree / 3), math.ceil(degree / 4)
+    wanted = max(size * per_node // _CELL_NODES, _MIN_PIVOTS)
+    pivots = _pivots(graph, min(wanted, math.ceil(_MAX_PIVOT_NUMBERS / dimensions)))
+    nodes = graph.select("owner", "vector").repartition(blocks, "owner")
+    schema = f"owner long, vector {graph.schema['vector'].dataType.simpleString()}, cells array<long>"
+    chosen = scratch.keep(nodes.mapInArrow(lambda rows: choose_cells(pivots, min(per_node, len(pivots)), rows), schema))
+    placed = chosen.select("owner", "vector", F.explode("cells").alias("cell"))
+    lanes = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * _CELL_NODES)).alias("lanes"))
+    dealt = placed.join(F.broadcast(lanes), "cell").withColumn("lane", F.pmod(F.xxhash64("owner", "cell"), "lanes"))
+    cells = _grouped(dealt.drop("lanes"), blocks, "cell", "lane")
+    return cells.applyInArrow(lambda cell: introduce_cell(per_cell, blocks, cell), OFFERS)
+
+
+def _introduce(links: DataFrame, graph: DataFrame, per_hub: int, degree: int, blocks: int) -> DataFrame:
+    """What the nodes are offered among their neighbors' neighbors, whose vectors meet in the ``block`` of a hub."""
+    linked, dtype = _with_members(links, graph, blocks), _dtype(graph)
+    parcels = linked.applyInArrow(lambda lists, own: pack_neighborhoods(blocks, lists, own), PARCEL)
+    blocked = _grouped(parcels, blocks, "block")
+    return blocked.applyInArrow(lambda block: introduce_neighbors(per_hub, degree, blocks, dtype, block), OFFERS)
+
+
+def _visit(index: NeighborIndex, beams: DataFrame, per_shard: int, lanes: int, tasks: int) -> DataFrame:
+    """What the queries are offered around the nodes that are new to their beams. A task has one shard and lane."""
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+
+    def by_meeting(rows: DataFrame) -> GroupedData:
+        return _grouped(rows.withColumn("meeting", F.col("shard") * lanes + F.col("lane")), meetings, "meeting")
+
+    meetings, dtype = index.shards * lanes, index.dtype
+    visits = beams.where(F.size("fresh") > 0).select("owner", "vector", "bound", F.col("fresh").alias("hubs"))
+    visiting = visits.withColumn("lane", F.pmod("owner", F.lit(lanes))).withColumn("shard", each_of(index.shards))
+    both = by_meeting(index.graph.withColumn("lane", each_of(lanes))).cogroup(by_meeting(visiting))
+    return both.applyInArrow(lambda shard, own: visit_hubs(per_shard, tasks, dtype, shard, own), OFFERS)
 
 
 def _accept(lists: DataFrame, offers: DataFrame, capacity: int, tasks: int, scratch: Scratch) -> tuple[DataFrame, int]:

@@ -2,32 +2,40 @@
 
 A *list* belongs to an ``owner`` and holds ``nodes`` with their ``scores``, best first. A *neighborhood* is the
 members that stand around a hub. All that one task sends to another is packed into one row of arrays, a *parcel*.
+A *shard* of the finished graph is one row too: some of the nodes, and the links that lead to them.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roadflow.llm.arrays import list_array, owners_of, ranges, run_offsets, unnest
+from roadflow.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, run_starts, unnest
 
 OFFERS = "part long, owners array<long>, nodes array<long>, scores array<double>"
-# The parcel's vectors follow, as one array of their own type. Each member has ``link_counts`` of the hubs.
+# Spark copies bytes whole, but an array number by number. Each member has ``link_counts`` of the hubs.
 PARCEL = (
     "block long, members array<long>, bounds array<double>, "
-    "link_counts array<long>, hubs array<long>, is_fresh array<boolean>"
+    "link_counts array<long>, hubs array<long>, is_fresh array<boolean>, vectors binary"
 )
+# ``seats[offsets[h]:offsets[h + 1]]`` numbers the shard's members around ``hubs[h]``.
+SHARD = "shard long, members binary, vectors binary, hubs binary, offsets binary, seats binary"
 
 _NUMBERS_AT_ONCE = 1 << 19
+_HUBS_AT_ONCE = 1 << 13
+_HEATS_PER_OFFER = 4
 
 
 class _Neighborhoods:
     """A block as a matrix: ``seats[h]`` numbers the members around ``hubs[h]``, where ``is_taken[h]``."""
 
-    def __init__(self, block: pa.Table):
-        self.members, self.bounds, vectors, link_counts, hub, is_fresh = (
-            unnest(block[name])[0] for name in ("members", "bounds", "vectors", "link_counts", "hubs", "is_fresh")
+    def __init__(self, block: pa.Table, dtype: type):
+        self.members, self.bounds, link_counts, hub, is_fresh = (
+            unnest(block[name])[0] for name in ("members", "bounds", "link_counts", "hubs", "is_fresh")
         )
-        self.vectors, member = vectors.reshape(self.members.size, -1), owners_of(link_counts)
+        self.vectors, member = _numbers(block["vectors"], dtype).reshape(self.members.size, -1), owners_of(link_counts)
         order = np.argsort(hub, kind="stable")
         distinct = run_offsets(hub[order], member[order])[:-1]
         hub, member = hub[order[distinct]], member[order[distinct]]
@@ -45,6 +53,37 @@ class _Neighborhoods:
         return [slice(start, start + step) for start in range(0, max(hubs, 1), step)]
 
 
+def choose_cells(pivots: np.ndarray, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``cells``: the numbers of the ``count`` pivots with the largest inner product."""
+    step = max(_NUMBERS_AT_ONCE // len(pivots), 1)
+    for batch in batches:
+        vectors = _matrix(pa.chunked_array([batch["vector"]]))
+        cells = np.empty((len(vectors), count), np.int64)
+        for start in range(0, len(vectors), step):
+            scores = vectors[start : start + step] @ pivots.T
+            cells[start : start + step] = np.argpartition(scores, -count, axis=1)[:, -count:]
+        yield batch.append_column("cells", list_array(np.arange(len(vectors) + 1) * count, cells.ravel()))
+
+
+def introduce_cell(per_cell: int, parts: int, cell: pa.Table) -> pa.Table:
+    """Offer each node good others of its cell: the best of the winners of a few heats, which saves sorting them all."""
+    cell = cell.sort_by("owner")
+    owners, vectors = cell["owner"].to_numpy(), _matrix(cell["vector"]).astype(np.float64)
+    heats = per_cell * _HEATS_PER_OFFER
+    width = -(-owners.size // heats)
+    others = np.pad(vectors, ((0, heats * width - owners.size), (0, 0)))
+    step, found = max(_NUMBERS_AT_ONCE // len(others), 1), []
+    for start in range(0, owners.size, step):
+        scores = vectors[start : start + step] @ others.T
+        scores[:, owners.size :] = -np.inf
+        np.fill_diagonal(scores[:, start:], -np.inf)
+        winners = scores.reshape(-1, heats, width).argmax(axis=2) + np.arange(heats) * width
+        scores = np.take_along_axis(scores, winners, axis=1)
+        row, heat = np.nonzero((scores >= np.sort(scores, axis=1)[:, -per_cell, None]) & (scores > -np.inf))
+        found.append((start + row, winners[row, heat], scores[row, heat]))
+    return _offers(owners, owners, found, per_cell, parts)
+
+
 def pack_neighborhoods(blocks: int, lists: pa.Table, links: pa.Table) -> pa.Table:
     """Join ``links`` with their members' vectors, as one parcel per block of hubs that holds each vector once."""
     owners, vectors = lists["owner"].to_numpy(), _matrix(lists["vector"])
@@ -61,14 +100,14 @@ def pack_neighborhoods(blocks: int, lists: pa.Table, links: pa.Table) -> pa.Tabl
             "link_counts": list_array(offsets, np.diff(member_starts)),
             "hubs": list_array(link_offsets, hubs[order]),
             "is_fresh": list_array(link_offsets, links["is_fresh"].to_numpy()[order]),
-            "vectors": list_array(offsets * vectors.shape[1], vectors[members].ravel()),
+            "vectors": pa.array([vectors[members[start:stop]].tobytes() for start, stop in pairwise(offsets)]),
         }
     )
 
 
-def introduce_neighbors(per_hub: int, capacity: int, parts: int, block: pa.Table) -> pa.Table:
+def introduce_neighbors(per_hub: int, capacity: int, parts: int, dtype: type, block: pa.Table) -> pa.Table:
     """Offer each member the best others around the same hub that beat its bound, unless they have met before."""
-    around = _Neighborhoods(block)
+    around = _Neighborhoods(block, dtype)
     width, found = around.seats.shape[1], []
     for slab in around.slabs(len(around.hubs)):
         seats, is_taken, is_fresh = around.seats[slab], around.is_taken[slab], around.is_fresh[slab]
@@ -81,21 +120,39 @@ def introduce_neighbors(per_hub: int, capacity: int, parts: int, block: pa.Table
     return _offers(around.members, around.members, found, capacity, parts)
 
 
-def visit_hubs(capacity: int, parts: int, block: pa.Table, visits: pa.Table) -> pa.Table:
-    """Offer each visiting query the members around its ``hubs`` that beat its ``bound``."""
-    if not block.num_rows or not visits.num_rows:
+def pack_shard(lists: pa.Table, links: pa.Table) -> pa.Table:
+    """The nodes of one ``part``, each with its vector once, and the ``links`` to them in the order of their hubs."""
+    members, order = lists["owner"].to_numpy(), np.argsort(links["hub"].to_numpy())
+    hubs, seats = links["hub"].to_numpy()[order], pd.Index(members).get_indexer(links["member"].to_numpy()[order])
+    offsets = run_offsets(hubs)
+    contents = {
+        "members": members,
+        "vectors": _matrix(lists["vector"]),
+        "hubs": hubs[offsets[:-1]],
+        "offsets": offsets.astype(np.int32),
+        "seats": seats.astype(np.int32),
+    }
+    return pa.table({"shard": lists["part"][:1], **{name: [values.tobytes()] for name, values in contents.items()}})
+
+
+def visit_hubs(per_shard: int, parts: int, dtype: type, shard: pa.Table, visits: pa.Table) -> pa.Table:
+    """Offer each visiting query the shard's best members around its ``hubs`` that beat its ``bound``."""
+    if not shard.num_rows or not visits.num_rows:
         nothing = np.empty(0, np.int64)
-        return _offers(nothing, nothing, [(nothing, nothing, np.empty(0))], capacity, parts)
-    around, queries, bounds = _Neighborhoods(block), _matrix(visits["vector"]), visits["bound"].to_numpy()
-    wanted, lengths = unnest(visits["hubs"])
-    hubs = around.hubs.get_indexer(wanted)
-    hubs, visitors, found = hubs[hubs >= 0], owners_of(lengths)[hubs >= 0], []
-    for slab in around.slabs(hubs.size):
-        seats, visitor = around.seats[hubs[slab]], visitors[slab]
-        scores = np.matvec(around.vectors[seats], queries[visitor], dtype=np.float64)
-        visit, seat = np.nonzero(around.is_taken[hubs[slab]] & (scores > bounds[visitor, None]))
-        found.append((visitor[visit], seats[visit, seat], scores[visit, seat]))
-    return _offers(visits["owner"].to_numpy(), around.members, found, capacity, parts)
+        return _offers(nothing, nothing, [(nothing, nothing, np.empty(0))], per_shard, parts)
+    members, queries = _numbers(shard["members"], np.int64), _matrix(visits["vector"]).astype(np.float64)
+    vectors = _numbers(shard["vectors"], dtype).reshape(members.size, -1)
+    cutoffs, found = np.nextafter(visits["bound"].to_numpy(), np.inf), []
+    for visitors, seats in _meetings(shard, visits):
+        scores = np.empty(seats.size)
+        for start, stop in pairwise(run_offsets(visitors).tolist()):
+            visitor = visitors[start]
+            own = np.dot(vectors.take(seats[start:stop], axis=0), queries[visitor], out=scores[start:stop])
+            if own.size > per_shard and np.count_nonzero(own >= cutoffs[visitor]) > per_shard:
+                cutoffs[visitor] = np.partition(own, -per_shard)[-per_shard]
+        is_offered = scores >= cutoffs[visitors]
+        found.append((visitors[is_offered], seats[is_offered], scores[is_offered]))
+    return _offers(visits["owner"].to_numpy(), members, found, per_shard, parts)
 
 
 def accept_offers(capacity: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
@@ -114,6 +171,21 @@ def accept_offers(capacity: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
     return pa.table({"owner": lists["owner"], "vector": lists["vector"], **merged})
 
 
+def _meetings(shard: pa.Table, visits: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few visitors at a time, the distinct pairs of a visitor and a member around one of its hubs, in order."""
+    hubs = pd.Index(_numbers(shard["hubs"], np.int64))
+    offsets, seats = (_numbers(shard[name], np.int32) for name in ("offsets", "seats"))
+    wanted, lengths = unnest(visits["hubs"])
+    places, starts = hubs.get_indexer(wanted), offsets_of(lengths)
+    for first, last in pairwise(run_offsets(starts[:-1] // _HUBS_AT_ONCE)):
+        hub = places[starts[first] : starts[last]]
+        hub, visitors = hub[hub >= 0], first + owners_of(lengths[first:last])[hub >= 0]
+        counts = offsets[hub + 1] - offsets[hub]
+        pairs = np.sort(np.repeat(visitors << 32, counts) | seats[ranges(offsets[hub], counts)])
+        pairs = pairs[run_starts(pairs)]
+        yield pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def _best(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, capacity: int) -> np.ndarray:
     """Where the best ``capacity`` distinct nodes of each row stand, by row and rank; of repeats, the first."""
     chosen = np.flatnonzero(~pd.Index(rows << 32 | nodes).duplicated())
@@ -136,5 +208,9 @@ def _offers(
     return pa.table({"part": receivers[offsets[:-1]] % parts, **parcels})
 
 
+def _numbers(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(value.as_buffer(), dtype) for value in packed])
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return unnest(vectors)[0].reshape(len(vectors), -1)

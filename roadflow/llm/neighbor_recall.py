@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.arrays import run_offsets
 from roadflow.llm.nearest_neighbors import BEAM, NeighborIndex, padded, search, usable_vectors
+from roadflow.scratch import Scratch
 
 MAX_MEASURED_QUERIES = 200
 
 # The relative difference that the order of a sum's terms may make to a score.
 _ROUNDING = 1e-9
+# A trial reads the graph as often as a whole search does, so it pays only for a very small share of the queries.
+_MIN_QUERIES_PER_TRIAL_QUERY = 100
 
 
 def search_to_recall(
@@ -28,18 +31,15 @@ def search_to_recall(
 
     A fixed beam finds less as the index grows. A wider one also enters the graph in more places, and at last in
     all, so the doubling ends even if the graph falls apart. Odd rows and empty tables are treated as by ``search``.
+    Where the queries are many, the beam is first tried out on the measured ones, to spare the others the repeats.
     """
     if not 0 <= min_recall <= 1:
         raise ValueError("Give a recall from 0 to 1.")
     beam = max(beam, k + 1)
-    while True:
-        found = search(index, queries, k, beam)
-        if index.entry_groups(beam) == index.groups:
-            return found
-        recall = measured_recall(index, queries, found, k, max_queries)
-        if recall is None or recall >= min_recall:
-            return found
-        beam *= 2
+    if queries.count() > _MIN_QUERIES_PER_TRIAL_QUERY * max_queries:
+        with Scratch(queries.sparkSession) as scratch:
+            _, beam = _widen(index, scratch.keep(_sample(queries, max_queries)), k, min_recall, beam, max_queries)
+    return _widen(index, queries, k, min_recall, beam, max_queries)[0]
 
 
 def measured_recall(
@@ -57,11 +57,29 @@ def measured_recall(
     return judged.agg(F.sum(F.least("hits", "wanted")) / F.sum("wanted")).first()[0]
 
 
+def _widen(
+    index: NeighborIndex, queries: DataFrame, k: int, min_recall: float, beam: int, max_queries: int
+) -> tuple[DataFrame, int]:
+    """The result of the first search that finds enough, and its beam."""
+    while True:
+        found = search(index, queries, k, beam)
+        if index.entry_groups(beam) == index.groups:
+            return found, beam
+        recall = measured_recall(index, queries, found, k, max_queries)
+        if recall is None or recall >= min_recall:
+            return found, beam
+        beam *= 2
+
+
+def _sample(queries: DataFrame, max_queries: int) -> DataFrame:
+    """At most ``max_queries`` of the usable queries, which are chosen by a hash of their id."""
+    return usable_vectors(queries, "query_id").orderBy(F.xxhash64("query_id")).limit(max_queries)
+
+
 def _exact_nearest(index: NeighborIndex, queries: DataFrame, k: int, max_queries: int) -> DataFrame:
-    """The ``k`` best scores of at most ``max_queries`` queries, which are chosen by a hash of their id."""
+    """The ``k`` best scores of a ``_sample`` of the queries."""
     vector = padded(index.dimensions).cast("array<double>").alias("vector")
-    usable = usable_vectors(queries, "query_id").select("query_id", vector)
-    sample = dict(usable.orderBy(F.xxhash64("query_id")).take(max_queries))
+    sample = dict(_sample(queries, max_queries).select("query_id", vector).collect())
     query_ids, matrix = np.array(list(sample), np.int64), np.reshape(list(sample.values()), (-1, index.dimensions))
 
     def best_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.llm import queries
+from roadflow.llm import nearest_neighbors, neighbor_recall, queries
 from roadflow.llm.nearest_neighbors import build_index, search
 from roadflow.llm.neighbor_recall import measured_recall, search_to_recall
 from tests.building import INFINITY, NAN, frame
@@ -61,6 +61,27 @@ def test_a_search_that_finds_too_little_is_widened_until_it_finds_enough():
     assert true_recall(search(index, asked, k=10, beam=5000)) == 1
 
 
+def test_the_graph_holds_each_vector_once_and_is_searched_across_shards_and_lanes(monkeypatch):
+    for limit, value in {"_NUMBERS_PER_SHARD": 4000, "_NUMBERS_PER_LANE": 1000, "_CELL_NODES": 4}.items():
+        monkeypatch.setattr(nearest_neighbors, limit, value)
+    vectors = np.random.default_rng(2).normal(size=(800, 8))
+    rows = frame("vec_id long, embedding array<double>", enumerate(vectors.tolist())).coalesce(2)
+    index = build_index(rows, degree=12)
+    assert tuple(index.graph.agg(F.count("*"), F.sum(F.length("vectors"))).first()) == (5, vectors.nbytes)
+    found = search(index, as_queries(rows.where("vec_id < 30")), k=10, beam=40)
+    pairs = set(map(tuple, found.select("query_id", "vec_id").collect()))
+    assert brute_force.recall(np.arange(800), vectors, pairs, list(range(30)), 10) >= 0.9
+
+
+def test_many_queries_are_searched_only_with_a_beam_that_has_proved_wide_enough(monkeypatch):
+    rows = embeddings(enumerate(np.random.default_rng(3).normal(size=(300, 4)).tolist()))
+    searches, recalls = [], {20: 0.5, 40: 0.8, 80: 0.95}
+    monkeypatch.setattr(neighbor_recall, "search", lambda index, asked, k, beam: searches.append((asked.count(), beam)))
+    monkeypatch.setattr(neighbor_recall, "measured_recall", lambda *_: recalls[searches[-1][1]])
+    search_to_recall(build_index(rows, degree=4, tolerance=1.0), as_queries(rows), 10, 0.9, beam=20, max_queries=2)
+    assert searches == [(2, 20), (2, 40), (2, 80), (300, 80)]
+
+
 def test_copies_and_repeated_rows_do_not_lower_the_measured_recall():
     rows = embeddings([*((n, [0.1, 0.7]) for n in range(8)), (8, [9.0, 9.0]), (9, [5.0, 5.0]), (10, None)] * 2)
     index, asked = build_index(rows), as_queries(rows)
