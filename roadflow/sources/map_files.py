@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadflow.operators.frames import empty_frame
 from roadflow.operators.geojson import (
     COLLECTION_HEAD,
     COLLECTION_TAIL,
@@ -18,11 +17,9 @@ from roadflow.operators.geojson import (
     feature_text,
 )
 from roadflow.scratch import Scratch
-from roadflow.sources import files
-from roadflow.sources.folder_table import write_folders
+from roadflow.sources import files, small_files
 
 _QUOTED_VIOLATIONS = 20
-_WHOLE_FILES = {"format": "text", "compression": "none", "maxRecordsPerFile": "0"}
 _FEATURE = """
     geometry struct<coordinates: array<double>>,
     properties struct<road_id: string, avg_speed: double, congestion_index: double>
@@ -53,7 +50,7 @@ def write_document(points: DataFrame, path: str, quarantine_path: str) -> None:
         if not files.can_concatenate(spark, path):
             lines = lines.coalesce(1).sortWithinPartitions("place")
         with files.assembled_file(spark, path) as parts:
-            lines.select("line").write.save(parts, **_WHOLE_FILES)
+            lines.select("line").write.save(parts, **small_files.WHOLE_FILES)
 
 
 def read_document(spark: SparkSession, path: str) -> DataFrame:
@@ -74,15 +71,12 @@ def write_tiles(points: DataFrame, root: str, quarantine_path: str) -> None:
             .sortWithinPartitions(*TILE_COLUMNS, "road_id")
             .select(*TILE_COLUMNS, "line")
         )
-        write_folders(lines, root, TILE_COLUMNS, mode="overwrite", partitionOverwriteMode="static", **_WHOLE_FILES)
+        small_files.write_lines(lines, root, TILE_COLUMNS)
 
 
 def read_tiles(spark: SparkSession, root: str) -> DataFrame:
     """The road points of all files from ``write_tiles``, with the day and tile of their folder."""
-    schema = StructType.fromDDL("value string, day date, tile_x int, tile_y int")
-    if not files.list_names(spark, root, "day="):
-        return _points(empty_frame(spark, schema))
-    return _points(spark.read.schema(schema).format("text").load(root))
+    return _points(small_files.read_lines(spark, root, StructType.fromDDL("day date, tile_x int, tile_y int")))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import geojson
 from roadflow.schemas import MAP_DOCUMENT
-from roadflow.sources import files, map_files
+from roadflow.sources import files, map_files, small_files
 from tests.building import NAN, at, frame, hourly, roads
 from tests.comparing import assert_rows
 from tests.failing import crash_at
@@ -102,6 +102,50 @@ def test_an_export_without_statistics_leaves_no_tile(spark, tmp_path, quarantine
         assert map_files.read_tiles(spark, str(tmp_path / "tiles")).count() == features
 
 
+def points_in_tiles(spark, size):
+    return spark.range(size).selectExpr(
+        "IF(id % 2 = 0, DATE '2025-03-03', NULL) AS day",
+        "int(id % 3 - 1) AS tile_x",
+        "int(id % 5) AS tile_y",
+        "concat('Köprü ', id) AS road_id",
+        *(f"double(id) AS {name}" for name in geojson.POINT_COLUMNS[1:]),
+    )
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_tasks_list_and_read_the_tiles_where_they_can_reach_them(spark, tmp_path, quarantine, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+    points, root = points_in_tiles(spark, 70), tmp_path / "map tiles"
+    map_files.write_tiles(points, str(root), quarantine)
+    assert {entry.name for entry in root.iterdir()} == {"_SUCCESS", "day=2025-03-03", "day=__HIVE_DEFAULT_PARTITION__"}
+    found = map_files.read_tiles(spark, str(root))
+    assert len(found.inputFiles()) == (0 if is_mounted else 30)
+    assert_rows(found, points)
+
+
+def test_a_filter_on_the_day_leaves_the_other_days_unread(spark, tmp_path, quarantine):
+    points, root = points_in_tiles(spark, 10), tmp_path / "tiles"
+    map_files.write_tiles(points, str(root), quarantine)
+    # Made up for the test: bytes that are no text.
+    next(root.glob("day=__*/*/*/part-*")).write_bytes(b"\xff")
+    assert_rows(map_files.read_tiles(spark, str(root)).where("day = '2025-03-03'"), points.dropna())
+
+
+def test_a_file_that_is_read_in_splits_gives_each_line_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(small_files, "_SPLIT_BYTES", 4)
+    lines = frame("part int, line string", [(1, "x" * length) for length in range(12)]).coalesce(1)
+    small_files.write_lines(lines, str(tmp_path / "lines"), ["part"])
+    found = small_files.read_lines(spark, str(tmp_path / "lines"), lines.select("part").schema)
+    assert_rows(found.toDF(*lines.columns), lines)
+
+
+def test_an_interrupted_export_shows_no_tile(spark, tmp_path, quarantine):
+    with crash_at(files, "move_contents"):
+        map_files.write_tiles(points_in_tiles(spark, 10), str(tmp_path / "tiles"), quarantine)
+    assert list((tmp_path / "tiles").iterdir()) == []
+
+
 def test_each_structure_rule_is_reported_where_it_fails():
     cases = [
         (collection(), []),
