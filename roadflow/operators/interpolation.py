@@ -1,5 +1,6 @@
 """Speeds for the roads that nothing measures."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from roadflow.operators.network import NEIGHBOR_RADIUS_M, RoadNetwork
 from roadflow.schemas import INT, schema_of
 from roadflow.scratch import Scratch
 
+_ROADS_PER_BUCKET = 20_000
+
 
 def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBOR_RADIUS_M) -> DataFrame:
     """A speed for every road and hour of day: its own mean, or else the mean of its neighbors' speeds.
@@ -18,14 +21,15 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
     Roads that no chain of neighbors connects with a measured one stay null.
     """
     scratch = Scratch(roads.sparkSession)
-    network = RoadNetwork(roads, scratch, radius_m, bucketed=True)
+    buckets = max(math.ceil(roads.count() / _ROADS_PER_BUCKET), scratch.spark.sparkContext.defaultParallelism)
+    network = RoadNetwork(roads, scratch, radius_m, buckets)
     means = hourly.groupBy("road_id", F.hour("hour_ts").alias("hour")).agg(F.avg("avg_speed").alias("own"))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     grid = scratch.keep(
-        network.sites.select("road_id", "site", every_hour).join(means, ["road_id", "hour"], "left")
+        network.sites.select("road_id", "site", every_hour).join(means.hint("merge"), ["road_id", "hour"], "left")
     )
     is_measured = F.col("own").isNotNull()
-    return grid.join(_estimates(grid, network, scratch), ["site", "hour"], "left").select(
+    return grid.join(_estimates(grid, network, buckets, scratch).hint("merge"), ["site", "hour"], "left").select(
         "road_id",
         "hour",
         F.coalesce("own", "speed").alias("speed"),
@@ -33,25 +37,26 @@ def spread_speeds(roads: DataFrame, hourly: DataFrame, radius_m: float = NEIGHBO
     )
 
 
-def _estimates(grid: DataFrame, network: RoadNetwork, scratch: Scratch) -> DataFrame:
+def _estimates(grid: DataFrame, network: RoadNetwork, buckets: int, scratch: Scratch) -> DataFrame:
     """The ``speed`` and ``hops`` that the unmeasured roads of each site and hour receive.
 
     Only the newest ring offers its speeds, and its neighbors lie in the ring before, in itself or in the next.
     A step therefore shuffles three rings and appends one to a table. The links and the unmeasured sites, which
-    every step needs, stay in their buckets.
+    every step needs, stay in their buckets. Nothing is broadcast: Spark would collect any table that looks small
+    anew in every step.
     """
     key = ["site", "hour"]
     ring = grid.dropna(subset="own").groupBy(*key).agg(F.avg("own").alias("speed"), F.count("*").alias("roads"))
     waiting = grid.where(F.col("own").isNull()).groupBy(*key).agg(F.count("*").alias("roads"))
-    unmeasured = scratch.keep_bucketed(waiting, key)
+    unmeasured = scratch.keep_bucketed(waiting, key, buckets)
     sums = [F.sum(name).alias(name) for name in ("speed_sum", "roads")]
     path, recent = scratch.path("rings"), []
     for hops in count(1):
         around = network.gather(ring.withColumn("speed_sum", F.col("speed") * F.col("roads")), ["hour"], sums)
         offers = around.select(*key, (F.col("speed_sum") / F.col("roads")).alias("speed"))
+        reached = offers.repartition(buckets, *key).hint("shuffle_hash").join(unmeasured, key)
         if recent:
-            offers = offers.join(union_all(recent), key, "left_anti")
-        reached = offers.join(unmeasured, key)
+            reached = reached.join(union_all(recent).hint("shuffle_hash"), key, "left_anti")
         reached.write.parquet(f"{path}/hops={hops}")
         ring = scratch.spark.read.schema(reached.schema).parquet(f"{path}/hops={hops}")
         if ring.isEmpty():

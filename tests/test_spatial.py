@@ -5,6 +5,7 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import EARTH_RADIUS_M
@@ -154,6 +155,24 @@ def test_speeds_spread_ring_by_ring():
     assert_rows(spread, expected + unreached)
 
 
+@pytest.mark.parametrize("max_places", [3, 1000])
+def test_no_ring_of_speeds_needs_a_broadcast(monkeypatch, capsys, max_places):
+    write = DataFrameWriter.parquet
+
+    def explain_rings(writer, path, **options):
+        if "hops=" in path:
+            writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(proximity, "MAX_PLACES_PER_CUBE", max_places)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_rings)
+    spread = interpolation.spread_speeds(roads(*"ABCDEFGHIJ", spacing_m=150), hourly(("A", at(8), 10.0)))
+    spread.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 4 and "Broadcast" not in plans
+    assert sorted(column(spread.dropna(), "hops")) == [0, 1, 1, 1, 1, 1, 1, 2, 2, 2]
+
+
 def test_slow_cells_touch_at_corners_and_across_zero():
     cells = [(-1, 0), (0, -1), (1, 0), (3, 0)]
     slow = events(*(event(longitude=x + 0.5, latitude=y + 0.5, speed_kmh=6.0) for x, y in cells))
